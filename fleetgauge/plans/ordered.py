@@ -76,17 +76,12 @@ class OrderedRows:
             .groupBy(*self._window_keys)
             .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
         )
-        of_other_slices = (
-            scan.aggregate(F.col(name)).over(scan.span.window(self._by, [_SLICE])).alias(name)
-            for name, scan in scans.items()
-        )
+        carries = (scan.carry(F.col(n), self._by, _SLICE).alias(n) for n, scan in scans.items())
         # One row per slice: about four per shuffle partition at most, however large the input is.
         carried = summaries.select(
-            slice_key.alias("_slice_key"), F.struct(*of_other_slices).alias("_carried")
+            slice_key.alias("_slice_key"), F.struct(*carries).alias("_carried")
         )
-        merged = {
-            name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
-        }
+        merged = {n: scan.with_carry(F.col(n), F.col("_carried")[n]) for n, scan in scans.items()}
         return (
             scanned.join(F.broadcast(carried), slice_key == F.col("_slice_key"), "left")
             .withColumns(merged)

@@ -56,7 +56,7 @@ class Scan(ABC):
 
     @abstractmethod
     def merge(self, own: Column, carried: Column) -> Column:
-        """Combine the result within a slice with that of the other slices in the span."""
+        """Combine the results over two sets of rows, of which ``own`` is nearer to the row."""
 
     def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
         """The result among the rows that are equal in ``keys``."""
@@ -66,6 +66,16 @@ class Scan(ABC):
         """What a whole slice contributes to the other slices."""
         return self.aggregate(self.value)
 
+    def carry(self, summary: Column, keys: Sequence[str], slice_no: str) -> Column:
+        """What a slice needs to know, from the summaries of all slices of its key."""
+        other_slices = {Span.SO_FAR: Span.BEFORE, Span.FROM_HERE: Span.AFTER}
+        span = other_slices.get(self.span, self.span)
+        return self.aggregate(summary).over(span.window(keys, [slice_no]))
+
+    def with_carry(self, own: Column, carried: Column) -> Column:
+        """The result over the row's key, from the result within its slice and the carry."""
+        return F.coalesce(carried, own) if self.span is Span.WHOLE else self.merge(own, carried)
+
 
 class Sum(Scan):
     """The sum."""

@@ -10,7 +10,14 @@ from __future__ import annotations
 
 from importlib import resources
 
+_SQL_FOLDER = resources.files(__name__) / "sql"
+
+
+def has_sql_definition(name: str) -> bool:
+    """False for the queries that estimate or learn, whose result SQL can't state."""
+    return (_SQL_FOLDER / f"{name}.sql").is_file()
+
 
 def sql_definition(name: str) -> str:
     """The DuckDB query that gives the result of ``name``, over views named like the tables."""
-    return (resources.files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")

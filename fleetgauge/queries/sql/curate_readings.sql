@@ -1,6 +1,9 @@
 WITH parsed AS (
     SELECT DISTINCT reading_id, device_id, metric, ts, value,
-        CASE WHEN json_valid(props) THEN CASE WHEN json_type(props) = 'OBJECT' THEN props END END AS doc
+        -- DuckDB also accepts trailing commas, NaN and Infinity, which aren't JSON.
+        CASE WHEN json_valid(props) AND regexp_matches(props, '^\s*\{') AND NOT regexp_matches(
+            regexp_replace(props, '"(\\.|[^"\\])*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf')
+        THEN props END AS doc
     FROM readings
     WHERE ts IS NOT NULL
 )

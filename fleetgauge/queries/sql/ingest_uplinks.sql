@@ -1,7 +1,9 @@
 WITH messages AS (
     SELECT uplink_id, device_id, gateway_id,
-        CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END
-            AS doc
+        -- DuckDB also accepts trailing commas, NaN and Infinity, which aren't JSON.
+        CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') AND NOT regexp_matches(
+            regexp_replace(payload, '"(\\.|[^"\\])*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf')
+        THEN payload END AS doc
     FROM uplinks
     QUALIFY 1 = row_number() OVER (
         PARTITION BY device_id, frame_no, payload ORDER BY received_at, uplink_id)

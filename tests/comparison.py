@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
-from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -24,35 +23,38 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table | DataFrame, name: str, data_dir: str) -> None:
     """Assert that ``result`` has the columns, types and rows of the SQL definition ``name``."""
-    assert_same_rows(result.toArrow(), run_sql(data_dir, sql_definition(name)))
+    assert_same_rows(result, run_sql(data_dir, sql_definition(name)))
 
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Assert equal columns, types and rows in any order; doubles may differ in the last digits."""
-    actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
-    assert _columns(actual) == _columns(expected)
-    for got, wanted in zip_longest(_sorted_rows(actual), _sorted_rows(expected)):
-        is_same = got and wanted and (got == wanted or all(map(_is_close, got, wanted)))
-        assert is_same, (
-            f"{len(actual)} rows, expected {len(expected)}; first difference in "
-            f"{actual.column_names}:\n     got {got}\nexpected {wanted}"
-        )
-
-
-def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
-    return [(field.name, field.type) for field in table.schema]
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+    actual, expected = _sorted(actual), _sorted(expected)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    shared = min(len(actual), len(expected))
+    for got, wanted in zip(actual[:shared].columns, expected[:shared].columns):
+        for row in _differing_rows(got, wanted)[:1]:
+            raise AssertionError(
+                f"{len(actual)} rows, expected {len(expected)}\n"
+                f"     got {actual.slice(row, 1).to_pylist()}\n"
+                f"expected {expected.slice(row, 1).to_pylist()}"
+            )
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+
+
+def _sorted(rows: pa.Table | DataFrame) -> pa.Table:
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
     doubles_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
-    table = table.sort_by([(field.name, "ascending") for field in doubles_last])
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return table.sort_by([(field.name, "ascending") for field in doubles_last])
 
 
-def _is_close(a: object, b: object) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
-    return a == b
+def _differing_rows(a: pa.ChunkedArray, b: pa.ChunkedArray) -> list[int]:
+    if pa.types.is_floating(a.type):
+        is_close = np.isclose(a.to_numpy(), b.to_numpy(), rtol=1e-8, atol=1e-9, equal_nan=True)
+        return list(np.flatnonzero(~is_close | (a.is_null().to_numpy() != b.is_null().to_numpy())))
+    if a.equals(b):
+        return []
+    return [row for row, (x, y) in enumerate(zip(a.to_pylist(), b.to_pylist())) if x != y]
