@@ -11,12 +11,14 @@ from fleetgauge.operators.sketches import active_devices, device_sketches, merge
 from fleetgauge.sources.loads import pending
 from fleetgauge.sources.stored_table import StoredTable
 
+SKETCH_SCHEMA = "metric string, received_date date, devices binary"
+
 
 class ActiveDevices:
     """Keeps ``sketches``, one per metric and date of arrival, in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.sketches = StoredTable(spark, path, "metric string, received_date date, devices binary")
+        self.sketches = StoredTable(spark, path, SKETCH_SCHEMA)
 
     def update(self, readings: DataFrame, through: datetime) -> None:
         """Add the senders of new readings to the sketches."""
@@ -25,4 +27,5 @@ class ActiveDevices:
 
     def between(self, first: date, last: date) -> DataFrame:
         """The estimated number of devices per metric from ``first`` to ``last``, inclusive."""
-        return active_devices(self.sketches.read().where(F.col("received_date").between(first, last)))
+        in_range = F.col("received_date").between(first, last)
+        return active_devices(self.sketches.read().where(in_range))

@@ -28,7 +28,7 @@ HISTORY_SCHEMA = (
 
 
 class Registry:
-    """Keeps each device's last state, and on request the ``history`` of its versions, in ``path``."""
+    """Keeps each device's last state and the ``history`` of its versions in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._states = StoredTable(spark, f"{path}/states", STATE_SCHEMA)

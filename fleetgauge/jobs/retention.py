@@ -38,10 +38,11 @@ class Retention:
         if load := pending(readings, self.raw, through):
             dated = deduplicate(usable(load)).withColumn("reading_date", utc_date(F.col("ts")))
             self.raw.append(dated, through.isoformat())
-        cutoff = loaded_through(self.raw).date() - self._kept_raw
-        if expired := [date for date in self.raw.partitions() if date < cutoff.isoformat()]:
-            summaries = _combine(_as_summaries(self.raw.read(expired)))
-            self.hourly.merge(summaries, _combine, {"raw_version": self.raw.version, "dates": expired})
+        cutoff = (loaded_through(self.raw).date() - self._kept_raw).isoformat()
+        # Dates sort as text, except that years beyond 9999 are written with a plus sign.
+        if expired := [day for day in self.raw.partitions() if day < cutoff and day[0] != "+"]:
+            progress = {"raw_version": self.raw.version, "dates": expired}
+            self.hourly.merge(_combine(_as_summaries(self.raw.read(expired))), _combine, progress)
             self._drop_summarized()
 
     def read(self) -> DataFrame:

@@ -46,5 +46,6 @@ class UplinkIngest:
             {"payload": F.when(~is_good, F.col("payload")), "reading_date": utc_date(F.col("ts"))}
         )
         decoded = materialize(decoded, "decoded")
-        self.quarantine.append_unseen(decoded.where(~is_good), ["message_key"], through.isoformat())
-        self.measurements.append_unseen(decoded.where(is_good), ["message_key"], through.isoformat())
+        # Measurements come last, since their progress marks the load as done.
+        for table, belongs in ((self.quarantine, ~is_good), (self.measurements, is_good)):
+            table.append_unseen(decoded.where(belongs), ["message_key"], through.isoformat())

@@ -16,42 +16,34 @@ from fleetgauge.sources.tables import SCHEMAS
 
 
 class Validation:
-    """Keeps the judged readings, and ``counts`` per verdict, in ``path``.
-
-    Accepted and quarantined readings lie in folders of their own but are written in one pass and
-    committed together, so no reading is ever in both or in neither.
-    """
+    """Keeps the tables ``accepted`` and ``quarantine``, and ``counts`` per verdict, in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{SCHEMAS['readings']}, verdict string, outcome string"
-        self._judged = StoredTable(spark, f"{path}/readings", schema, "outcome")
+        readings = SCHEMAS["readings"]
+        self.accepted = StoredTable(spark, f"{path}/accepted", readings)
+        self.quarantine = StoredTable(spark, f"{path}/quarantine", f"{readings}, verdict string")
         self.counts = StoredTable(spark, f"{path}/counts", "verdict string, n_readings bigint")
 
     def update(
         self, readings: DataFrame, devices: DataFrame, metric_specs: DataFrame, through: datetime
     ) -> None:
-        """Judge new readings. Accepted ones get their metric's clean name; others stay as sent."""
-        if load := pending(readings, self._judged, through):
-            is_accepted = F.col("verdict") == ACCEPTED
-            routed = {
-                "metric": F.when(is_accepted, F.col("clean_metric")).otherwise(F.col("metric")),
-                "outcome": F.when(is_accepted, "accepted").otherwise("quarantine"),
-            }
-            judged = validate(deduplicate(load), devices, metric_specs).withColumns(routed)
-            self._judged.append(judged, through.isoformat())
-        if self.counts.progress != self._judged.progress:
-            counts = self._judged.read().groupBy("verdict").agg(F.count("*").alias("n_readings"))
-            self.counts.replace(counts, self._judged.progress)
-
-    def accepted(self) -> DataFrame:
-        """The table of readings that passed every check."""
-        return self._judged.read(["accepted"]).drop("verdict", "outcome")
-
-    def quarantine(self) -> DataFrame:
-        """The table of all other readings, unchanged, with their verdict."""
-        return self._judged.read(["quarantine"]).drop("outcome")
+        """Judge new readings. Accepted ones get their metric's clean name; others stay as sent.
+
+        After a stop, resume with the same registry and limits, so that both tables judge alike.
+        """
+        is_accepted = F.col("verdict") == ACCEPTED
+        judged = validate(readings, devices, metric_specs)
+        if load := pending(judged, self.quarantine, through):
+            self.quarantine.append(deduplicate(load.where(~is_accepted)), through.isoformat())
+        if load := pending(judged, self.accepted, through):
+            cleaned = load.where(is_accepted).withColumn("metric", F.col("clean_metric"))
+            self.accepted.append(deduplicate(cleaned), through.isoformat())
+        if self.counts.progress != self.accepted.progress:
+            counts = self.verdicts().groupBy("verdict").agg(F.count("*").alias("n_readings"))
+            self.counts.replace(counts, self.accepted.progress)
 
     def verdicts(self) -> DataFrame:
         """Every stored reading with its metric's clean name and its verdict."""
-        metric = clean_metric(F.col("metric")).alias("metric")
-        return self._judged.read().select("reading_id", "device_id", metric, "verdict")
+        accepted = self.accepted.read().withColumn("verdict", F.lit(ACCEPTED))
+        rejected = self.quarantine.read().withColumn("metric", clean_metric(F.col("metric")))
+        return accepted.unionByName(rejected).select("reading_id", "device_id", "metric", "verdict")

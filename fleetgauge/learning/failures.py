@@ -104,9 +104,8 @@ class FailureModel:
         """Fit the model to labeled cases and store it."""
         examples = labeled.select(*FEATURES, F.col("failed").cast("double").alias("label"))
         # One featureless case of each outcome keeps the fit defined before any failure is seen.
-        prior = labeled.sparkSession.range(0, 2, numPartitions=1).select(
-            *(F.lit(0.0).alias(name) for name in FEATURES), F.col("id").cast("double").alias("label")
-        )
+        outcomes = labeled.sparkSession.range(0, 2, numPartitions=1).toDF("label")
+        prior = outcomes.withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
         stages = [
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(regParam=0.02, tol=1e-5),

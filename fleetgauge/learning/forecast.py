@@ -7,20 +7,20 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, HOUR, hour_start, time_literal
+from fleetgauge.functions.clock import DAY, HOUR, day_start, hour_start, time_literal
 from fleetgauge.operators.readings import deduplicate, plausible
 
 FORECAST_SCHEMA = "device_id bigint, hour_start timestamp_ntz, actual double, forecast double"
 
 
-def forecast_power(readings: DataFrame, midnight: datetime | None) -> DataFrame:
-    """Forecast the 24 hours from ``midnight``, beside the ``actual`` means as far as they exist.
+def forecast_power(readings: DataFrame, day: datetime | None) -> DataFrame:
+    """Forecast the 24 hours of ``day``, beside the ``actual`` means as far as they exist.
 
-    Only what was measured and received before ``midnight`` is used. Load follows the hour of the
+    Only what was measured and received before that day is used. Load follows the hour of the
     day and differs at weekends, so an hour's forecast is the median of that hour on earlier days of
     the same type. Without any, it is the median over all days, and then the meter's mean.
     """
-    start, ts, hour = time_literal(midnight), F.col("ts"), F.col("hour_start")
+    start, ts, hour = day_start(time_literal(day)), F.col("ts"), F.col("hour_start")
     is_history = (ts < start) & (F.col("received_at") < start)
     hourly = (
         deduplicate(plausible(readings, "power").where(ts < start + DAY))

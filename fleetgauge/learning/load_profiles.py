@@ -16,7 +16,7 @@ from fleetgauge.sources.stored_table import StoredTable
 HOURS_PER_DAY = 24
 
 # Finds about 98% of the true neighbors even in pure noise, and more in real load curves.
-_SEARCH_REACH = 0.4
+SEARCH_REACH = 0.4
 
 _MIN_FITS, _MAX_FITS = 2, 10
 
@@ -26,7 +26,8 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     means = F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"]
     return (
         deduplicate(plausible(readings, "power"))
-        .groupBy("device_id", utc_date(F.col("ts")).alias("reading_date"), F.hour("ts").alias("hour"))
+        .withColumns({"reading_date": utc_date(F.col("ts")), "hour": F.hour("ts")})
+        .groupBy("device_id", "reading_date", "hour")
         .agg(F.avg("value").alias("mean"))
         .groupBy("device_id", "reading_date")
         .agg(means.alias("means"), F.avg("mean").alias("level"))
@@ -46,7 +47,7 @@ def similar_profiles(profiles: DataFrame, k: int = 5, exact: bool = False) -> Da
         F.unix_date("reading_date").cast("bigint").alias("item"),
         F.col("profile").alias("vector"),
     )
-    return nearest_neighbors(points, k, reach=1.0 if exact else _SEARCH_REACH).select(
+    return nearest_neighbors(points, k, reach=1.0 if exact else SEARCH_REACH).select(
         F.col("owner").alias("device_id"),
         F.date_from_unix_date("item").alias("reading_date"),
         "rank_no",
@@ -110,10 +111,8 @@ def _best_fit(examples: DataFrame, n_clusters: int, good_cost: float) -> KMeansM
 
     fits = []
     for attempt in range(_MAX_FITS):
-        k_means = KMeans(
-            k=n_clusters, predictionCol="cluster_no", initSteps=2 + attempt, maxIter=100, seed=attempt
-        )
-        fits.append(k_means.fit(examples))
+        k_means = KMeans(k=n_clusters, initSteps=2 + attempt, maxIter=100, seed=attempt)
+        fits.append(k_means.setPredictionCol("cluster_no").fit(examples))
         if len(fits) >= _MIN_FITS and min(map(flaws, fits)) <= (0, good_cost):
             break
     return min(fits, key=flaws)

@@ -20,6 +20,9 @@ NORM_SCHEMA = "model_key string, metric string, trait string, n_days bigint, spr
 
 # Under a normal distribution, nine in ten departures are within this many standard deviations.
 _NINE_IN_TEN = 1.645
+# The square root of a count varies this much by chance alone, however large the count is.
+_CHANCE_SPREAD = 0.5
+_COUNTED_TRAITS = ("missing", "traffic")
 # A trait's weight stops growing here, so that one wild value can't outweigh several odd traits.
 _MAX_Z = 6.0
 
@@ -27,29 +30,31 @@ _MAX_Z = 6.0
 def departures(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """One row per device, date, metric and trait, with the trait's distance from its usual value.
 
-    The traits are the ``level`` and ``swing`` (mean and standard deviation) of the values, the
-    share of ``missing`` ones, and the ``traffic``. Spelling variants of names are merged.
+    The traits are the ``level`` and ``swing`` (mean and standard deviation) of the values, and the
+    square roots of the number of ``missing`` ones and of all ``traffic``. Spelling variants of
+    metrics and models are merged.
     """
     value = finite_or_null(F.col("value"))
     traits = {
         "level": F.avg(value),
         "swing": F.stddev(value),
-        "missing": F.avg(value.isNull().cast("double")),
-        "traffic": F.log(F.count("*")),
+        "missing": F.sqrt(F.count_if(value.isNull())),
+        "traffic": F.sqrt(F.count("*")),
     }
+    # A series has one row per day in this window, so it is small even for the busiest one.
+    own_days = Window.partitionBy(*SERIES)
     days = (
         deduplicate(readings.where(has_plausible_clock()))
         .withColumn("metric", clean_metric(F.col("metric")))
         .groupBy(*SERIES, utc_date(F.col("ts")).alias("reading_date"))
         .agg(*(finite_or_null(trait).alias(name) for name, trait in traits.items()))
+        .withColumns({name: F.col(name) - F.median(name).over(own_days) for name in traits})
     )
-    # A series has one row per day here, so this window is small even for the busiest one.
-    own_days = Window.partitionBy(*SERIES)
-    centered = days.withColumns({name: F.col(name) - F.median(name).over(own_days) for name in traits})
+    kept = [*SERIES, "reading_date", "model", "model_key"]
     return (
-        lookup(centered, devices.select("device_id", "model"), "device_id")
+        lookup(days, devices.select("device_id", "model"), "device_id")
         .withColumn("model_key", F.lower(F.trim(F.coalesce("model", F.lit("")))))
-        .unpivot([*SERIES, "reading_date", "model", "model_key"], list(traits), "trait", "departure")
+        .unpivot(kept, list(traits), "trait", "departure")
         .where(F.col("departure").isNotNull())
     )
 
@@ -60,7 +65,8 @@ def learn_norms(departures: DataFrame) -> DataFrame:
     For a trait that nearly never departs, the root mean square stands in for the quantile.
     """
     size = F.abs("departure")
-    robust = F.percentile_approx(size, 0.9) / _NINE_IN_TEN
+    by_chance = F.when(F.col("trait").isin(*_COUNTED_TRAITS), _CHANCE_SPREAD)
+    robust = F.greatest(F.percentile_approx(size, 0.9) / _NINE_IN_TEN, by_chance)
     return departures.groupBy(*NORM_KEY).agg(
         F.count("*").alias("n_days"),
         F.when(robust > 0, robust).otherwise(F.sqrt(F.avg(size * size))).alias("spread"),
@@ -70,7 +76,7 @@ def learn_norms(departures: DataFrame) -> DataFrame:
 def score_days(departures: DataFrame, norms: DataFrame) -> DataFrame:
     """One row per device and date with its ``score`` and the trait that departs most.
 
-    The score is the root mean square of the traits' departures in units of their spread: about 1
+    The score is the root mean square of the traits' departures in units of their spread: below 1
     on an ordinary day, and at most 6.
     """
     z = F.zeroifnull(F.try_divide("departure", "spread"))

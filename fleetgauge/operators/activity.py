@@ -20,7 +20,7 @@ from fleetgauge.operators.readings import SERIES, SERIES_ORDER, timed, usable
 from fleetgauge.operators.registry import at_sites
 from fleetgauge.plans.joins import lookup
 from fleetgauge.plans.ordered import ordered
-from fleetgauge.plans.ranks import percentile, ranked
+from fleetgauge.plans.ranks import median_term, percentile, ranked
 from fleetgauge.plans.scans import Count, Max, Previous, Span, Sum
 from fleetgauge.sources.scratch import materialize
 
@@ -95,8 +95,8 @@ def availability(readings: DataFrame, devices: DataFrame) -> DataFrame:
     arrival = F.col("received_at")
     start, end = readings.agg(day_start(F.min(arrival)), day_start(F.max(arrival)) + DAY).first()
     period_seconds = int((end - start).total_seconds()) if start else 0
-    planned = devices.where("report_seconds > 0").select(
-        "device_id", "report_seconds", F.expr(f"{period_seconds} div report_seconds").alias("n_slots")
+    planned = devices.where("report_seconds > 0").selectExpr(
+        "device_id", "report_seconds", f"{period_seconds} div report_seconds AS n_slots"
     )
     slot, n_slots = F.col("slot"), F.col("n_slots")
     in_period = usable(readings).where(F.col("ts") >= time_literal(start))
@@ -141,12 +141,12 @@ def site_outages(
         silences.selectExpr("site_id", "stack(2, gap_start, 1, gap_end, -1) AS (moment, step)")
         .groupBy("site_id", "moment")
         .agg(F.sum("step").alias("step"))
-        .join(site_sizes, "site_id")
     )
+    steps = lookup(materialize(steps, "silence-steps"), site_sizes, "site_id")
     needed = F.greatest(F.lit(2), F.col("n_devices") / 2)
     is_out, was_out = F.col("n_silent") >= needed, F.col("n_silent") - F.col("step") >= needed
     return (
-        ordered(materialize(steps, "silence-steps"), ["site_id"], ["moment"])
+        ordered(steps, ["site_id"], ["moment"])
         .scan(n_silent=Sum("step"))
         .where(is_out | was_out)
         .scan(outage_no=Count(~was_out))
@@ -192,3 +192,23 @@ def delivery_lag(readings: DataFrame, devices: DataFrame) -> DataFrame:
             F.max("lag").alias("max_seconds"),
         )
     )
+
+
+def clock_offsets(
+    readings: DataFrame, tolerance: timedelta = timedelta(minutes=1), min_readings: int = 5
+) -> DataFrame:
+    """The devices whose clock is off by more than ``tolerance``; a positive offset runs ahead.
+
+    Most readings arrive within seconds, so the median of ``ts - received_at`` is the clock's error
+    and isn't moved by a late batch or a wild date.
+    """
+    offsets = timed(readings).withColumn(
+        "offset", seconds_between(F.col("received_at"), F.col("ts"))
+    )
+    return (
+        ranked(offsets, ["device_id"], "offset", "reading_id")
+        .rows.groupBy("device_id")
+        .agg(F.count("*").alias("n_readings"), F.sum(median_term("offset")).alias("offset_seconds"))
+        .where(F.col("n_readings") >= min_readings)
+        .where(F.abs("offset_seconds") > tolerance.total_seconds())
+    )

@@ -81,6 +81,7 @@ def episodes(readings: DataFrame, devices: DataFrame, rules: DataFrame) -> DataF
     was_raised = F.coalesce("last_signal", F.lit(False))
     is_raised = F.coalesce("raises", was_raised)
     raised_value = F.when(is_raised, value)
+    peak = F.when(is_upper, F.max(raised_value)).otherwise(F.min(raised_value))
     return (
         ordered(signals, ["rule_id", "device_id"], SERIES_ORDER, distinct=True)
         .scan(last_signal=Nearest("raises", Span.BEFORE))
@@ -91,7 +92,7 @@ def episodes(readings: DataFrame, devices: DataFrame, rules: DataFrame) -> DataF
             F.min("ts").alias("raised_at"),
             F.max(F.when(~is_raised, F.col("ts"))).alias("cleared_at"),
             F.count(raised_value).alias("n_readings"),
-            F.when(is_upper, F.max(raised_value)).otherwise(F.min(raised_value)).alias("peak_value"),
+            peak.alias("peak_value"),
         )
         .drop("is_upper")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import hour_start
 from fleetgauge.functions.vectors import correlations
 from fleetgauge.operators.readings import deduplicate, plausible
+from fleetgauge.plans.joins import lookup
 
 # A sensor that moves less than this over the shared hours has no correlation with anything.
 _MIN_SPAN = 1e-6
@@ -41,7 +42,7 @@ def correlated_sensors(
         .where(F.size("curve") >= min_hours)
     )
     n_blocks = devices.groupBy("site_id").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    blocks = devices.join(n_blocks, "site_id").select(
+    blocks = lookup(devices, n_blocks, "site_id", how="inner").select(
         "device_id",
         "site_id",
         "n_blocks",

@@ -48,7 +48,7 @@ def rolling_anomalies(
             stddev.alias("baseline_stddev"),
             F.try_divide(F.col("value") - F.col("trailing.mean"), stddev).alias("z_score"),
         )
-        .where((F.abs("z_score") > max_z) & ~F.isnan("z_score"))
+        .where(F.nanvl(F.abs("z_score"), F.lit(None)) > max_z)
     )
 
 
@@ -89,12 +89,13 @@ def level_shifts(gauge_readings: DataFrame, min_side: int = 20) -> DataFrame:
     """For each series that varies, the split into before and after whose means differ most.
 
     A split's score is the squared error that two levels save over one. Running sums from both ends
-    score all splits in one pass; the earliest of the best is reported.
+    score all splits at once; the earliest that no later split beats is reported.
     """
     n_before, n = F.col("n_before"), F.col("n_readings")
     n_after = n - n_before
     mean_before = F.try_divide("sum_before", n_before).alias("mean_before")
     mean_after = F.try_divide("sum_after", n_after).alias("mean_after")
+    step = mean_after - mean_before
     split = F.struct(
         F.col("ts").alias("shift_ts"),
         F.col("reading_id").alias("shift_id"),
@@ -104,18 +105,18 @@ def level_shifts(gauge_readings: DataFrame, min_side: int = 20) -> DataFrame:
     )
     return (
         in_series_order(gauge_readings)
-        .scan(sum_after=Sum("value", Span.FROM_HERE))
         .scan(
-            n_before=Count(span=Span.BEFORE),
-            sum_before=Sum("value", Span.BEFORE),
             n_readings=Count(span=Span.WHOLE),
             lowest=Min("value", Span.WHOLE),
             highest=Max("value", Span.WHOLE),
+            n_before=Count(span=Span.BEFORE),
+            sum_before=Sum("value", Span.BEFORE),
+            sum_after=Sum("value", Span.FROM_HERE),
         )
         .where((F.least(n_before, n_after) >= min_side) & (F.col("lowest") < F.col("highest")))
-        .with_columns(score=n_before / n * n_after * F.pow(mean_before - mean_after, 2))
-        .scan(best_score=Max("score", Span.WHOLE))
-        .rows.where(F.col("score") >= F.col("best_score") * (1 - _SCORE_TOLERANCE))
+        .with_columns(score=n_before / n * n_after * step * step)
+        .scan(best_from_here=Max("score", Span.FROM_HERE))
+        .rows.where(F.col("score") >= F.col("best_from_here") * (1 - _SCORE_TOLERANCE))
         .groupBy(*SERIES, "n_readings")
         .agg(F.min(split).alias("split"))
         .select(*SERIES, "n_readings", "split.*")

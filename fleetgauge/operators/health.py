@@ -11,7 +11,7 @@ from fleetgauge.functions.clock import DAY, EPOCH, seconds_between, time_literal
 from fleetgauge.functions.quality import finite_or_null, has_plausible_clock
 from fleetgauge.operators.activity import MAX_SILENCE
 from fleetgauge.operators.alerts import ALERT_LIMIT, crosses_above
-from fleetgauge.operators.readings import SERIES, SERIES_ORDER, plausible
+from fleetgauge.operators.readings import SERIES, SERIES_ORDER, last_arrival, plausible
 from fleetgauge.plans.ordered import ordered
 from fleetgauge.plans.scans import Count, Nearest, Previous, Span
 
@@ -22,41 +22,22 @@ _MIN_DRAIN = 0.01
 def health_report(readings: DataFrame, devices: DataFrame, limit: float = ALERT_LIMIT) -> DataFrame:
     """One line per device that is registered or has sent anything.
 
-    A device is ``silent`` if the fleet's last arrival came over a day after its own. Readings are
-    shuffled once: the pass that finds alerts also shrinks them to days, between which gaps lie.
+    A device is ``silent`` if the fleet's last arrival came over a day after its own.
     """
-    clock = time_literal(readings.agg(F.max("received_at")).first()[0])
-    timed_value = F.when(F.col("ts").isNotNull(), F.col("value"))
-    days = (
-        ordered(
-            readings.withColumn("value", finite_or_null(F.col("value"))),
-            SERIES,
-            SERIES_ORDER,
-            distinct=True,
-        )
-        .scan(previous_value=Nearest(timed_value, Span.BEFORE))
-        .rows.groupBy("device_id", utc_date(F.col("ts")))
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.count_if(F.col("value").isNull()).alias("n_missing"),
-            F.count_if(crosses_above(timed_value, F.col("previous_value"), limit)).alias("n_alerts"),
-            F.max("received_at").alias("last_received_at"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-    )
-    pause = F.col("first_ts") - F.lag("last_ts").over(
-        Window.partitionBy("device_id").orderBy("first_ts")
-    )
     counts = ("n_readings", "n_missing", "n_gaps", "n_alerts")
+    # A gap is longer than a day, so it lies between two of a device's days.
+    by_day = Window.partitionBy("device_id").orderBy("first_ts")
+    follows_gap = F.col("first_ts") - F.lag("last_ts").over(by_day) > MAX_SILENCE
     traffic = (
-        days.withColumn("n_gaps", (pause > MAX_SILENCE).cast("int"))
+        _device_days(readings, limit)
+        .withColumn("n_gaps", follows_gap.cast("int"))
         .groupBy("device_id")
         .agg(
             *(F.sum(name).alias(name) for name in counts),
             F.max("last_received_at").alias("last_received_at"),
         )
     )
+    clock = time_literal(last_arrival(readings))
     status = (
         F.when(F.col("last_received_at").isNull(), "never_seen")
         .when(clock - F.col("last_received_at") > MAX_SILENCE, "silent")
@@ -72,6 +53,27 @@ def health_report(readings: DataFrame, devices: DataFrame, limit: float = ALERT_
     )
 
 
+def _device_days(readings: DataFrame, limit: float) -> DataFrame:
+    """Counts and end points per device and date, from the one shuffle that finding alerts needs."""
+    value = F.col("value")
+    timed_value = F.when(F.col("ts").isNotNull(), value)
+    is_alert = crosses_above(timed_value, F.col("previous_value"), limit)
+    cleaned = readings.withColumn("value", finite_or_null(value))
+    return (
+        ordered(cleaned, SERIES, SERIES_ORDER, distinct=True)
+        .scan(previous_value=Nearest(timed_value, Span.BEFORE))
+        .rows.groupBy("device_id", utc_date(F.col("ts")))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_if(value.isNull()).alias("n_missing"),
+            F.count_if(is_alert).alias("n_alerts"),
+            F.max("received_at").alias("last_received_at"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
 def battery_outlook(
     readings: DataFrame, swap_jump: float = 30.0, min_readings: int = 5, min_span: timedelta = DAY
 ) -> DataFrame:
@@ -101,3 +103,41 @@ def battery_outlook(
         .withColumn("days_left", F.when(slope < -_MIN_DRAIN, -F.col("last_value") / slope))
         .drop("span")
     )
+
+
+def model_reliability(
+    work_orders: DataFrame, devices: DataFrame, same_failure: timedelta = DAY
+) -> DataFrame:
+    """How often the devices of each model fail, and how long their repair takes.
+
+    A failure is often reported twice, so a device's reports at most ``same_failure`` apart count
+    as one. It is repaired once all of them are closed; a closing before the opening is ignored.
+    """
+    opened_at, closed_at = F.col("opened_at"), F.col("closed_at")
+    reports = work_orders.where("kind = 'failure' AND device_id IS NOT NULL")
+    repaired_at = F.when(
+        F.bool_and(closed_at.isNotNull()), F.max(F.when(closed_at >= opened_at, closed_at))
+    )
+    per_device = (
+        ordered(reports, ["device_id"], ["opened_at", "work_order_id"])
+        .scan(previous=Previous("opened_at"))
+        .scan(failure_no=Count(opened_at - F.col("previous.opened_at") > same_failure))
+        .rows.groupBy("device_id", "failure_no")
+        .agg((seconds_between(F.min(opened_at), repaired_at) / 3600).alias("hours"))
+        .groupBy("device_id")
+        .agg(
+            F.count("*").alias("failures"),
+            F.count("hours").alias("repairs"),
+            F.sum("hours").alias("hours"),
+        )
+    )
+    return (
+        devices.join(per_device, "device_id", "left")
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("n_devices"),
+            F.count("failures").alias("n_failed_devices"),
+            F.sum(F.zeroifnull("failures")).alias("n_failures"),
+            F.try_divide(F.sum("hours"), F.sum("repairs")).alias("mean_repair_hours"),
+        )
+    )

@@ -5,6 +5,8 @@ A *series* is one metric of one device. It is ordered by time of measurement, ti
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,11 @@ def in_series_order(readings: DataFrame) -> OrderedRows:
     return ordered(usable(readings).select(*MEASUREMENT), SERIES, SERIES_ORDER, distinct=True)
 
 
+def last_arrival(readings: DataFrame) -> datetime | None:
+    """The present moment as far as the data tells; ``None`` without readings."""
+    return readings.agg(F.max("received_at")).first()[0]
+
+
 def latest(readings: DataFrame) -> DataFrame:
     """The last timed reading of each series, whatever its value."""
     return (

@@ -40,7 +40,7 @@ def enrich(readings: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFra
     require_unique(devices, "device_id")
     require_unique(sites, "site_id")
     described = ("model", "site_id", "site_name", "time_zone")
-    registry = devices.join(sites, "site_id", "left").select(
+    registry = lookup(devices, sites, "site_id").select(
         "device_id", F.lit(True).alias("is_registered"), *described
     )
     return lookup(deduplicate(readings), registry, "device_id").select(
@@ -169,9 +169,10 @@ def firmware_impact(
     """
     upgrades = materialize(firmware_upgrades(devices, changes), "upgrades")
     mark, changed_at = F.col("mark"), F.col("changed_at")
+    moments = F.array(changed_at - reach, changed_at, changed_at + reach)
     marks = upgrades.select(
         "device_id",
-        F.posexplode(F.array(changed_at - reach, changed_at, changed_at + reach)).alias("mark", "ts"),
+        F.posexplode(moments).alias("mark", "ts"),
         F.lit(False).alias("is_reading"),
         F.col("change_id").alias("id"),
         "from_firmware",

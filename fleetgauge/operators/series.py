@@ -11,10 +11,8 @@ from fleetgauge.functions.clock import (
     DAY,
     HOUR,
     MICROSECOND,
-    day_start,
     epoch_micros,
     from_epoch_micros,
-    micros_between,
     utc_date,
 )
 from fleetgauge.operators.readings import (
@@ -32,6 +30,7 @@ SIX_HOURS = timedelta(hours=6)
 # Weights down to 2**-256 leave a double all its precision, and beyond four eras they underflow.
 _HALF_LIVES_PER_ERA = 256
 _ERAS_UNTIL_UNDERFLOW = 4
+_ERA_SUMS = ("mass", "weight")
 
 
 def resample(
@@ -42,10 +41,10 @@ def resample(
     Gaps longer than ``max_gap`` stay empty and nothing is extrapolated. Of readings with the same
     time, the last counts.
     """
-    step, ts, value = F.lit(every // MICROSECOND), F.col("ts"), F.col("value")
+    step, value = F.lit(every // MICROSECOND), F.col("value")
     start, end, grid = F.col("start"), F.col("end"), F.col("grid")
     # A reading covers the time until the next one, or only its own instant if that is too far.
-    is_bridged = F.col("next.ts") - ts <= max_gap
+    is_bridged = F.col("next.start") - start <= max_gap // MICROSECOND
     first_point = start + F.pmod(-start, step)
     points = F.when(first_point < end, F.sequence(first_point, end - 1, step))
     share, next_value = (grid - start) / (end - start), F.coalesce("next.value", value)
@@ -53,10 +52,10 @@ def resample(
     return (
         in_series_order(readings)
         .scan(rival=Next("ts"))
-        .where(~ts.eqNullSafe(F.col("rival.ts")))
-        .scan(next=Next("ts", "value"))
-        .rows.withColumn("start", epoch_micros(ts))
-        .withColumn("end", F.when(is_bridged, epoch_micros(F.col("next.ts"))).otherwise(start + 1))
+        .where(~F.col("ts").eqNullSafe(F.col("rival.ts")))
+        .with_columns(start=epoch_micros(F.col("ts")))
+        .scan(next=Next("start", "value"))
+        .rows.withColumn("end", F.when(is_bridged, F.col("next.start")).otherwise(start + 1))
         .withColumn("grid", F.explode(points))
         .select(
             *SERIES,
@@ -77,23 +76,24 @@ def time_weighted_average(readings: DataFrame, max_hold: timedelta = SIX_HOURS)
 
     A value holds until the next reading, for ``max_hold`` at most; the last one holds for no time.
     """
-    ts, held_until, midnight = F.col("ts"), F.col("held_until"), day_start(F.col("reading_date"))
-    dates = F.sequence(F.unix_date(utc_date(ts)), F.unix_date(utc_date(held_until - MICROSECOND)))
-    micros = micros_between(F.greatest(ts, midnight), F.least(held_until, midnight + DAY))
-    days = F.col("micros") / (DAY // MICROSECOND)
+    day, start, end, midnight = DAY // MICROSECOND, F.col("start"), F.col("end"), F.col("midnight")
+    midnights = F.sequence(start - F.pmod(start, day), end - 1, F.lit(day))
+    held_micros = F.least(end, midnight + day) - F.greatest(start, midnight)
+    weight = held_micros / day
     return (
         in_series_order(readings)
-        .scan(next=Next("ts"))
-        .rows.where(F.col("next.ts") > ts)
-        .withColumn("held_until", F.least("next.ts", ts + max_hold))
-        .withColumn("day_no", F.explode(dates))
-        .withColumn("reading_date", F.date_from_unix_date("day_no"))
-        .withColumn("micros", micros)
-        .groupBy(*SERIES, "reading_date")
+        .with_columns(start=epoch_micros(F.col("ts")))
+        .scan(next=Next("start"))
+        .rows.where(F.col("next.start") > start)
+        .withColumn("end", F.least("next.start", start + max_hold // MICROSECOND))
+        .withColumn("midnight", F.explode(midnights))
+        .groupBy(*SERIES, "midnight")
         .agg(
-            (F.sum("micros") / 1e6).alias("covered_seconds"),
-            (F.sum(F.col("value") * days) / F.sum(days)).alias("weighted_mean"),
+            (F.sum(held_micros) / 1e6).alias("covered_seconds"),
+            (F.sum(F.col("value") * weight) / F.sum(weight)).alias("weighted_mean"),
         )
+        .withColumn("reading_date", utc_date(from_epoch_micros(midnight)))
+        .select(*SERIES, "reading_date", "covered_seconds", "weighted_mean")
     )
 
 
@@ -129,7 +129,7 @@ def align(
     both = (
         usable(readings)
         .where(F.col("metric").isin(metric, partner))
-        .select("device_id", *SERIES_ORDER, "value", (F.col("metric") == partner).alias("is_partner"))
+        .withColumn("is_partner", F.col("metric") == partner)
     )
     candidate = F.when(is_partner, F.struct(*SERIES_ORDER, "value"))
     # The complement reverses the order of ids, so the maximum has the last time and its least id.
@@ -192,33 +192,36 @@ def smooth(readings: DataFrame, half_life: timedelta = SIX_HOURS) -> DataFrame:
     two running sums and needs no loop over rows. To keep the weights within the range of a double,
     that moment is the end of an *era* of many half-lives, and earlier eras hand on their sums.
     """
-    half_life_micros = half_life // MICROSECOND
+    half_life_micros, micros = half_life // MICROSECOND, F.col("micros")
     era_micros = _HALF_LIVES_PER_ERA * half_life_micros
-    micros, weight, eras_later = F.col("micros"), F.col("weight"), F.col("eras_later")
     until_era_end = F.pmod(-micros, era_micros)
     in_eras = (
         usable(readings)
+        # The join would add this filter to one side only, and the two could share no shuffle.
+        .where("device_id IS NOT NULL AND metric IS NOT NULL")
         .select(*MEASUREMENT, epoch_micros(F.col("ts")).alias("micros"))
         .withColumn("era_end", micros + until_era_end)
     )
     weighted = (
         ordered(in_eras, [*SERIES, "era_end"], SERIES_ORDER, distinct=True)
         .with_columns(weight=F.pow(0.5, until_era_end / half_life_micros))
-        .with_columns(mass=weight * F.col("value"))
+        .with_columns(mass=F.col("weight") * F.col("value"))
     )
-    decay = F.pow(0.5, eras_later * _HALF_LIVES_PER_ERA)
-    inherited = (
-        weighted.rows.groupBy(*SERIES, "era_end")
-        .agg(F.sum("weight").alias("weight"), F.sum("mass").alias("mass"))
-        .withColumn("eras_later", F.explode(F.sequence(F.lit(1), F.lit(_ERAS_UNTIL_UNDERFLOW))))
-        .groupBy(*SERIES, (F.col("era_end") + eras_later.cast("bigint") * era_micros).alias("era_end"))
-        .agg(F.sum(weight * decay).alias("old_weight"), F.sum(F.col("mass") * decay).alias("old_mass"))
-    )
-    smoothed = (F.col("new_mass") + F.zeroifnull("old_mass")) / (
-        F.col("new_weight") + F.zeroifnull("old_weight")
+    mass, weight = (F.col(f"{name}_so_far") + F.zeroifnull(f"old_{name}") for name in _ERA_SUMS)
+    return (
+        weighted.scan(mass_so_far=Sum("mass"), weight_so_far=Sum("weight"))
+        .rows.join(_sums_of_earlier_eras(weighted.rows, era_micros), [*SERIES, "era_end"], "left")
+        .select(*MEASUREMENT, (mass / weight).alias("smoothed"))
     )
+
+
+def _sums_of_earlier_eras(weighted: DataFrame, era_micros: int) -> DataFrame:
+    eras_later = F.col("eras_later").cast("bigint")
+    decay = F.pow(0.5, eras_later * _HALF_LIVES_PER_ERA)
     return (
-        weighted.scan(new_weight=Sum("weight"), new_mass=Sum("mass"))
-        .rows.join(inherited, [*SERIES, "era_end"], "left")
-        .select(*MEASUREMENT, smoothed.alias("smoothed"))
+        weighted.groupBy(*SERIES, "era_end")
+        .agg(*(F.sum(name).alias(name) for name in _ERA_SUMS))
+        .withColumn("eras_later", F.explode(F.sequence(F.lit(1), F.lit(_ERAS_UNTIL_UNDERFLOW))))
+        .groupBy(*SERIES, (F.col("era_end") + eras_later * era_micros).alias("era_end"))
+        .agg(*(F.sum(F.col(name) * decay).alias(f"old_{name}") for name in _ERA_SUMS))
     )

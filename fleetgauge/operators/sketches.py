@@ -85,6 +85,6 @@ def heavy_senders(readings: DataFrame, min_share: float = 0.0015) -> DataFrame:
     return (
         readings.groupBy(utc_date(F.col("received_at")).alias("received_date"))
         .agg(top.alias("senders"), F.count("*").alias("day_rows"))
-        .select("received_date", F.inline("senders").alias("device_id", "estimated_rows"), "day_rows")
+        .selectExpr("received_date", "inline(senders) AS (device_id, estimated_rows)", "day_rows")
         .where(F.col("estimated_rows") > F.col("day_rows") * min_share)
     )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, MICROSECOND, hour_start, interval_text, utc_date
 from fleetgauge.functions.quality import finite_or_null
-from fleetgauge.operators.readings import SERIES, deduplicate, timed, usable
+from fleetgauge.operators.readings import SERIES, deduplicate, plausible, timed, usable
+from fleetgauge.operators.registry import at_sites
 from fleetgauge.plans.joins import lookup
 
 VALUE_STATS = ("n_readings", "min_value", "max_value", "total_value")
@@ -113,6 +114,31 @@ def fleet_rollup(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def site_peak_demand(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """The hour of each UTC day in which a site's meters together drew the most power.
+
+    Supply is sized and billed by this coincident peak, not by the sum of the meters' own peaks.
+    ``load_factor`` is the day's mean demand over its peak. The earliest hour wins a tie.
+    """
+    per_meter = (
+        deduplicate(plausible(readings, "power"))
+        .groupBy("device_id", hour_start(F.col("ts")).alias("hour"))
+        .agg(F.avg("value").alias("mean"))
+    )
+    hour, demand = F.col("hour"), F.col("demand")
+    return (
+        at_sites(per_meter, devices)
+        .groupBy("site_id", "hour")
+        .agg(F.round(F.sum("mean"), 6).alias("demand"))
+        .groupBy("site_id", utc_date(hour).alias("reading_date"))
+        .agg(
+            F.min_by(hour, F.struct(-demand, hour)).alias("peak_hour"),
+            F.max(demand).alias("peak_power"),
+            F.try_divide(F.avg(demand), F.max(demand)).alias("load_factor"),
+        )
+    )
+
+
 def site_local_days(readings: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFrame:
     """Each site's metrics per day of its own calendar; without a valid zone, that of UTC."""
     valid_zones = F.split(F.lit(" ".join(_region_zones(sites.sparkSession))), " ")
@@ -120,7 +146,7 @@ def site_local_days(readings: DataFrame, devices: DataFrame, sites: DataFrame) -
     zones = sites.select(
         "site_id", F.when(is_valid, F.col("time_zone")).otherwise("UTC").alias("zone_used")
     )
-    located = devices.select("device_id", "site_id").join(zones, "site_id")
+    located = lookup(devices.select("device_id", "site_id"), zones, "site_id", how="inner")
     local_date = F.convert_timezone(F.lit("UTC"), F.col("zone_used"), "ts").cast("date")
     return (
         lookup(deduplicate(usable(readings)), located, "device_id", how="inner")

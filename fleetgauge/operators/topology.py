@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from fleetgauge.plans.graphs import connected_components, shortest_paths
 from fleetgauge.plans.hierarchy import subtree_totals
+from fleetgauge.plans.joins import lookup
 from fleetgauge.sources.scratch import materialize
 
 MAX_GOOD_LINK_COST = 30
 
 
 def current_links(radio_links: DataFrame, devices: DataFrame) -> DataFrame:
-    """One row ``(a, b, cost)``, with ``a < b``, per pair of registered devices that hear each other.
+    """One row ``(a, b, cost)`` with ``a < b`` per pair of registered devices that are neighbors.
 
     The cost is that of the latest sighting in either direction, the least on ties.
     """
     ends = ("device_id", "neighbor_id")
-    registered = devices.select("device_id")
-    return (
+    links = (
         radio_links.where("link_cost > 0 AND device_id != neighbor_id")
         .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .agg(F.max_by("link_cost", F.struct("seen_at", -F.col("link_cost"))).alias("cost"))
-        .join(registered.toDF("a"), "a", "left_semi")
-        .join(registered.toDF("b"), "b", "left_semi")
     )
+    for end in ("a", "b"):
+        links = lookup(links, devices.select(F.col("device_id").alias(end)), end, how="left_semi")
+    return links
 
 
 def mesh_islands(
@@ -43,7 +44,7 @@ def mesh_islands(
         F.count("*").alias("n_devices"),
         F.count_if("is_gateway").alias("n_gateways"),
     )
-    return members.join(islands, "component").drop("component", "is_gateway")
+    return lookup(members, islands, "component").drop("component", "is_gateway")
 
 
 def mesh_routes(devices: DataFrame, radio_links: DataFrame) -> DataFrame:
@@ -58,6 +59,16 @@ def mesh_routes(devices: DataFrame, radio_links: DataFrame) -> DataFrame:
     return devices.select("device_id").join(routes, "device_id", "left")
 
 
+def relay_load(routes: DataFrame) -> DataFrame:
+    """For each device that has a route: how many others reach their gateway through it."""
+    nodes = routes.where("gateway_id IS NOT NULL").selectExpr(
+        "device_id AS node", "next_hop_id AS parent", "1L AS n"
+    )
+    return subtree_totals(nodes, ["n"]).selectExpr(
+        "node AS device_id", "root AS gateway_id", "depth AS n_hops", "n - 1 AS n_dependents"
+    )
+
+
 def site_tree_rollup(sites: DataFrame, devices: DataFrame, readings: DataFrame) -> DataFrame:
     """Each site with its root and depth, and the sites, devices and readings at or below it.
 
@@ -71,7 +82,7 @@ def site_tree_rollup(sites: DataFrame, devices: DataFrame, readings: DataFrame)
     )
     known_parents = sites.selectExpr("site_id AS parent_id", "site_id AS parent")
     nodes = (
-        sites.join(known_parents, "parent_id", "left")
+        lookup(sites, known_parents, "parent_id")
         .join(per_site, "site_id", "left")
         .select(
             F.col("site_id").alias("node"),

@@ -15,6 +15,7 @@ from fleetgauge.functions.strict_json import (
 )
 from fleetgauge.plans.ordered import ordered
 from fleetgauge.plans.scans import Previous
+from fleetgauge.sources.scratch import materialize
 
 FRAME_COUNTER_SIZE = 65536
 # 2100-01-01 in epoch milliseconds; a later time can only come from a broken clock.
@@ -71,6 +72,38 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
+def gateway_coverage(uplinks: DataFrame) -> DataFrame:
+    """What each gateway hears, and how much of that would be lost without it.
+
+    A message is a gateway's alone if no other gateway heard it, and a device depends on a gateway
+    if no other ever heard it.
+    """
+    content = ("device_id", "frame_no", F.sha2("payload", 256).alias("payload_hash"))
+    hearings = uplinks.groupBy("gateway_id", *content).agg(F.max("rssi").alias("rssi"))
+    hearings = materialize(hearings, "hearings")
+
+    def heard_by_one_gateway(name: str, *what: str) -> DataFrame:
+        return (
+            hearings.groupBy(*what)
+            .agg(F.min("gateway_id").alias("gateway_id"), F.max("gateway_id").alias("other_id"))
+            .groupBy("gateway_id")
+            .agg(F.count_if(F.col("gateway_id") == F.col("other_id")).alias(name))
+        )
+
+    sole_messages = heard_by_one_gateway("n_sole_messages", "device_id", "frame_no", "payload_hash")
+    return (
+        hearings.groupBy("gateway_id")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_distinct("device_id").alias("n_devices"),
+            F.avg("rssi").alias("mean_rssi"),
+        )
+        .join(sole_messages, "gateway_id", "left")
+        .join(heard_by_one_gateway("n_dependent_devices", "device_id"), "gateway_id", "left")
+        .fillna(0, ["n_sole_messages", "n_dependent_devices"])
+    )
+
+
 def frame_loss(uplinks: DataFrame, max_step: int = 1000) -> DataFrame:
     """Frames, copies, lost frames and restarts per device and date of arrival.
 

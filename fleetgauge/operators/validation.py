@@ -14,8 +14,8 @@ ACCEPTED = "ok"
 def validate(readings: DataFrame, devices: DataFrame, metric_specs: DataFrame) -> DataFrame:
     """Add ``clean_metric`` and ``verdict``, the first check that fails or ``ok``, row by row."""
     registered = devices.select("device_id", F.lit(True).alias("is_registered"))
-    limits = metric_specs.select(
-        F.col("metric").alias("clean_metric"), "min_valid", "max_valid", F.lit(True).alias("is_known")
+    limits = metric_specs.selectExpr(
+        "metric AS clean_metric", "min_valid", "max_valid", "true AS is_known"
     )
     checked = lookup(readings, registered, "device_id")
     checked = lookup(

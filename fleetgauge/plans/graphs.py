@@ -2,14 +2,19 @@
 
 Every pass is written to the shared folder, so plans stay short and a lost executor costs one
 pass at most. A hub's neighbors are never gathered: aggregations shrink them before the shuffle,
-and adaptive execution splits the hub's share of a join.
+and joins leave them spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.plans.hot_keys import find_hot_keys
+from fleetgauge.plans.joins import lookup
+from fleetgauge.session import shuffle_partitions
 from fleetgauge.sources.scratch import materialize
 
 _HOPS_PER_PASS = 5
@@ -53,19 +58,18 @@ def _group_neighbors(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:
     """Replace each label by the label that it has in ``onward``, if it has one."""
-    return labels.join(onward.toDF("component", "onward"), "component", "left").select(
+    return lookup(labels, onward.toDF("component", "onward"), "component").select(
         "node", F.coalesce("onward", "component").alias("component")
     )
 
 
 def _edges_between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    ends = ("group_a", "group_b")
+    for end in ("a", "b"):
+        edges = lookup(edges, groups.toDF(end, f"group_{end}"), end, how="inner")
     return (
-        edges.join(groups.toDF("a", "group_a"), "a")
-        .join(groups.toDF("b", "group_b"), "b")
-        .where(F.col("group_a") != F.col("group_b"))
-        .select(
-            F.least("group_a", "group_b").alias("a"), F.greatest("group_a", "group_b").alias("b")
-        )
+        edges.where("group_a != group_b")
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )
 
@@ -77,7 +81,7 @@ def shortest_paths(edges: DataFrame, targets: DataFrame) -> DataFrame:
     ``(cost, hops, target, next_node)``. Nodes whose path improved offer it to their neighbors
     until none improves, however many hops that takes.
     """
-    steps = materialize(_steps(edges, targets), "steps")
+    join_steps = _salted_join(materialize(_steps(edges, targets), "steps"))
     paths = targets.select(
         "node",
         F.lit(0).cast("bigint").alias("cost"),
@@ -86,9 +90,16 @@ def shortest_paths(edges: DataFrame, targets: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("next_node"),
         F.lit(True).alias("is_new"),
     )
+    offer = _offer()
     while True:
         for _ in range(_HOPS_PER_PASS):
-            paths = _extend_by_one_hop(paths, steps)
+            paths = (
+                join_steps(paths)
+                .where("step_cost IS NULL OR is_new")
+                .groupBy("neighbor")
+                .agg(F.min(offer).alias("path"))
+                .selectExpr("neighbor AS node", "path.*")
+            )
         paths = materialize(paths, "paths")
         if paths.where("is_new").isEmpty():
             return paths.drop("is_new")
@@ -96,26 +107,30 @@ def shortest_paths(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _steps(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """Each edge in both directions, and a step without cost by which a node keeps its path."""
-    columns = ("node", "neighbor", "step_cost")
-    moves = edges.select("a", "b", "cost").union(edges.select("b", "a", "cost")).toDF(*columns)
+    moves = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)", "cost AS step_cost")
     nodes = moves.select("node").union(targets.select("node")).distinct()
     return moves.unionByName(nodes.withColumn("neighbor", F.col("node")), allowMissingColumns=True)
 
 
-def _extend_by_one_hop(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    stays = F.col("step_cost").isNull()
+def _salted_join(steps: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Joins paths with the steps from their node. A hub's steps are spread over many tasks."""
+    hubs = find_hot_keys(steps, ["node"])
+    if hubs is None:
+        return lambda paths: steps.join(paths, "node")
+    n_salts = F.when(hubs.condition, shuffle_partitions(steps.sparkSession)).otherwise(1)
+    salted = steps.withColumn("salt", F.pmod(F.hash("neighbor"), n_salts))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return lambda paths: salted.join(paths.withColumn("salt", every_salt), ["node", "salt"])
+
+
+def _offer() -> Column:
+    """The path that a step brings to its end. Of two equal paths, the one already held is less."""
     kept = F.struct("cost", "hops", "target", "next_node", F.lit(False).alias("is_new"))
-    offered = F.struct(
+    extended = F.struct(
         (F.col("cost") + F.col("step_cost")).alias("cost"),
         (F.col("hops") + 1).alias("hops"),
         "target",
         F.col("node").alias("next_node"),
         F.lit(True).alias("is_new"),
     )
-    return (
-        paths.join(steps, "node")
-        .where(stays | F.col("is_new"))
-        .groupBy("neighbor")
-        .agg(F.min(F.when(stays, kept).otherwise(offered)).alias("path"))
-        .select(F.col("neighbor").alias("node"), "path.*")
-    )
+    return F.when(F.col("step_cost").isNull(), kept).otherwise(extended)

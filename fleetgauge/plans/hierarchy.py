@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.plans.joins import lookup
 from fleetgauge.sources.scratch import materialize
 
 
@@ -46,26 +47,23 @@ def _ancestors(state: DataFrame) -> DataFrame:
 
 
 def _double(state: DataFrame, distance: int, measures: Sequence[str]) -> DataFrame:
-    above = state.select(
-        F.col("node").alias("ancestor"),
-        F.struct("ancestor", "root", "depth", "least_on_path").alias("above"),
+    above = state.select("node", "ancestor", "root", "depth", "least_on_path").toDF(
+        "ancestor", "next_ancestor", "root_above", "depth_above", "least_above"
     )
     below = state.groupBy(F.col("ancestor").alias("node")).agg(
-        F.struct(*(F.sum(name).alias(name) for name in measures)).alias("below")
+        *(F.sum(name).alias(f"{name}_below") for name in measures)
     )
     # Sums that circle a loop may overflow; they are replaced at the end.
-    totals = (
-        F.try_add(name, F.coalesce(F.col("below")[name], F.lit(0))).alias(name) for name in measures
-    )
+    totals = (F.try_add(name, F.zeroifnull(f"{name}_below")).alias(name) for name in measures)
     return (
-        state.join(above, "ancestor", "left")
+        lookup(state, above, "ancestor")
         .join(below, "node", "left")
         .select(
             "node",
-            "above.ancestor",
-            F.coalesce("root", "above.root").alias("root"),
-            F.coalesce("depth", F.col("above.depth") + distance).alias("depth"),
-            F.least("least_on_path", "above.least_on_path").alias("least_on_path"),
+            F.col("next_ancestor").alias("ancestor"),
+            F.coalesce("root", "root_above").alias("root"),
+            F.coalesce("depth", F.col("depth_above") + distance).alias("depth"),
+            F.least("least_on_path", "least_above").alias("least_on_path"),
             *totals,
         )
     )
@@ -77,12 +75,12 @@ def _with_totals_of_loops(state: DataFrame, own: DataFrame, measures: Sequence[s
         "node", F.col("least_on_path").alias("loop")
     )
     loop_totals = (
-        state.select("node", "ancestor")
-        .join(on_loops.toDF("ancestor", "loop"), "ancestor")
+        lookup(state.select("node", "ancestor"), on_loops.toDF("ancestor", "loop"), "ancestor")
         .join(own.select("node", *measures), "node")
         .groupBy("loop")
-        .agg(F.struct(*(F.sum(name).alias(name) for name in measures)).alias("of_loop"))
+        .agg(*(F.sum(name).alias(f"{name}_of_loop") for name in measures))
     )
-    return state.join(on_loops.join(loop_totals, "loop"), "node", "left").withColumns(
-        {name: F.coalesce(F.col("of_loop")[name], name) for name in measures}
+    on_loops = lookup(on_loops, materialize(loop_totals, "loops"), "loop")
+    return state.join(on_loops, "node", "left").withColumns(
+        {name: F.coalesce(f"{name}_of_loop", name) for name in measures}
     )

@@ -12,13 +12,22 @@ from fleetgauge.plans.ordered import ordered
 from fleetgauge.plans.scans import Nearest
 from fleetgauge.session import broadcast_max_bytes
 
+# The optimizer estimates from the size of compressed files.
+_ROOM_FOR_COMPRESSION = 100
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of plain columns is small enough to copy to every executor."""
+    """Whether a table of plain columns is small enough to copy to every executor.
+
+    Its rows are measured, unless even the optimizer's cautious estimate is far below the limit.
+    """
+    limit = broadcast_max_bytes(table.sparkSession)
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate * _ROOM_FOR_COMPRESSION <= limit:
+        return True
     texts = [name for name, sql_type in table.dtypes if sql_type == "string"]
     row_bytes = 8 * (len(table.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= broadcast_max_bytes(table.sparkSession)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def nearest_neighbors(
     """For each ``(owner, item, vector)``, its ``k`` nearest vectors of other owners, by rank.
 
     A cell is visited if its border lies within ``reach`` times the first radius. With 1 the search
-    is exact; less skips the cells that the radius barely touches. Distances are always exact.
+    is exact; less skips the cells that the radius barely touches. A table of at most
+    ``block_size`` vectors has nothing to gain from that. Reported distances are always exact.
     """
     spark = points.sparkSession
     points = materialize(points.select("owner", "item", "vector"), "points")
@@ -47,6 +48,7 @@ def nearest_neighbors(
     if not n_points:
         return no_rows(spark, f"{_PAIR}, rank_no int")
 
+    reach = reach if n_points > block_size else 1.0
     centers = spark.sparkContext.broadcast(_choose_centers(points, n_points))
     members = materialize(_assign_cells(points, centers), "cells")
     blocks = F.broadcast(
@@ -65,10 +67,10 @@ def nearest_neighbors(
         .join(blocks, "cell")
         .select("cell", F.explode(blocks_to_visit).alias("block"), *points.columns, "radius")
     )
-    by_distance = Window.partitionBy("owner", "item").orderBy("distance", "other_owner", "other_item")
+    ranking = Window.partitionBy("owner", "item").orderBy("distance", "other_owner", "other_item")
     return (
         _search_blocks(members, visitors, k)
-        .withColumn("rank_no", F.row_number().over(by_distance))
+        .withColumn("rank_no", F.row_number().over(ranking))
         .where(F.col("rank_no") <= k)
     )
 
@@ -88,7 +90,9 @@ def _assign_cells(points: DataFrame, centers: Broadcast) -> DataFrame:
     return points.withColumn("cell", cell_of("vector"))
 
 
-def _nearest(visitors: pd.DataFrame, members: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(
+    visitors: pd.DataFrame, members: pd.DataFrame, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     return nearest_of_other_owners(
         np.stack(visitors["vector"]),
         visitors["owner"].to_numpy(),

@@ -1,10 +1,10 @@
 """Window functions over keys of any size.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and one device may send a third
-of all rows. :func:`ordered` cuts each hot key into slices of consecutive rows. Windows run per
+of all rows. :func:`ordered` cuts each such hot key into slices of consecutive rows. Windows run per
 slice, and each slice is then told what the other slices add up to. Cuts are sampled positions, not
-fixed times, so even rows that all carry one timestamp are spread evenly. Results are exact
-wherever the cuts fall. Without hot keys the plan is a plain window: one shuffle and one sort.
+fixed times, so even rows that all carry one timestamp are spread evenly, and results are exact
+wherever the cuts fall. All other keys take a plain window: one shuffle and one sort.
 
     ordered(readings, by=["device_id"], order=["ts", "reading_id"])
         .scan(previous=Previous("value"), total=Sum("value"))
@@ -13,14 +13,14 @@ wherever the cuts fall. Without hot keys the plan is a plain window: one shuffle
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.plans.hot_keys import HotKeys, find_hot_keys
+from fleetgauge.plans.hot_keys import find_hot_keys
 from fleetgauge.plans.scans import Scan
 
 _SLICE = "_slice"
@@ -31,62 +31,38 @@ _SAMPLED_ROWS_PER_SLICE = 20
 class OrderedRows:
     """Rows in order within their key. All steps of a chain share one shuffle."""
 
-    _rows: DataFrame
     _by: Sequence[str]
     _order: Sequence[str]
-    _is_sliced: Column | None = None
+    _of_whole_keys: DataFrame
+    _of_sliced_keys: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self._rows.drop(_SLICE)
+        if self._of_sliced_keys is None:
+            return self._of_whole_keys
+        return self._of_whole_keys.unionByName(self._of_sliced_keys.drop(_SLICE))
 
     def where(self, condition: Column) -> OrderedRows:
         """Keep some rows; later scans see only those."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._row_by_row(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> OrderedRows:
         """Add columns that depend on their own row only."""
-        return replace(self, _rows=self._rows.withColumns(columns))
+        return self._row_by_row(lambda rows: rows.withColumns(columns))
 
     def scan(self, **scans: Scan) -> OrderedRows:
-        """Add one column per scan, computed over the row's key as if that weren't sliced."""
-        rows = self._rows.withColumns(
-            {name: scan.over(self._window_keys, self._order) for name, scan in scans.items()}
+        """Add one column per scan, computed over the rows of each row's key."""
+        whole, sliced = self._of_whole_keys, self._of_sliced_keys
+        return replace(
+            self,
+            _of_whole_keys=_scan(whole, self._by, self._order, scans),
+            _of_sliced_keys=sliced and _scan_across_slices(sliced, self._by, self._order, scans),
         )
-        if self._is_sliced is not None:
-            rows = self._add_other_slices(rows, scans)
-        return replace(self, _rows=rows)
 
-    @property
-    def _window_keys(self) -> list[str]:
-        return [*self._by] if self._is_sliced is None else [*self._by, _SLICE]
-
-    def _without_copies(self) -> OrderedRows:
-        window = Window.partitionBy(*self._window_keys).orderBy(*self._order)
-        marked = self._rows.withColumn(
-            "_is_first_copy", F.rank().over(window) == F.row_number().over(window)
-        )
-        return replace(self, _rows=marked.where("_is_first_copy").drop("_is_first_copy"))
-
-    def _add_other_slices(self, scanned: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        position, slice_key = F.struct(*self._order), F.struct(*self._window_keys)
-        summaries = (
-            self._rows.where(self._is_sliced)
-            .groupBy(*self._window_keys)
-            .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
-        )
-        carries = (scan.carry(F.col(n), self._by, _SLICE).alias(n) for n, scan in scans.items())
-        # One row per slice: about four per shuffle partition at most, however large the input is.
-        carried = summaries.select(
-            slice_key.alias("_slice_key"), F.struct(*carries).alias("_carried")
-        )
-        merged = {n: scan.with_carry(F.col(n), F.col("_carried")[n]) for n, scan in scans.items()}
-        return (
-            scanned.join(F.broadcast(carried), slice_key == F.col("_slice_key"), "left")
-            .withColumns(merged)
-            .drop("_slice_key", "_carried")
-        )
+    def _row_by_row(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
+        whole, sliced = self._of_whole_keys, self._of_sliced_keys
+        return replace(self, _of_whole_keys=step(whole), _of_sliced_keys=sliced and step(sliced))
 
 
 def ordered(
@@ -99,41 +75,76 @@ def ordered(
 
     This samples ``rows`` at once, so materialize them first if they are costly to compute.
     """
-    hot = find_hot_keys(rows, by)
-    if hot is None:
-        arranged = OrderedRows(rows, by, order)
-    else:
-        cuts = _Cuts(rows, by, order, hot)
+    whole, sliced = rows, None
+    if hot := find_hot_keys(rows, by):
+        whole, sliced = rows.where(~hot.condition), rows.where(hot.condition)
+        cuts = _Cuts(sliced, by, order, slice_rows=max(1, int(hot.threshold / 2)))
         if distinct and cuts.coincide:
             # The copies of one row fill a whole slice, so they must shrink before the shuffle.
-            rows, distinct = rows.dropDuplicates([*by, *order]), False
-        arranged = OrderedRows(cuts.number_slices(rows), by, order, hot.condition)
-    return arranged._without_copies() if distinct else arranged
+            sliced = sliced.dropDuplicates([*by, *order])
+        sliced = cuts.number_slices(sliced)
+    if distinct:
+        whole = _first_copies(whole, by, order)
+        sliced = sliced and _first_copies(sliced, [*by, _SLICE], order)
+    return OrderedRows(by, order, whole, sliced)
+
+
+def _first_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    is_first = F.rank().over(window) == F.row_number().over(window)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
+def _scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    return rows.withColumns({name: scan.over(keys, order) for name, scan in scans.items()})
+
+
+def _scan_across_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    keys, position = [*by, _SLICE], F.struct(*order)
+    summaries = (scan.summary(position).alias(name) for name, scan in scans.items())
+    carries = (scan.carry(F.col(name), by, _SLICE).alias(name) for name, scan in scans.items())
+    # One row per slice: about four per shuffle partition at most, however large the input is.
+    carried = (
+        rows.groupBy(*keys)
+        .agg(*summaries)
+        .select(F.struct(*keys).alias("_keys"), F.struct(*carries).alias("_carried"))
+    )
+    results = {
+        name: scan.with_carry(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
+    }
+    return (
+        _scan(rows, keys, order, scans)
+        .join(F.broadcast(carried), F.struct(*keys) == F.col("_keys"), "left")
+        .withColumns(results)
+        .drop("_keys", "_carried")
+    )
 
 
 class _Cuts:
-    """For each hot key, the ascending positions at which a new slice starts.
+    """For each key of ``rows``, the ascending positions at which a new slice starts.
 
-    A slice holds half the rows that make a key hot, so the number of cuts and the size of their
-    sample depend on the number of shuffle partitions alone. The cuts are fetched once, so that
+    A slice holds a fixed share of an average shuffle partition, so the number of cuts and the size
+    of their sample depend on the number of partitions alone. The cuts are fetched once, so that
     every branch of a plan and every retried task slices alike.
     """
 
     def __init__(
-        self, rows: DataFrame, by: Sequence[str], order: Sequence[str], hot: HotKeys
+        self, rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_rows: int
     ) -> None:
         self._key_hash, self._position = F.xxhash64(*by), F.struct(*order)
-        slice_rows = max(1, int(hot.threshold / 2))
         step = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
         sampled = F.sort_array(F.collect_list(self._position))
         cuts = (
-            rows.where(hot.condition)
-            .sample(step / slice_rows, seed=2)
+            rows.sample(step / slice_rows, seed=2)
             .groupBy(self._key_hash.alias("_key_hash"))
             .agg(F.filter(sampled, lambda _, index: (index + 1) % step == 0).alias("_cuts"))
         )
         fetched = cuts.toArrow()
-        per_key = fetched["_cuts"].to_pylist()
+        per_key = [positions.values for positions in fetched["_cuts"]]
         self._table = rows.sparkSession.createDataFrame(fetched, cuts.schema)
         self._most_cuts = max(map(len, per_key), default=0)
         self.coincide = any(a == b for positions in per_key for a, b in pairwise(positions))

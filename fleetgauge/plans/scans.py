@@ -7,7 +7,7 @@ slice is all that the other slices need.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum, auto
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -44,108 +44,159 @@ class Span(Enum):
 
 
 class Scan(ABC):
-    """An aggregate of the non-null values in a span; null if there are none."""
+    """An aggregate of the non-null values in a span."""
 
     def __init__(self, value: Column | str, span: Span = Span.SO_FAR) -> None:
         self.value = F.col(value) if isinstance(value, str) else value
         self.span = span
 
-    @abstractmethod
-    def aggregate(self, values: Column) -> Column:
-        """The window function, which applies to values and to summaries of slices alike."""
-
-    @abstractmethod
-    def merge(self, own: Column, carried: Column) -> Column:
-        """Combine the results over two sets of rows, of which ``own`` is nearer to the row."""
-
     def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
         """The result among the rows that are equal in ``keys``."""
-        return self.aggregate(self.value).over(self.span.window(keys, order))
-
-    def summary(self, position: Column) -> Column:
-        """What a whole slice contributes to the other slices."""
-        return self.aggregate(self.value)
+        return self.accumulate(self.value, self.span.window(keys, order))
 
     def carry(self, summary: Column, keys: Sequence[str], slice_no: str) -> Column:
         """What a slice needs to know, from the summaries of all slices of its key."""
         other_slices = {Span.SO_FAR: Span.BEFORE, Span.FROM_HERE: Span.AFTER}
         span = other_slices.get(self.span, self.span)
-        return self.aggregate(summary).over(span.window(keys, [slice_no]))
+        return self.accumulate(summary, span.window(keys, [slice_no]))
 
     def with_carry(self, own: Column, carried: Column) -> Column:
         """The result over the row's key, from the result within its slice and the carry."""
-        return F.coalesce(carried, own) if self.span is Span.WHOLE else self.merge(own, carried)
+        return carried if self.span is Span.WHOLE else self.merge(own, carried)
+
+    @abstractmethod
+    def summary(self, position: Column) -> Column:
+        """The result over a whole slice, as an aggregate."""
+
+    @abstractmethod
+    def accumulate(self, results: Column, window: WindowSpec) -> Column:
+        """Combine the partial results in a window."""
+
+    @staticmethod
+    @abstractmethod
+    def merge(nearer: Column, further: Column) -> Column:
+        """Combine two partial results."""
 
 
 class Sum(Scan):
-    """The sum."""
+    """The sum; null without values."""
 
-    def aggregate(self, values: Column) -> Column:
-        return F.sum(values)
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
+
+    def accumulate(self, results: Column, window: WindowSpec) -> Column:
+        return F.sum(results).over(window)
 
-    def merge(self, own: Column, carried: Column) -> Column:
-        return F.coalesce(carried + own, own, carried)
+    @staticmethod
+    def merge(nearer: Column, further: Column) -> Column:
+        return F.coalesce(further + nearer, nearer, further)
 
 
 class Count(Sum):
-    """The number of rows, or of rows that meet ``condition``; never null."""
+    """The number of rows, or of rows that meet ``condition``."""
 
     def __init__(self, condition: Column | bool = True, span: Span = Span.SO_FAR) -> None:
-        super().__init__(F.when(F.lit(condition), 1).otherwise(0), span)
+        super().__init__(F.when(F.lit(condition), 1), span)
 
-    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
-        return F.coalesce(super().over(keys, order), F.lit(0))
+    def accumulate(self, results: Column, window: WindowSpec) -> Column:
+        return F.coalesce(super().accumulate(results, window), F.lit(0))
 
 
 class Max(Scan):
-    """The greatest value."""
+    """The greatest value; null without values."""
+
+    def summary(self, position: Column) -> Column:
+        return F.max(self.value)
 
-    def aggregate(self, values: Column) -> Column:
-        return F.max(values)
+    def accumulate(self, results: Column, window: WindowSpec) -> Column:
+        return F.max(results).over(window)
 
-    def merge(self, own: Column, carried: Column) -> Column:
-        return F.greatest(own, carried)
+    merge = staticmethod(F.greatest)
 
 
 class Min(Scan):
-    """The least value."""
+    """The least value; null without values."""
 
-    def aggregate(self, values: Column) -> Column:
-        return F.min(values)
+    def summary(self, position: Column) -> Column:
+        return F.min(self.value)
 
-    def merge(self, own: Column, carried: Column) -> Column:
-        return F.least(own, carried)
+    def accumulate(self, results: Column, window: WindowSpec) -> Column:
+        return F.min(results).over(window)
 
+    merge = staticmethod(F.least)
 
-class Nearest(Scan):
-    """The non-null value closest to the row; over the whole key, its last one."""
 
-    def aggregate(self, values: Column) -> Column:
-        return F.last(values, ignorenulls=True)
-
-    def merge(self, own: Column, carried: Column) -> Column:
-        return F.coalesce(own, carried)
+class Nearest(Scan):
+    """The value closest to the row, or over the whole key its last one; null without values."""
 
     def summary(self, position: Column) -> Column:
         at_edge = F.min_by if self.span.looks_ahead else F.max_by
         return at_edge(self.value, F.when(self.value.isNotNull(), position))
 
+    def accumulate(self, results: Column, window: WindowSpec) -> Column:
+        return F.last(results, ignorenulls=True).over(window)
 
-class _Neighbor(Nearest):
-    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
-        shift = F.lead if self.span.looks_ahead else F.lag
-        return shift(self.value).over(Window.partitionBy(*keys).orderBy(*order))
+    merge = staticmethod(F.coalesce)
 
 
-class Previous(_Neighbor):
+class Previous(Nearest):
     """A struct with these columns of the row before; null for a key's first row."""
 
     def __init__(self, *columns: str) -> None:
         super().__init__(F.struct(*columns), Span.BEFORE)
 
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        return F.lag(self.value).over(Window.partitionBy(*keys).orderBy(*order))
+
 
-class Next(_Neighbor):
+class Next(Nearest):
     """A struct with these columns of the row after; null for a key's last row."""
 
     def __init__(self, *columns: str) -> None:
         super().__init__(F.struct(*columns), Span.AFTER)
+
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        return F.lead(self.value).over(Window.partitionBy(*keys).orderBy(*order))
+
+
+class Moments(Scan):
+    """A struct of the values' number ``n``, their ``mean`` and ``squares``; all 0 without values.
+
+    ``squares`` sums the squared distances from the mean, and is exactly 0 if all values are equal.
+    Raw squares are never subtracted, so a small spread survives beside a large mean.
+    """
+
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        window = self.span.window(keys, order)
+        return self._from(lambda aggregate: aggregate(self.value).over(window))
+
+    def summary(self, position: Column) -> Column:
+        return self._from(lambda aggregate: aggregate(self.value))
+
+    def accumulate(self, results: Column, window: WindowSpec) -> Column:
+        # Means are measured from the first one, which every frame of the window includes.
+        origin = F.first(F.when(results["n"] > 0, results["mean"]), ignorenulls=True).over(window)
+        distance = F.coalesce(results["mean"] - origin, F.lit(0.0))
+        n, total = F.sum(results["n"]).over(window), F.sum(results["n"] * distance).over(window)
+        squares = F.sum(results["squares"] + results["n"] * distance * distance).over(window)
+        shift = F.try_divide(total, n)
+        return _moments(n, origin + shift, squares - total * shift)
+
+    @staticmethod
+    def merge(nearer: Column, further: Column) -> Column:
+        """The pairwise update of Chan, Golub and LeVeque (1979)."""
+        n, step = nearer["n"] + further["n"], further["mean"] - nearer["mean"]
+        shift = step * F.try_divide(further["n"], n)
+        squares = nearer["squares"] + further["squares"] + nearer["n"] * step * shift
+        return _moments(n, nearer["mean"] + shift, squares)
+
+    @staticmethod
+    def _from(evaluate: Callable[[Callable[[Column], Column]], Column]) -> Column:
+        n, variance = evaluate(F.count), evaluate(F.var_pop)
+        mean = F.when(variance == 0, evaluate(F.min)).otherwise(evaluate(F.avg))
+        return _moments(n, mean, variance * n)
+
+
+def _moments(n: Column, mean: Column, squares: Column) -> Column:
+    fields = {"n": n, "mean": mean, "squares": squares}
+    return F.struct(*(F.coalesce(field, F.lit(0)).alias(name) for name, field in fields.items()))

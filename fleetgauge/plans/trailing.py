@@ -11,76 +11,38 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MICROSECOND, epoch_micros
-from fleetgauge.plans.ordered import OrderedRows, ordered
-from fleetgauge.plans.scans import Count, Max, Min, Span, Sum
-
-# Every row takes part three times. It asks first, so that values of the same offset are left out
-# of its own block's part and taken into the previous block's part.
-_ASKS, _COUNTS_IN_OWN_BLOCK, _COUNTS_IN_NEXT_BLOCK = range(3)
+from fleetgauge.plans.ordered import ordered
+from fleetgauge.plans.scans import Moments, Nearest, Next, Span
 
 
 def with_trailing_moments(
     rows: DataFrame, by: Sequence[str], order: tuple[str, str], value: str, period: timedelta
 ) -> DataFrame:
-    """Add the struct ``trailing`` about the values of the row's key in ``[time - period, time)``.
+    """Add ``trailing``: the :class:`Moments` of the values of a row's key in ``[t - period, t)``.
 
-    It holds their number ``n``, their ``mean``, and ``squares``, their summed squared distances
-    from the mean, which is exactly 0 if all are equal. ``order`` names a time and an id; rows with
-    the same id are copies and count once.
+    ``order`` names the time ``t`` and an id; rows with the same id are copies and count once.
     """
     time, row_id = order
-    length, role, micros = period // MICROSECOND, F.col("_role"), F.col("_micros")
-    offset = F.pmod(micros, length)
-    block = micros - offset + F.when(role == _COUNTS_IN_NEXT_BLOCK, length).otherwise(0)
-    parts = (
+    length, micros, is_own = period // MICROSECOND, F.col("_micros"), F.col("_is_own")
+    # Each row appears in its own block and, one period later, in the next. Blocks are ordered
+    # from their end, so the rows met so far are later in the block and those to come are earlier.
+    twice = (
         rows.withColumn("_micros", epoch_micros(F.col(time)))
-        .withColumn("_role", F.explode(F.lit([_ASKS, _COUNTS_IN_OWN_BLOCK, _COUNTS_IN_NEXT_BLOCK])))
-        .withColumns({"_offset": offset, "_block": block})
-    )
-    blocks = ordered(parts, [*by, "_block"], ["_offset", "_role", row_id], distinct=True)
-    entry = F.struct("_offset", row_id, F.col(value).alias("value"))
-    blocks = _running_moments(blocks, "_recent", role == _COUNTS_IN_OWN_BLOCK, entry, Span.SO_FAR)
-    blocks = _running_moments(blocks, "_old", role == _COUNTS_IN_NEXT_BLOCK, entry, Span.FROM_HERE)
-    return blocks.rows.select(
-        *rows.columns, _merged(F.col("_recent"), F.col("_old")).alias("trailing")
-    )
-
-
-def _running_moments(
-    blocks: OrderedRows, name: str, counts: Column, entry: Column, span: Span
-) -> OrderedRows:
-    """Replace the rows that meet ``counts`` by their moments over ``span``, on the other rows.
-
-    Values are measured from the first one met. Every running total includes that one, which keeps
-    the sum of squares from cancelling.
-    """
-    first_met = (Max if span.looks_ahead else Min)(F.when(counts, entry), span)
-    distance = F.when(counts, entry["value"] - F.col("_origin.value"))
-    mean_distance = F.try_divide("_sum", "_n")
-    moments = F.struct(
-        F.col("_n").alias("n"),
-        (F.col("_origin.value") + mean_distance).alias("mean"),
-        (F.col("_squares") - F.col("_sum") * mean_distance).alias("squares"),
+        .withColumn("_until_end", F.pmod(-micros, length))
+        .withColumn("_is_own", F.explode(F.lit([False, True])))
+        .withColumn("_end", micros + F.col("_until_end") + F.when(is_own, 0).otherwise(length))
     )
+    is_last_of_its_time = ~F.col("_until_end").eqNullSafe(F.col("_next._until_end"))
     return (
-        blocks.scan(_origin=first_met)
-        .scan(_n=Count(counts, span), _sum=Sum(distance, span), _squares=Sum(distance**2, span))
-        .where(~counts)
-        .with_columns(**{name: moments})
-    )
-
-
-def _merged(a: Column, b: Column) -> Column:
-    """The moments of two sets of values together (Chan, Golub and LeVeque, 1979)."""
-    n, step = a["n"] + b["n"], b["mean"] - a["mean"]
-    share_of_b = F.try_divide(b["n"], n)
-    both = F.struct(
-        n.alias("n"),
-        (a["mean"] + step * share_of_b).alias("mean"),
-        (a["squares"] + b["squares"] + step**2 * a["n"] * share_of_b).alias("squares"),
+        ordered(twice, [*by, "_end"], ["_until_end", "_is_own", row_id], distinct=True)
+        .scan(_old=Moments(F.when(~is_own, F.col(value))), _next=Next("_until_end"))
+        .where(is_own)
+        .scan(_to_come=Moments(value, Span.AFTER))
+        .scan(_recent=Nearest(F.when(is_last_of_its_time, F.col("_to_come")), Span.FROM_HERE))
+        .rows.withColumn("trailing", Moments.merge(F.col("_recent"), F.col("_old")))
+        .select(*rows.columns, "trailing")
     )
-    return F.when(a["n"] == 0, b).when(b["n"] == 0, a).otherwise(both)

@@ -33,6 +33,11 @@ def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.delivery_lag(*read_tables(spark, data_dir, "readings", "devices"))
 
 
+def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clock is more than a minute off, and by how much."""
+    return activity.clock_offsets(read_table(spark, data_dir, "readings"))
+
+
 def device_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per device with its traffic, bad values, alerts, gaps and present status."""
     return health.health_report(*read_tables(spark, data_dir, "readings", "devices"))
@@ -43,6 +48,16 @@ def battery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.battery_outlook(read_table(spark, data_dir, "readings"))
 
 
+def model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures and repair time per device model, counting a failure reported twice once."""
+    return health.model_reliability(*read_tables(spark, data_dir, "work_orders", "devices"))
+
+
+def gateway_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each gateway hears, and the messages and devices that only it hears."""
+    return uplinks.gateway_coverage(read_table(spark, data_dir, "uplinks"))
+
+
 def frame_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost radio messages per device and day, from the jumps in their wrapping counters."""
     return uplinks.frame_loss(read_table(spark, data_dir, "uplinks"))
@@ -58,6 +73,11 @@ def mesh_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return topology.mesh_routes(*read_tables(spark, data_dir, "devices", "radio_links"))
 
 
+def mesh_relay_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices route through each device, to find the relays that matter most."""
+    return topology.relay_load(mesh_routes(spark, data_dir))
+
+
 def site_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices and readings of every site together with all sites below it."""
     return topology.site_tree_rollup(*read_tables(spark, data_dir, "sites", "devices", "readings"))

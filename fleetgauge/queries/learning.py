@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import day_start
 from fleetgauge.learning import failures, forecast, unusual_days
 from fleetgauge.learning.load_profiles import LoadShapes, daily_profiles, similar_profiles
+from fleetgauge.operators.readings import last_arrival
 from fleetgauge.sources.scratch import materialize, new_folder
 from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.sources.tables import read_table, read_tables
@@ -35,9 +34,8 @@ def predict_failures(spark: SparkSession, data_dir: str, store: str | None = Non
 def forecast_power(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stored forecasts of each meter's hourly power on the last day, beside what was measured."""
     readings = read_table(spark, data_dir, "readings")
-    midnight = readings.agg(day_start(F.max("received_at"))).first()[0]
     table = StoredTable(spark, store or new_folder(spark, "forecasts"), forecast.FORECAST_SCHEMA)
-    table.replace(forecast.forecast_power(readings, midnight))
+    table.replace(forecast.forecast_power(readings, last_arrival(readings)))
     return table.read()
 
 

@@ -3,7 +3,8 @@ WITH believed AS (
     FROM readings
     WHERE ts BETWEEN received_at - INTERVAL 30 DAYS AND received_at + INTERVAL 5 MINUTES
 ), marked AS (
-    SELECT *, value - lag(value) OVER (PARTITION BY device_id ORDER BY ts, reading_id) > 30 AS is_swap
+    SELECT *,
+        value - lag(value) OVER (PARTITION BY device_id ORDER BY ts, reading_id) > 30 AS is_swap
     FROM believed
     WHERE metric = 'battery' AND value BETWEEN 0 AND 100
 ), present AS (

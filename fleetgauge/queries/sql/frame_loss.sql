@@ -1,6 +1,7 @@
 WITH steps AS (
     SELECT *, (frame_no + 65536
-        - lag(frame_no) OVER (PARTITION BY device_id ORDER BY received_at, uplink_id)) % 65536 AS step
+        - lag(frame_no) OVER (PARTITION BY device_id ORDER BY received_at, uplink_id)
+    ) % 65536 AS step
     FROM (SELECT DISTINCT uplink_id, device_id, received_at, frame_no FROM uplinks)
     WHERE frame_no BETWEEN 0 AND 65535
 )

@@ -14,8 +14,10 @@ WITH gauges AS (
     FROM gauges JOIN metric_specs USING (metric)
     WHERE (value < min_valid AND NOT isnan(min_valid) OR value > max_valid) IS NOT true
     WINDOW series AS (PARTITION BY device_id, metric),
-        earlier AS (series ORDER BY ts, reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-        later AS (series ORDER BY ts, reading_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+        earlier AS (series ORDER BY ts, reading_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        later AS (series ORDER BY ts, reading_id
+            ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
     QUALIFY least(count(*) OVER earlier, count(*) OVER later) >= 20
         AND min(value) OVER series < max(value) OVER series
 ), best AS (

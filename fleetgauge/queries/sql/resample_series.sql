@@ -5,7 +5,8 @@ WITH usable AS (
 ), points AS (
     SELECT device_id, metric, ts, arg_max(value, reading_id) AS value FROM usable GROUP BY ALL
 ), grid AS (
-    SELECT DISTINCT device_id, metric, date_trunc('hour', ts) + to_hours(unnest(range(8))) AS grid_ts
+    SELECT DISTINCT device_id, metric,
+        date_trunc('hour', ts) + to_hours(unnest(range(8))) AS grid_ts
     FROM points
 )
 SELECT g.device_id, g.metric, grid_ts, a.value AS held_value,

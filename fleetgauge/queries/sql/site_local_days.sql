@@ -5,7 +5,8 @@ WITH usable AS (
 ), zones AS (
     SELECT site_id,
         CASE WHEN time_zone IN (
-                SELECT name FROM pg_timezone_names() WHERE name LIKE '%/%' AND name NOT LIKE 'SystemV/%')
+                SELECT name FROM pg_timezone_names()
+                WHERE name LIKE '%/%' AND name NOT LIKE 'SystemV/%')
             THEN time_zone ELSE 'UTC' END AS zone_used
     FROM sites
 )

@@ -60,10 +60,15 @@ def site_local_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.site_local_days(*read_tables(spark, data_dir, "readings", "devices", "sites"))
 
 
+def site_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's hour of greatest combined power per day, which its supply must be sized for."""
+    return summaries.site_peak_demand(*read_tables(spark, data_dir, "readings", "devices"))
+
+
 def approx_active_devices(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """The estimated devices per metric on each day and in its trailing week, from stored sketches."""
+    """The estimated devices per metric, by day and trailing week, from stored sketches."""
     readings = read_table(spark, data_dir, "readings")
     job = ActiveDevices(spark, store or new_folder(spark, "active-devices"))
     for through in even_cuts(readings, n_loads=1):

@@ -31,6 +31,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one local process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def hot_key_min_rows(spark: SparkSession) -> int:
     """The number of rows below which a key is never worth splitting."""
     return int(spark.conf.get(HOT_KEY_MIN_ROWS, "100000"))

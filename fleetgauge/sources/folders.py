@@ -15,6 +15,10 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of its entries, without those that Spark treats as hidden."""
         if not self._files.exists(self._path):
@@ -26,6 +30,14 @@ class Folder:
         """Whether it holds an entry called ``name``."""
         return self._files.exists(self._new_path(self._path, name))
 
+    def move(self, name: str, destination: Folder, new_name: str) -> None:
+        """Move an entry to another folder of the same file system; none is ever replaced."""
+        target = self._new_path(destination._path, new_name)
+        if destination.has(new_name):
+            raise FileExistsError(str(target))
+        if not self._files.rename(self._new_path(self._path, name), target):
+            raise OSError(f"could not create {target}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._new_path(self._path, name))
@@ -36,11 +48,10 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; an existing one is never replaced."""
-        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._new_path(self._path, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self._path}/{name}")
+        self.move(draft, self, name)

@@ -7,6 +7,8 @@ a row twice. Copies of a row share their arrival time and so always fall into on
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
@@ -19,19 +21,22 @@ from fleetgauge.sources.stored_table import StoredTable
 ARRIVAL = "received_at"
 
 
-def even_cuts(rows: DataFrame, n_loads: int = 3, by: str = ARRIVAL) -> list[Any]:
-    """The upper ends of ``n_loads`` equal ranges of a time or id column; none for no rows."""
-    first, last = rows.agg(F.min(by), F.max(by)).first()
-    if first is None:
+def even_cuts(rows: DataFrame, n_loads: int = 3, rows_per_load: float = math.inf) -> list[Any]:
+    """The upper ends of equal ranges of arrival; none if there are no rows.
+
+    There are ``n_loads`` of them, or more if they would average over ``rows_per_load`` rows.
+    """
+    first, last, n_rows = rows.agg(F.min(ARRIVAL), F.max(ARRIVAL), F.count("*")).first()
+    if not n_rows:
         return []
+    n_loads = max(n_loads, math.ceil(n_rows / rows_per_load))
     return sorted({first + (last - first) * load // n_loads for load in range(1, n_loads + 1)})
 
 
-def in_load(after: Any, through: Any, by: str = ARRIVAL) -> Column:
-    """Whether a row lies in ``(after, through]``; ``after`` is ``None`` for the first load."""
-    literal = time_literal if isinstance(through, datetime) else F.lit
-    is_due = F.col(by) <= literal(through)
-    return is_due if after is None else is_due & (F.col(by) > literal(after))
+def load_number(cuts: Sequence[Any], by: str = ARRIVAL) -> Column:
+    """The load that a row falls into, counted from 0."""
+    ends = (time_literal(cut) if isinstance(cut, datetime) else F.lit(cut) for cut in cuts)
+    return sum(((F.col(by) > end).cast("int") for end in ends), F.lit(0))
 
 
 def loaded_through(table: StoredTable) -> datetime | None:
@@ -44,5 +49,7 @@ def pending(rows: DataFrame, table: StoredTable, through: datetime) -> DataFrame
 
     Commit them with ``through.isoformat()`` as the progress.
     """
-    after = loaded_through(table)
-    return None if after and after >= through else rows.where(in_load(after, through))
+    after, due = loaded_through(table), rows.where(F.col(ARRIVAL) <= time_literal(through))
+    if after is None:
+        return due
+    return due.where(F.col(ARRIVAL) > time_literal(after)) if after < through else None

@@ -50,7 +50,8 @@ class StoredTable:
     """A table as of its last commit when it was opened, plus the changes made through it.
 
     Partitions are named by the text of their value, such as ``"2024-03-18"``. ``progress`` is any
-    JSON value by which a job remembers what the table already holds.
+    JSON value by which a job remembers what the table already holds. With ``rebalance``, a shuffle
+    before each write gives a small partition one file and spreads a large one over many tasks.
     """
 
     def __init__(
@@ -60,12 +61,14 @@ class StoredTable:
         schema: str,
         partition_by: str | None = None,
         file_format: FileFormat = PARQUET,
+        rebalance: bool = True,
     ) -> None:
         self._spark = spark
         self._data = f"{path}/data"
         self._schema = schema
         self._partition_by = partition_by
         self._format = file_format
+        self._rebalance = rebalance
         self._no_rows = no_rows(spark, schema)
         self._commits = Folder(spark, f"{path}/commits")
         self._current = self._last_commit()
@@ -142,24 +145,26 @@ class StoredTable:
         """Take whole partitions out of the table."""
         self._commit({}, partitions, self.progress)
 
+    def compact(self, partitions: Collection[str] | None = None) -> None:
+        """Rewrite what many appends have left in small folders; the rows stay the same."""
+        self.replace(self.read(partitions), self.progress, partitions)
+
     def _with_touched_partitions(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         if not self._partition_by:
             return rows, {_UNPARTITIONED}
         if not self.partitions():
             return rows, set()
-        rows = materialize(rows, "update")
-        return rows, {str(row[0]) for row in rows.select(self._partition_by).distinct().collect()}
+        rows = rows if rows.is_cached else materialize(rows, "update")
+        names = rows.select(rows[self._partition_by].cast("string")).distinct()
+        return rows, {name for (name,) in names.collect()}
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"write={uuid.uuid4().hex}"
         rows = rows.select(*self._no_rows.columns)
-        if self._partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self._partition_by).write
-            writer = writer.partitionBy(self._partition_by)
-        else:
-            writer = rows.write
-        writer.save(f"{self._data}/{write}", self._format.name, **self._format.write_options)
+        if self._partition_by and self._rebalance:
+            rows = rows.hint("rebalance", self._partition_by)
+        writer = rows.write.format(self._format.name).options(**self._format.write_options)
+        writer.save(f"{self._data}/{write}", partitionBy=self._partition_by)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> dict[str, str]:

@@ -56,8 +56,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_stream(
     spark: SparkSession, inbox: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files of table ``name`` as they arrive in the folder ``inbox``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Follow the Parquet files of table ``name`` as they arrive in or below ``inbox``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.operators.readings import MEASUREMENT
-from fleetgauge.streaming.job import ARRIVAL_SLACK, StreamJob, with_watermark
+from fleetgauge.streaming.job import ARRIVAL_SLACK, StreamJob, thin_out_copies, with_watermark
 
 LOOKBACK = timedelta(hours=6)
 CONTEXT_SCHEMA = (
@@ -38,7 +38,8 @@ class FailureContext(StreamJob):
             .withColumn("period", F.explode(F.array(_period(opened) - 1, _period(opened))))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
         )
-        recent = with_watermark(readings, "received_at", "arrived", ARRIVAL_SLACK).select(
+        needed = thin_out_copies(readings.select(*MEASUREMENT, "received_at"))
+        recent = with_watermark(needed, "received_at", "arrived", ARRIVAL_SLACK).select(
             *MEASUREMENT,
             "arrived",
             _period(arrived).alias("period"),

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.functions.clock import as_instant, interval_text
 from fleetgauge.functions.quality import has_plausible_clock
-from fleetgauge.session import overridden
+from fleetgauge.session import is_single_machine, overridden
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.sources.tables import SCHEMAS, no_rows
@@ -21,13 +23,34 @@ from fleetgauge.sources.tables import SCHEMAS, no_rows
 ARRIVAL_SLACK = timedelta(minutes=10)
 MAX_LATENESS = timedelta(hours=24)
 
-# No job waits for the watermark to give its output, so a batch without data would gain nothing.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def with_watermark(stream: DataFrame, time: str, name: str, delay: timedelta) -> DataFrame:
     """Add ``name``, the column ``time`` as an instant, with a watermark ``delay`` behind it."""
-    return stream.withColumn(name, as_instant(F.col(time))).withWatermark(name, interval_text(delay))
+    marked = stream.withColumn(name, as_instant(F.col(time)))
+    return marked.withWatermark(name, interval_text(delay))
+
+
+def thin_out_copies(readings: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together within a task, without a shuffle and without state.
+
+    Spark's stateful operators combine nothing before they shuffle, so a reading that is redelivered
+    in a loop would otherwise flood the one task that holds its id.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated = np.empty(0, np.int64)
+        for batch in batches:
+            ids, first, n = np.unique(batch["reading_id"], return_index=True, return_counts=True)
+            yield batch.take(first[~np.isin(ids, repeated)])
+            repeated = ids[n > 1]
+
+    return readings.mapInArrow(thin_out, readings.schema)
 
 
 def once_each(readings: DataFrame) -> DataFrame:
@@ -36,7 +59,7 @@ def once_each(readings: DataFrame) -> DataFrame:
     Copies keep their first arrival time, so an id is forgotten once the stream has moved past it.
     The device's own clock plays no part, and no reading is dropped because of it.
     """
-    marked = with_watermark(readings, "received_at", "_arrival", ARRIVAL_SLACK)
+    marked = with_watermark(thin_out_copies(readings), "received_at", "_arrival", ARRIVAL_SLACK)
     return marked.dropDuplicates(["reading_id", "_arrival"]).drop("_arrival")
 
 
@@ -84,9 +107,16 @@ class StreamJob(ABC):
             writer = writer.trigger(processingTime=interval_text(self._every))
         else:
             writer = writer.trigger(availableNow=True)
-        with overridden(self.spark, _STREAM_SETTINGS):
+        with overridden(self.spark, self._settings()):
             return writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}").start()
 
+    def _settings(self) -> dict[str, str]:
+        # No job's output waits for the watermark, so a batch without data would gain nothing.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if is_single_machine(self.spark) or self.spark.conf.get(_STATE_STORE, None):
+            return settings
+        return settings | _STATE_ON_DISK
+
 
 class TableJob(StreamJob):
     """A job that changes a stored table with one commit per batch; a replayed batch is skipped."""
@@ -96,7 +126,8 @@ class TableJob(StreamJob):
 
     def table(self) -> StoredTable:
         """The job's table as it is now."""
-        return StoredTable(self.spark, f"{self.path}/table", self.schema, self.partition_by)
+        path = f"{self.path}/table"
+        return StoredTable(self.spark, path, self.schema, self.partition_by, rebalance=False)
 
     def _update_table(
         self, rows: DataFrame, commit: Callable[[StoredTable, DataFrame, int], None]

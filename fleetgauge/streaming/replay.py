@@ -4,37 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.sources.loads import ARRIVAL, even_cuts, in_load
+from fleetgauge.session import shuffle_partitions
+from fleetgauge.sources.folders import Folder
+from fleetgauge.sources.loads import ARRIVAL, even_cuts, load_number
 from fleetgauge.sources.scratch import new_folder
 from fleetgauge.sources.tables import read_stream
 from fleetgauge.streaming.job import StreamJob
 
 ARRIVAL_ORDER = {"readings": "received_at", "work_orders": "opened_at", "events": "event_id"}
 
+# A stateful job remembers a whole load until the next one, so larger tables take more loads.
+_STATE_ROWS_PER_PARTITION = 1_000_000
+
 
 def replay(
     job: StreamJob,
     streamed: Mapping[str, DataFrame],
     static: Sequence[DataFrame] = (),
-    n_loads: int = 3,
+    min_loads: int = 3,
 ) -> DataFrame:
     """Run a new ``job`` over whole tables, given by name, and return its result.
 
-    Load by load, the rows land unchanged in an inbox and the job resumes from its checkpoint, just
-    as it would on a schedule.
+    Load by load, the rows arrive unchanged in an inbox and the job resumes from its checkpoint,
+    just as it would on a schedule.
     """
-    spark, inbox = job.spark, new_folder(job.spark, "inbox")
     arrivals = (
         rows.select(F.col(ARRIVAL_ORDER[name]).alias(ARRIVAL)) for name, rows in streamed.items()
     )
-    cuts = even_cuts(reduce(DataFrame.union, arrivals), n_loads)
-    for after, through in zip([None, *cuts], cuts):
-        for name, rows in streamed.items():
-            load = rows.where(in_load(after, through, ARRIVAL_ORDER[name]))
-            load.write.mode("append").parquet(f"{inbox}/{name}")
-        job.run(*(read_stream(spark, f"{inbox}/{name}", name) for name in streamed), *static)
+    rows_per_load = _STATE_ROWS_PER_PARTITION * shuffle_partitions(job.spark)
+    cuts = even_cuts(reduce(DataFrame.union, arrivals), min_loads, rows_per_load)
+    feeds = [_Feed(name, rows, cuts) for name, rows in streamed.items()]
+    for load in range(len(cuts)):
+        job.run(*(feed.deliver(load) for feed in feeds), *static)
     return job.read()
+
+
+class _Feed:
+    """A table split into loads in one pass, which then appear in an inbox one by one."""
+
+    def __init__(self, name: str, rows: DataFrame, cuts: Sequence[Any]) -> None:
+        spark = rows.sparkSession
+        waiting, inbox = new_folder(spark, "waiting"), new_folder(spark, "inbox")
+        numbered = rows.withColumn("load", load_number(cuts, ARRIVAL_ORDER[name]))
+        numbered.write.partitionBy("load").parquet(waiting)
+        self._waiting, self._inbox = Folder(spark, waiting), Folder(spark, inbox)
+        self._inbox.create()
+        self._stream = read_stream(spark, inbox, name)
+
+    def deliver(self, load: int) -> DataFrame:
+        """Move a load to the inbox, and return the stream of that inbox."""
+        if self._waiting.has(f"load={load}"):
+            self._waiting.move(f"load={load}", self._inbox, str(load))
+        return self._stream

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.functions.clock import interval_text, time_literal
 from fleetgauge.operators.activity import MAX_SILENCE, SESSION_GAP, as_spans, merge_spans
 from fleetgauge.operators.alerts import ALERT_LIMIT, crosses_above
-from fleetgauge.operators.readings import MEASUREMENT, SERIES, SERIES_ORDER, usable
+from fleetgauge.operators.readings import MEASUREMENT, SERIES, SERIES_ORDER, last_arrival, usable
 from fleetgauge.plans.ordered import ordered
 from fleetgauge.plans.scans import Next, Previous
 from fleetgauge.sources.stored_table import StoredTable
@@ -25,7 +25,7 @@ OPEN, FINAL = "open", "final"
 
 
 def _clock(batch: DataFrame) -> Column:
-    return time_literal(batch.agg(F.max("received_at")).first()[0])
+    return time_literal(last_arrival(batch))
 
 
 def _horizon(batch: DataFrame) -> Column:

@@ -10,7 +10,13 @@ from fleetgauge.functions.clock import from_instant, utc_date
 from fleetgauge.functions.quality import MAX_CLOCK_LEAD
 from fleetgauge.operators.summaries import VALUE_STATS, value_stats
 from fleetgauge.sources.stored_table import StoredTable
-from fleetgauge.streaming.job import ARRIVAL_SLACK, MAX_LATENESS, TimelyJob, with_watermark
+from fleetgauge.streaming.job import (
+    ARRIVAL_SLACK,
+    MAX_LATENESS,
+    TimelyJob,
+    thin_out_copies,
+    with_watermark,
+)
 
 _WINDOW = ("metric", "window_start", "window_end", "window_date")
 
@@ -34,7 +40,7 @@ class HourlyStats(TimelyJob):
     def _start_timely(self, readings: DataFrame) -> StreamingQuery:
         # The newest reading may be dated a little ahead, and the next one as late as allowed.
         delay = MAX_CLOCK_LEAD + MAX_LATENESS + ARRIVAL_SLACK
-        needed = readings.select("reading_id", "metric", "ts", "value")
+        needed = thin_out_copies(readings.select("reading_id", "metric", "ts", "value"))
         changed_windows = (
             with_watermark(needed, "ts", "measured", delay)
             .dropDuplicates(["reading_id", "measured"])

@@ -134,9 +134,10 @@ def make_tables(seed: int, flood_size: int = 40) -> dict[str, list[tuple]]:
             (7, "tilt", "none", True, -INF, None, "critical"),
         ],
     }
+    some_readings = dice.sample(tables["readings"], 300)
     tables["events"] = [
         (reading_id, ts, dice.choice([device_id, None]), dice.choice([metric, None]), value, props)
-        for reading_id, device_id, metric, ts, value, props, _ in dice.sample(tables["readings"], 300)
+        for reading_id, device_id, metric, ts, value, props, _ in some_readings
     ]
     for rows in tables.values():
         dice.shuffle(rows)
@@ -188,7 +189,7 @@ def _readings(dice: random.Random, flood_size: int) -> list[tuple]:
             metrics = ["humidity", "battery", "energy", "power", "power", dice.choice(ODD_METRICS)]
             for metric in ["temperature", *dice.sample(metrics, 2)]:
                 ts = time + dice.choice([0] * 10 + [1, -1]) * TICK
-                received_at = ts + dice.choice(delays)
+                received_at = ts + dice.choice(delays) - (device_id == 9) * 3 * MINUTE
                 if dice.random() < 0.02:
                     month_old = [received_at - limits[2], received_at - limits[2] - TICK]
                     wild = [None, datetime(1969, 12, 31, 23, 30), datetime(2043, 1, 1)]

@@ -16,7 +16,8 @@ def links(spark, edges):
 
 def test_a_long_chain_and_a_hub_are_one_island_each(spark):
     chain = random.Random(1).sample(range(1000), 1000)
-    edges = [(a, b, 30) for a, b in pairwise(chain)] + [(1500, leaf, 1) for leaf in range(1000, 1500)]
+    edges = [(a, b, 30) for a, b in pairwise(chain)]
+    edges += [(1500, leaf, 1) for leaf in range(1000, 1500)]
     devices = table(spark, "devices", [device(n, is_gateway=n == 7) for n in range(1502)])
     islands = mesh_islands(devices, links(spark, [*edges, (0, 1500, 31)]))
     assert tuples(islands.groupBy("island_id", "n_devices", "n_gateways").count()) == [
@@ -37,7 +38,8 @@ def test_a_long_cheap_route_replaces_a_short_costly_one(spark):
 
 
 def test_equal_costs_go_to_fewer_hops_then_to_the_least_gateway_and_next_hop(spark):
-    edges = [(2, 3, 5), (1, 4, 5), (1, 5, 5), (3, 6, 5), (5, 6, 5), (4, 6, 5), (4, 7, 5), (2, 7, 10)]
+    edges = [(2, 3, 5), (1, 4, 5), (1, 5, 5), (3, 6, 5), (5, 6, 5), (4, 6, 5)]
+    edges += [(4, 7, 5), (2, 7, 10)]
     devices = table(spark, "devices", [device(n, is_gateway=n < 3) for n in range(1, 8)])
     routes = mesh_routes(devices, links(spark, edges)).where("device_id >= 6")
     assert tuples(routes) == [(6, 10, 2, 1, 4), (7, 10, 1, 2, 2)]

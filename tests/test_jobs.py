@@ -1,4 +1,4 @@
-"""Jobs give the same tables wherever loads are cut, however often they run and wherever they stop."""
+"""Jobs give the same tables however their loads are cut, repeated or interrupted."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ QUERIES = all_queries()
         ("retention_downsample", 3),
     ],
 )
-def test_a_job_resumes_after_a_stop_and_then_has_nothing_to_do(spark, odd_dir, tmp_path, name, commit):
+def test_a_stopped_job_resumes_and_then_has_nothing_to_do(spark, odd_dir, tmp_path, name, commit):
     with stopped_at_commit(commit):
         QUERIES[name](spark, odd_dir, str(tmp_path))
     QUERIES[name](spark, odd_dir, str(tmp_path))
@@ -61,8 +61,8 @@ def test_validation_stores_each_reading_in_one_table_and_counts_it(spark, odd_di
     job = Validation(spark, str(tmp_path))
     rejected = verdicts.where("verdict != 'ok'").select("reading_id", "verdict")
     as_sent = read_table(spark, odd_dir, "readings").distinct().join(rejected, "reading_id")
-    assert_same_rows(job.quarantine(), as_sent)
-    assert tuples(job.accepted(), "reading_id", "metric") == tuples(
+    assert_same_rows(job.quarantine.read(), as_sent)
+    assert tuples(job.accepted.read(), "reading_id", "metric") == tuples(
         verdicts.where("verdict = 'ok'"), "reading_id", "metric"
     )
     assert tuples(job.counts.read()) == tuples(verdicts.groupBy("verdict").count())

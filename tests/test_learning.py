@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.learning import failures
 from fleetgauge.learning.forecast import forecast_power
-from fleetgauge.learning.load_profiles import LoadShapes, daily_profiles
+from fleetgauge.learning.load_profiles import SEARCH_REACH, LoadShapes, daily_profiles
 from fleetgauge.plans.neighbors import nearest_neighbors
 from fleetgauge.queries import learning
 from fleetgauge.sources.tables import read_table
@@ -53,6 +53,11 @@ def area_under_roc(scores, outcomes):
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 
 
+def as_points(spark, vectors):
+    rows = [(*key, vector.tolist()) for key, vector in vectors.items()]
+    return spark.createDataFrame(rows, "owner bigint, item bigint, vector array<double>")
+
+
 def as_profiles(spark, shapes):
     rows = [(n, date(2024, 3, 24), [float(x) for x in shape]) for n, shape in enumerate(shapes)]
     return spark.createDataFrame(rows, "device_id bigint, reading_date date, profile array<double>")
@@ -65,11 +70,7 @@ def test_exact_neighbor_search_with_a_third_of_all_vectors_equal(spark, n_points
         (2**60 + n % n_owners, n): dice.normal(size=6) if n % 3 else np.ones(6)
         for n in range(n_points)
     }
-    points = spark.createDataFrame(
-        [(*key, vector.tolist()) for key, vector in vectors.items()],
-        "owner bigint, item bigint, vector array<double>",
-    )
-    found = {key: [] for key in vectors}
+    points, found = as_points(spark, vectors), {key: [] for key in vectors}
     for row in nearest_neighbors(points, k=5, block_size=30).orderBy("rank_no").collect():
         found[row.owner, row.item].append(row)
     for key, neighbors in found.items():
@@ -78,9 +79,20 @@ def test_exact_neighbor_search_with_a_third_of_all_vectors_equal(spark, n_points
         assert [row.distance for row in neighbors] == pytest.approx(expected)
 
 
+def test_a_shorter_reach_still_finds_nearly_all_neighbors_in_pure_noise(spark):
+    noise = np.random.default_rng(6).normal(size=(3000, 24))
+    vectors = {(n, 0): vector for n, vector in enumerate(noise)}
+    found = nearest_neighbors(as_points(spark, vectors), k=5, reach=SEARCH_REACH, block_size=200)
+    rows = found.collect()
+    assert len(rows) == 5 * len(vectors)
+    hits = [r.distance <= distances_to_other_owners(vectors, r[:2])[4] + 1e-6 for r in rows[::19]]
+    assert 0.95 <= np.mean(hits) < 1
+
+
 def test_similar_profiles_are_nearly_always_the_nearest(spark, sample_dir, profiles):
     rows = learning.similar_load_profiles(spark, sample_dir).collect()
-    assert sorted(row[:3] for row in rows) == [(*k, n) for k in sorted(profiles) for n in range(1, 6)]
+    places = [(*key, rank_no) for key in sorted(profiles) for rank_no in range(1, 6)]
+    assert sorted(row[:3] for row in rows) == places
     hits = 0
     for row in rows:
         assert row.device_id != row.other_device_id
@@ -89,7 +101,7 @@ def test_similar_profiles_are_nearly_always_the_nearest(spark, sample_dir, profi
     assert hits / len(rows) >= 0.95
 
 
-def test_clusters_are_tight_and_their_stored_means_assign_alike(spark, sample_dir, tmp_path, profiles):
+def test_clusters_are_tight_and_stored_means_assign_alike(spark, sample_dir, tmp_path, profiles):
     clustered = learning.cluster_load_profiles(spark, sample_dir, str(tmp_path))
     rows = clustered.collect()
     assert sorted(row[:2] for row in rows) == sorted(profiles)
@@ -181,7 +193,8 @@ def test_a_planted_day_is_the_most_unusual_and_a_cold_room_is_not(spark, tmp_pat
             is_planted = device_id == 3 and hour // 24 == 9
             levels = {"temperature": -20 if device_id == 0 else 20, "vibration": 3 + 4 * is_planted}
             for metric, level in levels.items():
-                rows.append(reading(len(rows), at(hours=hour), dice.normal(level), device_id, metric))
+                value = dice.normal(level)
+                rows.append(reading(len(rows), at(hours=hour), value, device_id, metric))
     data_dir = write_tables(tmp_path, {"readings": rows, "devices": [device(n) for n in range(10)]})
     days = learning.score_unusual_days(spark, data_dir).orderBy(F.desc("score")).collect()
     assert len(days) == 10 * 14
@@ -190,7 +203,7 @@ def test_a_planted_day_is_the_most_unusual_and_a_cold_room_is_not(spark, tmp_pat
 
 
 def test_the_day_before_a_failure_tends_to_be_unusual(spark, sample_dir):
-    failed = run_sql(sample_dir, "SELECT device_id, opened_at FROM work_orders WHERE kind = 'failure'")
+    failed = run_sql(sample_dir, "FROM work_orders WHERE kind = 'failure'")
     eves = {(r["device_id"], r["opened_at"].date() - timedelta(days=1)) for r in failed.to_pylist()}
     days = learning.score_unusual_days(spark, sample_dir).collect()
     assert area_under_roc([day.score for day in days], [day[:2] in eves for day in days]) >= 0.7

@@ -96,7 +96,8 @@ def test_a_local_day_has_23_or_25_hours_when_clocks_change(spark):
 def test_resampling_on_another_grid(spark):
     points = [(5, 0.0), (25, 20.0), (30, 5.0), (70, 9.0)]
     rows = [reading(minute, at(minutes=minute), value) for minute, value in points]
-    grid = series.resample(table(spark, "readings", rows), timedelta(minutes=10), timedelta(minutes=20))
+    every = timedelta(minutes=10)
+    grid = series.resample(table(spark, "readings", rows), every, max_gap=2 * every)
     assert tuples(grid, "grid_ts", "held_value", "linear_value", "is_observed") == [
         (at(minutes=10), 0.0, 5.0, False),
         (at(minutes=20), 0.0, 15.0, False),
@@ -131,8 +132,9 @@ def test_a_constant_baseline_scores_nothing(spark):
 
 def test_an_episode_lasts_until_the_clear_level(spark):
     values = [150.0, 201.0, 180.0, math.nan, 260.0, 170.0, 190.0, 205.0]
+    rows = [reading(hour, at(hours=hour), value) for hour, value in enumerate(values)]
     found = alerts.episodes(
-        table(spark, "readings", [reading(n, at(hours=n), value) for n, value in enumerate(values)]),
+        table(spark, "readings", rows),
         table(spark, "devices", []),
         table(spark, "alert_rules", [(1, "power", None, True, 200.0, 170.0, "warning")]),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 from itertools import groupby
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.plans.hot_keys import find_hot_keys
 from fleetgauge.plans.ordered import ordered
-from fleetgauge.plans.scans import Count, Max, Min, Nearest, Next, Previous, Span, Sum
+from fleetgauge.plans.scans import Count, Max, Min, Moments, Nearest, Next, Previous, Span, Sum
 from fleetgauge.session import overridden
 from tests.rows import column
 
@@ -38,7 +39,8 @@ def in_order(rows):
 
 def largest_share(result):
     """The share of all rows that the busiest task of the last shuffle handles."""
-    with overridden(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(result.sparkSession, uncoalesced):
         tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
@@ -52,6 +54,7 @@ def test_scans_equal_a_walk_through_each_key(spark, span):
         min=Min("value", span),
         max=Max("value", span),
         nearest=Nearest("value", span),
+        moments=Moments("value", span),
     )
     actual = {row.id: row[4:] for row in scanned.rows.collect()}
     assert len(actual) == len(rows)
@@ -66,7 +69,11 @@ def test_scans_equal_a_walk_through_each_key(spark, span):
             }[span]
             values = [value for *_, value in seen if value is not None]
             folded = (sum(values), min(values), max(values), values[-1]) if values else (None,) * 4
-            assert actual[row[2]] == (sum(value > 0 for value in values), *folded)
+            *results, moments = actual[row[2]]
+            assert results == [sum(value > 0 for value in values), *folded]
+            mean = statistics.fmean(values or [0])
+            squares = sum((value - mean) ** 2 for value in values)
+            assert tuple(moments) == pytest.approx((len(values), mean, squares))
 
 
 @pytest.mark.parametrize("n_copies", [3, 600])
@@ -91,7 +98,7 @@ def test_a_key_whose_rows_all_share_one_time_is_spread_over_tasks(spark):
 
 
 def test_only_keys_that_outweigh_half_a_partition_are_hot(spark):
-    rows = spark.range(1600).selectExpr("CASE WHEN id < 101 THEN 1 WHEN id < 201 THEN 2 ELSE id END key")
+    rows = spark.range(1600).selectExpr("if(id < 101, 1, if(id < 201, 2, id)) AS key")
     assert column(rows.where(find_hot_keys(rows, ["key"]).condition).distinct(), "key") == [1]
     assert find_hot_keys(spark.range(1600), ["id"]) is None
     assert find_hot_keys(spark.range(0), ["id"]) is None

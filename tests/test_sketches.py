@@ -56,7 +56,8 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, sample_dir):
         sample_dir,
         """
         SELECT metric, model, list(value ORDER BY value) AS ascending
-        FROM (SELECT DISTINCT * FROM readings WHERE isfinite(value)) LEFT JOIN devices USING (device_id)
+        FROM (SELECT DISTINCT * FROM readings WHERE isfinite(value))
+        LEFT JOIN devices USING (device_id)
         GROUP BY ALL
         """,
     )

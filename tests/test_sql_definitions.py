@@ -35,6 +35,9 @@ WITH_PLANS_FOR_SCALE = [
     "device_health_report",
     "battery_outlook",
     "frame_loss",
+    "mesh_islands",
+    "mesh_routes",
+    "site_tree_rollup",
     "stream_threshold_alerts",
 ]
 

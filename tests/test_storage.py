@@ -36,11 +36,21 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     table.merge(rows(spark, ("tue", 3), ("wed", 4)), add_up, "second")
 
     table = open_table(spark, tmp_path)
-    assert (table.progress, tuples(table.read())) == ("second", [("mon", 1), ("tue", 5), ("wed", 4)])
+    assert table.progress == "second"
+    assert tuples(table.read()) == [("mon", 1), ("tue", 5), ("wed", 4)]
     assert table.folders(["mon"]) == monday
     assert table.unused_folders() == tuesday and Path(tuesday[0]).exists()
 
 
+def test_compaction_keeps_rows_and_progress(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    for load in (1, 2):
+        table.append(rows(spark, ("mon", load), ("tue", load)), load)
+    before = tuples(table.read())
+    table.compact(["mon"])
+    assert (table.progress, tuples(table.read()), len(table.folders())) == (2, before, 3)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     open_table(spark, tmp_path).append(rows(spark, ("mon", 1)), 1)
     doomed = spark.range(9).selectExpr("'tue' AS day", "if(id < 8, id, raise_error('lost')) amount")

@@ -14,6 +14,7 @@ from fleetgauge.sources.tables import read_stream, read_tables
 from fleetgauge.streaming.breaches import RuleBreaches
 from fleetgauge.streaming.failure_context import FailureContext
 from fleetgauge.streaming.ingest import Deduplicator
+from fleetgauge.streaming.job import thin_out_copies
 from fleetgauge.streaming.latest_state import LatestState
 from fleetgauge.streaming.settling import FINAL, OPEN, OfflineNotices, Sessions, ThresholdAlerts
 from fleetgauge.streaming.windows import HourlyStats
@@ -75,7 +76,8 @@ def test_a_crash_between_two_copies_changes_nothing(spark, odd_dir, inbox, store
     between_copies = ids.index(max(set(ids), key=ids.count)) + 1
     inbox.deliver(*rows[:between_copies])
     inbox.deliver(*rows[between_copies:])
-    static = read_tables(spark, odd_dir, "devices", "alert_rules") if job_type is RuleBreaches else []
+    needed = ["devices", "alert_rules"] if job_type is RuleBreaches else []
+    static = read_tables(spark, odd_dir, *needed)
 
     with stopped_at_commit(1, after_it=True):
         job_type(spark, store).run(inbox.stream, *static)
@@ -93,6 +95,12 @@ def test_ids_are_remembered_across_a_restart_and_forgotten_later(spark, inbox, s
     assert state_sizes(query) == [2]
 
 
+def test_a_flood_of_copies_shrinks_to_one_per_task_before_the_shuffle(spark):
+    flood = spark.range(0, 90_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) reading_id")
+    thinned = thin_out_copies(flood)
+    assert (thinned.count(), thinned.distinct().count()) == (60_002, 60_001)
+
+
 def test_a_job_with_an_interval_keeps_running(spark, inbox, store):
     job = Deduplicator(spark, store, every=timedelta(milliseconds=100))
     assert job.read().isEmpty()
