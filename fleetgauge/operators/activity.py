@@ -172,25 +172,25 @@ def delivery_lag(readings: DataFrame, devices: DataFrame) -> DataFrame:
         "received_date", utc_date(F.col("received_at"))
     )
     # Simultaneous arrivals are sorted by ts, so they can't overtake each other.
-    overtaken = (
+    disorder = (
         ordered(delivered, SERIES, ["received_at", *SERIES_ORDER], distinct=True)
         .scan(newest=Max("ts"))
-        .rows.where(F.col("newest") > F.col("ts"))
-        .select(*group, F.lit(True).alias("is_overtaken"))
+        .rows.groupBy(*group)
+        .agg(F.count_if(F.col("newest") > F.col("ts")).alias("n_out_of_order"))
+        .select(F.struct(*group).alias("group"), "n_out_of_order")
     )
     lags = delivered.withColumn("lag", seconds_between(F.col("ts"), F.col("received_at")))
+    delays = {
+        "p50_seconds": percentile("lag", 50),
+        "p99_seconds": percentile("lag", 99),
+        "max_seconds": F.max("lag"),
+    }
     return (
         ranked(lags, group, "lag", "reading_id")
-        .rows.select(*group, "lag", "rank", "group_size")
-        .unionByName(overtaken, allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(
-            F.count("lag").alias("n_readings"),
-            F.count("is_overtaken").alias("n_out_of_order"),
-            percentile("lag", 50).alias("p50_seconds"),
-            percentile("lag", 99).alias("p99_seconds"),
-            F.max("lag").alias("max_seconds"),
-        )
+        .rows.groupBy(*group)
+        .agg(F.count("*").alias("n_readings"), *(lag.alias(name) for name, lag in delays.items()))
+        .join(disorder, F.struct(*group) == F.col("group"))
+        .select(*group, "n_readings", "n_out_of_order", *delays)
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.functions.clock import as_instant, interval_text
 from fleetgauge.functions.quality import has_plausible_clock
-from fleetgauge.session import is_single_machine, overridden
+from fleetgauge.session import overridden, stream_settings
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.sources.tables import SCHEMAS, no_rows
@@ -23,12 +23,6 @@ from fleetgauge.sources.tables import SCHEMAS, no_rows
 ARRIVAL_SLACK = timedelta(minutes=10)
 MAX_LATENESS = timedelta(hours=24)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def with_watermark(stream: DataFrame, time: str, name: str, delay: timedelta) -> DataFrame:
     """Add ``name``, the column ``time`` as an instant, with a watermark ``delay`` behind it."""
@@ -107,16 +101,9 @@ class StreamJob(ABC):
             writer = writer.trigger(processingTime=interval_text(self._every))
         else:
             writer = writer.trigger(availableNow=True)
-        with overridden(self.spark, self._settings()):
+        with overridden(self.spark, stream_settings(self.spark)):
             return writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}").start()
 
-    def _settings(self) -> dict[str, str]:
-        # No job's output waits for the watermark, so a batch without data would gain nothing.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if is_single_machine(self.spark) or self.spark.conf.get(_STATE_STORE, None):
-            return settings
-        return settings | _STATE_ON_DISK
-
 
 class TableJob(StreamJob):
     """A job that changes a stored table with one commit per batch; a replayed batch is skipped."""

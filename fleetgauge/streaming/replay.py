@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.session import shuffle_partitions
+from fleetgauge.session import state_partitions
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.loads import ARRIVAL, even_cuts, load_number
 from fleetgauge.sources.scratch import new_folder
@@ -36,7 +36,7 @@ def replay(
     arrivals = (
         rows.select(F.col(ARRIVAL_ORDER[name]).alias(ARRIVAL)) for name, rows in streamed.items()
     )
-    rows_per_load = _STATE_ROWS_PER_PARTITION * shuffle_partitions(job.spark)
+    rows_per_load = _STATE_ROWS_PER_PARTITION * state_partitions(job.spark)
     cuts = even_cuts(reduce(DataFrame.union, arrivals), min_loads, rows_per_load)
     feeds = [_Feed(name, rows, cuts) for name, rows in streamed.items()]
     for load in range(len(cuts)):
