@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import utc_date
 from fleetgauge.functions.quality import is_finite
 from fleetgauge.operators.props import parse_props
-from fleetgauge.operators.readings import PLAUSIBLE_VALUES, deduplicate
+from fleetgauge.operators.readings import PLAUSIBLE_VALUES, deduplicate_by_device
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def case_features(readings: DataFrame) -> DataFrame:
         "diagnosed": F.col("reboots").isNotNull(),
     }
     days = (
-        parse_props(deduplicate(readings))
+        parse_props(deduplicate_by_device(readings))
         .groupBy("device_id", utc_date(F.col("received_at")).alias("received_date"))
         .agg(
             *(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import DAY, HOUR, day_start, hour_start, time_literal
-from fleetgauge.operators.readings import deduplicate, plausible
+from fleetgauge.operators.readings import deduplicate_by_device, plausible
 
 FORECAST_SCHEMA = "device_id bigint, hour_start timestamp_ntz, actual double, forecast double"
 
@@ -23,7 +23,7 @@ def forecast_power(readings: DataFrame, day: datetime | None) -> DataFrame:
     start, ts, hour = day_start(time_literal(day)), F.col("ts"), F.col("hour_start")
     is_history = (ts < start) & (F.col("received_at") < start)
     hourly = (
-        deduplicate(plausible(readings, "power").where(ts < start + DAY))
+        deduplicate_by_device(plausible(readings, "power").where(ts < start + DAY))
         .groupBy("device_id", hour_start(ts).alias("hour_start"))
         .agg(
             F.avg(F.when(is_history, F.col("value"))).alias("past"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_date
-from fleetgauge.operators.readings import deduplicate, plausible
+from fleetgauge.operators.readings import deduplicate_by_device, plausible
 from fleetgauge.plans.neighbors import nearest_neighbors
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.stored_table import StoredTable
@@ -25,7 +25,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     """Each meter's complete days as ``profile``: 24 hourly means of power, scaled to average 1."""
     means = F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"]
     return (
-        deduplicate(plausible(readings, "power"))
+        deduplicate_by_device(plausible(readings, "power"))
         .withColumns({"reading_date": utc_date(F.col("ts")), "hour": F.hour("ts")})
         .groupBy("device_id", "reading_date", "hour")
         .agg(F.avg("value").alias("mean"))

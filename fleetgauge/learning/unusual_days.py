@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_date
 from fleetgauge.functions.quality import clean_metric, finite_or_null, has_plausible_clock
-from fleetgauge.operators.readings import SERIES, deduplicate
+from fleetgauge.operators.readings import SERIES, deduplicate_by_device
 from fleetgauge.plans.joins import lookup
 
 NORM_KEY = ("model_key", "metric", "trait")
@@ -44,7 +44,7 @@ def departures(readings: DataFrame, devices: DataFrame) -> DataFrame:
     # A series has one row per day in this window, so it is small even for the busiest one.
     own_days = Window.partitionBy(*SERIES)
     days = (
-        deduplicate(readings.where(has_plausible_clock()))
+        deduplicate_by_device(readings.where(has_plausible_clock()))
         .withColumn("metric", clean_metric(F.col("metric")))
         .groupBy(*SERIES, utc_date(F.col("ts")).alias("reading_date"))
         .agg(*(finite_or_null(trait).alias(name) for name, trait in traits.items()))

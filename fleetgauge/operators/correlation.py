@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import hour_start
 from fleetgauge.functions.vectors import correlations
-from fleetgauge.operators.readings import deduplicate, plausible
+from fleetgauge.operators.readings import deduplicate_by_device, plausible
 from fleetgauge.plans.joins import lookup
 
 # A sensor that moves less than this over the shared hours has no correlation with anything.
@@ -34,7 +34,7 @@ def correlated_sensors(
     two blocks. However large the site, tasks stay small and only qualifying pairs become rows.
     """
     curves = (
-        deduplicate(plausible(readings, metric))
+        deduplicate_by_device(plausible(readings, metric))
         .groupBy("device_id", hour_start(F.col("ts")).alias("hour"))
         .agg(F.avg("value").alias("mean"))
         .groupBy("device_id")

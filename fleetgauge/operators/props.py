@@ -12,7 +12,7 @@ from fleetgauge.functions.strict_json import (
     json_type,
     with_json_object,
 )
-from fleetgauge.operators.readings import deduplicate
+from fleetgauge.operators.readings import deduplicate_by_device
 
 
 def parse_props(readings: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def parse_props(readings: DataFrame) -> DataFrame:
 
 def key_profile(readings: DataFrame) -> DataFrame:
     """For each top-level key and JSON type: how many readings and devices use it, and when."""
-    parsed = with_json_object(deduplicate(readings), "props", "document")
+    parsed = with_json_object(deduplicate_by_device(readings), "props", "document")
     entries = F.explode(F.col("document").cast("map<string,variant>"))
     return (
         parsed.select("device_id", "received_at", entries.alias("prop_key", "prop_value"))

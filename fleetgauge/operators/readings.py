@@ -46,6 +46,14 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["reading_id"])
 
 
+def deduplicate_by_device(readings: DataFrame) -> DataFrame:
+    """Like :func:`deduplicate`, but each device's readings end up together unless it is hot.
+
+    An aggregation per device then needs no second shuffle of the readings.
+    """
+    return ordered(readings, ["device_id"], ["reading_id"], distinct=True).rows
+
+
 def count_deliveries(readings: DataFrame) -> DataFrame:
     """One row per reading, with ``n_deliveries``, the number of times that it was delivered."""
     unchanged = (F.first(name).alias(name) for name in readings.columns if name != "reading_id")

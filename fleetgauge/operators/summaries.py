@@ -1,7 +1,4 @@
-"""Counts, extremes, totals and means per day, window, site and model.
-
-All of these aggregate partially before they shuffle, so the size of a group doesn't matter.
-"""
+"""Counts, extremes, totals and means per day, window, site and model."""
 
 from __future__ import annotations
 
@@ -14,7 +11,14 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, MICROSECOND, hour_start, interval_text, utc_date
 from fleetgauge.functions.quality import finite_or_null
-from fleetgauge.operators.readings import SERIES, deduplicate, plausible, timed, usable
+from fleetgauge.operators.readings import (
+    SERIES,
+    deduplicate,
+    deduplicate_by_device,
+    plausible,
+    timed,
+    usable,
+)
 from fleetgauge.operators.registry import at_sites
 from fleetgauge.plans.joins import lookup
 
@@ -46,7 +50,7 @@ def merged_value_stats() -> list[Column]:
 def daily_summary(readings: DataFrame) -> DataFrame:
     """The :func:`value_stats` of each device and UTC date, all metrics together."""
     return (
-        deduplicate(timed(readings))
+        deduplicate_by_device(timed(readings))
         .groupBy("device_id", utc_date(F.col("ts")).alias("reading_date"))
         .agg(*value_stats())
     )
@@ -81,7 +85,7 @@ def hourly_wide(readings: DataFrame, metrics: Sequence[str] = WIDE_METRICS) -> D
     metric = F.col("metric")
     means = (F.avg(F.when(metric == name, F.col("value"))).alias(name) for name in metrics)
     return (
-        deduplicate(usable(readings).where(metric.isin(*metrics)))
+        deduplicate_by_device(usable(readings).where(metric.isin(*metrics)))
         .groupBy("device_id", hour_start(F.col("ts")).alias("hour_start"))
         .agg(F.count("*").alias("n_readings"), *means)
     )
@@ -94,7 +98,7 @@ def fleet_rollup(readings: DataFrame, devices: DataFrame) -> DataFrame:
     row per series, and counting those rows counts distinct devices.
     """
     per_series = (
-        deduplicate(usable(readings))
+        deduplicate_by_device(usable(readings))
         .groupBy(*SERIES)
         .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.max("value").alias("peak"))
     )
@@ -121,7 +125,7 @@ def site_peak_demand(readings: DataFrame, devices: DataFrame) -> DataFrame:
     ``load_factor`` is the day's mean demand over its peak. The earliest hour wins a tie.
     """
     per_meter = (
-        deduplicate(plausible(readings, "power"))
+        deduplicate_by_device(plausible(readings, "power"))
         .groupBy("device_id", hour_start(F.col("ts")).alias("hour"))
         .agg(F.avg("value").alias("mean"))
     )
@@ -149,7 +153,7 @@ def site_local_days(readings: DataFrame, devices: DataFrame, sites: DataFrame) -
     located = lookup(devices.select("device_id", "site_id"), zones, "site_id", how="inner")
     local_date = F.convert_timezone(F.lit("UTC"), F.col("zone_used"), "ts").cast("date")
     return (
-        lookup(deduplicate(usable(readings)), located, "device_id", how="inner")
+        lookup(deduplicate_by_device(usable(readings)), located, "device_id", how="inner")
         .groupBy("site_id", "metric", local_date.alias("local_date"), "zone_used")
         .agg(
             F.count("*").alias("n_readings"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.readings import deduplicate_by_device
 from fleetgauge.plans.graphs import connected_components, shortest_paths
 from fleetgauge.plans.hierarchy import subtree_totals
 from fleetgauge.plans.joins import lookup
@@ -74,7 +75,7 @@ def site_tree_rollup(sites: DataFrame, devices: DataFrame, readings: DataFrame)
 
     A site whose parent is unknown is a root. Root and depth are null if parents run in a circle.
     """
-    per_device = readings.groupBy("device_id").agg(F.count_distinct("reading_id").alias("n"))
+    per_device = deduplicate_by_device(readings).groupBy("device_id").agg(F.count("*").alias("n"))
     per_site = (
         devices.join(per_device, "device_id", "left")
         .groupBy("site_id")

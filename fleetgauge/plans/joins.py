@@ -45,7 +45,8 @@ def lookup(facts: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
     hot = find_hot_keys(facts, keys)
-    if hot is None:
+    # Hot keys are known by their hash, which differs between types.
+    if hot is None or facts.select(on).dtypes != table.select(on).dtypes:
         return facts.join(table, on, how)
     of_hot_keys = broadcast_if_small(table.where(hot.condition))
     shuffled = facts.where(~hot.condition).join(table, on, how)

@@ -157,4 +157,6 @@ class _Cuts:
             further = passed + 2**power
             is_passed = F.get("_cuts", further - 1) <= self._position
             rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(passed))
-        return rows.drop("_key_hash", "_cuts")
+        # The optimizer can't see through a generator. It would otherwise substitute the steps into
+        # each other when it traces a join key, and the expression would triple with every step.
+        return rows.withColumn(_SLICE, F.explode(F.array(_SLICE))).drop("_key_hash", "_cuts")

@@ -6,19 +6,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from fleetgauge.sources.scratch import new_folder
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create(self) -> None:
-        """Create the folder unless it exists."""
-        self._files.mkdirs(self._path)
-
     def names(self) -> list[str]:
         """The sorted names of its entries, without those that Spark treats as hidden."""
         if not self._files.exists(self._path):
@@ -55,3 +54,17 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, self, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder in the shared scratch space, which lasts as long as its ``with`` block."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, new_folder(spark, purpose))
+
+    def __enter__(self) -> Folder:
+        self._files.mkdirs(self._path)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.delete(self._path, True)

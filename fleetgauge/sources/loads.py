@@ -7,12 +7,9 @@ a row twice. Copies of a row share their arrival time and so always fall into on
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from datetime import datetime
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import time_literal
@@ -21,24 +18,14 @@ from fleetgauge.sources.stored_table import StoredTable
 ARRIVAL = "received_at"
 
 
-def even_cuts(rows: DataFrame, n_loads: int = 3, rows_per_load: float = math.inf) -> list[Any]:
-    """The upper ends of equal ranges of arrival; none if there are no rows.
-
-    There are ``n_loads`` of them, or more if they would average over ``rows_per_load`` rows.
-    """
-    first, last, n_rows = rows.agg(F.min(ARRIVAL), F.max(ARRIVAL), F.count("*")).first()
-    if not n_rows:
+def even_cuts(rows: DataFrame, n_loads: int = 3) -> list[datetime]:
+    """The ends of ``n_loads`` equal ranges of arrival time; none if there are no rows."""
+    first, last = rows.agg(F.min(ARRIVAL), F.max(ARRIVAL)).first()
+    if first is None:
         return []
-    n_loads = max(n_loads, math.ceil(n_rows / rows_per_load))
     return sorted({first + (last - first) * load // n_loads for load in range(1, n_loads + 1)})
 
 
-def load_number(cuts: Sequence[Any], by: str = ARRIVAL) -> Column:
-    """The load that a row falls into, counted from 0."""
-    ends = (time_literal(cut) if isinstance(cut, datetime) else F.lit(cut) for cut in cuts)
-    return sum(((F.col(by) > end).cast("int") for end in ends), F.lit(0))
-
-
 def loaded_through(table: StoredTable) -> datetime | None:
     """The cut up to which ``table`` is complete."""
     return table.progress and datetime.fromisoformat(table.progress)

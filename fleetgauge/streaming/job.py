@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 import numpy as np
@@ -78,18 +78,17 @@ class StreamJob(ABC):
         """Start the job and wait for its end. If one of its queries fails, all are stopped."""
         queries = self.start(*inputs)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
         return queries
 
-    def _append_to_files(
-        self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()
-    ) -> StreamingQuery:
+    def _append_to_files(self, rows: DataFrame, name: str) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
-        return self._launch(writer.partitionBy(*partition_by), name)
+        return self._launch(writer, name)
 
     def _read_files(self, name: str, schema: str) -> DataFrame:
         if not Folder(self.spark, f"{self.path}/{name}").names():
@@ -151,4 +150,5 @@ class TimelyJob(TableJob):
         return self._read_files("set_aside", SCHEMAS["readings"])
 
     @abstractmethod
-    def _start_timely(self, readings: DataFrame) -> StreamingQuery: ...
+    def _start_timely(self, readings: DataFrame) -> StreamingQuery:
+        """Start the query that handles the timely readings."""

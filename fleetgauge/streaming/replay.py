@@ -1,23 +1,21 @@
-"""Feeding stored tables to a streaming job in order of arrival, to backfill or to rehearse it."""
+"""Feeding stored tables to a streaming job in order of arrival, to rehearse it on past data."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.clock import epoch_micros
 from fleetgauge.session import state_partitions
-from fleetgauge.sources.folders import Folder
-from fleetgauge.sources.loads import ARRIVAL, even_cuts, load_number
-from fleetgauge.sources.scratch import new_folder
+from fleetgauge.sources.folders import TemporaryFolder
 from fleetgauge.sources.tables import read_stream
 from fleetgauge.streaming.job import StreamJob
 
-ARRIVAL_ORDER = {"readings": "received_at", "work_orders": "opened_at", "events": "event_id"}
-
 # A stateful job remembers a whole load until the next one, so larger tables take more loads.
 _STATE_ROWS_PER_PARTITION = 1_000_000
 
@@ -33,28 +31,40 @@ def replay(
     Load by load, the rows arrive unchanged in an inbox and the job resumes from its checkpoint,
     just as it would on a schedule.
     """
-    arrivals = (
-        rows.select(F.col(ARRIVAL_ORDER[name]).alias(ARRIVAL)) for name, rows in streamed.items()
+    arrivals = (rows.select(_arrival(name).alias("at")) for name, rows in streamed.items())
+    first, last, n_rows = (
+        reduce(DataFrame.union, arrivals).agg(F.min("at"), F.max("at"), F.count("*")).first()
     )
     rows_per_load = _STATE_ROWS_PER_PARTITION * state_partitions(job.spark)
-    cuts = even_cuts(reduce(DataFrame.union, arrivals), min_loads, rows_per_load)
-    feeds = [_Feed(name, rows, cuts) for name, rows in streamed.items()]
-    for load in range(len(cuts)):
-        job.run(*(feed.deliver(load) for feed in feeds), *static)
+    n_loads = max(min_loads, math.ceil(n_rows / rows_per_load))
+
+    def in_loads(name: str) -> DataFrame:
+        bucket = F.width_bucket(_arrival(name), F.lit(first), F.lit(last), n_loads)
+        return streamed[name].withColumn("load", F.least(bucket, F.lit(n_loads)))
+
+    with ExitStack() as folders:
+        feeds = [_Feed(name, in_loads(name), folders) for name in streamed]
+        for load in range(1, n_loads + 1):
+            job.run(*(feed.deliver(load) for feed in feeds), *static)
     return job.read()
 
 
+def _arrival(table: str) -> Column:
+    """A number that rises with the order in which the rows of ``table`` came in."""
+    if table == "events":
+        return F.col("event_id")
+    return epoch_micros(F.col("opened_at" if table == "work_orders" else "received_at"))
+
+
 class _Feed:
-    """A table split into loads in one pass, which then appear in an inbox one by one."""
+    """A table split by its column ``load`` in one pass; the loads enter an inbox one by one."""
 
-    def __init__(self, name: str, rows: DataFrame, cuts: Sequence[Any]) -> None:
+    def __init__(self, name: str, rows: DataFrame, folders: ExitStack) -> None:
         spark = rows.sparkSession
-        waiting, inbox = new_folder(spark, "waiting"), new_folder(spark, "inbox")
-        numbered = rows.withColumn("load", load_number(cuts, ARRIVAL_ORDER[name]))
-        numbered.write.partitionBy("load").parquet(waiting)
-        self._waiting, self._inbox = Folder(spark, waiting), Folder(spark, inbox)
-        self._inbox.create()
-        self._stream = read_stream(spark, inbox, name)
+        self._waiting = folders.enter_context(TemporaryFolder(spark, "waiting"))
+        self._inbox = folders.enter_context(TemporaryFolder(spark, "inbox"))
+        rows.write.mode("append").partitionBy("load").parquet(self._waiting.path)
+        self._stream = read_stream(spark, self._inbox.path, name)
 
     def deliver(self, load: int) -> DataFrame:
         """Move a load to the inbox, and return the stream of that inbox."""

@@ -18,10 +18,12 @@ def test_long_text_counts_towards_the_broadcast_limit(spark):
 
 
 @pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_lookup_in_a_large_table_equals_a_plain_join(spark, how):
+@pytest.mark.parametrize(
+    "how, key_type", [("left", "bigint"), ("left_semi", "bigint"), ("inner", "int")]
+)
+def test_lookup_in_a_large_table_equals_a_plain_join(spark, how, key_type):
     facts = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS key", "id")
-    registry = spark.range(0, 900, 2).selectExpr("id AS key", "string(id) AS name")
+    registry = spark.range(0, 900, 2).selectExpr(f"{key_type}(id) AS key", "string(id) AS name")
     assert_same_rows(lookup(facts, registry, "key", how=how), facts.join(registry, "key", how))
 
 

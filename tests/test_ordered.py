@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +97,14 @@ def test_a_key_whose_rows_all_share_one_time_is_spread_over_tasks(spark):
         assert largest_share(numbered) < 0.2
 
 
+def test_thousands_of_slices_as_on_a_large_cluster(spark):
+    rows = spark.range(6000).selectExpr("id DIV 5000 AS key", "id")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        numbered = ordered(rows, ["key"], ["id"]).scan(number=Count()).scan(total=Sum("number"))
+        totals = column(numbered.rows.where("key = 0"), "total")
+    assert totals == list(accumulate(range(1, 5001)))
+
+
 def test_only_keys_that_outweigh_half_a_partition_are_hot(spark):
     rows = spark.range(1600).selectExpr("if(id < 101, 1, if(id < 201, 2, id)) AS key")
     assert column(rows.where(find_hot_keys(rows, ["key"]).condition).distinct(), "key") == [1]

@@ -30,7 +30,8 @@ SHUFFLES = {
     "battery_outlook": 1,
     "frame_loss": 1,
     "approx_heavy_senders": 1,
-    "daily_summary": 2,
+    "daily_summary": 1,
+    "hourly_metrics_wide": 1,
     "window_stats": 2,
     "reporting_gaps": 2,
 }

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from fleetgauge.sources.folders import TemporaryFolder
 from fleetgauge.sources.scratch import CHECKPOINT_DIR, materialize, new_folder
 from fleetgauge.sources.stored_table import StoredTable
 from tests.rows import tuples
@@ -81,6 +82,14 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in kept.inputFiles())
 
 
+def test_a_temporary_folder_removes_itself_and_nothing_else(spark):
+    neighbor = materialize(spark.range(1), "numbers")
+    with TemporaryFolder(spark, "numbers") as folder:
+        folder.create_text("note", "text")
+        assert folder.read_text("note") == "text"
+    assert not Path(folder.path).exists() and tuples(neighbor) == [(0,)]
+
+
 def test_only_a_single_machine_may_do_without_a_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
