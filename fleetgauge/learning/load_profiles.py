@@ -18,7 +18,7 @@ HOURS_PER_DAY = 24
 # Finds about 98% of the true neighbors even in pure noise, and more in real load curves.
 SEARCH_REACH = 0.4
 
-_MIN_FITS, _MAX_FITS = 2, 10
+_MIN_FITS, _MAX_FITS = 2, 6
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import time_literal, week_start
+from fleetgauge.functions.clock import DAY, time_literal, week_start
 from fleetgauge.functions.quality import is_finite
 from fleetgauge.operators.readings import MEASUREMENT, SERIES_ORDER, in_series_order, usable
 from fleetgauge.operators.registry import at_sites
@@ -105,8 +105,9 @@ def mark_maintenance(alerts: DataFrame, work_orders: DataFrame) -> DataFrame:
     order, the moment from which it is the oldest open one, and one order less.
     """
     opened_at, closed_at = F.col("opened_at"), F.col("closed_at")
+    never = time_literal(datetime.max) + DAY
     periods = (
-        work_orders.withColumn("closed_at", F.coalesce(closed_at, time_literal(datetime.max)))
+        work_orders.withColumn("closed_at", F.coalesce(closed_at, never))
         .where(F.col("device_id").isNotNull() & (opened_at < closed_at))
         .select("device_id", "work_order_id", "opened_at", "closed_at")
     )

@@ -29,17 +29,20 @@ def correlated_sensors(
 ) -> DataFrame:
     """The pairs of a site's devices whose hourly means correlate over the hours that both have.
 
-    Hours are never joined with each other. Each device becomes one row with its curve, a site's
-    devices are hashed into blocks of about ``block_size``, and a task multiplies the matrices of
-    two blocks. However large the site, tasks stay small and only qualifying pairs become rows.
+    Hours are never joined with each other. Each device becomes one row with one mean per hour, a
+    site's devices are hashed into blocks of about ``block_size``, and a task multiplies two blocks
+    as matrices. However large the site, tasks stay small and only qualifying pairs become rows.
     """
     curves = (
         deduplicate_by_device(plausible(readings, metric))
         .groupBy("device_id", hour_start(F.col("ts")).alias("hour"))
         .agg(F.avg("value").alias("mean"))
         .groupBy("device_id")
-        .agg(F.collect_list(F.struct("hour", "mean")).alias("curve"))
-        .where(F.size("curve") >= min_hours)
+        .agg(
+            F.collect_list(F.struct("hour", "mean")).alias("curve"),
+            (F.max("mean") - F.min("mean")).alias("span"),
+        )
+        .where((F.size("curve") >= min_hours) & (F.col("span") >= _MIN_SPAN))
     )
     n_blocks = devices.groupBy("site_id").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     blocks = lookup(devices, n_blocks, "site_id", how="inner").select(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.strict_json import (
@@ -14,22 +16,27 @@ from fleetgauge.functions.strict_json import (
 )
 from fleetgauge.operators.readings import deduplicate_by_device
 
+KNOWN_PROPERTIES = {
+    "rssi": (json_integer, "$.rssi"),
+    "quality": (json_string, "$.quality"),
+    "reboots": (json_integer, "$.diag.reboots"),
+    "codes": (json_strings, "$.diag.codes"),
+}
+
 
-def parse_props(readings: DataFrame) -> DataFrame:
-    """Add ``is_parsed`` and the known properties as typed columns, row by row.
+def parse_props(
+    readings: DataFrame,
+    properties: Mapping[str, tuple[Callable[[Column, str], Column], str]] = KNOWN_PROPERTIES,
+) -> DataFrame:
+    """Add ``is_parsed`` and a typed column per property, given by its reader and path, row by row.
 
     A property that is missing or has another type is null and doesn't affect the others. All are
     null if ``props`` isn't one well-formed JSON object.
     """
     document = F.col("_props")
-    fields = {
-        "is_parsed": document.isNotNull(),
-        "rssi": json_integer(document, "$.rssi"),
-        "quality": json_string(document, "$.quality"),
-        "reboots": json_integer(document, "$.diag.reboots"),
-        "codes": json_strings(document, "$.diag.codes"),
-    }
-    return with_json_object(readings, "props", "_props").withColumns(fields).drop("_props")
+    fields = {name: read(document, path) for name, (read, path) in properties.items()}
+    parsed = with_json_object(readings, "props", "_props")
+    return parsed.withColumns({"is_parsed": document.isNotNull(), **fields}).drop("_props")
 
 
 def key_profile(readings: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ def resample(
     is_bridged = F.col("next.start") - start <= max_gap // MICROSECOND
     first_point = start + F.pmod(-start, step)
     points = F.when(first_point < end, F.sequence(first_point, end - 1, step))
-    share, next_value = (grid - start) / (end - start), F.coalesce("next.value", value)
-    on_line = value * (1 - share) + next_value * share
+    length, next_value = end - start, F.coalesce("next.value", value)
+    on_line = value * ((end - grid) / length) + next_value * ((grid - start) / length)
     return (
         in_series_order(readings)
         .scan(rival=Next("ts"))

@@ -7,7 +7,7 @@ a row twice. Copies of a row share their arrival time and so always fall into on
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from fleetgauge.functions.clock import time_literal
 from fleetgauge.sources.stored_table import StoredTable
 
 ARRIVAL = "received_at"
+ARRIVAL_DATE = "received_date"
 
 
 def even_cuts(rows: DataFrame, n_loads: int = 3) -> list[datetime]:
@@ -34,9 +35,15 @@ def loaded_through(table: StoredTable) -> datetime | None:
 def pending(rows: DataFrame, table: StoredTable, through: datetime) -> DataFrame | None:
     """The rows up to ``through`` that ``table`` lacks, or ``None`` if it is that far already.
 
-    Commit them with ``through.isoformat()`` as the progress.
+    Commit them with ``through.isoformat()`` as the progress. Spark pushes no ``timestamp_ntz``
+    filter into Parquet, so keep a large source in ``received_date=...`` folders: a load then reads
+    only the folders of its own dates.
     """
-    after, due = loaded_through(table), rows.where(F.col(ARRIVAL) <= time_literal(through))
-    if after is None:
-        return due
-    return due.where(F.col(ARRIVAL) > time_literal(after)) if after < through else None
+    after = loaded_through(table)
+    if after and after >= through:
+        return None
+    if ARRIVAL_DATE in rows.columns:
+        first_date = after.date() if after else date.min
+        rows = rows.where(F.col(ARRIVAL_DATE).between(str(first_date), str(through.date())))
+    rows = rows.where(F.col(ARRIVAL) <= time_literal(through))
+    return rows.where(F.col(ARRIVAL) > time_literal(after)) if after else rows

@@ -116,13 +116,18 @@ class TableJob(StreamJob):
         return StoredTable(self.spark, path, self.schema, self.partition_by, rebalance=False)
 
     def _update_table(
-        self, rows: DataFrame, commit: Callable[[StoredTable, DataFrame, int], None]
+        self,
+        rows: DataFrame,
+        commit: Callable[[StoredTable, DataFrame, int], None],
+        shrink: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # Even a replayed batch must be computed, or the state upstream would miss its update.
-            batch.persist()
+        """Hand each new batch to ``commit``, cached, and first aggregated by ``shrink``."""
+
+        def handle(arrived: DataFrame, batch_id: int) -> None:
+            batch = (shrink(arrived) if shrink else arrived).persist()
             try:
                 table = self.table()
+                # Even a replayed batch is counted, or the state upstream would miss its update.
                 if batch.count() and (table.progress is None or table.progress < batch_id):
                     commit(table, batch, batch_id)
             finally:

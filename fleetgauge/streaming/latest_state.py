@@ -30,7 +30,7 @@ class LatestState(TableJob):
             point.alias("last"),
             F.when(is_finite(F.col("value")), point).alias("last_good"),
         )
-        return [self._update_table(states, _upsert)]
+        return [self._update_table(states, _upsert, shrink=_newest)]
 
     def read(self) -> DataFrame:
         return (

@@ -115,27 +115,34 @@ class OfflineNotices(TableJob):
     partition_by = "status"
 
     def start(self, readings: DataFrame) -> list[StreamingQuery]:
-        return [self._update_table(readings.select("device_id", "received_at"), self._merge_batch)]
+        arrivals = readings.select("device_id", "received_at")
+        return [self._update_table(arrivals, self._merge_batch, shrink=self._periods_heard)]
 
     def read(self) -> DataFrame:
         return self.table().read().where("is_notice").drop("is_notice", "status")
 
     @staticmethod
-    def _merge_batch(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        last_arrivals = _open_rows(table).selectExpr("device_id", "last_heard_at AS received_at")
+    def _periods_heard(readings: DataFrame) -> DataFrame:
+        """No silence fits inside a period of its own length, so only a period's ends matter."""
+        return (
+            readings.groupBy("device_id", F.window("received_at", interval_text(MAX_SILENCE)))
+            .agg(F.min("received_at").alias("since"), F.max("received_at").alias("received_at"))
+            .drop("window")
+        )
+
+    @staticmethod
+    def _merge_batch(table: StoredTable, periods: DataFrame, batch_id: int) -> None:
+        last_arrivals = _open_rows(table).selectExpr(
+            "device_id", "last_heard_at AS since", "last_heard_at AS received_at"
+        )
         is_back = F.col("back_at").isNotNull()
-        by_time = Window.partitionBy("device_id").orderBy("first_heard_at")
-        # No silence fits inside a period of its own length, so only the ends of each one matter.
+        by_time = Window.partitionBy("device_id").orderBy("last_heard_at")
         silences = (
-            batch.unionByName(last_arrivals)
-            .groupBy("device_id", F.window("received_at", interval_text(MAX_SILENCE)))
-            .agg(
-                F.min("received_at").alias("first_heard_at"),
-                F.max("received_at").alias("last_heard_at"),
-            )
-            .withColumn("back_at", F.lead("first_heard_at").over(by_time))
+            last_arrivals.unionByName(periods)
+            .withColumnRenamed("received_at", "last_heard_at")
+            .withColumn("back_at", F.lead("since").over(by_time))
             .withColumn("offline_at", F.col("last_heard_at") + MAX_SILENCE)
-            .withColumn("is_notice", F.coalesce("back_at", _clock(batch)) > F.col("offline_at"))
+            .withColumn("is_notice", F.coalesce("back_at", _clock(periods)) > F.col("offline_at"))
             .where(F.col("is_notice") | ~is_back)
         )
         _settle(table, silences, is_back, batch_id)

@@ -47,6 +47,20 @@ def test_a_stopped_job_resumes_and_then_has_nothing_to_do(spark, odd_dir, tmp_pa
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_load_reads_only_its_own_folders_of_a_source_kept_by_date(spark, tmp_path):
+    rows = table(spark, "readings", [reading(day, at(days=day, hours=1)) for day in range(4)])
+    source = tmp_path / "readings.parquet"
+    dated = rows.selectExpr("*", "date(received_at) AS received_date")
+    dated.write.partitionBy("received_date").parquet(str(source))
+    job = SeriesSummary(spark, str(tmp_path / "store"))
+    job.update(read_table(spark, str(tmp_path), "readings"), at(days=1))
+    # Deliberately unreadable files, made up for the test, in the folders around the next load.
+    for day in (0, 3):
+        (source / f"received_date={at(days=day).date()}" / "broken.parquet").write_text("broken")
+    job.update(read_table(spark, str(tmp_path), "readings"), at(days=2, hours=12))
+    assert column(job.days.read(), "n_readings") == [1, 1, 1]
+
+
 def test_curation_with_other_cuts_quarantines_each_untimed_reading_once(spark, odd_dir, tmp_path):
     readings = read_table(spark, odd_dir, "readings")
     job = Curation(spark, str(tmp_path))
