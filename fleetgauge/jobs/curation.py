@@ -35,6 +35,7 @@ class Curation:
             self.quarantine.append(untimed, through.isoformat())
         if load := pending(readings, self.curated, through):
             parsed = parse_props(deduplicate(timed(load)))
-            enriched = lookup(parsed, devices.select("device_id", "site_id", "model"), "device_id")
+            registry = devices.select("device_id", "site_id", "model")
+            enriched = lookup(parsed, registry, "device_id", sample_from=load)
             dated = enriched.withColumn("reading_date", utc_date(F.col("ts")))
             self.curated.append(dated, through.isoformat())

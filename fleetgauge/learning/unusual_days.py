@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import utc_date
 from fleetgauge.functions.quality import clean_metric, finite_or_null, has_plausible_clock
 from fleetgauge.operators.readings import SERIES, deduplicate_by_device
-from fleetgauge.plans.joins import lookup
+from fleetgauge.plans.joins import broadcast_if_small, lookup
 
 NORM_KEY = ("model_key", "metric", "trait")
 NORM_SCHEMA = "model_key string, metric string, trait string, n_days bigint, spread double"
@@ -52,7 +52,7 @@ def departures(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
     kept = [*SERIES, "reading_date", "model", "model_key"]
     return (
-        lookup(days, devices.select("device_id", "model"), "device_id")
+        days.join(broadcast_if_small(devices.select("device_id", "model")), "device_id", "left")
         .withColumn("model_key", F.lower(F.trim(F.coalesce("model", F.lit("")))))
         .unpivot(kept, list(traits), "trait", "departure")
         .where(F.col("departure").isNotNull())

@@ -105,12 +105,12 @@ def availability(readings: DataFrame, devices: DataFrame) -> DataFrame:
         .withColumn("seconds", (F.col("ts") - time_literal(start)).cast("bigint"))
         .withColumn("slot", F.expr("seconds div report_seconds"))
         .where(slot < n_slots)
-        .select("device_id", "slot")
     )
     filled = (
-        ordered(slots, ["device_id"], ["slot"], distinct=True)
+        ordered(slots, ["device_id"], ["ts"], distinct=True, sample_from=in_period)
         .scan(previous=Previous("slot"))
-        .rows.groupBy("device_id")
+        .rows.where(~slot.eqNullSafe(F.col("previous.slot")))
+        .groupBy("device_id")
         .agg(
             F.count("*").alias("n_filled"),
             F.max(slot - F.zeroifnull(F.col("previous.slot") + 1)).alias("longest_before_last"),
@@ -166,31 +166,32 @@ def delivery_lag(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
     A reading is out of order if one of its series that was measured later arrived earlier.
     """
-    group = ("model", "received_date")
+    ts, received_at, group = F.col("ts"), F.col("received_at"), ("model", "received_date")
     believed = readings.where(has_plausible_clock())
-    delivered = lookup(believed, devices.select("device_id", "model"), "device_id").withColumn(
-        "received_date", utc_date(F.col("received_at"))
-    )
     # Simultaneous arrivals are sorted by ts, so they can't overtake each other.
-    disorder = (
-        ordered(delivered, SERIES, ["received_at", *SERIES_ORDER], distinct=True)
+    deliveries = (
+        ordered(believed, SERIES, ["received_at", *SERIES_ORDER], distinct=True)
         .scan(newest=Max("ts"))
-        .rows.groupBy(*group)
-        .agg(F.count_if(F.col("newest") > F.col("ts")).alias("n_out_of_order"))
-        .select(F.struct(*group).alias("group"), "n_out_of_order")
+        .rows.select(
+            "device_id",
+            "reading_id",
+            utc_date(received_at).alias("received_date"),
+            seconds_between(ts, received_at).alias("lag"),
+            (F.col("newest") > ts).alias("is_overtaken"),
+        )
     )
-    lags = delivered.withColumn("lag", seconds_between(F.col("ts"), F.col("received_at")))
-    delays = {
-        "p50_seconds": percentile("lag", 50),
-        "p99_seconds": percentile("lag", 99),
-        "max_seconds": F.max("lag"),
-    }
+    models = devices.select("device_id", "model")
+    deliveries = lookup(deliveries, models, "device_id", sample_from=readings).drop("device_id")
     return (
-        ranked(lags, group, "lag", "reading_id")
+        ranked(materialize(deliveries, "deliveries"), group, "lag", "reading_id")
         .rows.groupBy(*group)
-        .agg(F.count("*").alias("n_readings"), *(lag.alias(name) for name, lag in delays.items()))
-        .join(disorder, F.struct(*group) == F.col("group"))
-        .select(*group, "n_readings", "n_out_of_order", *delays)
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_if("is_overtaken").alias("n_out_of_order"),
+            percentile("lag", 50).alias("p50_seconds"),
+            percentile("lag", 99).alias("p99_seconds"),
+            F.max("lag").alias("max_seconds"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import DAY, time_literal, week_start
 from fleetgauge.functions.quality import is_finite
 from fleetgauge.operators.readings import MEASUREMENT, SERIES_ORDER, in_series_order, usable
-from fleetgauge.operators.registry import at_sites
+from fleetgauge.operators.registry import at_sites, placements
 from fleetgauge.plans.joins import lookup
 from fleetgauge.plans.ordered import ordered
 from fleetgauge.plans.scans import Count, Max, Nearest, Previous, Span, Sum
@@ -82,8 +82,10 @@ def episodes(readings: DataFrame, devices: DataFrame, rules: DataFrame) -> DataF
     is_raised = F.coalesce("raises", was_raised)
     raised_value = F.when(is_raised, value)
     peak = F.when(is_upper, F.max(raised_value)).otherwise(F.min(raised_value))
+    watch = ["rule_id", "device_id"]
+    for_any_model = lookup(usable(readings), valid_rules, "metric", how="inner")
     return (
-        ordered(signals, ["rule_id", "device_id"], SERIES_ORDER, distinct=True)
+        ordered(signals, watch, SERIES_ORDER, distinct=True, sample_from=for_any_model)
         .scan(last_signal=Nearest("raises", Span.BEFORE))
         .where(is_raised | was_raised)
         .scan(raised_id=Nearest(F.when(~was_raised, F.col("reading_id"))))
@@ -144,9 +146,10 @@ def site_incidents(
     alerts: DataFrame, devices: DataFrame, gap: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
     """Chains of a site's alerts, each at most ``gap`` after the last, from two devices or more."""
-    located = at_sites(alerts.select("device_id", *SERIES_ORDER), devices)
+    alerts = materialize(alerts.select("device_id", *SERIES_ORDER), "alerts")
+    located = lookup(alerts, placements(devices), "device_id", how="inner")
     return (
-        ordered(materialize(located, "alerts"), ["site_id"], SERIES_ORDER)
+        ordered(located, ["site_id"], SERIES_ORDER)
         .scan(previous=Previous("ts"))
         .scan(incident_no=Count(F.col("ts") - F.col("previous.ts") > gap))
         .rows.groupBy("site_id", "incident_no")

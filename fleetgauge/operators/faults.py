@@ -55,12 +55,12 @@ def rolling_anomalies(
 def stuck_sensors(
     gauge_readings: DataFrame, min_readings: int = 6, min_duration: timedelta = timedelta(hours=6)
 ) -> DataFrame:
-    """Long runs of one value in a series; ``is_ongoing`` marks a run that ends its series."""
+    """Long runs of a repeated value; ``is_ongoing`` marks a run that ends its series."""
     starts_run = ~F.col("value").eqNullSafe(F.col("previous.value"))
     return (
         in_series_order(gauge_readings)
         .scan(previous=Previous("value"), next=Next("value"))
-        .where(~starts_run | (F.col("value") == F.col("next.value")) | F.lit(min_readings < 2))
+        .where(~starts_run | (F.col("value") == F.col("next.value")))
         .scan(first_id=Nearest(F.when(starts_run, F.col("reading_id"))))
         .rows.groupBy("first_id", *SERIES)
         .agg(
@@ -97,8 +97,8 @@ def level_shifts(gauge_readings: DataFrame, min_side: int = 20) -> DataFrame:
     mean_after = F.try_divide("sum_after", n_after).alias("mean_after")
     step = mean_after - mean_before
     split = F.struct(
-        F.col("ts").alias("shift_ts"),
         F.col("reading_id").alias("shift_id"),
+        F.col("ts").alias("shift_ts"),
         mean_before,
         mean_after,
         "score",
@@ -118,9 +118,8 @@ def level_shifts(gauge_readings: DataFrame, min_side: int = 20) -> DataFrame:
         .scan(best_from_here=Max("score", Span.FROM_HERE))
         .rows.where(F.col("score") >= F.col("best_from_here") * (1 - _SCORE_TOLERANCE))
         .groupBy(*SERIES, "n_readings")
-        .agg(F.min(split).alias("split"))
+        .agg(F.min_by(split, F.struct(*SERIES_ORDER)).alias("split"))
         .select(*SERIES, "n_readings", "split.*")
-        .select(*SERIES, "n_readings", "shift_id", "shift_ts", "mean_before", "mean_after", "score")
     )
 
 

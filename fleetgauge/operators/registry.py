@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.quality import finite_or_null, is_finite
 from fleetgauge.operators.readings import MEASUREMENT, SERIES, SERIES_ORDER, deduplicate, timed
-from fleetgauge.plans.joins import as_of_join, lookup
+from fleetgauge.plans.joins import as_of_join, broadcast_if_small, lookup
 from fleetgauge.plans.ordered import OrderedRows, ordered
 from fleetgauge.plans.scans import Count, Next, Previous
 from fleetgauge.sources.scratch import materialize
@@ -29,10 +29,14 @@ def require_unique(table: DataFrame, key: str) -> None:
         raise DuplicateKeyError(f"{key} {repeated[key]} comes {repeated['count']} times")
 
 
-def at_sites(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """The rows of devices that stand at a site, with its ``site_id``."""
-    placed = devices.select("device_id", "site_id").dropna()
-    return lookup(rows, placed, "device_id", how="inner")
+def placements(devices: DataFrame) -> DataFrame:
+    """The devices that stand at a site, with its ``site_id``."""
+    return devices.select("device_id", "site_id").dropna()
+
+
+def at_sites(summaries: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add ``site_id`` to rows of which no device has many; leave out devices without a site."""
+    return summaries.join(broadcast_if_small(placements(devices)), "device_id")
 
 
 def enrich(readings: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def enrich(readings: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFra
     registry = lookup(devices, sites, "site_id").select(
         "device_id", F.lit(True).alias("is_registered"), *described
     )
-    return lookup(deduplicate(readings), registry, "device_id").select(
+    return lookup(deduplicate(readings), registry, "device_id", sample_from=readings).select(
         *MEASUREMENT, F.col("is_registered").isNotNull().alias("is_registered"), *described
     )
 
@@ -178,9 +182,7 @@ def firmware_impact(
         "from_firmware",
         "to_firmware",
     )
-    measured = lookup(
-        timed(readings), upgrades.select("device_id").distinct(), "device_id", how="left_semi"
-    ).select(
+    measured = timed(readings).select(
         "device_id",
         "ts",
         F.lit(True).alias("is_reading"),
@@ -193,8 +195,11 @@ def firmware_impact(
         return F.sum(sign * F.col(running_count))
 
     timeline = measured.unionByName(marks, allowMissingColumns=True)
+    order = ["ts", "is_reading", "id"]
+    upgraded = upgrades.select("device_id").distinct()
+    of_upgraded_devices = lookup(timeline, upgraded, "device_id", how="left_semi")
     return (
-        ordered(timeline, ["device_id"], ["ts", "is_reading", "id"], distinct=True)
+        ordered(of_upgraded_devices, ["device_id"], order, distinct=True, sample_from=timeline)
         .scan(n=Count(F.col("is_reading")), n_missing=Count(F.col("is_missing")))
         .rows.where(~F.col("is_reading"))
         .groupBy("from_firmware", "to_firmware")

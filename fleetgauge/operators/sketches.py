@@ -64,7 +64,7 @@ def value_quantiles(
     values = deduplicate(readings.where(is_finite(F.col("value"))))
     estimates = F.percentile_approx("value", list(quantiles.values()), math.ceil(1 / rank_error))
     return (
-        lookup(values, devices.select("device_id", "model"), "device_id")
+        lookup(values, devices.select("device_id", "model"), "device_id", sample_from=readings)
         .groupBy("metric", "model")
         .agg(F.count("*").alias("n_readings"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[place] for place, name in enumerate(quantiles)})

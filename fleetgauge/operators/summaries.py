@@ -20,7 +20,7 @@ from fleetgauge.operators.readings import (
     usable,
 )
 from fleetgauge.operators.registry import at_sites
-from fleetgauge.plans.joins import lookup
+from fleetgauge.plans.joins import broadcast_if_small, lookup
 
 VALUE_STATS = ("n_readings", "min_value", "max_value", "total_value")
 WIDE_METRICS = ("temperature", "humidity", "battery", "power", "pm25", "vibration")
@@ -102,10 +102,11 @@ def fleet_rollup(readings: DataFrame, devices: DataFrame) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.max("value").alias("peak"))
     )
+    registry = broadcast_if_small(devices.select("device_id", "site_id", "model"))
     grains = F.lit(["site_model", "site", "model", "fleet"])
     groupings = [["metric", "site_id", "model"], ["metric", "site_id"], ["metric", "model"]]
     return (
-        lookup(per_series, devices.select("device_id", "site_id", "model"), "device_id")
+        per_series.join(registry, "device_id", "left")
         .groupingSets([*groupings, ["metric"]], "metric", "site_id", "model")
         .agg(
             grains[F.grouping_id().cast("int")].alias("grain"),
@@ -133,6 +134,7 @@ def site_peak_demand(readings: DataFrame, devices: DataFrame) -> DataFrame:
     return (
         at_sites(per_meter, devices)
         .groupBy("site_id", "hour")
+        # Equal demands must tie whatever the order in which they were added up.
         .agg(F.round(F.sum("mean"), 6).alias("demand"))
         .groupBy("site_id", utc_date(hour).alias("reading_date"))
         .agg(
@@ -145,15 +147,15 @@ def site_peak_demand(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 def site_local_days(readings: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFrame:
     """Each site's metrics per day of its own calendar; without a valid zone, that of UTC."""
-    valid_zones = F.split(F.lit(" ".join(_region_zones(sites.sparkSession))), " ")
-    is_valid = F.array_contains(valid_zones, F.col("time_zone"))
+    is_valid = _is_region_zone(sites.sparkSession, F.col("time_zone"))
     zones = sites.select(
         "site_id", F.when(is_valid, F.col("time_zone")).otherwise("UTC").alias("zone_used")
     )
     located = lookup(devices.select("device_id", "site_id"), zones, "site_id", how="inner")
     local_date = F.convert_timezone(F.lit("UTC"), F.col("zone_used"), "ts").cast("date")
+    measured = deduplicate_by_device(usable(readings))
     return (
-        lookup(deduplicate_by_device(usable(readings)), located, "device_id", how="inner")
+        lookup(measured, located, "device_id", how="inner", sample_from=readings)
         .groupBy("site_id", "metric", local_date.alias("local_date"), "zone_used")
         .agg(
             F.count("*").alias("n_readings"),
@@ -164,7 +166,8 @@ def site_local_days(readings: DataFrame, devices: DataFrame, sites: DataFrame) -
     )
 
 
-def _region_zones(spark: SparkSession) -> list[str]:
-    """The IANA names of the form Region/City that Spark can convert to."""
-    known = spark._jvm.String.join(" ", spark._jvm.java.time.ZoneId.getAvailableZoneIds()).split()
-    return [name for name in known if "/" in name and not name.startswith("SystemV/")]
+def _is_region_zone(spark: SparkSession, name: Column) -> Column:
+    """Whether ``name`` is an IANA name of the form Region/City that Spark can convert to."""
+    known = spark._jvm.String.join(" ", spark._jvm.java.time.ZoneId.getAvailableZoneIds())
+    is_known = F.array_contains(F.split(F.lit(known), " "), name)
+    return is_known & name.contains("/") & ~name.startswith("SystemV/")

@@ -35,16 +35,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def lookup(facts: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "left",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Join ``facts`` with a table that has one row, or a few, per key.
 
     A small table is broadcast. A large one is joined by shuffle, except that the facts of hot
-    keys stay where they are and get their few rows of the table by broadcast.
+    keys stay where they are and get their few rows of the table by broadcast. If ``facts`` are
+    costly to compute, name a cheaper source of about the same keys as ``sample_from``.
     """
     on = list(keys)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
-    hot = find_hot_keys(facts, keys)
+    hot = find_hot_keys(sample_from or facts, keys)
     # Hot keys are known by their hash, which differs between types.
     if hot is None or facts.select(on).dtypes != table.select(on).dtypes:
         return facts.join(table, on, how)

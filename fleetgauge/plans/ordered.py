@@ -66,19 +66,24 @@ class OrderedRows:
 
 
 def ordered(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], distinct: bool = False
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    distinct: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> OrderedRows:
     """Arrange ``rows`` per key ``by`` in ascending ``order``, nulls first.
 
     ``order`` must tell the rows of a key apart. With ``distinct``, rows that it doesn't tell apart
     are copies and one of them is kept, which costs no shuffle of its own.
 
-    This samples ``rows`` at once, so materialize them first if they are costly to compute.
+    This samples ``rows`` at once. If they are costly to compute, materialize them first, or name a
+    cheaper source of about the same keys and positions as ``sample_from``.
     """
-    whole, sliced = rows, None
-    if hot := find_hot_keys(rows, by):
+    whole, sliced, sampled = rows, None, sample_from or rows
+    if hot := find_hot_keys(sampled, by):
         whole, sliced = rows.where(~hot.condition), rows.where(hot.condition)
-        cuts = _Cuts(sliced, by, order, slice_rows=max(1, int(hot.threshold / 2)))
+        cuts = _Cuts(sampled.where(hot.condition), by, order, max(1, int(hot.threshold / 2)))
         if distinct and cuts.coincide:
             # The copies of one row fill a whole slice, so they must shrink before the shuffle.
             sliced = sliced.dropDuplicates([*by, *order])

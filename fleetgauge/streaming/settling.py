@@ -85,7 +85,8 @@ class ThresholdAlerts(TimelyJob):
         return self._update_table(needed, self._merge_batch)
 
     def _merge_batch(self, table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        unsettled = _open_rows(table).unionByName(batch.select(*MEASUREMENT), True)
+        arrived = batch.select(*MEASUREMENT)
+        unsettled = _open_rows(table).unionByName(arrived, allowMissingColumns=True)
         # Once its successor is settled, a reading can't be anything else's predecessor.
         is_final = F.coalesce(F.col("next.ts") < _horizon(batch), F.lit(False))
         judged = (

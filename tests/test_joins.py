@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetgauge.plans.joins import as_of_join, fits_broadcast, lookup
+from fleetgauge.plans.ordered import ordered
 from fleetgauge.session import BROADCAST_MAX_BYTES, overridden
 from tests.comparison import assert_same_rows
 from tests.rows import tuples
@@ -27,6 +28,15 @@ def test_lookup_in_a_large_table_equals_a_plain_join(spark, how, key_type):
     assert_same_rows(lookup(facts, registry, "key", how=how), facts.join(registry, "key", how))
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_costly_rows_are_not_computed_to_find_their_hot_keys(spark):
+    cheap = spark.range(900).selectExpr("id % 2 AS key", "id")
+    costly = cheap.where("assert_true(id < 0) IS NULL")
+    registry = spark.range(2).selectExpr("id AS key", "string(id) AS name")
+    joined = lookup(costly, registry, "key", sample_from=cheap)
+    assert ordered(joined, ["key"], ["id"], sample_from=cheap).rows.columns == ["key", "id", "name"]
+
+
 def test_as_of_join_takes_the_last_version_at_or_before_each_fact(spark):
     facts = spark.createDataFrame(
         [(1, "a", 9), (2, "a", 10), (2, "a", 10), (3, "a", 25), (4, "a", None), (5, "b", 10)],

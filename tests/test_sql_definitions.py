@@ -11,6 +11,8 @@ from tests.comparison import assert_matches_sql
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_sql_definition(name)]
 WITH_PLANS_FOR_SCALE = [
+    "daily_summary",
+    "site_local_days",
     "enrich_readings",
     "registry_history",
     "enrich_as_of",
