@@ -72,10 +72,5 @@ def as_instant(ts: Column) -> Column:
     return F.timestamp_micros(epoch_micros(ts))
 
 
-def from_instant(instant: Column) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return from_epoch_micros(F.unix_micros(instant))
-
-
 def _exact_seconds(interval: Column) -> Column:
     return interval.cast("decimal(18,6)")

@@ -40,15 +40,15 @@ class FailureContext(StreamJob):
         )
         needed = thin_out_copies(readings.select(*MEASUREMENT, "received_at"))
         recent = with_watermark(needed, "received_at", "arrived", ARRIVAL_SLACK).select(
-            *MEASUREMENT,
-            "arrived",
+            "*",
             _period(arrived).alias("period"),
             F.pmod(F.hash("reading_id"), n_salts).alias("salt"),
         )
         matches = (
             recent.join(waiting, ["device_id", "period", "salt"])
-            .where((arrived >= opened - LOOKBACK) & (arrived <= opened))
-            .drop("opened", "period", "salt")
+            .where(_leads_up_to(arrived, opened))
+            .where(_leads_up_to(F.col("received_at"), F.col("opened_at")))
+            .drop("received_at", "opened", "period", "salt")
             .dropDuplicates(["work_order_id", "reading_id", "arrived"])
             .drop("arrived")
         )
@@ -65,5 +65,9 @@ class FailureContext(StreamJob):
         return matches.unionByName(unmatched)
 
 
+def _leads_up_to(arrival: Column, failure: Column) -> Column:
+    return (arrival >= failure - LOOKBACK) & (arrival <= failure)
+
+
 def _period(instant: Column) -> Column:
     return F.floor(F.unix_seconds(instant) / LOOKBACK.total_seconds())

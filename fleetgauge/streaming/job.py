@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetgauge.functions.clock import as_instant, interval_text
+from fleetgauge.functions.clock import as_instant, interval_text, time_literal
 from fleetgauge.functions.quality import has_plausible_clock
 from fleetgauge.session import overridden, stream_settings
 from fleetgauge.sources.folders import Folder
@@ -23,11 +24,20 @@ from fleetgauge.sources.tables import SCHEMAS, no_rows
 ARRIVAL_SLACK = timedelta(minutes=10)
 MAX_LATENESS = timedelta(hours=24)
 
+# Spark's watermark starts at 1970-01-01 and would drop anything older as late.
+_EARLIEST_EVENT_TIME = datetime(1970, 1, 2)
+
+# A stream copies the session's settings as it starts, so two starts must not overlap.
+_LAUNCH_LOCK = threading.Lock()
+
 
 def with_watermark(stream: DataFrame, time: str, name: str, delay: timedelta) -> DataFrame:
-    """Add ``name``, the column ``time`` as an instant, with a watermark ``delay`` behind it."""
-    marked = stream.withColumn(name, as_instant(F.col(time)))
-    return marked.withWatermark(name, interval_text(delay))
+    """Add ``name``, the column ``time`` as an instant, with a watermark ``delay`` behind it.
+
+    Very early times all become one instant, so use it to bound state and not to compute results.
+    """
+    instant = as_instant(F.greatest(time, time_literal(_EARLIEST_EVENT_TIME)))
+    return stream.withColumn(name, instant).withWatermark(name, interval_text(delay))
 
 
 def thin_out_copies(readings: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ class StreamJob(ABC):
             writer = writer.trigger(processingTime=interval_text(self._every))
         else:
             writer = writer.trigger(availableNow=True)
-        with overridden(self.spark, stream_settings(self.spark)):
+        with _LAUNCH_LOCK, overridden(self.spark, stream_settings(self.spark)):
             return writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}").start()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.clock import from_instant, utc_date
+from fleetgauge.functions.clock import HOUR, hour_start, utc_date
 from fleetgauge.functions.quality import MAX_CLOCK_LEAD
 from fleetgauge.operators.summaries import VALUE_STATS, value_stats
 from fleetgauge.sources.stored_table import StoredTable
@@ -44,10 +44,10 @@ class HourlyStats(TimelyJob):
         changed_windows = (
             with_watermark(needed, "ts", "measured", delay)
             .dropDuplicates(["reading_id", "measured"])
-            .groupBy("metric", F.window("measured", "1 hour"))
+            .withColumn("window_start", hour_start(F.col("ts")))
+            .groupBy("metric", "window_start", F.window("measured", "1 hour"))
             .agg(*value_stats())
-            .withColumn("window_start", from_instant(F.col("window.start")))
-            .withColumn("window_end", from_instant(F.col("window.end")))
+            .withColumn("window_end", F.col("window_start") + HOUR)
             .withColumn("window_date", utc_date(F.col("window_start")))
             .drop("window")
         )

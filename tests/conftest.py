@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_session("local[*]", settings)
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: keys are hot and nothing is broadcast."""
     settings = {

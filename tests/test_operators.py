@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from fleetgauge.operators import activity, alerts, faults, props, registry, series, summaries
-from fleetgauge.operators.readings import deduplicate, latest
+from fleetgauge.operators.readings import deduplicate, latest, of_kind
 from tests.rows import at, column, device, reading, table, tuples
 
 
@@ -81,6 +81,14 @@ def test_a_registry_with_a_repeated_key_is_refused(spark, readings, n_devices, n
         registry.enrich(readings, devices, sites)
 
 
+@pytest.mark.parametrize("n_others", [0, 2000])
+def test_readings_are_chosen_by_kind_however_many_metrics_there_are(spark, readings, n_others):
+    kinds = {"tilt": "gauge", "power": "counter"} | {f"m{n}": "gauge" for n in range(n_others)}
+    specs = table(spark, "metric_specs", [(m, None, kind, None, None) for m, kind in kinds.items()])
+    assert column(of_kind(readings, specs, "gauge"), "reading_id") == [6, 7]
+    assert of_kind(readings, specs, "state").isEmpty()
+
+
 def test_a_local_day_has_23_or_25_hours_when_clocks_change(spark):
     starts = [datetime(2024, 3, 30), datetime(2024, 10, 26)]
     times = [start + timedelta(hours=hour) for start in starts for hour in range(72)]

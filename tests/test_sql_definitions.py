@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetgauge.queries import has_sql_definition
@@ -44,19 +46,45 @@ WITH_PLANS_FOR_SCALE = [
 ]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, small_sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_sample_dir), name, small_sample_dir)
+@pytest.fixture(scope="class")
+def data_dir(odd_dir):
+    return odd_dir
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """The pending results of a class's queries. Small ones mostly wait, so a few run at a time."""
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    tests = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, small_sample_dir):
+        return small_sample_dir
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result(self, results, data_dir, name):
+        assert_matches_sql(results[name].result(), name, data_dir)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_tables(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir).toArrow()
-    assert len(result) > 0
-    assert_matches_sql(result, name, odd_dir)
+class TestOnOddTables:
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result(self, results, data_dir, name):
+        assert len(results[name].result()) > 0
+        assert_matches_sql(results[name].result(), name, data_dir)
 
 
 @pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("name", WITH_PLANS_FOR_SCALE)
-def test_with_hot_keys_split_and_nothing_broadcast(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+class TestWithHotKeysSplitAndNothingBroadcast:
+    @pytest.mark.parametrize("name", WITH_PLANS_FOR_SCALE)
+    def test_result(self, results, data_dir, name):
+        assert_matches_sql(results[name].result(), name, data_dir)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -126,6 +126,21 @@ def test_a_clock_far_ahead_costs_no_timely_reading_and_old_windows_go(spark, inb
     assert state_sizes(windows) == [2, 2]
 
 
+def test_arrivals_dated_before_1970_are_not_taken_for_late(spark, tmp_path, inbox):
+    times = [datetime(1969, 12, 31, 9), datetime(1969, 12, 31, 23), datetime(1970, 1, 1)]
+    readings = inbox.deliver(*(reading(number, ts) for number, ts in enumerate(times)))
+    failures = Inbox(spark, tmp_path, "work_orders").deliver(failure(1, 1, times[-1]))
+
+    def result(job_type, *inputs):
+        job = job_type(spark, str(tmp_path / job_type.__name__))
+        job.run(*inputs)
+        return job.read()
+
+    assert column(result(Deduplicator, readings), "ts") == times
+    assert column(result(HourlyStats, readings), "window_start") == times
+    assert column(result(FailureContext, readings, failures), "ts") == times[1:]
+
+
 def test_a_late_reading_joins_two_sessions(spark, inbox, store):
     job = Sessions(spark, store)
     job.run(inbox.deliver(reading(1, at(days=-2)), reading(2, at()), reading(3, at(hours=1))))
