@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetgauge.plans.hot_keys import find_hot_keys
 from fleetgauge.plans.joins import lookup
 from fleetgauge.session import shuffle_partitions
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.scratch import materialize, release
 
 _HOPS_PER_PASS = 5
 
@@ -30,22 +30,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"), "edges")
     contractions = []
     while True:
-        groups = materialize(_group_neighbors(edges, seed=len(contractions)), "groups")
+        lowest = materialize(_lowest_neighbors(edges, seed=len(contractions)), "lowest")
+        groups = materialize(_follow(lowest, lowest), "groups", replacing=[lowest])
         contractions.append(groups)
-        edges = materialize(_edges_between_groups(edges, groups), "edges")
+        edges = materialize(_edges_between_groups(edges, groups), "edges", replacing=[edges])
         if edges.isEmpty():
             break
+    release(edges)
     labels = contractions.pop()
     for groups in reversed(contractions):
-        labels = _follow(groups, labels)
+        labels = materialize(_follow(groups, labels), "labels", replacing=[groups, labels])
     return labels
 
 
-def _group_neighbors(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
 
-    lowest = (
+    return (
         edges.select(
             F.explode(F.array("a", "b")).alias("node"),
             F.least(ticket("a"), ticket("b")).alias("lower"),
@@ -53,7 +55,6 @@ def _group_neighbors(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("lower.node", "lower.hash").alias("component"))
     )
-    return _follow(lowest, lowest)
 
 
 def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:

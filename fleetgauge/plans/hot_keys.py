@@ -31,7 +31,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     spark = rows.sparkSession
     min_rows, max_hot_keys = hot_key_min_rows(spark), 2 * shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    key_hash = F.xxhash64(*keys)
+    # Hashes differ between types, and the condition may be put to another table's columns.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     largest = dict(
         rows.sample(fraction, seed=1)
         .select(key_hash.alias("key_hash"))

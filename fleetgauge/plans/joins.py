@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fleetgauge.plans.hot_keys import find_hot_keys
 from fleetgauge.plans.ordered import ordered
@@ -17,7 +18,7 @@ _ROOM_FOR_COMPRESSION = 100
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of plain columns is small enough to copy to every executor.
+    """Whether a table is small enough to copy to every executor.
 
     Its rows are measured, unless even the optimizer's cautious estimate is far below the limit.
     """
@@ -25,11 +26,28 @@ def fits_broadcast(table: DataFrame) -> bool:
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if estimate * _ROOM_FOR_COMPRESSION <= limit:
         return True
-    texts = [name for name, sql_type in table.dtypes if sql_type == "string"]
-    row_bytes = 8 * (len(table.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
+    row_bytes = _bytes_beyond_slot(F.struct("*"), table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _bytes_beyond_slot(value: Column, sql_type: DataType) -> Column:
+    """What a value takes in memory besides the eight bytes that its row or array has for it."""
+    if isinstance(sql_type, StructType):
+        fields = (_bytes_beyond_slot(value[field.name], field.dataType) for field in sql_type)
+        return sum(fields, F.lit(8 * (len(sql_type) + 1)))
+    if isinstance(sql_type, ArrayType):
+        size = F.aggregate(
+            value,
+            F.lit(16),
+            lambda total, item: total + 8 + _bytes_beyond_slot(item, sql_type.elementType),
+        )
+    elif isinstance(sql_type, (StringType, BinaryType, MapType)):
+        size = F.octet_length(value.cast("string"))
+    else:
+        return F.lit(0)
+    return F.coalesce(size, F.lit(0))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table``, marked for broadcast if its measured size allows it."""
     return F.broadcast(table) if fits_broadcast(table) else table
@@ -52,8 +70,7 @@ def lookup(
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
     hot = find_hot_keys(sample_from or facts, keys)
-    # Hot keys are known by their hash, which differs between types.
-    if hot is None or facts.select(on).dtypes != table.select(on).dtypes:
+    if hot is None:
         return facts.join(table, on, how)
     of_hot_keys = broadcast_if_small(table.where(hot.condition))
     shuffled = facts.where(~hot.condition).join(table, on, how)

@@ -6,8 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from fleetgauge.sources.scratch import new_folder
-
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
@@ -56,15 +54,23 @@ class Folder:
         self.move(draft, self, name)
 
 
-class TemporaryFolder(Folder):
-    """A new folder in the shared scratch space, which lasts as long as its ``with`` block."""
+class OwnFolder(Folder):
+    """A folder with a name that is new in ``parent``, so whatever it holds was put there by us.
+
+    These are the only folders that the library ever removes, in whole or in part.
+    """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        super().__init__(spark, new_folder(spark, purpose))
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
-    def __enter__(self) -> Folder:
+    def __enter__(self) -> OwnFolder:
         self._files.mkdirs(self._path)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._files.delete(self._path, True)
+        self.remove()
+
+    def remove(self, name: str | None = None) -> None:
+        """Remove the entry ``name``, or else the folder with all that it holds."""
+        self._files.delete(self._new_path(self._path, name) if name else self._path, True)

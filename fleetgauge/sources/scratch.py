@@ -2,38 +2,74 @@
 
 from __future__ import annotations
 
+import atexit
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterable
+from contextlib import suppress
+from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.session import is_single_machine
+from fleetgauge.sources.folders import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_folder_of_result: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_unreleased: set[OwnFolder] = set()
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder of its own below ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark)}/fleetgauge/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
 
+def temporary_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder in the shared scratch space, which lasts as long as its ``with`` block."""
+    return OwnFolder(spark, _shared_root(spark), f"{purpose}-")
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+
+def materialize(rows: DataFrame, purpose: str, replacing: Iterable[DataFrame] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage of a result that is used several times or built up in a loop. Unlike a
     cache it survives the loss of executors, and it tells the optimizer the result's true size.
+    The files last until they are released or the program ends. The earlier results that it is
+    ``replacing`` are released as soon as it is written.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = temporary_folder(spark, purpose)
+    _unreleased.add(folder)
+    rows.write.parquet(folder.path, compression="zstd")
+    result = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of_result[result] = folder
+    release(*replacing)
+    return result
+
+
+def release(*results: DataFrame) -> None:
+    """Remove the files of results of :func:`materialize`; other DataFrames are left alone."""
+    for result in results:
+        if folder := _folder_of_result.pop(result, None):
+            _unreleased.discard(folder)
+            folder.remove()
+
+
+@atexit.register
+def _release_all() -> None:
+    # The JVM may have gone first.
+    with suppress(Py4JError, ConnectionError):
+        while _unreleased:
+            _unreleased.pop().remove()
 
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return f"{root.rstrip('/')}/fleetgauge"
     if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     return f"file://{_single_machine_root().name}"

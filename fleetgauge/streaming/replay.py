@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import epoch_micros
 from fleetgauge.session import state_partitions
-from fleetgauge.sources.folders import TemporaryFolder
+from fleetgauge.sources.scratch import temporary_folder
 from fleetgauge.sources.tables import read_stream
 from fleetgauge.streaming.job import StreamJob
 
@@ -61,8 +61,8 @@ class _Feed:
 
     def __init__(self, name: str, rows: DataFrame, folders: ExitStack) -> None:
         spark = rows.sparkSession
-        self._waiting = folders.enter_context(TemporaryFolder(spark, "waiting"))
-        self._inbox = folders.enter_context(TemporaryFolder(spark, "inbox"))
+        self._waiting = folders.enter_context(temporary_folder(spark, "waiting"))
+        self._inbox = folders.enter_context(temporary_folder(spark, "inbox"))
         rows.write.mode("append").partitionBy("load").parquet(self._waiting.path)
         self._stream = read_stream(spark, self._inbox.path, name)
 

@@ -39,15 +39,29 @@ def at_scale(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def small_sample_dir() -> str:
+def samples() -> str:
+    """The folder that holds the sample tables in all their sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir(samples: str) -> str:
     """The sample tables of about 15 devices."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def sample_dir(samples: str) -> str:
     """The sample tables of about 150 devices."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples: str) -> str:
+    """The sample tables of about 1,500 devices."""
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -9,8 +9,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from fleetgauge.sources.folders import TemporaryFolder
-from fleetgauge.sources.scratch import CHECKPOINT_DIR, materialize, new_folder
+from fleetgauge.sources.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    new_folder,
+    release,
+    temporary_folder,
+)
 from fleetgauge.sources.stored_table import StoredTable
 from tests.rows import tuples
 
@@ -82,9 +87,19 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in kept.inputFiles())
 
 
+def test_only_intermediate_results_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    own = materialize(given, "numbers")
+    files = [Path(file.removeprefix("file://")) for file in own.inputFiles()]
+    assert all(file.exists() for file in files)
+    release(own, given)
+    assert not any(file.exists() for file in files) and given.count() == 3
+
+
 def test_a_temporary_folder_removes_itself_and_nothing_else(spark):
     neighbor = materialize(spark.range(1), "numbers")
-    with TemporaryFolder(spark, "numbers") as folder:
+    with temporary_folder(spark, "numbers") as folder:
         folder.create_text("note", "text")
         assert folder.read_text("note") == "text"
     assert not Path(folder.path).exists() and tuples(neighbor) == [(0,)]
