@@ -155,7 +155,9 @@ def _excerpt(texts: pa.Array, min_match: int, cells: np.ndarray | None) -> pa.St
     is_covered = np.zeros(len(tokens), bool)
     for skip in range(min_match):
         is_covered[starts + skip] = True
-    kept = np.flatnonzero(is_covered | np.roll(is_covered, 1))
+    follows_covered = np.r_[False, is_covered]
+    follows_covered[words.bounds] = False
+    kept = np.flatnonzero(is_covered | follows_covered[:-1])
     excerpts = np.where(is_covered[kept], tokens[kept].view(np.int64), _GAP)
     columns = [
         as_lists(excerpts, np.searchsorted(kept, words.bounds)),
