@@ -6,7 +6,8 @@ starts depends on the ids alone, so no result depends on how the input is partit
 
 from __future__ import annotations
 
-import os
+import string
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
@@ -28,9 +29,11 @@ from fleetgauge.llm.words import Words, text_chunks
 _MAX_RUNS = 1 << 18
 _SAMPLED_IDS_PER_RUN = 8
 _MAX_REMEMBERED_WORDS = 700_000
-_WORDS_PER_CALL = 256
 _SENTENCE_END = r"[.!?…。！？][\"'”’»)\]]*\s*$"
-_PROBE = "It's  a\n\tsmall test, 12 34 ( Größe ) ... ? ok"
+# The letters of Latin-1, which no Unicode composition joins with each other.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_ONLY_LETTERS = f"^[{_LETTERS}]+$"
+_PROBE = "It's  a\n\tSMALL test, 12 34 ( Größe ) ... ? ok!? \"yes\". no%$ x-ray"
 _ENCODED = "run bigint, doc_id bigint, ids binary, sentence_ends binary"
 
 
@@ -133,24 +136,25 @@ def _run_starts(docs: DataFrame, docs_per_run: int) -> np.ndarray:
 class Encoder:
     """Turns texts into ids and sentence ends.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Each distinct
-    word is then tokenized only once, which is several times faster and gives the same ids.
+    Some tokenizers ignore case, drop white space and never join a word with its punctuation. For
+    those, a text's ids are the ids of its words in a row, so each distinct word is tokenized only
+    once, which is many times faster. A probe decides; other tokenizers are given whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._id_type = vocabulary.end_id, np.dtype(vocabulary.id_type)
-        self._ids_of_word: dict[str, bytes] = {}
-        whole, *words = self._tokenize([_PROBE, *_PROBE.split()])
-        self._drops_space = whole.ids == [token for word in words for token in word.ids]
+        self._ids_of_part: dict[str, bytes] = {}
+        self._as_model_spells = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_PROBE, _LETTERS, *(f"{token} x{token}x." for token in added)])
+        self._is_wordwise = np.array_equal(self._word_by_word(probe)[0], self._text_by_text(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Each text's ids with the end id, and its sentence ends as 32-bit counts of ids."""
-        encode = self._word_by_word if self._drops_space else self._text_by_text
+        encode = self._word_by_word if self._is_wordwise else self._text_by_text
         ids, bounds, ends = encode(texts)
         owners = np.searchsorted(bounds, ends) - 1
         # A text's last sentence takes the end id with it.
@@ -163,31 +167,37 @@ class Encoder:
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        encoded = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
+        parts = Words.of(_plain_parts(words.vocabulary))
+        encoded = self._look_up(parts.vocabulary)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self._id_type.itemsize
-        values = np.frombuffer(b"".join(encoded), self._id_type)
-        ids, word_bounds = words.expand(values, bounds_of(sizes))
+        values = np.frombuffer(b"".join(encoded), self._id_type.char).astype(self._id_type)
+        values, part_bounds = parts.expand(values, bounds_of(sizes))
+        ids, word_bounds = words.expand(values, part_bounds[parts.bounds])
         ends = word_bounds[1:][_ends_sentence(words.vocabulary)[words.codes]]
         return ids, word_bounds[words.bounds], ends
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._ids_of_word) > _MAX_REMEMBERED_WORDS:
-            self._ids_of_word.clear()
-        known = self._ids_of_word
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            (tokens,) = self._tokenize([some], is_pretokenized=True)
-            octets = np.array(tokens.ids, self._id_type).tobytes()
-            sizes = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(some))
-            cuts = bounds_of(sizes * self._id_type.itemsize).tolist()
-            known.update(zip(some, [octets[begin:end] for begin, end in pairwise(cuts)]))
-        return list(map(known.__getitem__, words))
+    def _look_up(self, parts: pa.Array) -> list[bytes]:
+        if len(self._ids_of_part) > _MAX_REMEMBERED_WORDS:
+            self._ids_of_part.clear()
+        spelled = parts.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._ids_of_part.get, spelled))
+        new = np.array([place for place, ids in enumerate(found) if ids is None], np.int64)
+        is_plain = pc.match_substring_regex(parts.take(new), _ONLY_LETTERS)
+        model, type_code = self._tokenizer.model, self._id_type.char
+        for place, plain in zip(new.tolist(), is_plain.to_numpy(zero_copy_only=False).tolist()):
+            part = spelled[place]
+            if plain:
+                # Normalizing and splitting take most of the time, and letters alone need neither.
+                ids = [token.id for token in model.tokenize(part.translate(self._as_model_spells))]
+            else:
+                ids = self._tokenizer.encode(part, add_special_tokens=False).ids
+            found[place] = self._ids_of_part[part] = array(type_code, ids).tobytes()
+        return found
 
     def _text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, is_end = [], []
         for text in texts.to_pylist():
-            (tokens,) = self._tokenize([text])
+            tokens = self._tokenizer.encode(text, add_special_tokens=False)
             spelled = [text[begin:end] for begin, end in tokens.offsets]
             ids.append(tokens.ids)
             is_end.append(_ends_sentence(pa.array(spelled, pa.string())))
@@ -195,10 +205,19 @@ class Encoder:
         ends = np.flatnonzero(np.concatenate(is_end)) + 1
         return np.fromiter(chain.from_iterable(ids), self._id_type), bounds, ends
 
-    def _tokenize(self, inputs: list, is_pretokenized: bool = False) -> list:
-        return self._tokenizer.encode_batch(
-            inputs, is_pretokenized=is_pretokenized, add_special_tokens=False
-        )
+    def _prepared(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+
+def _plain_parts(words: pa.Array) -> pa.Array:
+    """Words of letters and then punctuation become the two, in lower case; others stay whole."""
+    letters = pc.ascii_rtrim(words, string.punctuation)
+    is_plain = pc.match_substring_regex(letters, _ONLY_LETTERS)
+    marks = pc.utf8_ltrim(words, _LETTERS)
+    apart = pc.binary_join_element_wise(pc.utf8_lower(letters), marks, pa.scalar(" ", words.type))
+    return pc.if_else(is_plain, apart, words)
 
 
 def _ends_sentence(pieces: pa.Array) -> np.ndarray:
