@@ -37,7 +37,7 @@ class Descent:
     """How hard the search tries; only ``threshold`` changes what it looks for.
 
     Lists hold ``neighbors`` at first and ``max_neighbors`` at most. A pass draws ``seed_tables``
-    projections, and introduces ``sample`` neighbors and as many reverse neighbors of each node.
+    projections, and introduces ``sample`` neighbors of each node and twice as many reverse ones.
     """
 
     threshold: float = 0.98
@@ -195,9 +195,9 @@ def _introductions(nodes: DataFrame, graph: DataFrame, descent: Descent, step: i
     is_link = F.col("cosine") >= descent.threshold
     preferred = (is_link.desc(), F.desc("is_new"), F.xxhash64("node", "neighbor", F.lit(step)))
     sampled = graph.where("NOT is_crowded")
-    for end in ("node", "neighbor"):
+    for end, limit in (("node", descent.sample), ("neighbor", 2 * descent.sample)):
         rank = F.row_number().over(Window.partitionBy(end).orderBy(*preferred))
-        sampled = sampled.withColumn("rank", rank).where(F.col("rank") <= descent.sample)
+        sampled = sampled.withColumn("rank", rank).where(F.col("rank") <= limit)
     groups = (
         sampled.withColumn("is_wanted", F.col("is_new") | is_link)
         .selectExpr("stack(2, node, neighbor, neighbor, node) AS (pivot, node)", "is_wanted")
