@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import utc_date
 from fleetgauge.functions.quality import is_finite
 from fleetgauge.operators.props import parse_props
-from fleetgauge.operators.readings import PLAUSIBLE_VALUES, deduplicate_by_device
+from fleetgauge.operators.readings import MEASUREMENT, PLAUSIBLE_VALUES, deduplicate_by_device
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def case_features(readings: DataFrame) -> DataFrame:
         "diagnosed": F.col("reboots").isNotNull(),
     }
     days = (
-        parse_props(deduplicate_by_device(readings))
+        parse_props(deduplicate_by_device(readings, [*MEASUREMENT, "props", "received_at"]))
         .groupBy("device_id", utc_date(F.col("received_at")).alias("received_date"))
         .agg(
             *(
@@ -103,15 +103,16 @@ class FailureModel:
     def train(self, labeled: DataFrame) -> None:
         """Fit the model to labeled cases and store it."""
         examples = labeled.select(*FEATURES, F.col("failed").cast("double").alias("label"))
-        # One featureless case of each outcome keeps the fit defined before any failure is seen.
-        outcomes = labeled.sparkSession.range(0, 2, numPartitions=1).toDF("label")
-        prior = outcomes.withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
+        if examples.select("label").distinct().count() < 2:
+            # Until both outcomes have been seen, a featureless case of each keeps the fit defined.
+            outcomes = labeled.sparkSession.range(0, 2, numPartitions=1).toDF("label")
+            examples = examples.unionByName(outcomes.withColumns(dict.fromkeys(FEATURES, F.lit(0.0))))
         stages = [
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(regParam=0.02, tol=1e-5),
         ]
         folder = f"models/{uuid.uuid4().hex}"
-        Pipeline(stages=stages).fit(examples.unionByName(prior)).save(f"{self._path}/{folder}")
+        Pipeline(stages=stages).fit(examples).save(f"{self._path}/{folder}")
         self._versions.create_text(f"{len(self._versions.names()) + 1:06d}", folder)
 
     def score(self, cases: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ def forecast_power(readings: DataFrame, day: datetime | None) -> DataFrame:
     """
     start, ts, hour = day_start(time_literal(day)), F.col("ts"), F.col("hour_start")
     is_history = (ts < start) & (F.col("received_at") < start)
+    measured = plausible(readings, "power").where(ts < start + DAY)
     hourly = (
-        deduplicate_by_device(plausible(readings, "power").where(ts < start + DAY))
+        deduplicate_by_device(measured, ["reading_id", "device_id", "ts", "value", "received_at"])
         .groupBy("device_id", hour_start(ts).alias("hour_start"))
         .agg(
             F.avg(F.when(is_history, F.col("value"))).alias("past"),

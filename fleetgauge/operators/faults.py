@@ -137,7 +137,9 @@ def peer_drift(
     its site. Medians keep spikes, and the drifting device itself, from moving the comparison.
     """
     device_hour = ["device_id", "hour"]
-    values = plausible(readings, metric).withColumn("hour", hour_start(F.col("ts")))
+    values = plausible(readings, metric).select(
+        "reading_id", "device_id", hour_start(F.col("ts")).alias("hour"), "value"
+    )
     levels = (
         ranked(values, device_hour, "value", "reading_id")
         .rows.groupBy(*device_hour)

@@ -41,7 +41,8 @@ def parse_props(
 
 def key_profile(readings: DataFrame) -> DataFrame:
     """For each top-level key and JSON type: how many readings and devices use it, and when."""
-    parsed = with_json_object(deduplicate_by_device(readings), "props", "document")
+    distinct = deduplicate_by_device(readings, ["reading_id", "device_id", "props", "received_at"])
+    parsed = with_json_object(distinct, "props", "document")
     entries = F.explode(F.col("document").cast("map<string,variant>"))
     return (
         parsed.select("device_id", "received_at", entries.alias("prop_key", "prop_value"))

@@ -5,12 +5,14 @@ A *series* is one metric of one device. It is ordered by time of measurement, ti
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.quality import is_finite
+from fleetgauge.plans.copies import copy_key, without_copies
 from fleetgauge.plans.joins import lookup
 from fleetgauge.plans.ordered import OrderedRows, ordered
 
@@ -42,22 +44,25 @@ def from_events(events: DataFrame) -> DataFrame:
 
 
 def deduplicate(readings: DataFrame) -> DataFrame:
-    """One row per reading. Redeliveries are identical, and collapse before they are shuffled."""
-    return readings.dropDuplicates(["reading_id"])
+    """One row per reading; redeliveries collapse before the shuffle. All columns are compared."""
+    return without_copies(readings)
 
 
-def deduplicate_by_device(readings: DataFrame) -> DataFrame:
-    """Like :func:`deduplicate`, but each device's readings end up together unless it is hot.
+def deduplicate_by_device(readings: DataFrame, columns: Sequence[str] = MEASUREMENT) -> DataFrame:
+    """The ``columns`` of each reading once; a device's readings end up together unless it is hot.
 
     An aggregation per device then needs no second shuffle of the readings.
     """
-    return ordered(readings, ["device_id"], ["reading_id"], distinct=True).rows
+    return ordered(readings.select(*columns), ["device_id"], ["reading_id"], distinct=True).rows
 
 
 def count_deliveries(readings: DataFrame) -> DataFrame:
     """One row per reading, with ``n_deliveries``, the number of times that it was delivered."""
-    unchanged = (F.first(name).alias(name) for name in readings.columns if name != "reading_id")
-    return readings.groupBy("reading_id").agg(*unchanged, F.count("*").alias("n_deliveries"))
+    return (
+        readings.groupBy(*copy_key(readings))
+        .agg(F.first("value").alias("value"), F.count("*").alias("n_deliveries"))
+        .select(*readings.columns, "n_deliveries")
+    )
 
 
 def timed(readings: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def enrich(readings: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFra
     registry = lookup(devices, sites, "site_id").select(
         "device_id", F.lit(True).alias("is_registered"), *described
     )
-    return lookup(deduplicate(readings), registry, "device_id", sample_from=readings).select(
+    measured = deduplicate(readings.select(*MEASUREMENT))
+    return lookup(measured, registry, "device_id", sample_from=readings).select(
         *MEASUREMENT, F.col("is_registered").isNotNull().alias("is_registered"), *described
     )
 

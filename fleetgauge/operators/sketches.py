@@ -61,7 +61,8 @@ def value_quantiles(
     rank_error: float = 0.0005,
 ) -> DataFrame:
     """Quantiles of the finite values of each metric and model, within ``rank_error`` by rank."""
-    values = deduplicate(readings.where(is_finite(F.col("value"))))
+    values = readings.select("reading_id", "device_id", "metric", "value")
+    values = deduplicate(values.where(is_finite(F.col("value"))))
     estimates = F.percentile_approx("value", list(quantiles.values()), math.ceil(1 / rank_error))
     return (
         lookup(values, devices.select("device_id", "model"), "device_id", sample_from=readings)

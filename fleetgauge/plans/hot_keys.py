@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.session import hot_key_min_rows, shuffle_partitions
@@ -22,20 +22,34 @@ class HotKeys:
     threshold: float
 
 
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of all rows that is enough to tell the hot keys."""
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_min_rows(spark))
+
+
+def key_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of a sample of the rows. Drawing it reads the columns of all rows."""
+    return rows.select(*columns).sample(sample_fraction(rows.sparkSession), seed=1)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Find the keys with over half the rows of an average shuffle partition, if there are any.
 
-    This runs one small job over a sample. By definition at most twice as many keys are hot as
+    This runs one job over the key columns. By definition at most twice as many keys are hot as
     there are partitions. The answer only steers how work is divided, never what comes out.
     """
-    spark = rows.sparkSession
+    return hot_keys_in(key_sample(rows, keys), keys)
+
+
+def hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """Like :func:`find_hot_keys`, for a :func:`key_sample` that has further uses."""
+    spark = sample.sparkSession
     min_rows, max_hot_keys = hot_key_min_rows(spark), 2 * shuffle_partitions(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    fraction = sample_fraction(spark)
     # Hashes differ between types, and the condition may be put to another table's columns.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(sample.schema[key].dataType) for key in keys))
     largest = dict(
-        rows.sample(fraction, seed=1)
-        .select(key_hash.alias("key_hash"))
+        sample.select(key_hash.alias("key_hash"))
         .rollup("key_hash")
         .agg((F.count("*") / fraction).alias("n_rows"))
         .where(F.col("n_rows") > min_rows)

@@ -4,7 +4,7 @@
 of all rows. :func:`ordered` cuts each such hot key into slices of consecutive rows. Windows run per
 slice, and each slice is then told what the other slices add up to. Cuts are sampled positions, not
 fixed times, so even rows that all carry one timestamp are spread evenly, and results are exact
-wherever the cuts fall. All other keys take a plain window: one shuffle and one sort.
+wherever the cuts fall. Every other key is a single slice, and all rows share one scan and shuffle.
 
     ordered(readings, by=["device_id"], order=["ts", "reading_id"])
         .scan(previous=Previous("value"), total=Sum("value"))
@@ -13,14 +13,14 @@ wherever the cuts fall. All other keys take a plain window: one shuffle and one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.plans.hot_keys import find_hot_keys
+from fleetgauge.plans.hot_keys import HotKeys, hot_keys_in, key_sample, sample_fraction
 from fleetgauge.plans.scans import Scan
 
 _SLICE = "_slice"
@@ -33,36 +33,29 @@ class OrderedRows:
 
     _by: Sequence[str]
     _order: Sequence[str]
-    _of_whole_keys: DataFrame
-    _of_sliced_keys: DataFrame | None = None
+    _rows: DataFrame
+    _hot: HotKeys | None = None
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        if self._of_sliced_keys is None:
-            return self._of_whole_keys
-        return self._of_whole_keys.unionByName(self._of_sliced_keys.drop(_SLICE))
+        return self._rows.drop(_SLICE) if self._hot else self._rows
 
     def where(self, condition: Column) -> OrderedRows:
         """Keep some rows; later scans see only those."""
-        return self._row_by_row(lambda rows: rows.where(condition))
+        return replace(self, _rows=self._rows.where(condition))
 
     def with_columns(self, **columns: Column) -> OrderedRows:
         """Add columns that depend on their own row only."""
-        return self._row_by_row(lambda rows: rows.withColumns(columns))
+        return replace(self, _rows=self._rows.withColumns(columns))
 
     def scan(self, **scans: Scan) -> OrderedRows:
         """Add one column per scan, computed over the rows of each row's key."""
-        whole, sliced = self._of_whole_keys, self._of_sliced_keys
-        return replace(
-            self,
-            _of_whole_keys=_scan(whole, self._by, self._order, scans),
-            _of_sliced_keys=sliced and _scan_across_slices(sliced, self._by, self._order, scans),
-        )
-
-    def _row_by_row(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
-        whole, sliced = self._of_whole_keys, self._of_sliced_keys
-        return replace(self, _of_whole_keys=step(whole), _of_sliced_keys=sliced and step(sliced))
+        if self._hot:
+            rows = _scan_across_slices(self._rows, self._by, self._order, scans, self._hot)
+        else:
+            rows = _scan(self._rows, self._by, self._order, scans)
+        return replace(self, _rows=rows)
 
 
 def ordered(
@@ -75,23 +68,37 @@ def ordered(
     """Arrange ``rows`` per key ``by`` in ascending ``order``, nulls first.
 
     ``order`` must tell the rows of a key apart. With ``distinct``, rows that it doesn't tell apart
-    are copies and one of them is kept, which costs no shuffle of its own.
+    are copies and one of them is kept, which costs no shuffle of its own. Select the needed columns
+    first: if any key is hot, all columns of ``rows`` are shuffled.
 
     This samples ``rows`` at once. If they are costly to compute, materialize them first, or name a
     cheaper source of about the same keys and positions as ``sample_from``.
     """
-    whole, sliced, sampled = rows, None, sample_from or rows
-    if hot := find_hot_keys(sampled, by):
-        whole, sliced = rows.where(~hot.condition), rows.where(hot.condition)
-        cuts = _Cuts(sampled.where(hot.condition), by, order, max(1, int(hot.threshold / 2)))
+    sample = key_sample(sample_from or rows, [*by, *order]).persist()
+    try:
+        hot = hot_keys_in(sample, by)
+        cuts = hot and _Cuts(sample, by, order, hot)
+    finally:
+        sample.unpersist()
+
+    keys = [*by, _SLICE] if cuts else by
+    if cuts:
         if distinct and cuts.coincide:
             # The copies of one row fill a whole slice, so they must shrink before the shuffle.
-            sliced = sliced.dropDuplicates([*by, *order])
-        sliced = cuts.number_slices(sliced)
-    if distinct:
-        whole = _first_copies(whole, by, order)
-        sliced = sliced and _first_copies(sliced, [*by, _SLICE], order)
-    return OrderedRows(by, order, whole, sliced)
+            rows = rows.dropDuplicates([*by, *order])
+        rows = _shuffled_once(cuts.number_slices(rows), keys)
+    return OrderedRows(by, order, _first_copies(rows, keys, order) if distinct else rows, hot)
+
+
+def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` so that every later use of them reads that same shuffle.
+
+    Spark reuses a shuffle only if all its uses have the same filters and columns. No filter is
+    pushed past one that depends on the partition, and no column that it names is pruned. Its first
+    half always holds, so the hash is never computed.
+    """
+    always = (F.spark_partition_id() >= 0) | (F.xxhash64(*rows.columns) == 0)
+    return rows.repartition(*keys).where(always)
 
 
 def _first_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -107,19 +114,26 @@ def _scan(
 
 
 def _scan_across_slices(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    scans: Mapping[str, Scan],
+    hot: HotKeys,
 ) -> DataFrame:
     keys, position = [*by, _SLICE], F.struct(*order)
     summaries = (scan.summary(position).alias(name) for name, scan in scans.items())
     carries = (scan.carry(F.col(name), by, _SLICE).alias(name) for name, scan in scans.items())
     # One row per slice: about four per shuffle partition at most, however large the input is.
     carried = (
-        rows.groupBy(*keys)
+        rows.where(hot.condition)
+        .groupBy(*keys)
         .agg(*summaries)
         .select(F.struct(*keys).alias("_keys"), F.struct(*carries).alias("_carried"))
     )
+    carry = F.col("_carried")
     results = {
-        name: scan.with_carry(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
+        name: F.when(carry.isNull(), F.col(name)).otherwise(scan.with_carry(F.col(name), carry[name]))
+        for name, scan in scans.items()
     }
     return (
         _scan(rows, keys, order, scans)
@@ -130,7 +144,7 @@ def _scan_across_slices(
 
 
 class _Cuts:
-    """For each key of ``rows``, the ascending positions at which a new slice starts.
+    """For each hot key, the ascending positions at which a new slice starts.
 
     A slice holds a fixed share of an average shuffle partition, so the number of cuts and the size
     of their sample depend on the number of partitions alone. The cuts are fetched once, so that
@@ -138,19 +152,21 @@ class _Cuts:
     """
 
     def __init__(
-        self, rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_rows: int
+        self, sample: DataFrame, by: Sequence[str], order: Sequence[str], hot: HotKeys
     ) -> None:
         self._key_hash, self._position = F.xxhash64(*by), F.struct(*order)
-        step = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
+        per_slice = max(1, int(hot.threshold / 2 * sample_fraction(sample.sparkSession)))
+        step = min(_SAMPLED_ROWS_PER_SLICE, per_slice)
         sampled = F.sort_array(F.collect_list(self._position))
         cuts = (
-            rows.sample(step / slice_rows, seed=2)
+            sample.where(hot.condition)
+            .sample(step / per_slice, seed=2)
             .groupBy(self._key_hash.alias("_key_hash"))
             .agg(F.filter(sampled, lambda _, index: (index + 1) % step == 0).alias("_cuts"))
         )
         fetched = cuts.toArrow()
         per_key = [positions.values for positions in fetched["_cuts"]]
-        self._table = rows.sparkSession.createDataFrame(fetched, cuts.schema)
+        self._table = sample.sparkSession.createDataFrame(fetched, cuts.schema)
         self._most_cuts = max(map(len, per_key), default=0)
         self.coincide = any(a == b for positions in per_key for a, b in pairwise(positions))
 

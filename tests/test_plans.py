@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from fleetgauge.plans import ordered
 from fleetgauge.queries.catalog import all_queries
+from fleetgauge.session import HOT_KEY_MIN_ROWS, overridden
 
 QUERIES = all_queries()
 SHUFFLES = {
@@ -58,3 +61,24 @@ def test_filters_and_column_lists_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(metric,energy\)", plan)
     assert "props" not in plan and "received_at" not in plan
     assert "props" not in plan_of("daily_summary")
+
+
+def test_copies_are_removed_by_hashing_and_not_by_sorting(plan_of):
+    for name in ("deduplicate_readings", "parse_props", "window_stats", "enrich_readings"):
+        assert "SortAggregate" not in plan_of(name)
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_summary", "threshold_alerts", "device_sessions", "resample_series", "level_shifts"]
+)
+def test_hot_keys_cost_one_sample_and_no_further_scan(spark, small_sample_dir, capsys, name):
+    with (
+        overridden(spark, {HOT_KEY_MIN_ROWS: "4", "spark.sql.shuffle.partitions": "32"}),
+        patch.object(ordered, "key_sample", wraps=ordered.key_sample) as key_sample,
+    ):
+        result = QUERIES[name](spark, small_sample_dir)
+    result.collect()
+    result.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "_slice" in executed and "props" not in executed
+    assert (key_sample.call_count, executed.count("FileScan parquet [reading_id")) == (1, 1)
