@@ -10,14 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.session import ALLOW_REPEATED_JSON_KEYS
 
-def with_json_object(rows: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``, a variant that is null unless the whole of ``source`` is one JSON object.
 
-    JSON allows a key to come twice, but Spark's parser refuses it by default and has no switch
-    per call, so this turns ``spark.sql.variant.allowDuplicateKeys`` on for the session.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Prepare a session for reading JSON, which allows a key to come twice.
+
+    Spark's parser refuses that by default and has no switch per call.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set(ALLOW_REPEATED_JSON_KEYS, "true")
+
+
+def with_json_object(rows: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``, a variant that is null unless the whole of ``source`` is one JSON object."""
+    if rows.sparkSession.conf.get(ALLOW_REPEATED_JSON_KEYS).lower() != "true":
+        raise RuntimeError(f"reading JSON needs {ALLOW_REPEATED_JSON_KEYS}=true")
     # The parser stops after the first value. In "[text, seal]" the seal comes second only if
     # nothing follows that value, and no text can contain its own hash in that place.
     seal = F.xxhash64(source)

@@ -1,4 +1,5 @@
 """Batch jobs that keep stored tables up to date, and that can be repeated or resumed at will.
 
-A job's ``update(..., through)`` takes in whatever arrived up to ``through`` and isn't stored yet.
+A job's ``update(..., *cuts)`` takes in whatever arrived up to the last cut and isn't stored yet, in
+one load per cut.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.sketches import active_devices, device_sketches, merge_device_sketches
-from fleetgauge.sources.loads import pending
+from fleetgauge.sources.loads import arrived_between
 from fleetgauge.sources.stored_table import StoredTable
 
 SKETCH_SCHEMA = "metric string, received_date date, devices binary"
@@ -20,10 +20,15 @@ class ActiveDevices:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.sketches = StoredTable(spark, path, SKETCH_SCHEMA)
 
-    def update(self, readings: DataFrame, through: datetime) -> None:
-        """Add the senders of new readings to the sketches."""
-        if load := pending(readings, self.sketches, through):
-            self.sketches.merge(device_sketches(load), merge_device_sketches, through.isoformat())
+    def update(self, readings: DataFrame, *cuts: datetime) -> None:
+        """Add the senders of new readings to the sketches.
+
+        A sender that is added twice counts once, so the last cut's instant is simply read again.
+        """
+        after = self.sketches.progress and datetime.fromisoformat(self.sketches.progress)
+        if cuts and max(cuts) >= (after or datetime.min):
+            sketches = device_sketches(arrived_between(readings, after, max(cuts)))
+            self.sketches.merge(sketches, merge_device_sketches, max(cuts).isoformat())
 
     def between(self, first: date, last: date) -> DataFrame:
         """The estimated number of devices per metric from ``first`` to ``last``, inclusive."""

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_date
 from fleetgauge.operators.props import parse_props
-from fleetgauge.operators.readings import deduplicate, timed
+from fleetgauge.operators.readings import timed
 from fleetgauge.plans.joins import lookup
-from fleetgauge.sources.loads import pending
+from fleetgauge.sources.loads import Loads
 from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.sources.tables import SCHEMAS
 
@@ -19,23 +19,29 @@ CURATED_SCHEMA = (
     "reading_id bigint, device_id bigint, metric string, ts timestamp_ntz, value double, "
     "reading_date date, rssi int, quality string, site_id bigint, model string"
 )
+_STAGED_SCHEMA = f"{CURATED_SCHEMA}, props string, received_at timestamp_ntz"
 
 
 class Curation:
     """Keeps ``curated``, partitioned by date of measurement, and ``quarantine`` in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._loads = Loads(spark, f"{path}/loads", _STAGED_SCHEMA)
         self.curated = StoredTable(spark, f"{path}/curated", CURATED_SCHEMA, "reading_date")
         self.quarantine = StoredTable(spark, f"{path}/quarantine", SCHEMAS["readings"])
 
-    def update(self, readings: DataFrame, devices: DataFrame, through: datetime) -> None:
+    def update(self, readings: DataFrame, devices: DataFrame, *cuts: datetime) -> None:
         """Add new readings, late ones to their old dates; quarantine those without a time."""
-        if load := pending(readings, self.quarantine, through):
-            untimed = deduplicate(load.where(F.col("ts").isNull()))
-            self.quarantine.append(untimed, through.isoformat())
-        if load := pending(readings, self.curated, through):
-            parsed = parse_props(deduplicate(timed(load)))
-            registry = devices.select("device_id", "site_id", "model")
-            enriched = lookup(parsed, registry, "device_id", sample_from=load)
-            dated = enriched.withColumn("reading_date", utc_date(F.col("ts")))
-            self.curated.append(dated, through.isoformat())
+
+        def curate(rows: DataFrame) -> DataFrame:
+            ts, registry = F.col("ts"), devices.select("device_id", "site_id", "model")
+            enriched = lookup(parse_props(rows), registry, "device_id", sample_from=readings)
+            return enriched.withColumns(
+                {"reading_date": utc_date(ts), "props": F.when(ts.isNull(), F.col("props"))}
+            )
+
+        for load in self._loads.take(readings, cuts, curate):
+            if load.is_new_to(self.quarantine):
+                self.quarantine.append(load.rows.where(F.col("ts").isNull()), load.number)
+            if load.is_new_to(self.curated):
+                self.curated.append(timed(load.rows), load.number)

@@ -14,8 +14,9 @@ from fleetgauge.operators.registry import (
     last_states,
     starting_states,
 )
-from fleetgauge.sources.loads import pending
+from fleetgauge.sources.loads import Loads
 from fleetgauge.sources.stored_table import StoredTable
+from fleetgauge.sources.tables import SCHEMAS
 
 STATE_SCHEMA = (
     "device_id bigint, changed_at timestamp_ntz, change_id bigint, is_delete boolean, "
@@ -31,6 +32,7 @@ class Registry:
     """Keeps each device's last state and the ``history`` of its versions in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._loads = Loads(spark, f"{path}/loads", SCHEMAS["device_changes"])
         self._states = StoredTable(spark, f"{path}/states", STATE_SCHEMA)
         self.history = StoredTable(spark, f"{path}/history", HISTORY_SCHEMA)
 
@@ -39,10 +41,11 @@ class Registry:
         if not self._states.version:
             self._states.replace(starting_states(devices))
 
-    def update(self, changes: DataFrame, through: datetime) -> None:
+    def update(self, changes: DataFrame, *cuts: datetime) -> None:
         """Apply new inserts, updates and deletes. The time of a change decides, not its arrival."""
-        if load := pending(changes, self._states, through):
-            self._states.merge(changed_states(load), last_states, through.isoformat())
+        for load in self._loads.take(changes, cuts):
+            if load.is_new_to(self._states):
+                self._states.merge(changed_states(load.rows), last_states, load.number)
 
     def devices(self) -> DataFrame:
         """The devices that exist now; ``changed_at`` is null for those that never changed."""

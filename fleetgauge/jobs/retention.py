@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import hour_start, utc_date
-from fleetgauge.operators.readings import SERIES, deduplicate, usable
+from fleetgauge.operators.readings import SERIES, usable
 from fleetgauge.operators.summaries import VALUE_STATS, merged_value_stats
-from fleetgauge.sources.loads import loaded_through, pending
+from fleetgauge.sources.loads import Loads
 from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.sources.tables import SCHEMAS
 
@@ -28,17 +28,21 @@ class Retention:
     """
 
     def __init__(self, spark: SparkSession, path: str, raw_days: int = 7) -> None:
+        self._loads = Loads(spark, f"{path}/loads", SCHEMAS["readings"])
         self.raw = StoredTable(spark, f"{path}/raw", RAW_SCHEMA, "reading_date")
         self.hourly = StoredTable(spark, f"{path}/hourly", HOURLY_SCHEMA, "reading_date")
         self._kept_raw = timedelta(days=raw_days)
 
-    def update(self, readings: DataFrame, through: datetime) -> None:
+    def update(self, readings: DataFrame, *cuts: datetime) -> None:
         """Copy new usable readings into the raw tier, then summarize the dates that expired."""
         self._drop_summarized()
-        if load := pending(readings, self.raw, through):
-            dated = deduplicate(usable(load)).withColumn("reading_date", utc_date(F.col("ts")))
-            self.raw.append(dated, through.isoformat())
-        cutoff = (loaded_through(self.raw).date() - self._kept_raw).isoformat()
+        for load in self._loads.take(usable(readings), cuts):
+            if load.is_new_to(self.raw):
+                dated = load.rows.withColumn("reading_date", utc_date(F.col("ts")))
+                self.raw.append(dated, load.number)
+        if not self._loads.through:
+            return
+        cutoff = (self._loads.through.date() - self._kept_raw).isoformat()
         # Dates sort as text, except that years beyond 9999 are written with a plus sign.
         if expired := [day for day in self.raw.partitions() if day < cutoff and day[0] != "+"]:
             progress = {"raw_version": self.raw.version, "dates": expired}

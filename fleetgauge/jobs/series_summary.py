@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_date
-from fleetgauge.operators.readings import SERIES, deduplicate, timed
+from fleetgauge.operators.readings import SERIES, timed
 from fleetgauge.operators.summaries import merged_value_stats, value_stats
-from fleetgauge.sources.loads import pending
+from fleetgauge.sources.loads import Loads
 from fleetgauge.sources.stored_table import StoredTable
+from fleetgauge.sources.tables import DELIVERY_SCHEMA
 
 SUMMARY_SCHEMA = (
     "device_id bigint, metric string, reading_date date, n_readings bigint, min_value double, "
@@ -23,24 +24,22 @@ class SeriesSummary:
     """Keeps the table ``days``, partitioned by date of measurement, in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._loads = Loads(spark, f"{path}/loads", DELIVERY_SCHEMA)
         self.days = StoredTable(spark, path, SUMMARY_SCHEMA, "reading_date")
 
-    def update(self, readings: DataFrame, through: datetime) -> None:
+    def update(self, readings: DataFrame, *cuts: datetime) -> None:
         """Merge new readings into the dates that they belong to; other dates aren't touched."""
-        if load := pending(readings, self.days, through):
-            self.days.merge(_summarize(load), _combine, through.isoformat())
+        for load in self._loads.take(timed(readings).drop("props"), cuts):
+            if load.is_new_to(self.days):
+                self.days.merge(_summarize(load.rows), _combine, load.number)
 
 
 def _summarize(readings: DataFrame) -> DataFrame:
     is_late = utc_date(F.col("received_at")) > utc_date(F.col("ts"))
-    return (
-        deduplicate(timed(readings))
-        .groupBy(*SERIES, utc_date(F.col("ts")).alias("reading_date"))
-        .agg(
-            *value_stats(),
-            F.count_if(is_late).alias("n_late"),
-            F.max("received_at").alias("last_received_at"),
-        )
+    return readings.groupBy(*SERIES, utc_date(F.col("ts")).alias("reading_date")).agg(
+        *value_stats(),
+        F.count_if(is_late).alias("n_late"),
+        F.max("received_at").alias("last_received_at"),
     )
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_date
 from fleetgauge.operators.uplinks import decode, distinct_messages
-from fleetgauge.sources.loads import pending
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.loads import Loads
+from fleetgauge.sources.scratch import materialize, release
 from fleetgauge.sources.stored_table import StoredTable
+from fleetgauge.sources.tables import SCHEMAS
 
 _ORIGIN = "uplink_id bigint, sample_no int, device_id bigint, gateway_id bigint"
 MEASUREMENT_SCHEMA = (
@@ -19,33 +20,37 @@ MEASUREMENT_SCHEMA = (
     "reading_date date"
 )
 QUARANTINE_SCHEMA = (
-    f"{_ORIGIN}, received_at timestamp_ntz, payload string, reason string, message_key binary"
+    f"{_ORIGIN}, received_at timestamp_ntz, payload string, reason string, message_key binary, "
+    "reading_date string"
 )
 
 
 class UplinkIngest:
-    """Keeps ``measurements``, partitioned by their date, and ``quarantine`` in ``path``."""
+    """Keeps ``measurements`` and ``quarantine`` in ``path``, by the date in their message."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._loads = Loads(spark, f"{path}/loads", SCHEMAS["uplinks"])
         self.measurements = StoredTable(
             spark, f"{path}/measurements", MEASUREMENT_SCHEMA, "reading_date"
         )
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = StoredTable(
+            spark, f"{path}/quarantine", QUARANTINE_SCHEMA, "reading_date"
+        )
 
-    def update(self, uplinks: DataFrame, through: datetime) -> None:
+    def update(self, uplinks: DataFrame, *cuts: datetime) -> None:
         """Decode new messages; quarantine bad messages and samples with payload and reason.
 
         Another gateway may deliver a stored message again in a later load. It is recognized by
         its key, which is looked up only in the dates that the load touches.
         """
-        load = pending(uplinks, self.measurements, through)
-        if load is None:
-            return
         is_good = F.col("reason").isNull()
-        decoded = decode(distinct_messages(load)).withColumns(
-            {"payload": F.when(~is_good, F.col("payload")), "reading_date": utc_date(F.col("ts"))}
-        )
-        decoded = materialize(decoded, "decoded")
-        # Measurements come last, since their progress marks the load as done.
-        for table, belongs in ((self.quarantine, ~is_good), (self.measurements, is_good)):
-            table.append_unseen(decoded.where(belongs), ["message_key"], through.isoformat())
+        date_or_none = F.coalesce(F.col("reading_date").cast("string"), F.lit("none"))
+        for load in self._loads.take(uplinks, cuts):
+            decoded = decode(distinct_messages(load.rows))
+            decoded = decoded.withColumn("payload", F.when(~is_good, F.col("payload")))
+            decoded = materialize(decoded.withColumn("reading_date", utc_date(F.col("ts"))), "decoded")
+            bad = decoded.where(~is_good).withColumn("reading_date", date_or_none)
+            for table, rows in ((self.quarantine, bad), (self.measurements, decoded.where(is_good))):
+                if load.is_new_to(table):
+                    table.append_unseen(rows, ["message_key"], load.number)
+            release(decoded)

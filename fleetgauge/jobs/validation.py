@@ -8,42 +8,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.quality import clean_metric
-from fleetgauge.operators.readings import deduplicate
 from fleetgauge.operators.validation import ACCEPTED, validate
-from fleetgauge.sources.loads import pending
+from fleetgauge.sources.loads import Loads
 from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.sources.tables import SCHEMAS
 
+JUDGED_SCHEMA = f"{SCHEMAS['readings']}, verdict string"
+
 
 class Validation:
     """Keeps the tables ``accepted`` and ``quarantine``, and ``counts`` per verdict, in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        readings = SCHEMAS["readings"]
-        self.accepted = StoredTable(spark, f"{path}/accepted", readings)
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", f"{readings}, verdict string")
+        self._loads = Loads(spark, f"{path}/loads", JUDGED_SCHEMA)
+        self.accepted = StoredTable(spark, f"{path}/accepted", SCHEMAS["readings"])
+        self.quarantine = StoredTable(spark, f"{path}/quarantine", JUDGED_SCHEMA)
         self.counts = StoredTable(spark, f"{path}/counts", "verdict string, n_readings bigint")
 
     def update(
-        self, readings: DataFrame, devices: DataFrame, metric_specs: DataFrame, through: datetime
+        self, readings: DataFrame, devices: DataFrame, metric_specs: DataFrame, *cuts: datetime
     ) -> None:
-        """Judge new readings. Accepted ones get their metric's clean name; others stay as sent.
+        """Judge new readings. Accepted ones get their metric's clean name; others stay as sent."""
+
+        def judge(rows: DataFrame) -> DataFrame:
+            return validate(rows, devices, metric_specs, sample_from=readings)
 
-        After a stop, resume with the same registry and limits, so that both tables judge alike.
-        """
         is_accepted = F.col("verdict") == ACCEPTED
-        judged = validate(readings, devices, metric_specs)
-        if load := pending(judged, self.quarantine, through):
-            self.quarantine.append(deduplicate(load.where(~is_accepted)), through.isoformat())
-        if load := pending(judged, self.accepted, through):
-            cleaned = load.where(is_accepted).withColumn("metric", F.col("clean_metric"))
-            self.accepted.append(deduplicate(cleaned), through.isoformat())
-        if self.counts.progress != self.accepted.progress:
-            counts = self.verdicts().groupBy("verdict").agg(F.count("*").alias("n_readings"))
-            self.counts.replace(counts, self.accepted.progress)
+        for load in self._loads.take(readings, cuts, judge):
+            if load.is_new_to(self.quarantine):
+                self.quarantine.append(load.rows.where(~is_accepted), load.number)
+            if load.is_new_to(self.accepted):
+                cleaned = load.rows.withColumn("metric", clean_metric(F.col("metric")))
+                self.accepted.append(cleaned.where(is_accepted), load.number)
+            if load.is_new_to(self.counts):
+                ones = load.rows.selectExpr("verdict", "1L AS n_readings")
+                self.counts.merge(ones, _add_up, load.number)
 
     def verdicts(self) -> DataFrame:
         """Every stored reading with its metric's clean name and its verdict."""
         accepted = self.accepted.read().withColumn("verdict", F.lit(ACCEPTED))
         rejected = self.quarantine.read().withColumn("metric", clean_metric(F.col("metric")))
         return accepted.unionByName(rejected).select("reading_id", "device_id", "metric", "verdict")
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("verdict").agg(F.sum("n_readings").alias("n_readings"))

@@ -65,6 +65,7 @@ def decode(messages: DataFrame) -> DataFrame:
             F.when(is_valid, from_epoch_micros(millis * 1000)).alias("ts"),
             F.posexplode_outer(F.when(is_valid, F.col("samples"))).alias("sample_no", "sample"),
         )
+        .where(~is_valid | F.col("sample_no").isNotNull())
         .withColumn("metric", json_string(sample, "$.metric"))
         .withColumn("value", in_standard_unit.otherwise(number))
         .withColumn("reason", F.coalesce("reason", sample_fault))

@@ -11,13 +11,18 @@ from fleetgauge.plans.joins import lookup
 ACCEPTED = "ok"
 
 
-def validate(readings: DataFrame, devices: DataFrame, metric_specs: DataFrame) -> DataFrame:
+def validate(
+    readings: DataFrame,
+    devices: DataFrame,
+    metric_specs: DataFrame,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Add ``clean_metric`` and ``verdict``, the first check that fails or ``ok``, row by row."""
     registered = devices.select("device_id", F.lit(True).alias("is_registered"))
     limits = metric_specs.selectExpr(
         "metric AS clean_metric", "min_valid", "max_valid", "true AS is_known"
     )
-    checked = lookup(readings, registered, "device_id")
+    checked = lookup(readings, registered, "device_id", sample_from=sample_from)
     checked = lookup(
         checked.withColumn("clean_metric", clean_metric(F.col("metric"))), limits, "clean_metric"
     )

@@ -27,6 +27,10 @@ class Folder:
         """Whether it holds an entry called ``name``."""
         return self._files.exists(self._new_path(self._path, name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def move(self, name: str, destination: Folder, new_name: str) -> None:
         """Move an entry to another folder of the same file system; none is ever replaced."""
         target = self._new_path(destination._path, new_name)

@@ -1,23 +1,45 @@
 """Taking in a growing table load by load, in order of arrival.
 
-A load is everything that arrived after the last load and up to a cut. A stored table records the
-cut that it has reached, so repeating a load, moving the cuts or resuming after a stop never takes
-a row twice. Copies of a row share their arrival time and so always fall into one load.
+A load is everything that arrived after the last load and up to a cut. One pass over the source
+removes copies and stages all new loads in the job's folder; the job's tables are then fed from
+there. So repeating a load, moving the cuts or resuming after a stop never takes a row twice, and
+all tables of a job see the very same rows.
+
+More rows may still land that arrived in the same instant as the last cut. The ids of that instant
+are therefore kept, and the next pass reads it again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import time_literal
+from fleetgauge.plans.copies import without_copies
 from fleetgauge.sources.stored_table import StoredTable
 
 ARRIVAL = "received_at"
 ARRIVAL_DATE = "received_date"
 
+# Loads count from 1. This number is given to the rows of the last cut's instant.
+_AT_CUT = "0"
+
+
+@dataclass(frozen=True)
+class Load:
+    """Rows to be added to a job's tables, each of which commits them with ``number``."""
+
+    number: int
+    rows: DataFrame
+
+    def is_new_to(self, table: StoredTable) -> bool:
+        """False if the job was stopped after ``table`` had taken this load."""
+        return table.progress is None or table.progress < self.number
+
 
 def even_cuts(rows: DataFrame, n_loads: int = 3) -> list[datetime]:
     """The ends of ``n_loads`` equal ranges of arrival time; none if there are no rows."""
@@ -27,23 +49,60 @@ def even_cuts(rows: DataFrame, n_loads: int = 3) -> list[datetime]:
     return sorted({first + (last - first) * load // n_loads for load in range(1, n_loads + 1)})
 
 
-def loaded_through(table: StoredTable) -> datetime | None:
-    """The cut up to which ``table`` is complete."""
-    return table.progress and datetime.fromisoformat(table.progress)
-
-
-def pending(rows: DataFrame, table: StoredTable, through: datetime) -> DataFrame | None:
-    """The rows up to ``through`` that ``table`` lacks, or ``None`` if it is that far already.
+def arrived_between(rows: DataFrame, first: datetime | None, last: datetime) -> DataFrame:
+    """The rows that arrived from ``first`` to ``last``, both included.
 
-    Commit them with ``through.isoformat()`` as the progress. Spark pushes no ``timestamp_ntz``
-    filter into Parquet, so keep a large source in ``received_date=...`` folders: a load then reads
-    only the folders of its own dates.
+    Spark pushes no ``timestamp_ntz`` filter into Parquet, so keep a large source in
+    ``received_date=...`` folders: only those of the wanted dates are then read.
     """
-    after = loaded_through(table)
-    if after and after >= through:
-        return None
     if ARRIVAL_DATE in rows.columns:
-        first_date = after.date() if after else date.min
-        rows = rows.where(F.col(ARRIVAL_DATE).between(str(first_date), str(through.date())))
-    rows = rows.where(F.col(ARRIVAL) <= time_literal(through))
-    return rows.where(F.col(ARRIVAL) > time_literal(after)) if after else rows
+        first_date = first.date() if first else date.min
+        rows = rows.where(F.col(ARRIVAL_DATE).between(str(first_date), str(last.date())))
+    rows = rows.where(F.col(ARRIVAL) <= time_literal(last))
+    return rows.where(F.col(ARRIVAL) >= time_literal(first)) if first else rows
+
+
+class Loads:
+    """The loads of one source. ``schema`` names the staged columns, and first the rows' id."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._id = schema.split()[0]
+        self.staged = StoredTable(spark, path, f"{schema}, load bigint", "load", rebalance=False)
+
+    @property
+    def through(self) -> datetime | None:
+        """The last cut so far."""
+        return self.staged.progress and datetime.fromisoformat(self.staged.progress["through"])
+
+    def take(
+        self,
+        source: DataFrame,
+        cuts: Iterable[datetime],
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Iterator[Load]:
+        """Yield the loads that a stop left unfinished, and then one for each new cut.
+
+        ``prepare`` adds columns to the distinct rows before they are staged. A load is finished,
+        and its files are freed, when the next one is asked for.
+        """
+        after = self.through
+        if cuts := sorted({cut for cut in cuts if not after or cut >= after}):
+            rows = without_copies(arrived_between(source, after, cuts[-1]))
+            if after:
+                rows = rows.join(self.staged.read([_AT_CUT]), self._id, "left_anti")
+            if cuts != [after] or not rows.isEmpty():
+                self._stage(prepare(rows), cuts)
+        for name in sorted(set(self.staged.partitions()) - {_AT_CUT}, key=int):
+            yield Load(int(name), self.staged.read([name]).drop("load"))
+            self.staged.drop([name])
+
+    def _stage(self, rows: DataFrame, cuts: list[datetime]) -> None:
+        n_before = self.staged.progress["n_loads"] if self.staged.progress else 0
+        passed = F.filter(F.array(*map(time_literal, cuts)), lambda cut: cut < F.col(ARRIVAL))
+        is_at_cut = F.col(ARRIVAL) == time_literal(cuts[-1])
+        loads = F.array(n_before + 1 + F.size(passed), F.when(is_at_cut, int(_AT_CUT)))
+        self.staged.replace(
+            rows.withColumn("load", F.explode(loads)).dropna(subset="load"),
+            {"through": cuts[-1].isoformat(), "n_loads": n_before + len(cuts)},
+            partitions=[] if cuts[-1] == self.through else [_AT_CUT],
+        )

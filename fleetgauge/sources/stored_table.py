@@ -6,37 +6,34 @@ current and says how far the job has come, so data and progress change together
     data/write=3f2a.../reading_date=2024-03-18/part-....parquet
     commits/1.json
 
-Nothing is overwritten or deleted; :meth:`StoredTable.unused_folders` lists what may be cleared
+Nothing is overwritten. Folders that are no longer current are removed if this same program run
+wrote them; :meth:`StoredTable.unused_folders` lists those of earlier runs for their owner to clear
 away. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fleetgauge.sources.folders import Folder
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.folders import Folder, OwnFolder
+from fleetgauge.sources.scratch import materialize, release
 from fleetgauge.sources.tables import no_rows
 
 _UNPARTITIONED = ""
+_MAX_SMALL_FOLDERS = 8
+_LARGE_FOLDER_BYTES = 1 << 30
 
-
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source, with its options for writing and for reading."""
-
-    name: str
-    write_options: Mapping[str, Any] = field(default_factory=dict)
-    read_options: Mapping[str, Any] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
+# For each table, the folders that this run wrote and hasn't removed, with the write that made each.
+_written: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
 
 
 @dataclass(frozen=True)
@@ -52,6 +49,10 @@ class StoredTable:
     Partitions are named by the text of their value, such as ``"2024-03-18"``. ``progress`` is any
     JSON value by which a job remembers what the table already holds. With ``rebalance``, a shuffle
     before each write gives a small partition one file and spreads a large one over many tasks.
+    With ``tidy``, each commit removes the folders that it has made unused.
+
+    A partition's small folders are merged as appends pile up. On the way, ``condense`` may combine
+    their rows, for a table whose readers combine rows in the same way.
     """
 
     def __init__(
@@ -60,16 +61,16 @@ class StoredTable:
         path: str,
         schema: str,
         partition_by: str | None = None,
-        file_format: FileFormat = PARQUET,
         rebalance: bool = True,
+        tidy: bool = True,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self._spark = spark
         self._data = f"{path}/data"
         self._schema = schema
         self._partition_by = partition_by
-        self._format = file_format
-        self._rebalance = rebalance
-        self._no_rows = no_rows(spark, schema)
+        self._rebalance, self._tidy, self._condense = rebalance, tidy, condense
+        self._columns = StructType.fromDDL(schema).names
         self._commits = Folder(spark, f"{path}/commits")
         self._current = self._last_commit()
 
@@ -89,11 +90,7 @@ class StoredTable:
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The paths of the current folders, of all partitions or of those given."""
-        return [
-            f"{self._data}/{folder}"
-            for folder, partition in self._current.partition_of_folder.items()
-            if partitions is None or partition in partitions
-        ]
+        return [f"{self._data}/{folder}" for folder in self._folders_in(partitions)]
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced, dropped and never committed data. Ask while no job is writing."""
@@ -104,25 +101,32 @@ class StoredTable:
             if folder not in self._current.partition_of_folder
         ]
 
+    def remove_unused(self) -> None:
+        """Remove those of the unused folders that this run wrote. Call it as the table's writer."""
+        own, current = _written[self._data], self._last_commit().partition_of_folder
+        in_use = {write for folder, write in own.items() if folder in current}
+        for folder in own.keys() - current.keys():
+            write = own[folder]
+            write.remove(folder.partition("/")[2] if write in in_use else None)
+            del own[folder]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those given."""
-        folders = self.folders(partitions)
-        if not folders:
-            return self._no_rows
-        reader = self._spark.read.options(basePath=self._data, **self._format.read_options)
-        rows = reader.load(folders, self._format.name, f"{self._schema}, write string")
-        return rows.select(*self._no_rows.columns)
+        return self._read(self._folders_in(partitions))
 
     def append(self, rows: DataFrame, progress: Any) -> None:
         """Add ``rows``."""
-        self.replace(rows, progress, partitions=())
+        added = self._write(rows)
+        self._commit(added, (), progress)
+        n_folders = Counter(self._current.partition_of_folder.values())
+        crowded = (name for name in set(added.values()) if n_folders[name] > _MAX_SMALL_FOLDERS)
+        self._rewrite([folder for name in crowded for folder in self._worth_merging(name)])
 
     def replace(
         self, rows: DataFrame, progress: Any = None, partitions: Collection[str] | None = None
     ) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions."""
-        outdated = self.partitions() if partitions is None else partitions
-        self._commit(self._write(rows), outdated, progress)
+        self._commit(self._write(rows), self._folders_in(partitions), progress)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Any
@@ -131,41 +135,78 @@ class StoredTable:
 
         Other partitions are neither read nor written.
         """
-        rows, touched = self._with_touched_partitions(rows)
-        self.replace(combine(self.read(touched).unionByName(rows)), progress, touched)
+        with self._touching(rows) as (rows, touched):
+            self.replace(combine(self.read(touched).unionByName(rows)), progress, touched)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], progress: Any) -> None:
         """Add those ``rows`` whose ``key`` their partition doesn't hold yet."""
-        if self.partitions():
-            rows, touched = self._with_touched_partitions(rows)
-            rows = rows.join(self.read(touched), list(key), "left_anti")
-        self.append(rows, progress)
+        with self._touching(rows) as (rows, touched):
+            self.append(rows.join(self.read(touched), list(key), "left_anti"), progress)
 
     def drop(self, partitions: Collection[str]) -> None:
         """Take whole partitions out of the table."""
-        self._commit({}, partitions, self.progress)
+        self._commit({}, self._folders_in(partitions), self.progress)
 
     def compact(self, partitions: Collection[str] | None = None) -> None:
-        """Rewrite what many appends have left in small folders; the rows stay the same."""
-        self.replace(self.read(partitions), self.progress, partitions)
+        """Rewrite all partitions, or those given, as one folder each; the rows stay the same."""
+        self._rewrite(self._folders_in(partitions))
 
-    def _with_touched_partitions(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-        if not self._partition_by:
-            return rows, {_UNPARTITIONED}
-        if not self.partitions():
-            return rows, set()
-        rows = rows if rows.is_cached else materialize(rows, "update")
+    def _folders_in(self, partitions: Collection[str] | None) -> list[str]:
+        folders = self._current.partition_of_folder.items()
+        return [folder for folder, name in folders if partitions is None or name in partitions]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.option("basePath", self._data)
+        paths = [f"{self._data}/{folder}" for folder in folders]
+        return reader.load(paths, "parquet", f"{self._schema}, write string").select(*self._columns)
+
+    def _rewrite(self, folders: Sequence[str]) -> None:
+        if folders:
+            rows = self._read(folders)
+            rows = self._condense(rows) if self._condense else rows
+            self._commit(self._write(rows), folders, self.progress)
+
+    def _worth_merging(self, partition: str) -> list[str]:
+        """The smallest folders, up to the largest that is at most twice the size of all smaller.
+
+        So a row is only rewritten into a folder that is half as large again: a few times in all.
+        """
+        sizes = sorted(
+            (Folder(self._spark, f"{self._data}/{folder}").size(), folder)
+            for folder in self._folders_in([partition])
+        )
+        if not self._condense:
+            sizes = [(size, folder) for size, folder in sizes if size < _LARGE_FOLDER_BYTES]
+        totals = accumulate(size for size, _ in sizes)
+        is_matched = [3 * size <= 2 * total for (size, _), total in zip(sizes, totals)]
+        n_merged = max((place for place, matched in enumerate(is_matched, 1) if matched), default=0)
+        return [folder for _, folder in sizes[:n_merged]]
+
+    @contextmanager
+    def _touching(self, rows: DataFrame) -> Iterator[tuple[DataFrame, Collection[str]]]:
+        """``rows``, computed only once, and the stored partitions that they belong to."""
+        if not self._partition_by or not self.partitions():
+            yield rows, self.partitions()
+            return
+        rows = materialize(rows, "update")
         names = rows.select(rows[self._partition_by].cast("string")).distinct()
-        return rows, {name for (name,) in names.collect()}
+        yield rows, {name for (name,) in names.collect()}
+        release(rows)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = f"write={uuid.uuid4().hex}"
-        rows = rows.select(*self._no_rows.columns)
+        write, own = OwnFolder(self._spark, self._data, "write="), _written[self._data]
+        own[write.name] = write
+        rows = rows.select(*self._columns)
         if self._partition_by and self._rebalance:
             rows = rows.hint("rebalance", self._partition_by)
-        writer = rows.write.format(self._format.name).options(**self._format.write_options)
-        writer.save(f"{self._data}/{write}", partitionBy=self._partition_by)
-        return self._folders_of(write)
+        rows.write.parquet(write.path, partitionBy=self._partition_by)
+        folders = self._folders_of(write.name)
+        del own[write.name]
+        # A write without rows has no partitions, and is then unused as a whole.
+        own.update(dict.fromkeys(folders or [write.name], write))
+        return folders
 
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self._partition_by:
@@ -174,14 +215,14 @@ class StoredTable:
         return {f"{write}/{name}": name.partition("=")[2] for name in names}
 
     def _commit(self, added: dict[str, str], outdated: Collection[str], progress: Any) -> None:
-        kept = {
-            folder: partition
-            for folder, partition in self._current.partition_of_folder.items()
-            if partition not in outdated
-        }
+        outdated = set(outdated)
+        current = self._current.partition_of_folder.items()
+        kept = {folder: partition for folder, partition in current if folder not in outdated}
         commit = _Commit(self.version + 1, progress, kept | added)
         self._commits.create_text(f"{commit.version}.json", json.dumps(asdict(commit)))
         self._current = commit
+        if self._tidy:
+            self.remove_unused()
 
     def _last_commit(self) -> _Commit:
         # Versions have no holes, so a few probes find the last one without listing them all.

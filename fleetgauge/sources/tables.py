@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "readings": (
@@ -41,6 +42,8 @@ SCHEMAS = {
         "clear_level double, severity string"
     ),
 }
+# A reading without its properties.
+DELIVERY_SCHEMA = SCHEMAS["readings"].replace("props string, ", "")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,4 +68,5 @@ def read_stream(
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(schema))
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")

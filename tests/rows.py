@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.sources.tables import SCHEMAS
@@ -47,3 +49,9 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
 def column(result: DataFrame, name: str) -> list:
     """One column of ``result``, sorted."""
     return [value for (value,) in tuples(result, name)]
+
+
+def rows_on_disk(folder: Path | str) -> int:
+    """The rows of all Parquet files in and below ``folder``, whether or not a table names them."""
+    files = filter(Path.is_file, Path(folder).rglob("*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in files)

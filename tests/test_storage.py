@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from fleetgauge.sources import stored_table
+from fleetgauge.sources.folders import OwnFolder
 from fleetgauge.sources.scratch import (
     CHECKPOINT_DIR,
     materialize,
@@ -45,7 +49,33 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     assert table.progress == "second"
     assert tuples(table.read()) == [("mon", 1), ("tue", 5), ("wed", 4)]
     assert table.folders(["mon"]) == monday
-    assert table.unused_folders() == tuesday and Path(tuesday[0]).exists()
+    assert table.unused_folders() == [] and not Path(tuesday[0]).exists()
+
+
+def test_folders_of_an_earlier_run_are_listed_and_not_removed(spark, tmp_path, monkeypatch):
+    open_table(spark, tmp_path).append(rows(spark, ("mon", 1)), 1)
+    monkeypatch.setattr(stored_table, "_written", defaultdict(dict))
+    table = open_table(spark, tmp_path)
+    earlier = table.folders()
+    table.replace(rows(spark, ("mon", 2)), 2)
+    assert table.unused_folders() == earlier and Path(earlier[0]).exists()
+
+
+def test_a_stop_during_clean_up_loses_nothing_and_is_made_up_for(spark, tmp_path):
+    open_table(spark, tmp_path).append(rows(spark, ("mon", 1)), 1)
+    with patch.object(OwnFolder, "remove", side_effect=OSError), pytest.raises(OSError):
+        open_table(spark, tmp_path).replace(rows(spark, ("mon", 2)), 2)
+    table = open_table(spark, tmp_path)
+    table.append(rows(spark, ("tue", 3)), 3)
+    assert (tuples(table.read()), table.unused_folders()) == ([("mon", 2), ("tue", 3)], [])
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    for load in range(12):
+        table.append(spark.sql(f"SELECT 'mon' AS day, {load}L AS amount"), load)
+    assert (table.progress, tuples(table.read())) == (11, [("mon", load) for load in range(12)])
+    assert len(list((tmp_path / "data").iterdir())) == len(table.folders()) == 4
 
 
 def test_compaction_keeps_rows_and_progress(spark, tmp_path):
