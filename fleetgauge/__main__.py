@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from fleetgauge.queries.catalog import all_queries
 from fleetgauge.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show or write its result."""
-    queries = all_queries()
+def main(
+    arguments: Sequence[str] | None = None,
+    queries: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> None:
+    """List the jobs, by default those for telemetry, or run one and show or write its result."""
+    queries = queries or all_queries()
     parser = argparse.ArgumentParser(prog="fleetgauge", description="Telemetry analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the jobs and what they return")
@@ -21,6 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("data_dir", help="folder with one <table>.parquet per input table")
     run.add_argument("--out", help="write the result to this new folder instead of showing it")
     run.add_argument("--store", help="folder in which the job keeps its tables or its model")
+    run.add_argument("--inbox", help="for a stream, a folder with new files in one folder per table")
     options = parser.parse_args(arguments)
 
     if options.command == "list":
@@ -29,10 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     query = queries[options.job]
-    if options.store and "store" not in inspect.signature(query).parameters:
-        parser.error(f"{options.job} takes no --store")
-    store = {"store": options.store} if options.store else {}
-    result = query(build_session(), options.data_dir, **store)
+    folders = {name: path for name in ("store", "inbox") if (path := getattr(options, name))}
+    for name in folders.keys() - inspect.signature(query).parameters.keys():
+        parser.error(f"{options.job} takes no --{name}")
+    result = query(build_session(), options.data_dir, **folders)
     if options.out:
         result.write.parquet(options.out)
     else:

@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over a replay of the stored tables in order of arrival."""
+"""The streaming jobs.
+
+With ``inbox``, a job takes the files that are new in ``<inbox>/<table>/``, and resumes from its
+checkpoint in ``store``. Without, it runs over a replay of the stored tables in order of arrival.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.sources.scratch import new_folder
-from fleetgauge.sources.tables import read_table, read_tables
+from fleetgauge.sources.tables import read_stream, read_table, read_tables
 from fleetgauge.streaming.breaches import RuleBreaches
 from fleetgauge.streaming.failure_context import FailureContext
 from fleetgauge.streaming.ingest import Deduplicator, EventLoader
@@ -18,58 +22,81 @@ from fleetgauge.streaming.settling import OfflineNotices, Sessions, ThresholdAle
 from fleetgauge.streaming.windows import HourlyStats
 
 
-def stream_load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_readings(
+    spark: SparkSession, data_dir: str, store: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Arriving event files copied into a table in the readings model, exactly once."""
-    return _replay(EventLoader, spark, data_dir, streamed=["events"])
+    return _run(EventLoader, spark, data_dir, store, inbox, streamed=["events"])
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(
+    spark: SparkSession, data_dir: str, store: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Each reading of a stream passed on exactly once."""
-    return _replay(Deduplicator, spark, data_dir)
+    return _run(Deduplicator, spark, data_dir, store, inbox)
 
 
-def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_stats(
+    spark: SparkSession, data_dir: str, store: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Hourly statistics per metric over a stream, accepting readings up to a day late."""
-    return _replay(HourlyStats, spark, data_dir)
+    return _run(HourlyStats, spark, data_dir, store, inbox)
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions(
+    spark: SparkSession, data_dir: str, store: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Each device's bursts of activity over a stream, joined where a late reading connects them."""
-    return _replay(Sessions, spark, data_dir)
+    return _run(Sessions, spark, data_dir, store, inbox)
 
 
-def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_threshold_alerts(
+    spark: SparkSession, data_dir: str, store: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """An alert whenever a streamed series rises above 200, judged in order of measurement."""
-    return _replay(ThresholdAlerts, spark, data_dir)
+    return _run(ThresholdAlerts, spark, data_dir, store, inbox)
 
 
-def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_state(
+    spark: SparkSession, data_dir: str, store: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Every series' current reading and last good value, kept up to date from a stream."""
-    return _replay(LatestState, spark, data_dir)
+    return _run(LatestState, spark, data_dir, store, inbox)
 
 
-def stream_offline_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_offline_devices(
+    spark: SparkSession, data_dir: str, store: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """A notice for each device that has sent nothing for 24 hours, completed when it returns."""
-    return _replay(OfflineNotices, spark, data_dir)
+    return _run(OfflineNotices, spark, data_dir, store, inbox)
 
 
-def stream_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rule_breaches(
+    spark: SparkSession, data_dir: str, store: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Streamed readings that breach an alert rule, routed by severity."""
-    return _replay(RuleBreaches, spark, data_dir, static=["devices", "alert_rules"])
+    return _run(RuleBreaches, spark, data_dir, store, inbox, static=["devices", "alert_rules"])
 
 
-def stream_failure_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_context(
+    spark: SparkSession, data_dir: str, store: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Each incoming failure report with what its device sent in the six hours before."""
-    return _replay(FailureContext, spark, data_dir, streamed=["readings", "work_orders"])
+    return _run(FailureContext, spark, data_dir, store, inbox, ["readings", "work_orders"])
 
 
-def _replay(
+def _run(
     job_type: type[StreamJob],
     spark: SparkSession,
     data_dir: str,
+    store: str | None,
+    inbox: str | None,
     streamed: Sequence[str] = ("readings",),
     static: Sequence[str] = (),
 ) -> DataFrame:
-    job = job_type(spark, new_folder(spark, "stream"))
-    tables = {name: read_table(spark, data_dir, name) for name in streamed}
-    return replay(job, tables, read_tables(spark, data_dir, *static))
+    job = job_type(spark, store or new_folder(spark, "stream"))
+    fixed = read_tables(spark, data_dir, *static)
+    if not inbox:
+        return replay(job, {name: read_table(spark, data_dir, name) for name in streamed}, fixed)
+    job.run(*(read_stream(spark, f"{inbox}/{name}", name) for name in streamed), *fixed)
+    return job.read()

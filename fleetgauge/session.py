@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_MIN_ROWS = "spark.fleetgauge.hotKeyMinRows"
 BROADCAST_MAX_BYTES = "spark.fleetgauge.broadcastMaxBytes"
+ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
-# No result depends on these: every job also runs on a session that was built elsewhere.
+# Every job also runs on a session that was built elsewhere. Those that read JSON then turn on
+# ALLOW_REPEATED_JSON_KEYS, the only one of these settings that a result depends on.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,22 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
-# State on disk isn't limited by the executors' memory.
-_CLUSTER_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# Local files are renamed atomically and get checksums anyway, so the cheaper way is as safe.
-_SINGLE_MACHINE_STREAM_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    ALLOW_REPEATED_JSON_KEYS: "true",
 }
 
 
@@ -68,29 +55,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """The number of partitions for the state of a new stream.
-
-    Each one writes its own files in every batch and is never coalesced, so a single machine gets
-    no more than it has cores.
-    """
-    if is_single_machine(spark):
-        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return shuffle_partitions(spark)
-
-
-def stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings to start a stream with. Defaults give way to what the session has set."""
-    is_local = is_single_machine(spark)
-    defaults = _SINGLE_MACHINE_STREAM_DEFAULTS if is_local else _CLUSTER_STREAM_DEFAULTS
-    return {
-        **{name: spark.conf.get(name, value) for name, value in defaults.items()},
-        "spark.sql.shuffle.partitions": str(state_partitions(spark)),
-        # No job's output waits for the watermark, so a batch without data would gain nothing.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
-
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

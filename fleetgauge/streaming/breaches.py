@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.operators.alerts import is_breach, rule_breaches
 from fleetgauge.operators.readings import MEASUREMENT
 from fleetgauge.plans.joins import broadcast_if_small
-from fleetgauge.sources.stored_table import StoredTable
-from fleetgauge.streaming.job import TableJob, once_each
+from fleetgauge.streaming.job import TableJob
 
 
 class RuleBreaches(TableJob):
@@ -23,12 +22,13 @@ class RuleBreaches(TableJob):
     )
     partition_by = "severity"
 
-    def start(
-        self, readings: DataFrame, devices: DataFrame, rules: DataFrame
-    ) -> list[StreamingQuery]:
-        def append(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-            breaches = rule_breaches(batch, devices, rules)
-            table.append(breaches.withColumn("rule_severity", F.col("severity")), batch_id)
+    def start(self, readings: DataFrame, devices: DataFrame, rules: DataFrame) -> StreamingQuery:
+        def handle(arrived: DataFrame, number: int) -> None:
+            with self.intake().admit(arrived, number) as batch:
+                if batch.earliest:
+                    breaches = rule_breaches(batch.rows, devices, rules)
+                    breaches = breaches.withColumn("rule_severity", F.col("severity"))
+                    self._commit(number, lambda table: table.append(breaches, number))
 
         # Most readings breach nothing; only the others need state and a registry lookup.
         levels = rules.select(F.col("metric").alias("rule_metric"), "is_upper", "raise_level")
@@ -37,7 +37,7 @@ class RuleBreaches(TableJob):
             (F.col("metric") == F.col("rule_metric")) & is_breach(),
             "left_semi",
         )
-        return [self._update_table(once_each(suspects), append)]
+        return self._for_each_batch(suspects, handle)
 
     def read(self) -> DataFrame:
         return self.table().read().drop("severity").withColumnRenamed("rule_severity", "severity")

@@ -8,66 +8,104 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetgauge.functions.clock import MICROSECOND, epoch_micros, time_literal
 from fleetgauge.operators.readings import MEASUREMENT
-from fleetgauge.streaming.job import ARRIVAL_SLACK, StreamJob, thin_out_copies, with_watermark
+from fleetgauge.plans.joins import lookup
+from fleetgauge.sources.scratch import materialize, release
+from fleetgauge.sources.stored_table import StoredTable
+from fleetgauge.sources.tables import DELIVERY_SCHEMA
+from fleetgauge.streaming.intake import Batch, period_name, periods_before
+from fleetgauge.streaming.job import TableJob
+from fleetgauge.streaming.open_rows import LOG_COLUMNS, OPEN, current_rows, net_changes, revise
 
 LOOKBACK = timedelta(hours=6)
-CONTEXT_SCHEMA = (
-    "work_order_id bigint, reading_id bigint, device_id bigint, opened_at timestamp_ntz, "
-    "metric string, ts timestamp_ntz, value double"
-)
 
+_READING = (*MEASUREMENT, "received_at")
+_FAILURE = ("work_order_id", "device_id", "opened_at")
+_HELD_SCHEMA = f"{DELIVERY_SCHEMA}, period string"
 
-class FailureContext(StreamJob):
+
+class FailureContext(TableJob):
     """Appends each failure with every reading that its device delivered in the hours before.
 
-    Either stream may run ahead; Spark holds rows until both watermarks show that they can't match.
-    Every failure is also appended by itself, so one without readings shows at once.
+    Either stream may run ahead. Readings are held until the work orders have moved past them, and a
+    failure is an open row until the readings have. One without readings shows at once, and gets its
+    final row only when none can come any more.
     """
 
-    def start(
-        self, readings: DataFrame, work_orders: DataFrame, n_salts: int = 64
-    ) -> list[StreamingQuery]:
-        """A device's readings are spread over ``n_salts`` keys; keep it the same on every start."""
-        failures = with_watermark(work_orders, "opened_at", "opened", ARRIVAL_SLACK).where(
-            F.col("kind") == "failure"
-        )
-        opened, arrived = F.col("opened"), F.col("arrived")
-        waiting = (
-            failures.select("work_order_id", "device_id", "opened_at", "opened")
-            .withColumn("period", F.explode(F.array(_period(opened) - 1, _period(opened))))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-        )
-        needed = thin_out_copies(readings.select(*MEASUREMENT, "received_at"))
-        recent = with_watermark(needed, "received_at", "arrived", ARRIVAL_SLACK).select(
-            "*",
-            _period(arrived).alias("period"),
-            F.pmod(F.hash("reading_id"), n_salts).alias("salt"),
-        )
-        matches = (
-            recent.join(waiting, ["device_id", "period", "salt"])
-            .where(_leads_up_to(arrived, opened))
-            .where(_leads_up_to(F.col("received_at"), F.col("opened_at")))
-            .drop("received_at", "opened", "period", "salt")
-            .dropDuplicates(["work_order_id", "reading_id", "arrived"])
-            .drop("arrived")
-        )
-        reports = failures.select("work_order_id", "device_id", "opened_at")
-        rows = matches.unionByName(reports, allowMissingColumns=True)
-        return [self._append_to_files(rows, "context")]
+    schema = (
+        "work_order_id bigint, reading_id bigint, device_id bigint, opened_at timestamp_ntz, "
+        f"metric string, ts timestamp_ntz, value double, is_shown boolean, {LOG_COLUMNS}"
+    )
+    partition_by = "status"
+    condense = staticmethod(net_changes)
+
+    def start(self, readings: DataFrame, work_orders: DataFrame) -> StreamingQuery:
+        def handle(both: DataFrame, number: int) -> None:
+            sent = both.select(*_READING).dropna(subset="reading_id")
+            entered = both.select(*_FAILURE, "kind").dropna(subset="work_order_id")
+            with (
+                self.intake().admit(sent, number) as new_readings,
+                self.intake("work_orders", "opened_at").admit(entered, number) as new_orders,
+            ):
+                if new_readings.earliest or new_orders.earliest:
+                    self._commit(number, lambda table: self._match(table, new_readings, new_orders))
+                    self._hold(new_readings, new_orders)
+
+        orders = work_orders.select(*_FAILURE, "kind")
+        both = readings.select(*_READING).unionByName(orders, allowMissingColumns=True)
+        return self._for_each_batch(both, handle)
 
     def read(self) -> DataFrame:
-        rows = self._read_files("context", CONTEXT_SCHEMA)
-        matches = rows.where(F.col("reading_id").isNotNull())
-        unmatched = rows.where(F.col("reading_id").isNull()).join(
-            matches.select("work_order_id").distinct(), "work_order_id", "left_anti"
-        )
-        return matches.unionByName(unmatched)
+        return current_rows(self.table()).where("is_shown").drop("is_shown", "status")
+
+    def held_readings(self) -> StoredTable:
+        """The readings that a coming failure may still ask for, in a partition per batch."""
+        return StoredTable(self.spark, f"{self.path}/held", _HELD_SCHEMA, "period", rebalance=False)
+
+    def _match(self, table: StoredTable, readings: Batch, orders: Batch) -> None:
+        reported = orders.rows.where("kind = 'failure'").select(*_FAILURE)
+        waiting = net_changes(table.read([OPEN])).select(*_FAILURE)
+        pairs = _pairs(readings.rows, waiting.union(reported))
+        if (held := self.held_readings()).partitions():
+            pairs = pairs.unionByName(_pairs(held.read(), reported))
+        pairs = materialize(pairs, "context")
+        matched = pairs.select("work_order_id", F.lit(False).alias("is_alone")).distinct()
+
+        def settle(still_open: DataFrame) -> DataFrame:
+            return (
+                still_open.unionByName(reported, allowMissingColumns=True)
+                .join(matched, "work_order_id", "left")
+                .withColumn("is_shown", F.coalesce("is_alone", "is_shown", F.lit(True)))
+                .withColumn("is_final", F.col("opened_at") < time_literal(readings.cutoff))
+                .where("is_shown OR is_final IS NOT TRUE")
+                .drop("is_alone")
+                .unionByName(pairs.withColumns({"is_shown": F.lit(True), "is_final": F.lit(True)}))
+            )
+
+        revise(table, table.read([OPEN]), settle, readings.number)
+        release(pairs)
+
+    def _hold(self, readings: Batch, orders: Batch) -> None:
+        held, rows, passed = self.held_readings(), readings.rows, []
+        if orders.cutoff:
+            rows = rows.where(F.col("received_at") >= time_literal(orders.cutoff - LOOKBACK))
+            passed = periods_before(held, orders.cutoff - LOOKBACK)
+        if readings.clock and readings.is_new_to(held):
+            period = F.lit(period_name(readings.clock))
+            held.replace(rows.withColumn("period", period), readings.number, passed)
 
 
-def _leads_up_to(arrival: Column, failure: Column) -> Column:
-    return (arrival >= failure - LOOKBACK) & (arrival <= failure)
+def _pairs(readings: DataFrame, failures: DataFrame) -> DataFrame:
+    """A failure is joined with the two spans of time that its readings can lie in."""
+    opened_at, received_at = F.col("opened_at"), F.col("received_at")
+    spans = failures.withColumn("span", F.explode(F.array(_span(opened_at) - 1, _span(opened_at))))
+    return (
+        lookup(readings.withColumn("span", _span(received_at)), spans, "device_id", "span", how="inner")
+        .where(received_at.between(opened_at - LOOKBACK, opened_at))
+        .select("work_order_id", "opened_at", *MEASUREMENT)
+    )
 
 
-def _period(instant: Column) -> Column:
-    return F.floor(F.unix_seconds(instant) / LOOKBACK.total_seconds())
+def _span(moment: Column) -> Column:
+    return F.floor(epoch_micros(moment) / (LOOKBACK // MICROSECOND))

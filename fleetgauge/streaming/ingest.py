@@ -8,8 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.clock import utc_date
 from fleetgauge.operators.readings import from_events
-from fleetgauge.sources.tables import SCHEMAS
-from fleetgauge.streaming.job import StreamJob, once_each
+from fleetgauge.sources.folders import Folder
+from fleetgauge.sources.stored_table import StoredTable
+from fleetgauge.sources.tables import SCHEMAS, no_rows
+from fleetgauge.streaming.intake import Batch
+from fleetgauge.streaming.job import ReadingsJob, StreamJob
 
 LOADED_SCHEMA = (
     "reading_id bigint, device_id bigint, metric string, ts timestamp_ntz, value double, "
@@ -20,19 +23,24 @@ LOADED_SCHEMA = (
 class EventLoader(StreamJob):
     """Appends every row of an event feed, however late, to a table in the readings model."""
 
-    def start(self, events: DataFrame) -> list[StreamingQuery]:
+    def start(self, events: DataFrame) -> StreamingQuery:
         readings = from_events(events).withColumn("reading_date", utc_date(F.col("ts")))
-        return [self._append_to_files(readings, "readings")]
+        writer = readings.writeStream.format("parquet")
+        return self._launch(writer.option("path", f"{self.path}/readings"))
 
     def read(self) -> DataFrame:
-        return self._read_files("readings", LOADED_SCHEMA)
+        if not Folder(self.spark, f"{self.path}/readings").names():
+            return no_rows(self.spark, LOADED_SCHEMA)
+        return self.spark.read.schema(LOADED_SCHEMA).parquet(f"{self.path}/readings")
 
 
-class Deduplicator(StreamJob):
+class Deduplicator(ReadingsJob):
     """Appends each reading to a table once, even if a restart falls between two deliveries."""
 
-    def start(self, readings: DataFrame) -> list[StreamingQuery]:
-        return [self._append_to_files(once_each(readings), "readings")]
+    schema = SCHEMAS["readings"]
 
     def read(self) -> DataFrame:
-        return self._read_files("readings", SCHEMAS["readings"])
+        return self.table().read()
+
+    def _merge(self, table: StoredTable, batch: Batch) -> None:
+        table.append(batch.rows, batch.number)

@@ -1,169 +1,141 @@
-"""What all streaming jobs share: sinks, checkpoints, and their rules for late and repeated rows."""
+"""What all streaming jobs share: checkpoints, commits, and their rules for late readings."""
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetgauge.functions.clock import as_instant, interval_text, time_literal
+from fleetgauge.functions.clock import interval_text
 from fleetgauge.functions.quality import has_plausible_clock
-from fleetgauge.session import overridden, stream_settings
-from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.stored_table import StoredTable
-from fleetgauge.sources.tables import SCHEMAS, no_rows
+from fleetgauge.sources.tables import SCHEMAS
+from fleetgauge.streaming.intake import Batch, Intake
 
-# How far behind the newest arrival a row may still turn up, for instance at a batch boundary.
 ARRIVAL_SLACK = timedelta(minutes=10)
 MAX_LATENESS = timedelta(hours=24)
 
-# Spark's watermark starts at 1970-01-01 and would drop anything older as late.
-_EARLIEST_EVENT_TIME = datetime(1970, 1, 2)
-
-# A stream copies the session's settings as it starts, so two starts must not overlap.
-_LAUNCH_LOCK = threading.Lock()
-
-
-def with_watermark(stream: DataFrame, time: str, name: str, delay: timedelta) -> DataFrame:
-    """Add ``name``, the column ``time`` as an instant, with a watermark ``delay`` behind it.
-
-    Very early times all become one instant, so use it to bound state and not to compute results.
-    """
-    instant = as_instant(F.greatest(time, time_literal(_EARLIEST_EVENT_TIME)))
-    return stream.withColumn(name, instant).withWatermark(name, interval_text(delay))
-
-
-def thin_out_copies(readings: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together within a task, without a shuffle and without state.
-
-    Spark's stateful operators combine nothing before they shuffle, so a reading that is redelivered
-    in a loop would otherwise flood the one task that holds its id.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated = np.empty(0, np.int64)
-        for batch in batches:
-            ids, first, n = np.unique(batch["reading_id"], return_index=True, return_counts=True)
-            yield batch.take(first[~np.isin(ids, repeated)])
-            repeated = ids[n > 1]
-
-    return readings.mapInArrow(thin_out, readings.schema)
-
-
-def once_each(readings: DataFrame) -> DataFrame:
-    """Drop redeliveries from a stream.
-
-    Copies keep their first arrival time, so an id is forgotten once the stream has moved past it.
-    The device's own clock plays no part, and no reading is dropped because of it.
-    """
-    marked = with_watermark(thin_out_copies(readings), "received_at", "_arrival", ARRIVAL_SLACK)
-    return marked.dropDuplicates(["reading_id", "_arrival"]).drop("_arrival")
-
 
 class StreamJob(ABC):
     """A job that resumes from its checkpoint in ``path`` without losing or repeating output.
 
     With ``every`` it runs until it is stopped; without, it handles what has arrived and ends.
+    ``slack`` is how far behind the newest arrival a row may still turn up, as in a delayed file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, every: timedelta | None = None) -> None:
-        self.spark, self.path, self._every = spark, path, every
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        every: timedelta | None = None,
+        slack: timedelta = ARRIVAL_SLACK,
+    ) -> None:
+        self.spark, self.path, self._every, self._slack = spark, path, every, slack
 
     @abstractmethod
-    def start(self, *inputs: DataFrame) -> list[StreamingQuery]:
-        """Start the job's streaming queries."""
+    def start(self, *inputs: DataFrame) -> StreamingQuery:
+        """Start the job's streaming query."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result over everything that it has handled so far."""
 
-    def run(self, *inputs: DataFrame) -> list[StreamingQuery]:
-        """Start the job and wait for its end. If one of its queries fails, all are stopped."""
-        queries = self.start(*inputs)
+    def run(self, *inputs: DataFrame) -> None:
+        """Start the job and wait for its end."""
+        query = self.start(*inputs)
         try:
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-        return queries
-
-    def _append_to_files(self, rows: DataFrame, name: str) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
-        return self._launch(writer, name)
-
-    def _read_files(self, name: str, schema: str) -> DataFrame:
-        if not Folder(self.spark, f"{self.path}/{name}").names():
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+            query.stop()
 
-    def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         if self._every:
             writer = writer.trigger(processingTime=interval_text(self._every))
         else:
             writer = writer.trigger(availableNow=True)
-        with _LAUNCH_LOCK, overridden(self.spark, stream_settings(self.spark)):
-            return writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}").start()
+        return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
 
 class TableJob(StreamJob):
-    """A job that changes a stored table with one commit per batch; a replayed batch is skipped."""
+    """A job that changes a stored table with one commit per batch; a replayed batch is skipped.
+
+    The files that a batch replaces stay until the next one, so that readers can finish.
+    """
 
     schema: str
     partition_by: str | None = None
+    condense: Callable[[DataFrame], DataFrame] | None = None
+
+    def run(self, *inputs: DataFrame) -> None:
+        super().run(*inputs)
+        self.table().remove_unused()
 
     def table(self) -> StoredTable:
         """The job's table as it is now."""
-        path = f"{self.path}/table"
-        return StoredTable(self.spark, path, self.schema, self.partition_by, rebalance=False)
+        layout = (f"{self.path}/table", self.schema, self.partition_by)
+        return StoredTable(self.spark, *layout, rebalance=False, tidy=False, condense=self.condense)
 
-    def _update_table(
-        self,
-        rows: DataFrame,
-        commit: Callable[[StoredTable, DataFrame, int], None],
-        shrink: Callable[[DataFrame], DataFrame] | None = None,
+    def intake(self, name: str = "readings", arrival: str = "received_at") -> Intake:
+        """What the job remembers of an input, and the rows of it that came beyond the slack."""
+        return Intake(self.spark, self.path, name, arrival, self._slack)
+
+    def _for_each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Hand each new batch to ``commit``, cached, and first aggregated by ``shrink``."""
+        return self._launch(rows.writeStream.foreachBatch(handle))
+
+    def _commit(self, number: int, change: Callable[[StoredTable], None]) -> None:
+        table = self.table()
+        if table.progress is None or table.progress < number:
+            table.remove_unused()
+            change(table)
+
+
+class ReadingsJob(TableJob):
+    """A job that merges each reading into its table once, however often it is delivered."""
+
+    def start(self, readings: DataFrame) -> StreamingQuery:
+        def handle(arrived: DataFrame, number: int) -> None:
+            with self.intake().admit(arrived, number) as batch:
+                if batch.earliest:
+                    self._handle(batch)
 
-        def handle(arrived: DataFrame, batch_id: int) -> None:
-            batch = (shrink(arrived) if shrink else arrived).persist()
-            try:
-                table = self.table()
-                # Even a replayed batch is counted, or the state upstream would miss its update.
-                if batch.count() and (table.progress is None or table.progress < batch_id):
-                    commit(table, batch, batch_id)
-            finally:
-                batch.unpersist()
+        return self._for_each_batch(self._needed(readings), handle)
 
-        return self._launch(rows.writeStream.outputMode("update").foreachBatch(handle), "table")
+    def _needed(self, readings: DataFrame) -> DataFrame:
+        """The rows and columns of the stream that the job has a use for."""
+        return readings
 
+    def _handle(self, batch: Batch) -> None:
+        self._commit(batch.number, lambda table: self._merge(table, batch))
 
-class TimelyJob(TableJob):
+    @abstractmethod
+    def _merge(self, table: StoredTable, batch: Batch) -> None:
+        """Commit the batch to the table, with its number as the progress."""
+
+
+class TimelyJob(ReadingsJob):
     """A job that waits :data:`MAX_LATENESS` for late readings, and sets aside all others.
 
     Lateness is judged per reading, against its own arrival time. It doesn't depend on how batches
     are cut, and a clock that runs far ahead can't push other readings out.
     """
 
-    def start(self, readings: DataFrame) -> list[StreamingQuery]:
-        is_timely = has_plausible_clock(MAX_LATENESS)
-        return [
-            self._start_timely(readings.where(is_timely)),
-            self._append_to_files(once_each(readings.where(~is_timely)), "set_aside"),
-        ]
-
-    def set_aside(self) -> DataFrame:
+    def set_aside(self) -> StoredTable:
         """The readings that had no time, came too late or were dated ahead."""
-        return self._read_files("set_aside", SCHEMAS["readings"])
+        return StoredTable(self.spark, f"{self.path}/set_aside", SCHEMAS["readings"])
 
-    @abstractmethod
-    def _start_timely(self, readings: DataFrame) -> StreamingQuery:
-        """Start the query that handles the timely readings."""
+    def _needed(self, readings: DataFrame) -> DataFrame:
+        is_timely = has_plausible_clock(MAX_LATENESS)
+        return readings.withColumn("props", F.when(~is_timely, F.col("props")))
+
+    def _handle(self, batch: Batch) -> None:
+        is_timely = has_plausible_clock(MAX_LATENESS)
+        super()._handle(replace(batch, rows=batch.rows.where(is_timely)))
+        if batch.is_new_to(side_table := self.set_aside()):
+            side_table.append(batch.rows.where(~is_timely), batch.number)

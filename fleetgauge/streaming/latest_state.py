@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.quality import MAX_CLOCK_LEAD, is_finite
 from fleetgauge.operators.readings import SERIES, SERIES_ORDER
-from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.streaming.job import TableJob
 
 _POINT = "struct<ts: timestamp_ntz, reading_id: bigint, value: double>"
@@ -19,39 +18,36 @@ class LatestState(TableJob):
 
     Both are maxima by time of measurement, so late readings and redeliveries change nothing.
     Readings dated ahead are skipped, since they would hide all true ones until their time came.
+    A batch writes only its own series; their older versions go when the table merges its folders.
     """
 
     schema = f"device_id bigint, metric string, last {_POINT}, last_good {_POINT}"
 
-    def start(self, readings: DataFrame) -> list[StreamingQuery]:
+    def start(self, readings: DataFrame) -> StreamingQuery:
+        def upsert(states: DataFrame, number: int) -> None:
+            self._commit(number, lambda table: table.append(self.condense(states), number))
+
         point = F.struct(*SERIES_ORDER, "value")
         states = readings.where(F.col("ts") <= F.col("received_at") + MAX_CLOCK_LEAD).select(
             *SERIES,
             point.alias("last"),
             F.when(is_finite(F.col("value")), point).alias("last_good"),
         )
-        return [self._update_table(states, _upsert, shrink=_newest)]
+        return self._for_each_batch(states, upsert)
 
     def read(self) -> DataFrame:
-        return (
-            self.table()
-            .read()
-            .select(
-                *SERIES,
-                "last.reading_id",
-                "last.ts",
-                "last.value",
-                F.col("last_good.ts").alias("good_ts"),
-                F.col("last_good.value").alias("good_value"),
-            )
+        return self.condense(self.table().read()).select(
+            *SERIES,
+            "last.reading_id",
+            "last.ts",
+            "last.value",
+            F.col("last_good.ts").alias("good_ts"),
+            F.col("last_good.value").alias("good_value"),
         )
 
-
-def _upsert(table: StoredTable, states: DataFrame, batch_id: int) -> None:
-    table.merge(states, _newest, batch_id)
-
-
-def _newest(states: DataFrame) -> DataFrame:
-    return states.groupBy(*SERIES).agg(
-        F.max("last").alias("last"), F.max("last_good").alias("last_good")
-    )
+    @staticmethod
+    def condense(states: DataFrame) -> DataFrame:
+        """The newest of each series' states."""
+        return states.groupBy(*SERIES).agg(
+            F.max("last").alias("last"), F.max("last_good").alias("last_good")
+        )

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import epoch_micros
-from fleetgauge.session import state_partitions
+from fleetgauge.session import shuffle_partitions
+from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.scratch import temporary_folder
 from fleetgauge.sources.tables import read_stream
 from fleetgauge.streaming.job import StreamJob
 
-# A stateful job remembers a whole load until the next one, so larger tables take more loads.
-_STATE_ROWS_PER_PARTITION = 1_000_000
+# A job caches each batch while it works on it, so larger tables take more loads.
+_ROWS_PER_PARTITION = 1_000_000
+_FINISHED = "replayed"
 
 
 def replay(
@@ -29,13 +31,19 @@ def replay(
     """Run a new ``job`` over whole tables, given by name, and return its result.
 
     Load by load, the rows arrive unchanged in an inbox and the job resumes from its checkpoint,
-    just as it would on a schedule.
+    just as it would on a schedule. A job that has finished its replay isn't fed again.
     """
+    home = Folder(job.spark, job.path)
+    if home.has(_FINISHED):
+        return job.read()
+    if home.names():
+        raise FileExistsError(f"a replay needs a new folder, but {job.path} is in use")
+
     arrivals = (rows.select(_arrival(name).alias("at")) for name, rows in streamed.items())
     first, last, n_rows = (
         reduce(DataFrame.union, arrivals).agg(F.min("at"), F.max("at"), F.count("*")).first()
     )
-    rows_per_load = _STATE_ROWS_PER_PARTITION * state_partitions(job.spark)
+    rows_per_load = _ROWS_PER_PARTITION * shuffle_partitions(job.spark)
     n_loads = max(min_loads, math.ceil(n_rows / rows_per_load))
 
     def in_loads(name: str) -> DataFrame:
@@ -46,6 +54,7 @@ def replay(
         feeds = [_Feed(name, in_loads(name), folders) for name in streamed]
         for load in range(1, n_loads + 1):
             job.run(*(feed.deliver(load) for feed in feeds), *static)
+    home.create_text(_FINISHED, "")
     return job.read()
 
 

@@ -1,45 +1,35 @@
 """Results that late readings can still change: sessions, alerts and offline notices.
 
-Spark's keyed state would hand all of a device's rows to one task, and shows nothing until the
-watermark has passed. These jobs keep their state as the ``open`` partition of their table instead.
-Each batch is merged with it by operators that split hot keys, and one commit then moves what can
-no longer change to the ``final`` partition, which is never read or written again.
+Each batch is merged with the open rows that it affects, by operators that split hot keys; see
+:mod:`fleetgauge.streaming.open_rows`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.clock import interval_text, time_literal
 from fleetgauge.operators.activity import MAX_SILENCE, SESSION_GAP, as_spans, merge_spans
 from fleetgauge.operators.alerts import ALERT_LIMIT, crosses_above
-from fleetgauge.operators.readings import MEASUREMENT, SERIES, SERIES_ORDER, last_arrival, usable
+from fleetgauge.operators.readings import MEASUREMENT, SERIES, SERIES_ORDER, usable
 from fleetgauge.plans.ordered import ordered
 from fleetgauge.plans.scans import Next, Previous
 from fleetgauge.sources.stored_table import StoredTable
-from fleetgauge.streaming.job import ARRIVAL_SLACK, MAX_LATENESS, TableJob, TimelyJob, once_each
-
-OPEN, FINAL = "open", "final"
-
-
-def _clock(batch: DataFrame) -> Column:
-    return time_literal(last_arrival(batch))
-
-
-def _horizon(batch: DataFrame) -> Column:
+from fleetgauge.streaming.intake import Batch
+from fleetgauge.streaming.job import MAX_LATENESS, ReadingsJob, TimelyJob
+from fleetgauge.streaming.open_rows import (
+    LOG_COLUMNS,
+    affected_rows,
+    current_rows,
+    net_changes,
+    revise,
+)
+
+
+def _horizon(batch: Batch) -> Column:
     """The time of measurement before which no more timely readings can come."""
-    return _clock(batch) - (MAX_LATENESS + ARRIVAL_SLACK)
-
-
-def _open_rows(table: StoredTable) -> DataFrame:
-    return table.read([OPEN]).drop("status")
-
-
-def _settle(table: StoredTable, rows: DataFrame, is_final: Column, batch_id: int) -> None:
-    status = F.when(is_final, FINAL).otherwise(OPEN)
-    table.replace(rows.withColumn("status", status), batch_id, partitions=[OPEN])
+    return time_literal(batch.cutoff - MAX_LATENESS)
 
 
 class Sessions(TimelyJob):
@@ -47,21 +37,22 @@ class Sessions(TimelyJob):
 
     schema = (
         "device_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_readings bigint, "
-        "span_id bigint, status string"
+        f"span_id bigint, {LOG_COLUMNS}"
     )
     partition_by = "status"
+    condense = staticmethod(net_changes)
 
     def read(self) -> DataFrame:
-        return self.table().read().drop("span_id", "status")
+        return current_rows(self.table()).drop("span_id", "status")
 
-    def _start_timely(self, readings: DataFrame) -> StreamingQuery:
-        needed = readings.select("reading_id", "device_id", "ts", "received_at")
-        return self._update_table(once_each(needed), self._merge_batch)
+    def _merge(self, table: StoredTable, batch: Batch) -> None:
+        is_over = F.col("last_ts") + SESSION_GAP < _horizon(batch)
 
-    @staticmethod
-    def _merge_batch(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        merged = merge_spans(_open_rows(table).unionByName(as_spans(batch)))
-        _settle(table, merged, F.col("last_ts") + SESSION_GAP < _horizon(batch), batch_id)
+        def extend(sessions: DataFrame) -> DataFrame:
+            merged = merge_spans(sessions.unionByName(as_spans(batch.rows)))
+            return merged.withColumn("is_final", is_over)
+
+        revise(table, affected_rows(table, batch, ["device_id"], is_over), extend, batch.number)
 
 
 class ThresholdAlerts(TimelyJob):
@@ -73,36 +64,37 @@ class ThresholdAlerts(TimelyJob):
 
     schema = (
         "reading_id bigint, device_id bigint, metric string, ts timestamp_ntz, value double, "
-        "previous_value double, status string"
+        f"previous_value double, next_ts timestamp_ntz, {LOG_COLUMNS}"
     )
     partition_by = "status"
+    condense = staticmethod(net_changes)
 
     def read(self) -> DataFrame:
-        return self.table().read().where(self._is_alert()).drop("status")
+        return current_rows(self.table()).where(self._is_alert()).drop("next_ts", "status")
 
-    def _start_timely(self, readings: DataFrame) -> StreamingQuery:
-        needed = usable(readings).select(*MEASUREMENT, "received_at")
-        return self._update_table(needed, self._merge_batch)
-
-    def _merge_batch(self, table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*MEASUREMENT)
-        unsettled = _open_rows(table).unionByName(arrived, allowMissingColumns=True)
+    def _merge(self, table: StoredTable, batch: Batch) -> None:
         # Once its successor is settled, a reading can't be anything else's predecessor.
-        is_final = F.coalesce(F.col("next.ts") < _horizon(batch), F.lit(False))
-        judged = (
-            ordered(unsettled, SERIES, SERIES_ORDER, distinct=True)
-            .scan(previous=Previous("value"), next=Next("ts"))
-            .rows.withColumn("previous_value", F.coalesce("previous.value", "previous_value"))
-            .where(~is_final | self._is_alert())
-        )
-        _settle(table, judged, is_final, batch_id)
+        is_settled = F.coalesce(F.col("next_ts") < _horizon(batch), F.lit(False))
+
+        def judge(held: DataFrame) -> DataFrame:
+            arrived = usable(batch.rows).select(*MEASUREMENT)
+            return (
+                ordered(held.unionByName(arrived, allowMissingColumns=True), SERIES, SERIES_ORDER)
+                .scan(previous=Previous("value"), next=Next("ts"))
+                .rows.withColumn("previous_value", F.coalesce("previous.value", "previous_value"))
+                .withColumn("next_ts", F.coalesce("next.ts", "next_ts"))
+                .withColumn("is_final", is_settled)
+                .where(~is_settled | self._is_alert())
+            )
+
+        revise(table, affected_rows(table, batch, SERIES, is_settled), judge, batch.number)
 
     @staticmethod
     def _is_alert() -> Column:
         return crosses_above(F.col("value"), F.col("previous_value"), ALERT_LIMIT)
 
 
-class OfflineNotices(TableJob):
+class OfflineNotices(ReadingsJob):
     """Announces devices that have been silent for a day, and notes when they come back.
 
     The open rows hold each device's last arrival. One becomes a notice as soon as the stream's
@@ -111,39 +103,36 @@ class OfflineNotices(TableJob):
 
     schema = (
         "device_id bigint, last_heard_at timestamp_ntz, offline_at timestamp_ntz, "
-        "back_at timestamp_ntz, is_notice boolean, status string"
+        f"back_at timestamp_ntz, is_notice boolean, {LOG_COLUMNS}"
     )
     partition_by = "status"
-
-    def start(self, readings: DataFrame) -> list[StreamingQuery]:
-        arrivals = readings.select("device_id", "received_at")
-        return [self._update_table(arrivals, self._merge_batch, shrink=self._periods_heard)]
+    condense = staticmethod(net_changes)
 
     def read(self) -> DataFrame:
-        return self.table().read().where("is_notice").drop("is_notice", "status")
+        return current_rows(self.table()).where("is_notice").drop("is_notice", "status")
 
-    @staticmethod
-    def _periods_heard(readings: DataFrame) -> DataFrame:
-        """No silence fits inside a period of its own length, so only a period's ends matter."""
-        return (
-            readings.groupBy("device_id", F.window("received_at", interval_text(MAX_SILENCE)))
-            .agg(F.min("received_at").alias("since"), F.max("received_at").alias("received_at"))
-            .drop("window")
-        )
+    def _needed(self, readings: DataFrame) -> DataFrame:
+        return readings.select("reading_id", "device_id", "received_at")
 
-    @staticmethod
-    def _merge_batch(table: StoredTable, periods: DataFrame, batch_id: int) -> None:
-        last_arrivals = _open_rows(table).selectExpr(
-            "device_id", "last_heard_at AS since", "last_heard_at AS received_at"
+    def _merge(self, table: StoredTable, batch: Batch) -> None:
+        clock, deadline = time_literal(batch.clock), F.col("offline_at")
+        # No silence fits inside a period of its own length, so only a period's ends matter.
+        periods = batch.rows.groupBy("device_id", F.window("received_at", interval_text(MAX_SILENCE)))
+        heard = periods.agg(
+            F.min("received_at").alias("since"), F.max("received_at").alias("last_heard_at")
         )
-        is_back = F.col("back_at").isNotNull()
-        by_time = Window.partitionBy("device_id").orderBy("last_heard_at")
-        silences = (
-            last_arrivals.unionByName(periods)
-            .withColumnRenamed("received_at", "last_heard_at")
-            .withColumn("back_at", F.lead("since").over(by_time))
-            .withColumn("offline_at", F.col("last_heard_at") + MAX_SILENCE)
-            .withColumn("is_notice", F.coalesce("back_at", _clock(periods)) > F.col("offline_at"))
-            .where(F.col("is_notice") | ~is_back)
-        )
-        _settle(table, silences, is_back, batch_id)
+
+        def find_silences(held: DataFrame) -> DataFrame:
+            by_time = Window.partitionBy("device_id").orderBy("last_heard_at")
+            return (
+                held.selectExpr("device_id", "last_heard_at AS since", "last_heard_at")
+                .unionByName(heard.drop("window"))
+                .withColumn("back_at", F.lead("since").over(by_time))
+                .withColumn("offline_at", F.col("last_heard_at") + MAX_SILENCE)
+                .withColumn("is_notice", F.coalesce("back_at", clock) > deadline)
+                .withColumn("is_final", F.col("back_at").isNotNull())
+                .where("is_notice OR NOT is_final")
+            )
+
+        is_due = ~F.col("is_notice") & (clock > deadline)
+        revise(table, affected_rows(table, batch, ["device_id"], is_due), find_silences, batch.number)

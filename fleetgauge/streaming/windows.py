@@ -4,28 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.clock import HOUR, hour_start, utc_date
-from fleetgauge.functions.quality import MAX_CLOCK_LEAD
-from fleetgauge.operators.summaries import VALUE_STATS, value_stats
+from fleetgauge.operators.summaries import merged_value_stats, value_stats
 from fleetgauge.sources.stored_table import StoredTable
-from fleetgauge.streaming.job import (
-    ARRIVAL_SLACK,
-    MAX_LATENESS,
-    TimelyJob,
-    thin_out_copies,
-    with_watermark,
-)
-
-_WINDOW = ("metric", "window_start", "window_end", "window_date")
+from fleetgauge.streaming.intake import Batch
+from fleetgauge.streaming.job import MAX_LATENESS, TimelyJob
 
 
 class HourlyStats(TimelyJob):
     """Keeps a table of every metric's hours, those that are still open included.
 
-    Each batch upserts the windows that it changed. Spark releases a window's state once the
-    watermark shows that no timely reading can fall into it.
+    Each batch is summed and added to the dates that a timely reading can fall on. Earlier dates are
+    never read or written again.
     """
 
     schema = (
@@ -37,28 +28,16 @@ class HourlyStats(TimelyJob):
     def read(self) -> DataFrame:
         return self.table().read().drop("window_date")
 
-    def _start_timely(self, readings: DataFrame) -> StreamingQuery:
-        # The newest reading may be dated a little ahead, and the next one as late as allowed.
-        delay = MAX_CLOCK_LEAD + MAX_LATENESS + ARRIVAL_SLACK
-        needed = thin_out_copies(readings.select("reading_id", "metric", "ts", "value"))
-        changed_windows = (
-            with_watermark(needed, "ts", "measured", delay)
-            .dropDuplicates(["reading_id", "measured"])
-            .withColumn("window_start", hour_start(F.col("ts")))
-            .groupBy("metric", "window_start", F.window("measured", "1 hour"))
-            .agg(*value_stats())
+    def _merge(self, table: StoredTable, batch: Batch) -> None:
+        first_date = (batch.earliest - MAX_LATENESS).date().isoformat()
+        open_dates = [date for date in table.partitions() if date >= first_date]
+        added = batch.rows.groupBy("metric", hour_start(F.col("ts")).alias("window_start"))
+        windows = (
+            added.agg(*value_stats())
+            .unionByName(table.read(open_dates).drop("window_end", "window_date"))
+            .groupBy("metric", "window_start")
+            .agg(*merged_value_stats())
             .withColumn("window_end", F.col("window_start") + HOUR)
             .withColumn("window_date", utc_date(F.col("window_start")))
-            .drop("window")
         )
-        return self._update_table(changed_windows, _upsert)
-
-
-def _upsert(table: StoredTable, changed_windows: DataFrame, batch_id: int) -> None:
-    table.merge(changed_windows, _newest, batch_id)
-
-
-def _newest(windows: DataFrame) -> DataFrame:
-    """A window only gains readings, so its newest version is the one with the most."""
-    stats = F.max_by(F.struct(*VALUE_STATS), "n_readings").alias("stats")
-    return windows.groupBy(*_WINDOW).agg(stats).select(*_WINDOW, "stats.*")
+        table.replace(windows, batch.number, open_dates)

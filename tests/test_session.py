@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-from types import SimpleNamespace
-
 import pytest
 
-from fleetgauge.session import overridden, stream_settings
+from fleetgauge.operators.props import parse_props
+from fleetgauge.queries import ingest
+from fleetgauge.session import ALLOW_REPEATED_JSON_KEYS, overridden
+from tests.rows import table
 
 PARTITIONS = "spark.sql.shuffle.partitions"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
-
-def session(master, settings=()):
-    context = SimpleNamespace(master=master, defaultParallelism=4)
-    return SimpleNamespace(conf={PARTITIONS: "200", **dict(settings)}, sparkContext=context)
-
-
-def test_streams_on_a_cluster_keep_state_on_disk_unless_told_otherwise():
-    assert "RocksDB" in stream_settings(session("yarn"))[STATE_STORE]
-    assert stream_settings(session("yarn", {STATE_STORE: "own.Store"}))[STATE_STORE] == "own.Store"
 
 
-def test_only_a_single_machine_limits_state_partitions_to_its_cores():
-    assert stream_settings(session("local[4]"))[PARTITIONS] == "4"
-    assert stream_settings(session("yarn"))[PARTITIONS] == "200"
+def test_a_job_prepares_its_session_for_json_but_an_operator_changes_nothing(spark, odd_dir):
+    with overridden(spark, {ALLOW_REPEATED_JSON_KEYS: "false"}):
+        with pytest.raises(RuntimeError, match=ALLOW_REPEATED_JSON_KEYS):
+            parse_props(table(spark, "readings", []))
+        assert not ingest.parse_props(spark, odd_dir).where("rssi = 5").isEmpty()
 
 
 def test_overridden_settings_are_restored_after_an_error(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -10,17 +11,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fleetgauge.queries import streams
 from fleetgauge.sources.tables import read_stream, read_tables
 from fleetgauge.streaming.breaches import RuleBreaches
 from fleetgauge.streaming.failure_context import FailureContext
 from fleetgauge.streaming.ingest import Deduplicator
-from fleetgauge.streaming.job import thin_out_copies
 from fleetgauge.streaming.latest_state import LatestState
-from fleetgauge.streaming.settling import FINAL, OPEN, OfflineNotices, Sessions, ThresholdAlerts
+from fleetgauge.streaming.open_rows import FINAL, OPEN, current_rows
+from fleetgauge.streaming.settling import OfflineNotices, Sessions, ThresholdAlerts
 from fleetgauge.streaming.windows import HourlyStats
 from tests.comparison import assert_matches_sql, run_sql
 from tests.odd_fleet import as_arrow
-from tests.rows import at, column, reading, tuples
+from tests.rows import at, column, reading, rows_on_disk, tuples
 from tests.stops import stopped_at_commit
 
 
@@ -50,10 +52,6 @@ def store(tmp_path):
     return str(tmp_path / "store")
 
 
-def state_sizes(query):
-    return sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
-
-
 def failure(work_order_id, device_id, opened_at):
     return (work_order_id, device_id, "failure", opened_at, None, None)
 
@@ -90,21 +88,64 @@ def test_ids_are_remembered_across_a_restart_and_forgotten_later(spark, inbox, s
     first = reading(1, None, received_at=at())
     Deduplicator(spark, store).run(inbox.deliver(first))
     inbox.deliver(first, reading(2, at(days=9000), received_at=at(hours=1)))
-    (query,) = Deduplicator(spark, store).run(inbox.deliver(reading(3, at(hours=2))))
+    Deduplicator(spark, store).run(inbox.deliver(reading(3, at(hours=2))))
     assert column(Deduplicator(spark, store).read(), "reading_id") == [1, 2, 3]
-    assert state_sizes(query) == [2]
+    assert column(Deduplicator(spark, store).intake().remembered().read(), "reading_id") == [3]
+
+
+@pytest.mark.parametrize("minutes, passed, overdue", [(10, [1, 2], [3]), (16, [1, 2, 3], [])])
+def test_a_file_beyond_the_slack_is_set_aside(spark, inbox, store, minutes, passed, overdue):
+    inbox.deliver(reading(1, at(minutes=16)))
+    job = Deduplicator(spark, store, slack=timedelta(minutes=minutes))
+    job.run(inbox.deliver(reading(2, at(minutes=6)), reading(3, at(), props="{}")))
+    assert column(job.read(), "reading_id") == passed
+    assert tuples(job.intake().overdue().read()) == [reading(n, at(), props="{}") for n in overdue]
 
 
-def test_a_flood_of_copies_shrinks_to_one_per_task_before_the_shuffle(spark):
-    flood = spark.range(0, 90_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) reading_id")
-    thinned = thin_out_copies(flood)
-    assert (thinned.count(), thinned.distinct().count()) == (60_002, 60_001)
+def test_a_job_follows_an_inbox_and_resumes_from_its_store(spark, tmp_path, inbox, store):
+    for n_sent in (1, 2):
+        inbox.deliver(*(reading(number, at()) for number in range(n_sent)))
+        passed = streams.stream_deduplicate(spark, "unused", store, inbox=str(tmp_path))
+        assert passed.count() == n_sent
+
+
+@pytest.mark.parametrize("job_type", [Sessions, ThresholdAlerts, OfflineNotices, LatestState])
+def test_a_small_batch_writes_a_small_part_of_a_large_state(spark, inbox, store, job_type):
+    job = job_type(spark, store)
+    job.run(inbox.deliver(*(reading(n, at(), device_id=n) for n in range(2000))))
+    before = set(job.table().folders())
+    job.run(inbox.deliver(reading(-1, at(minutes=1), device_id=7)))
+    assert rows_on_disk(f"{store}/table") > 2000
+    assert 1 <= sum(map(rows_on_disk, set(job.table().folders()) - before)) <= 3
+
+
+def test_disk_use_stays_bounded_over_many_batches(spark, inbox, store):
+    for hour in range(20):
+        inbox.deliver(*(reading(100 * hour + n, at(hours=hour), device_id=n) for n in range(50)))
+    job = LatestState(spark, store)
+    job.run(inbox.stream)
+    assert set(column(job.read(), "ts")) == {at(hours=19)} and rows_on_disk(store) <= 9 * 50
+
+
+def test_a_flood_of_copies_shrinks_to_one_per_task_before_the_shuffle(spark, store, capsys):
+    flood = spark.range(0, 90_000, numPartitions=2).selectExpr(
+        "if(id % 3 = 0, -1, id) AS reading_id",
+        "string(reading_id) AS props",
+        "reading_id / 2 AS value",
+        "timestamp_ntz'2024-03-24' AS received_at",
+    )
+    with Deduplicator(spark, store).intake().admit(flood, 0) as batch:
+        assert batch.rows.count() == 60_001
+        batch.rows.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*partial_first", plan)
+    assert not re.search("Arrow|Python|SortAggregate", plan)
 
 
 def test_a_job_with_an_interval_keeps_running(spark, inbox, store):
     job = Deduplicator(spark, store, every=timedelta(milliseconds=100))
     assert job.read().isEmpty()
-    (query,) = job.start(inbox.stream)
+    query = job.start(inbox.stream)
     try:
         inbox.deliver(reading(1, at()))
         query.processAllAvailable()
@@ -120,10 +161,13 @@ def test_a_clock_far_ahead_costs_no_timely_reading_and_old_windows_go(spark, inb
     inbox.deliver(reading(4, at(days=2, microseconds=-1), received_at=now))
     inbox.deliver(reading(5, at(days=2), received_at=now), reading(6, None, received_at=now))
     job = HourlyStats(spark, store)
-    windows, _ = job.run(inbox.stream)
+    job.run(inbox.stream)
     assert column(job.read(), "window_start") == [at(), at(days=2), at(days=3)]
-    assert column(job.set_aside(), "reading_id") == [2, 4, 6]
-    assert state_sizes(windows) == [2, 2]
+    assert column(job.set_aside().read(), "reading_id") == [2, 4, 6]
+    assert column(job.intake().remembered().read(), "reading_id") == [2, 3, 4, 5, 6]
+    closed = job.table().folders([str(at().date())])
+    job.run(inbox.deliver(reading(7, at(days=3, hours=1))))
+    assert closed and job.table().folders([str(at().date())]) == closed
 
 
 def test_arrivals_dated_before_1970_are_not_taken_for_late(spark, tmp_path, inbox):
@@ -146,7 +190,7 @@ def test_a_late_reading_joins_two_sessions(spark, inbox, store):
     job.run(inbox.deliver(reading(1, at(days=-2)), reading(2, at()), reading(3, at(hours=1))))
     assert column(job.read(), "n_readings") == [1, 1, 1]
     job.run(inbox.deliver(reading(4, at(minutes=30), received_at=at(days=1, minutes=30))))
-    assert tuples(job.table().read(), "first_ts", "last_ts", "n_readings", "status") == [
+    assert tuples(current_rows(job.table()), "first_ts", "last_ts", "n_readings", "status") == [
         (at(days=-2), at(days=-2), 1, FINAL),
         (at(), at(hours=1), 3, OPEN),
     ]
@@ -159,7 +203,7 @@ def test_a_late_reading_takes_the_place_of_an_alert(spark, inbox, store):
     assert tuples(job.read(), "reading_id", "previous_value") == [(2, 15.0)]
     job.run(inbox.deliver(reading(1, at(hours=1), 250.0, received_at=at(hours=9))))
     assert tuples(job.read(), "reading_id", "previous_value") == [(1, 15.0)]
-    assert column(job.table().read(), "reading_id") == [-5, 1, 2]
+    assert column(current_rows(job.table()), "reading_id") == [-5, 1, 2]
 
 
 def test_a_notice_is_given_before_the_device_returns_and_completed_after(spark, inbox, store):
@@ -184,6 +228,14 @@ def test_failures_find_their_readings_whichever_stream_runs_ahead(spark, tmp_pat
         for delivery in ([rows, [], [], []] if name == leader else [[], [], rows, []]):
             inboxes[name].deliver(*delivery)
     job = FailureContext(spark, store)
-    (query,) = job.run(inboxes["readings"].stream, inboxes["work_orders"].stream)
+    job.run(inboxes["readings"].stream, inboxes["work_orders"].stream)
     assert tuples(job.read(), "work_order_id", "reading_id") == [(1, 1), (1, 2), (2, None)]
-    assert state_sizes(query) == [0, 1]
+    assert tuples(current_rows(job.table()), "work_order_id", "reading_id", "status") == [
+        (1, 1, FINAL),
+        (1, 2, FINAL),
+        (2, None, OPEN),
+    ]
+    inboxes["work_orders"].deliver((3, 1, "cleaning", at(days=9), None, None))
+    job.run(inboxes["readings"].deliver(reading(10, at(days=9))), inboxes["work_orders"].stream)
+    assert tuples(job.table().read([FINAL]), "work_order_id", "reading_id")[2:] == [(2, None)]
+    assert column(job.held_readings().read(), "reading_id") == [10]
