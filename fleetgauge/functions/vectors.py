@@ -29,15 +29,11 @@ def nearest_center(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(vectors[at], centers).argmin(axis=1) for at in chunks])
 
 
-def spread_centers(sample: np.ndarray, n_centers: int, passes: int = 8) -> np.ndarray:
-    """At most ``n_centers`` distinct centers that follow the density of ``sample``."""
-    centers = np.unique(np.random.default_rng(0).permutation(sample)[:n_centers], axis=0)
-    for _ in range(passes):
-        _, cells, sizes = np.unique(
-            nearest_center(sample, centers), return_inverse=True, return_counts=True
-        )
-        centers = np.column_stack([np.bincount(cells, axis) / sizes for axis in sample.T])
-    return centers
+def border_distances(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For each vector and distinct center, at least how far away that center's cell is."""
+    squares = squared_distances(vectors, centers)
+    apart = np.sqrt(squared_distances(centers[squares.argmin(axis=1)], centers).clip(1e-12))
+    return (squares - squares.min(axis=1, keepdims=True)) / (2 * apart)
 
 
 def nearest_of_other_owners(
@@ -58,35 +54,3 @@ def nearest_of_other_owners(
         indexes[at, :found] = best
         distances[at, :found] = np.where(owners[at, None] == other_owners[best], np.inf, exact)
     return indexes, distances
-
-
-def correlations(
-    a: np.ndarray, b: np.ndarray, min_shared: int, min_span: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of ``a`` and of ``b``: how many columns both have, and Pearson's r over those.
-
-    NaN marks a missing value. The correlation is NaN for a pair that shares fewer than
-    ``min_shared`` columns, or of which either side spans less than ``min_span`` there.
-    """
-    in_a, in_b = np.isfinite(a).astype(float), np.isfinite(b).astype(float)
-    x, y = _centered(a, in_a), _centered(b, in_b)
-    shared = in_a @ in_b.T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        mean_x, mean_y = x @ in_b.T / shared, in_a @ y.T / shared
-        var_x = np.square(x) @ in_b.T / shared - np.square(mean_x)
-        var_y = in_a @ np.square(y).T / shared - np.square(mean_y)
-        result = (x @ y.T / shared - mean_x * mean_y) / np.sqrt(var_x * var_y)
-    result[shared < min_shared] = np.nan
-
-    # Where a side hardly varies, these differences cancel, so the pair is worked out directly.
-    is_flat = np.minimum(var_x - 1e-6 * mean_x**2, var_y - 1e-6 * mean_y**2) < min_span**2
-    for i, j in np.argwhere(is_flat & (shared >= min_shared)):
-        pair = np.stack([a[i], b[j]])[:, np.isfinite(a[i] + b[j])]
-        result[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).min() >= min_span else np.nan
-    return shared.astype(np.int64), result.clip(-1, 1)
-
-
-def _centered(values: np.ndarray, is_present: np.ndarray) -> np.ndarray:
-    filled = np.nan_to_num(values)
-    means = filled.sum(axis=1) / np.maximum(1, is_present.sum(axis=1))
-    return (filled - means[:, None]) * is_present

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import hour_start
-from fleetgauge.functions.vectors import correlations
+from fleetgauge.functions.clock import utc_date
+from fleetgauge.functions.pair_moments import PairMoments
 from fleetgauge.operators.readings import deduplicate_by_device, plausible
+from fleetgauge.operators.registry import at_sites
 from fleetgauge.plans.joins import lookup
+from fleetgauge.sources.scratch import materialize
 
 # A sensor that moves less than this over the shared hours has no correlation with anything.
 _MIN_SPAN = 1e-6
 
+_TILE = ("site_id", "low_block", "high_block")
 _PAIR = "device_a bigint, device_b bigint, site_id bigint, n_hours bigint, correlation double"
 
 
@@ -26,72 +32,75 @@ def correlated_sensors(
     min_hours: int = 24,
     min_correlation: float = 0.8,
     block_size: int = 512,
+    period_hours: int = 1024,
 ) -> DataFrame:
     """The pairs of a site's devices whose hourly means correlate over the hours that both have.
 
-    Hours are never joined with each other. Each device becomes one row with one mean per hour, a
-    site's devices are hashed into blocks of about ``block_size``, and a task multiplies two blocks
-    as matrices. However large the site, tasks stay small and only qualifying pairs become rows.
+    Hours are never joined with each other. A site's sensors are hashed into blocks of about
+    ``block_size``, and time is cut into periods. A task multiplies two blocks as matrices, one
+    period after the other. However large the site and however long the history, tasks stay small
+    and only qualifying pairs become rows.
     """
+    hour = F.unix_date(utc_date(F.col("ts"))) * 24 + F.hour("ts")
+    point = F.struct(F.pmod("hour", F.lit(period_hours)).alias("hours"), F.col("mean").alias("means"))
     curves = (
         deduplicate_by_device(plausible(readings, metric))
-        .groupBy("device_id", hour_start(F.col("ts")).alias("hour"))
+        .groupBy("device_id", hour.alias("hour"))
         .agg(F.avg("value").alias("mean"))
-        .groupBy("device_id")
-        .agg(
-            F.collect_list(F.struct("hour", "mean")).alias("curve"),
-            (F.max("mean") - F.min("mean")).alias("span"),
-        )
-        .where((F.size("curve") >= min_hours) & (F.col("span") >= _MIN_SPAN))
-    )
-    n_blocks = devices.groupBy("site_id").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    blocks = lookup(devices, n_blocks, "site_id", how="inner").select(
-        "device_id",
-        "site_id",
-        "n_blocks",
-        F.pmod(F.xxhash64("device_id"), F.col("n_blocks")).alias("block"),
+        .groupBy("device_id", F.floor(F.col("hour") / period_hours).alias("period"))
+        .agg(F.collect_list(point).alias("curve"))
     )
+    curves = materialize(at_sites(curves, devices), "curves")
+    n_blocks = F.ceil(F.count_distinct("device_id") / block_size).alias("n_blocks")
 
-    def pairs_of_two_blocks(rows: pa.Table) -> pa.Table:
-        return _correlated_pairs(rows, min_hours, min_correlation)
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = ([column.to_numpy(zero_copy_only=False) for column in batch] for batch in batches)
+        rows = (row for columns in arrays for row in zip(*columns))
+        for tile, own in groupby(rows, itemgetter(0, 1, 2)):
+            yield _pairs_of_tile(*tile, (row[3:] for row in own), min_hours, min_correlation)
 
     return (
-        curves.join(blocks, "device_id")
+        lookup(curves, curves.groupBy("site_id").agg(n_blocks), "site_id")
+        .withColumn("block", F.pmod(F.xxhash64("device_id"), F.col("n_blocks")))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("low_block", F.least("block", "other_block"))
         .withColumn("high_block", F.greatest("block", "other_block"))
-        .groupBy("site_id", "low_block", "high_block")
-        .applyInArrow(pairs_of_two_blocks, _PAIR)
+        .select(*_TILE, "period", "block", "device_id", "curve.hours", "curve.means")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "period")
+        .mapInArrow(correlate, _PAIR)
     )
 
 
-def _correlated_pairs(rows: pa.Table, min_hours: int, min_correlation: float) -> pa.Table:
-    ids, block = rows["device_id"].to_numpy(), rows["block"].to_numpy()
-    low_block, high_block = rows["low_block"][0].as_py(), rows["high_block"][0].as_py()
-    left, right, means = block == low_block, block == high_block, _by_device_and_hour(rows["curve"])
-    n_hours, correlation = correlations(means[left], means[right], min_hours, _MIN_SPAN)
-    qualifies = correlation >= min_correlation
+def _pairs_of_tile(
+    site_id: int,
+    low_block: int,
+    high_block: int,
+    curves: Iterable[tuple],
+    min_hours: int,
+    min_correlation: float,
+) -> pa.RecordBatch:
+    row_of, moments = {low_block: {}, high_block: {}}, PairMoments(_MIN_SPAN)
+    for _, of_period in groupby(curves, itemgetter(0)):
+        _, blocks, device_ids, hours, means = zip(*of_period)
+        for block, device_id in zip(blocks, device_ids):
+            row_of[block].setdefault(device_id, len(row_of[block]))
+        columns = np.unique(np.concatenate(hours))
+        sides = {block: np.full((len(rows), len(columns)), np.nan) for block, rows in row_of.items()}
+        for block, device_id, own_hours, own_means in zip(blocks, device_ids, hours, means):
+            sides[block][row_of[block][device_id], np.searchsorted(columns, own_hours)] = own_means
+        moments.add(sides[low_block], sides[high_block])
+
+    correlation = moments.correlations()
+    qualifies = (moments.n >= min_hours) & (correlation >= min_correlation)
     i, j = np.nonzero(np.triu(qualifies, 1) if low_block == high_block else qualifies)
-    return pa.table(
+    left, right = (np.fromiter(row_of[block], np.int64) for block in (low_block, high_block))
+    return pa.record_batch(
         {
-            "device_a": np.minimum(ids[left][i], ids[right][j]),
-            "device_b": np.maximum(ids[left][i], ids[right][j]),
-            "site_id": np.full(len(i), rows["site_id"][0].as_py(), np.int64),
-            "n_hours": n_hours[i, j],
+            "device_a": np.minimum(left[i], right[j]),
+            "device_b": np.maximum(left[i], right[j]),
+            "site_id": np.full(len(i), site_id, np.int64),
+            "n_hours": moments.n[i, j].astype(np.int64),
             "correlation": correlation[i, j],
         }
     )
-
-
-def _by_device_and_hour(curves: pa.ChunkedArray) -> np.ndarray:
-    """A matrix of the means, NaN where missing. Hours that only one device has are left out."""
-    curves = curves.combine_chunks()
-    device, points = pc.list_parent_indices(curves).to_numpy(), curves.flatten()
-    _, hour, n_devices = np.unique(
-        points.field("hour").to_numpy(), return_inverse=True, return_counts=True
-    )
-    is_shared = n_devices[hour] > 1
-    shared_hours, column = np.unique(hour[is_shared], return_inverse=True)
-    means = np.full((len(curves), len(shared_hours)), np.nan)
-    means[device[is_shared], column] = points.field("mean").to_numpy()[is_shared]
-    return means

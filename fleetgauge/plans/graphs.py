@@ -7,17 +7,15 @@ and joins leave them spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetgauge.plans.hot_keys import find_hot_keys
 from fleetgauge.plans.joins import lookup
-from fleetgauge.session import shuffle_partitions
+from fleetgauge.session import broadcast_max_bytes
 from fleetgauge.sources.scratch import materialize, release
 
-_HOPS_PER_PASS = 5
+_PATH = ("cost", "hops", "target", "next_node", "is_new")
+_BYTES_PER_PATH = 64
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -79,59 +77,32 @@ def shortest_paths(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """The cheapest path over undirected edges ``(a, b, cost)`` to any of ``targets`` ``(node)``.
 
     Costs must be positive. Each node that reaches a target gets its least
-    ``(cost, hops, target, next_node)``. Nodes whose path improved offer it to their neighbors
-    until none improves, however many hops that takes.
+    ``(cost, hops, target, next_node)``. The *frontier*, the nodes whose path has just improved,
+    offers it to their neighbors until none improves, however many hops that takes. A frontier that
+    is counted as small is broadcast, so the edges stay where they are.
     """
-    join_steps = _salted_join(materialize(_steps(edges, targets), "steps"))
-    paths = targets.select(
-        "node",
-        F.lit(0).cast("bigint").alias("cost"),
-        F.lit(0).alias("hops"),
-        F.col("node").alias("target"),
-        F.lit(None).cast("bigint").alias("next_node"),
-        F.lit(True).alias("is_new"),
+    steps = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)", "cost AS step_cost")
+    steps, outdated = materialize(steps, "steps"), []
+    paths = targets.selectExpr(
+        "node", "0L AS cost", "0 AS hops", "node AS target", "bigint(NULL) AS next_node", "true is_new"
     )
-    offer = _offer()
     while True:
-        for _ in range(_HOPS_PER_PASS):
-            paths = (
-                join_steps(paths)
-                .where("step_cost IS NULL OR is_new")
-                .groupBy("neighbor")
-                .agg(F.min(offer).alias("path"))
-                .selectExpr("neighbor AS node", "path.*")
-            )
-        paths = materialize(paths, "paths")
-        if paths.where("is_new").isEmpty():
+        counted = Observation()
+        paths = paths.observe(counted, F.count_if("is_new").alias("n_new"))
+        paths = materialize(paths, "paths", replacing=outdated)
+        if not counted.get["n_new"]:
+            release(steps)
             return paths.drop("is_new")
-
-
-def _steps(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each edge in both directions, and a step without cost by which a node keeps its path."""
-    moves = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)", "cost AS step_cost")
-    nodes = moves.select("node").union(targets.select("node")).distinct()
-    return moves.unionByName(nodes.withColumn("neighbor", F.col("node")), allowMissingColumns=True)
-
-
-def _salted_join(steps: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Joins paths with the steps from their node. A hub's steps are spread over many tasks."""
-    hubs = find_hot_keys(steps, ["node"])
-    if hubs is None:
-        return lambda paths: steps.join(paths, "node")
-    n_salts = F.when(hubs.condition, shuffle_partitions(steps.sparkSession)).otherwise(1)
-    salted = steps.withColumn("salt", F.pmod(F.hash("neighbor"), n_salts))
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    return lambda paths: salted.join(paths.withColumn("salt", every_salt), ["node", "salt"])
-
-
-def _offer() -> Column:
-    """The path that a step brings to its end. Of two equal paths, the one already held is less."""
-    kept = F.struct("cost", "hops", "target", "next_node", F.lit(False).alias("is_new"))
-    extended = F.struct(
-        (F.col("cost") + F.col("step_cost")).alias("cost"),
-        (F.col("hops") + 1).alias("hops"),
-        "target",
-        F.col("node").alias("next_node"),
-        F.lit(True).alias("is_new"),
-    )
-    return F.when(F.col("step_cost").isNull(), kept).otherwise(extended)
+        offers = _offers(steps, paths.where("is_new"), counted.get["n_new"])
+        # Of two equal paths the one already held is less, as it isn't new.
+        best = F.min(F.struct(*_PATH)).alias("path")
+        both, outdated = paths.withColumn("is_new", F.lit(False)).union(offers), [paths]
+        paths = both.groupBy("node").agg(best).select("node", "path.*")
+
+
+def _offers(steps: DataFrame, frontier: DataFrame, n_nodes: int) -> DataFrame:
+    if n_nodes * _BYTES_PER_PATH <= broadcast_max_bytes(steps.sparkSession):
+        taken = steps.join(F.broadcast(frontier), "node")
+    else:
+        taken = lookup(steps, frontier, "node", how="inner")
+    return taken.selectExpr("neighbor", "cost + step_cost", "hops + 1", "target", "node", "true")

@@ -33,7 +33,8 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     state = own = materialize(own, "ancestors")
     distance, n_ancestors = 1, _ancestors(state).count()
     while n_ancestors:
-        state = materialize(_double(state, distance, measures), "ancestors")
+        outdated = [] if state is own else [state]
+        state = materialize(_double(state, distance, measures), "ancestors", replacing=outdated)
         distance, n_before, n_ancestors = 2 * distance, n_ancestors, _ancestors(state).count()
         # Once the ancestors stop dwindling they are exactly the nodes on loops.
         if n_ancestors == n_before and distance >= n_ancestors:

@@ -1,8 +1,10 @@
 """The nearest neighbors of every vector in a table, without comparing all pairs.
 
-Space is divided into cells around centers. A first search in a vector's own cell gives a radius
-that holds its neighbors; it then visits only the cells whose border cuts into that radius.
-Crowded cells are split into blocks, so a task never holds more than one block of vectors.
+Space is divided into regions around centers, and each region into cells around offsets from its
+center. So ``m`` centers and ``m`` offsets make ``m * m`` cells, and a trillion vectors need fewer
+than a thousand of each. A first search in a vector's own cell gives a radius that holds its
+neighbors; it then visits only the cells whose border cuts into that radius. Crowded cells are
+split into blocks, so a task never holds more than one block of vectors.
 """
 
 from __future__ import annotations
@@ -12,23 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.vectors import (
+    border_distances,
     nearest_center,
     nearest_of_other_owners,
     row_chunks,
-    spread_centers,
-    squared_distances,
 )
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import no_rows
 
-# These bound what is sampled and broadcast, whatever the size of the table.
-_MAX_CELLS = 16_384
-_SAMPLED_PER_CELL = 16
+_SAMPLED_PER_CENTER = 256
 
 _PAIR = "owner bigint, item bigint, other_owner bigint, other_item bigint, distance double"
 
@@ -39,8 +39,7 @@ def nearest_neighbors(
     """For each ``(owner, item, vector)``, its ``k`` nearest vectors of other owners, by rank.
 
     A cell is visited if its border lies within ``reach`` times the first radius. With 1 the search
-    is exact; less skips the cells that the radius barely touches. A table of at most
-    ``block_size`` vectors has nothing to gain from that. Reported distances are always exact.
+    is exact; less skips the cells that the radius barely touches. Distances are always exact.
     """
     spark = points.sparkSession
     points = materialize(points.select("owner", "item", "vector"), "points")
@@ -48,9 +47,11 @@ def nearest_neighbors(
     if not n_points:
         return no_rows(spark, f"{_PAIR}, rank_no int")
 
-    reach = reach if n_points > block_size else 1.0
-    centers = spark.sparkContext.broadcast(_choose_centers(points, n_points))
-    members = materialize(_assign_cells(points, centers), "cells")
+    n_centers = math.ceil(n_points**0.25 / math.sqrt(2))
+    sample = points.sample(min(1.0, n_centers * _SAMPLED_PER_CENTER / n_points), seed=3)
+    centers = _k_means(sample, n_centers)
+    offsets = _k_means(_off_center(sample, centers), n_centers)
+    members = materialize(_assign_cells(points, centers, offsets), "cells", replacing=[points])
     blocks = F.broadcast(
         members.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     )
@@ -62,7 +63,7 @@ def nearest_neighbors(
         F.sequence(F.lit(0), F.col("n_blocks") - 1)
     )
     visitors = (
-        _plan_visits(members, centers, k, reach)
+        _plan_visits(members, centers, offsets, k, reach)
         .withColumn("cell", F.explode("cells"))
         .join(blocks, "cell")
         .select("cell", F.explode(blocks_to_visit).alias("block"), *points.columns, "radius")
@@ -75,17 +76,28 @@ def nearest_neighbors(
     )
 
 
-def _choose_centers(points: DataFrame, n_points: int) -> np.ndarray:
-    n_cells = min(_MAX_CELLS, math.ceil(math.sqrt(n_points) / 2))
-    fraction = min(1.0, n_cells * _SAMPLED_PER_CELL / n_points)
-    sample = points.sample(fraction, seed=3).select("vector").collect()
-    return spread_centers(np.array([row.vector for row in sample]), n_cells)
+def _k_means(points: DataFrame, n_centers: int) -> np.ndarray:
+    """Distinct centers that follow the density of ``points``; they need not have settled."""
+    k_means = KMeans(k=max(2, n_centers), initMode="random", maxIter=5, seed=3)
+    model = k_means.fit(points.select(array_to_vector("vector").alias("features")))
+    return np.unique(model.clusterCenters(), axis=0)
 
 
-def _assign_cells(points: DataFrame, centers: Broadcast) -> DataFrame:
+def _off_center(points: DataFrame, centers: np.ndarray) -> DataFrame:
+    @F.pandas_udf("array<double>")
+    def rest_of(column: pd.Series) -> pd.Series:
+        vectors = np.stack(column)
+        return pd.Series(list(vectors - centers[nearest_center(vectors, centers)]))
+
+    return points.select(rest_of("vector").alias("vector"))
+
+
+def _assign_cells(points: DataFrame, centers: np.ndarray, offsets: np.ndarray) -> DataFrame:
     @F.pandas_udf("bigint")
-    def cell_of(vectors: pd.Series) -> pd.Series:
-        return pd.Series(nearest_center(np.stack(vectors), centers.value))
+    def cell_of(column: pd.Series) -> pd.Series:
+        vectors = np.stack(column)
+        region = nearest_center(vectors, centers)
+        return pd.Series(region * len(offsets) + nearest_center(vectors - centers[region], offsets))
 
     return points.withColumn("cell", cell_of("vector"))
 
@@ -102,21 +114,26 @@ def _nearest(
     )
 
 
-def _plan_visits(members: DataFrame, centers: Broadcast, k: int, reach: float) -> DataFrame:
+def _plan_visits(
+    members: DataFrame, centers: np.ndarray, offsets: np.ndarray, k: int, reach: float
+) -> DataFrame:
     """Give each member the ``radius`` found in its own block, and the ``cells`` to visit."""
 
+    def cells_within(vectors: np.ndarray, limits: np.ndarray, home: int) -> list[list[int]]:
+        is_near = border_distances(vectors, centers) < limits[:, None]
+        cells = [{home} for _ in vectors]
+        for region in np.flatnonzero(is_near.any(axis=0)):
+            (visitors,) = is_near[:, region].nonzero()
+            to_cells = border_distances(vectors[visitors] - centers[region], offsets)
+            for visitor, is_visited in zip(visitors, to_cells < limits[visitors, None]):
+                cells[visitor].update(region * len(offsets) + np.flatnonzero(is_visited))
+        return list(map(sorted, cells))
+
     def plan(block: pd.DataFrame) -> pd.DataFrame:
         home, vectors = block["cell"].iat[0], np.stack(block["vector"])
-        radius = _nearest(block, block, k)[1].max(axis=1)
-        apart = np.linalg.norm(centers.value - centers.value[home], axis=1)
-        apart[home] = 1.0
-        cells = []
-        for at in row_chunks(len(block), len(apart)):
-            squares = squared_distances(vectors[at], centers.value)
-            to_border = (squares - squares[:, [home]]) / (2 * apart)
-            is_visited = to_border < reach * radius[at, None]
-            is_visited[:, home] = True
-            cells.extend(map(np.flatnonzero, is_visited))
+        radius, cells = _nearest(block, block, k)[1].max(axis=1), []
+        for at in row_chunks(len(block), len(centers) + len(offsets)):
+            cells += cells_within(vectors[at], reach * radius[at], home)
         return block.drop(columns="cell").assign(radius=radius, cells=cells)
 
     schema = "owner bigint, item bigint, vector array<double>, block bigint"

@@ -7,11 +7,12 @@ import random
 
 import pytest
 
+from fleetgauge.functions.pair_moments import PairMoments
 from fleetgauge.operators.correlation import correlated_sensors
 from fleetgauge.sources.tables import read_tables
 from tests.comparison import assert_matches_sql
 from tests.odd_fleet import write_tables
-from tests.rows import at, device, reading
+from tests.rows import at, device, reading, table, tuples
 
 
 def temperature(dice, device_id, hour):
@@ -25,8 +26,8 @@ def temperature(dice, device_id, hour):
     return math.sin(hour) + dice.gauss(20, device_id / 60) if is_reported else None
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 512])
-def test_the_size_of_blocks_does_not_change_the_pairs(spark, tmp_path, block_size):
+@pytest.mark.parametrize("block_size, hours", [(1, 1024), (7, 1), (512, 16), (512, 1024)])
+def test_blocks_and_periods_do_not_change_the_pairs(spark, tmp_path, block_size, hours):
     dice = random.Random(3)
     tables = {
         "devices": [device(n, site_id=1 if n < 30 else dice.choice([2, None])) for n in range(40)],
@@ -38,6 +39,25 @@ def test_the_size_of_blocks_does_not_change_the_pairs(spark, tmp_path, block_siz
     }
     data_dir = write_tables(tmp_path, tables)
     readings, devices = read_tables(spark, data_dir, "readings", "devices")
-    pairs = correlated_sensors(readings, devices, block_size=block_size).toArrow()
+    pairs = correlated_sensors(readings, devices, block_size=block_size, period_hours=hours)
+    pairs = pairs.toArrow()
     assert len(pairs) > 100
     assert_matches_sql(pairs, "sensor_correlation", data_dir)
+
+
+def test_matrices_stay_narrow_over_years_of_hours(spark, monkeypatch):
+    def add_if_narrow(moments, left, right):
+        if left.shape[1] > 1024:
+            raise MemoryError
+        add(moments, left, right)
+
+    add, n_hours = PairMoments.add, 3 * 365 * 24
+    monkeypatch.setattr(PairMoments, "add", add_if_narrow)
+    rows = [
+        reading(2 * hour + n, at(hours=hour), n * math.sin(hour / 900), n, "temperature")
+        for n in (1, 2)
+        for hour in range(n_hours)
+    ]
+    devices = table(spark, "devices", [device(1), device(2)])
+    pairs = correlated_sensors(table(spark, "readings", rows), devices)
+    assert tuples(pairs) == [(1, 2, 1, n_hours, pytest.approx(1))]
