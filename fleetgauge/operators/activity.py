@@ -20,7 +20,7 @@ from fleetgauge.operators.readings import SERIES, SERIES_ORDER, timed, usable
 from fleetgauge.operators.registry import at_sites
 from fleetgauge.plans.joins import lookup
 from fleetgauge.plans.ordered import ordered
-from fleetgauge.plans.ranks import median_term, percentile, ranked
+from fleetgauge.plans.ranks import percentile, ranked
 from fleetgauge.plans.scans import Count, Max, Previous, Span, Sum
 from fleetgauge.sources.scratch import materialize
 
@@ -105,6 +105,7 @@ def availability(readings: DataFrame, devices: DataFrame) -> DataFrame:
         .withColumn("seconds", (F.col("ts") - time_literal(start)).cast("bigint"))
         .withColumn("slot", F.expr("seconds div report_seconds"))
         .where(slot < n_slots)
+        .select("device_id", "ts", "slot")
     )
     filled = (
         ordered(slots, ["device_id"], ["ts"], distinct=True, sample_from=in_period)
@@ -167,7 +168,7 @@ def delivery_lag(readings: DataFrame, devices: DataFrame) -> DataFrame:
     A reading is out of order if one of its series that was measured later arrived earlier.
     """
     ts, received_at, group = F.col("ts"), F.col("received_at"), ("model", "received_date")
-    believed = readings.where(has_plausible_clock())
+    believed = readings.where(has_plausible_clock()).select(*SERIES, "received_at", *SERIES_ORDER)
     # Simultaneous arrivals are sorted by ts, so they can't overtake each other.
     deliveries = (
         ordered(believed, SERIES, ["received_at", *SERIES_ORDER], distinct=True)
@@ -196,20 +197,23 @@ def delivery_lag(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def clock_offsets(
-    readings: DataFrame, tolerance: timedelta = timedelta(minutes=1), min_readings: int = 5
+    readings: DataFrame, tolerance: timedelta = timedelta(minutes=1), min_deliveries: int = 5
 ) -> DataFrame:
     """The devices whose clock is off by more than ``tolerance``; a positive offset runs ahead.
 
-    Most readings arrive within seconds, so the median of ``ts - received_at`` is the clock's error
-    and isn't moved by a late batch or a wild date.
+    Buffers and backlogs only ever make readings look old. So each delivery is judged by its newest
+    reading, and a device by the 80th percentile of its deliveries. That is its clock's error as
+    long as a fifth of them are prompt, and fewer than a fifth are dated wildly ahead.
     """
-    offsets = timed(readings).withColumn(
-        "offset", seconds_between(F.col("received_at"), F.col("ts"))
+    deliveries = (
+        timed(readings)
+        .groupBy("device_id", "received_at")
+        .agg(seconds_between(F.col("received_at"), F.max("ts")).alias("offset"))
     )
     return (
-        ranked(offsets, ["device_id"], "offset", "reading_id")
+        ranked(materialize(deliveries, "deliveries"), ["device_id"], "offset", "received_at")
         .rows.groupBy("device_id")
-        .agg(F.count("*").alias("n_readings"), F.sum(median_term("offset")).alias("offset_seconds"))
-        .where(F.col("n_readings") >= min_readings)
+        .agg(F.count("*").alias("n_deliveries"), percentile("offset", 80).alias("offset_seconds"))
+        .where(F.col("n_deliveries") >= min_deliveries)
         .where(F.abs("offset_seconds") > tolerance.total_seconds())
     )

@@ -11,7 +11,7 @@ from fleetgauge.functions.clock import DAY, EPOCH, seconds_between, time_literal
 from fleetgauge.functions.quality import finite_or_null, has_plausible_clock
 from fleetgauge.operators.activity import MAX_SILENCE
 from fleetgauge.operators.alerts import ALERT_LIMIT, crosses_above
-from fleetgauge.operators.readings import SERIES, SERIES_ORDER, last_arrival, plausible
+from fleetgauge.operators.readings import MEASUREMENT, SERIES, SERIES_ORDER, last_arrival, plausible
 from fleetgauge.plans.ordered import ordered
 from fleetgauge.plans.scans import Count, Nearest, Previous, Span
 
@@ -58,7 +58,7 @@ def _device_days(readings: DataFrame, limit: float) -> DataFrame:
     value = F.col("value")
     timed_value = F.when(F.col("ts").isNotNull(), value)
     is_alert = crosses_above(timed_value, F.col("previous_value"), limit)
-    cleaned = readings.withColumn("value", finite_or_null(value))
+    cleaned = readings.select(*MEASUREMENT, "received_at").withColumn("value", finite_or_null(value))
     return (
         ordered(cleaned, SERIES, SERIES_ORDER, distinct=True)
         .scan(previous_value=Nearest(timed_value, Span.BEFORE))
@@ -83,7 +83,7 @@ def battery_outlook(
     slope since then; ``days_left`` is null for a battery that isn't draining.
     """
     ts, slope = F.col("ts"), F.col("slope_per_day")
-    charges = plausible(readings, "battery").where(has_plausible_clock())
+    charges = plausible(readings, "battery").where(has_plausible_clock()).select(*MEASUREMENT)
     is_swap = F.col("value") - F.col("previous.value") > swap_jump
     days = seconds_between(time_literal(EPOCH), ts) / DAY.total_seconds()
     return (
@@ -112,6 +112,8 @@ def model_reliability(
 
     A failure is often reported twice, so a device's reports at most ``same_failure`` apart count
     as one. It is repaired once all of them are closed; a closing before the opening is ignored.
+    Models are named in lower case without outer spaces. Devices without one count under null, as do
+    those that failed but aren't registered.
     """
     opened_at, closed_at = F.col("opened_at"), F.col("closed_at")
     reports = work_orders.where("kind = 'failure' AND device_id IS NOT NULL")
@@ -132,8 +134,8 @@ def model_reliability(
         )
     )
     return (
-        devices.join(per_device, "device_id", "left")
-        .groupBy("model")
+        devices.join(per_device, "device_id", "full")
+        .groupBy(F.nullif(F.lower(F.trim("model")), F.lit("")).alias("model"))
         .agg(
             F.count("*").alias("n_devices"),
             F.count("failures").alias("n_failed_devices"),

@@ -6,11 +6,18 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import HOUR, MICROSECOND, hour_start, interval_text, utc_date
-from fleetgauge.functions.quality import finite_or_null
+from fleetgauge.functions.clock import (
+    HOUR,
+    MICROSECOND,
+    hour_start,
+    interval_text,
+    seconds_between,
+    utc_date,
+)
+from fleetgauge.functions.quality import finite_or_null, has_plausible_clock
 from fleetgauge.operators.readings import (
     SERIES,
     deduplicate,
@@ -67,7 +74,8 @@ def window_stats(
     slide = slide or size
     pane_size = MICROSECOND * math.gcd(size // MICROSECOND, slide // MICROSECOND)
     pane = F.window("ts", interval_text(pane_size))
-    stats = deduplicate(timed(readings)).groupBy("metric", pane).agg(*value_stats())
+    distinct = deduplicate(timed(readings).select("reading_id", "metric", "ts", "value"))
+    stats = distinct.groupBy("metric", pane).agg(*value_stats())
     if slide != size:
         window = F.window("start", interval_text(size), interval_text(slide))
         panes = stats.withColumn("start", F.col("window.start")).drop("window")
@@ -119,29 +127,43 @@ def fleet_rollup(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def site_peak_demand(readings: DataFrame, devices: DataFrame) -> DataFrame:
+def site_peak_demand(readings: DataFrame, devices: DataFrame, max_gap_hours: int = 3) -> DataFrame:
     """The hour of each UTC day in which a site's meters together drew the most power.
 
     Supply is sized and billed by this coincident peak, not by the sum of the meters' own peaks.
+    A meter that skips up to ``max_gap_hours`` still draws power, so those hours are interpolated.
+    ``n_meters`` counts the meters in the peak, and ``n_bridged`` the interpolated ones among them.
     ``load_factor`` is the day's mean demand over its peak. The earliest hour wins a tie.
     """
+    hour, mean, step, demand = F.col("hour"), F.col("mean"), F.col("step"), F.col("demand")
+    by_time = Window.partitionBy("device_id").orderBy("hour")
+    apart = (seconds_between(hour, F.lead(hour).over(by_time)) / HOUR.total_seconds()).cast("int")
+    n_skipped = F.when(F.col("apart") <= max_gap_hours + 1, F.col("apart") - 1).otherwise(0)
     per_meter = (
-        deduplicate_by_device(plausible(readings, "power"))
+        deduplicate_by_device(plausible(readings, "power").where(has_plausible_clock()))
         .groupBy("device_id", hour_start(F.col("ts")).alias("hour"))
         .agg(F.avg("value").alias("mean"))
+        .withColumns({"apart": apart, "rise": F.lead(mean).over(by_time) - mean})
+        .withColumn("step", F.explode(F.sequence(F.lit(0), n_skipped)))
+        .withColumn("hour", hour + step * F.lit(HOUR))
+        .withColumn("mean", mean + F.zeroifnull(F.col("rise") * step / F.col("apart")))
     )
-    hour, demand = F.col("hour"), F.col("demand")
+    peak = F.struct(hour.alias("peak_hour"), demand.alias("peak_power"), "n_meters", "n_bridged")
     return (
         at_sites(per_meter, devices)
         .groupBy("site_id", "hour")
-        # Equal demands must tie whatever the order in which they were added up.
-        .agg(F.round(F.sum("mean"), 6).alias("demand"))
+        .agg(
+            # Equal demands must tie whatever the order in which they were added up.
+            F.round(F.sum(mean), 6).alias("demand"),
+            F.count("*").alias("n_meters"),
+            F.count_if(step > 0).alias("n_bridged"),
+        )
         .groupBy("site_id", utc_date(hour).alias("reading_date"))
         .agg(
-            F.min_by(hour, F.struct(-demand, hour)).alias("peak_hour"),
-            F.max(demand).alias("peak_power"),
+            F.min_by(peak, F.struct(-demand, hour)).alias("peak"),
             F.try_divide(F.avg(demand), F.max(demand)).alias("load_factor"),
         )
+        .select("site_id", "reading_date", "peak.*", "load_factor")
     )
 
 
