@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, time_literal, week_start
+from fleetgauge.functions.clock import DAY, seconds_between, time_literal, utc_date, week_start
 from fleetgauge.functions.quality import is_finite
 from fleetgauge.operators.readings import MEASUREMENT, SERIES_ORDER, in_series_order, usable
 from fleetgauge.operators.registry import at_sites, placements
@@ -100,6 +100,64 @@ def episodes(readings: DataFrame, devices: DataFrame, rules: DataFrame) -> DataF
     )
 
 
+def backtest_rules(
+    readings: DataFrame,
+    devices: DataFrame,
+    rules: DataFrame,
+    work_orders: DataFrame,
+    horizon: timedelta = 2 * DAY,
+) -> DataFrame:
+    """For each rule, how often its warnings came true, and how many failures it foretold how early.
+
+    A warning is a device's date of arrival with a breach, and a breach foretells the failures that
+    follow within ``horizon``. The two aren't paired: on a timeline per rule and device, a breach
+    looks for the next failure, and a mark at the start of each horizon for the next breach.
+    """
+    watch, at, kind = ["rule_id", "device_id"], F.col("at"), F.col("kind")
+    arrived = readings.where(is_finite(F.col("value"))).withColumn("ts", F.col("received_at"))
+    watched = _with_rules(arrived, devices, rules)
+    watched = watched.select(*watch, F.when(is_breach(), F.col("ts")).alias("at")).distinct()
+    watched = materialize(watched, "watched")
+    failures = work_orders.where("kind = 'failure'").select("device_id", "opened_at").distinct()
+    failures = lookup(failures, watched.select(*watch).distinct(), "device_id", how="inner")
+    # At one instant, a breach comes after the failure that it is too late for, and after the mark.
+    mark, failure, breach = range(3)
+    moments = F.array(F.col("opened_at") - horizon, "opened_at")
+    timeline = failures.select(*watch, F.posexplode(moments).alias("kind", "at")).unionByName(
+        watched.dropna().withColumn("kind", F.lit(breach))
+    )
+    lead = seconds_between(F.col("next_breach"), at + horizon) / 3600
+    days = (
+        ordered(timeline, watch, ["at", "kind"])
+        .scan(
+            next_failure=Nearest(F.when(kind == failure, at), Span.AFTER),
+            next_breach=Nearest(F.when(kind == breach, at), Span.AFTER),
+        )
+        .rows.withColumn("lead", F.when((kind == mark) & (lead > 0), lead))
+        .groupBy(*watch, utc_date(at).alias("date"))
+        .agg(
+            F.max(kind == breach).alias("warned"),
+            F.max((kind == breach) & (F.col("next_failure") <= at + horizon)).alias("confirmed"),
+            F.count_if(kind == failure).alias("failures"),
+            F.count("lead").alias("foretold"),
+            F.sum("lead").alias("lead"),
+        )
+    )
+    return (
+        days.unionByName(rules.select("rule_id"), allowMissingColumns=True)
+        .groupBy("rule_id")
+        .agg(
+            F.count_if("warned").alias("n_warnings"),
+            F.count_if("confirmed").alias("n_confirmed"),
+            F.zeroifnull(F.sum("failures")).alias("n_failures"),
+            F.zeroifnull(F.sum("foretold")).alias("n_foretold"),
+            F.try_divide(F.count_if("confirmed"), F.count_if("warned")).alias("confirmed_share"),
+            F.try_divide(F.sum("foretold"), F.sum("failures")).alias("foretold_share"),
+            F.try_divide(F.sum("lead"), F.sum("foretold")).alias("mean_lead_hours"),
+        )
+    )
+
+
 def mark_maintenance(alerts: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Each alert with the number of its device's open work orders, and the oldest of them.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.readings import deduplicate_by_device
+from fleetgauge.plans.cut_nodes import nearest_cut_nodes
 from fleetgauge.plans.graphs import connected_components, shortest_paths
 from fleetgauge.plans.hierarchy import subtree_totals
 from fleetgauge.plans.joins import lookup
@@ -70,12 +71,32 @@ def relay_load(routes: DataFrame) -> DataFrame:
     )
 
 
+def mesh_weak_points(devices: DataFrame, radio_links: DataFrame) -> DataFrame:
+    """For each device, the others that it alone connects to any gateway, and those that it needs.
+
+    Each device's nearest weak point is its parent in a tree, so its dependents are its subtree
+    there and its weak points are its ancestors.
+    """
+    gateways = devices.where("is_gateway").select(F.col("device_id").alias("node"))
+    tree = nearest_cut_nodes(current_links(radio_links, devices), gateways)
+    totals = subtree_totals(tree.selectExpr("node", "cut_node AS parent", "1L AS n"), ["n"])
+    served = tree.join(totals, "node").withColumnRenamed("node", "device_id")
+    return devices.join(served, "device_id", "left").selectExpr(
+        "device_id",
+        "n IS NOT NULL AS is_served",
+        "coalesce(n - 1, 0) AS n_dependents",
+        "coalesce(bigint(depth), 0) AS n_weak_points",
+        "cut_node AS nearest_weak_id",
+    )
+
+
 def site_tree_rollup(sites: DataFrame, devices: DataFrame, readings: DataFrame) -> DataFrame:
     """Each site with its root and depth, and the sites, devices and readings at or below it.
 
     A site whose parent is unknown is a root. Root and depth are null if parents run in a circle.
     """
-    per_device = deduplicate_by_device(readings).groupBy("device_id").agg(F.count("*").alias("n"))
+    distinct = deduplicate_by_device(readings, ["reading_id", "device_id"])
+    per_device = distinct.groupBy("device_id").agg(F.count("*").alias("n"))
     per_site = (
         devices.join(per_device, "device_id", "left")
         .groupBy("site_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import alerts, faults
+from fleetgauge.operators import alerts, drift, faults
 from fleetgauge.operators.correlation import correlated_sensors
 from fleetgauge.operators.readings import of_kind
 from fleetgauge.sources.tables import read_table, read_tables
@@ -20,6 +20,12 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.episodes(*read_tables(spark, data_dir, "readings", "devices", "alert_rules"))
 
 
+def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule's warnings came true, how many failures it foretold, and how early."""
+    tables = read_tables(spark, data_dir, "readings", "devices", "alert_rules", "work_orders")
+    return alerts.backtest_rules(*tables)
+
+
 def alerts_in_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold alerts, marked if their device was under maintenance."""
     work_orders = read_table(spark, data_dir, "work_orders")
@@ -64,3 +70,8 @@ def peer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of thermometers at a site that move together."""
     return correlated_sensors(*read_tables(spark, data_dir, "readings", "devices"))
+
+
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's values of a metric and model are distributed like the week's before."""
+    return drift.distribution_drift(*read_tables(spark, data_dir, "readings", "devices"))

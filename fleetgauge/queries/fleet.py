@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import activity, health, topology, uplinks
+from fleetgauge.operators import activity, health, motors, topology, uplinks
 from fleetgauge.sources.tables import read_table, read_tables
 
 
@@ -48,6 +48,11 @@ def battery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.battery_outlook(read_table(spark, data_dir, "readings"))
 
 
+def motor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each motor's runs from switch-on to switch-off, with their vibration and temperature."""
+    return motors.motor_runs(read_table(spark, data_dir, "readings"))
+
+
 def model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and repair time per device model, counting a failure reported twice once."""
     return health.model_reliability(*read_tables(spark, data_dir, "work_orders", "devices"))
@@ -78,6 +83,11 @@ def mesh_relay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return topology.relay_load(mesh_routes(spark, data_dir))
 
 
+def mesh_weak_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose loss would leave others with no way to any gateway."""
+    return topology.mesh_weak_points(*read_tables(spark, data_dir, "devices", "radio_links"))
+
+
 def site_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices and readings of every site together with all sites below it."""
     return topology.site_tree_rollup(*read_tables(spark, data_dir, "sites", "devices", "readings"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.learning import failures, forecast, unusual_days
+from fleetgauge.functions.strict_json import allow_repeated_keys
+from fleetgauge.learning import failures, forecast, unusual_days, virtual_sensors
 from fleetgauge.learning.load_profiles import LoadShapes, daily_profiles, similar_profiles
 from fleetgauge.operators.readings import last_arrival
 from fleetgauge.sources.scratch import materialize, new_folder
@@ -27,6 +28,7 @@ def cluster_load_profiles(
 
 def predict_failures(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each device's daily risk of failing within two days, over a held-out week."""
+    allow_repeated_keys(spark)
     model = failures.FailureModel(spark, store or new_folder(spark, "failure-model"))
     return failures.backtest(*read_tables(spark, data_dir, "readings", "work_orders"), model)
 
@@ -46,3 +48,8 @@ def score_unusual_days(spark: SparkSession, data_dir: str, store: str | None = N
     norms = StoredTable(spark, store or new_folder(spark, "norms"), unusual_days.NORM_SCHEMA)
     norms.replace(unusual_days.learn_norms(departures))
     return unusual_days.score_days(departures, norms.read())
+
+
+def virtual_thermometers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each thermometer's hourly level as its site's others suggest it, to fill any silence."""
+    return virtual_sensors.virtual_thermometers(*read_tables(spark, data_dir, "readings", "devices"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.jobs.erasure import ERASED_TABLES, Erasure
 from fleetgauge.jobs.registry import Registry
 from fleetgauge.operators import registry
 from fleetgauge.sources.loads import even_cuts
 from fleetgauge.sources.scratch import new_folder
-from fleetgauge.sources.tables import read_tables
+from fleetgauge.sources.tables import read_table, read_tables
 
 
 def registry_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -16,8 +17,7 @@ def registry_merge(spark: SparkSession, data_dir: str, store: str | None = None)
     devices, changes = read_tables(spark, data_dir, "devices", "device_changes")
     job = Registry(spark, store or new_folder(spark, "registry"))
     job.start_from(devices)
-    for through in even_cuts(changes):
-        job.update(changes, through)
+    job.update(changes, *even_cuts(changes))
     return job.devices()
 
 
@@ -28,6 +28,16 @@ def registry_history(spark: SparkSession, data_dir: str, store: str | None = Non
     return job.history.read()
 
 
+def erase_deleted_devices(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """The audit of erasing deleted devices from stored copies of the tables that name them."""
+    job = Erasure(spark, store or new_folder(spark, "erasure"))
+    job.start_from({name: read_table(spark, data_dir, name) for name in ERASED_TABLES})
+    job.erase(read_table(spark, data_dir, "device_changes"))
+    return job.audit.read()
+
+
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its device's and site's attributes; unknown devices stay."""
     return registry.enrich(*read_tables(spark, data_dir, "readings", "devices", "sites"))

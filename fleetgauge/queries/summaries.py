@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs.active_devices import ActiveDevices
 from fleetgauge.jobs.series_summary import SeriesSummary
+from fleetgauge.jobs.site_reports import SiteReports
 from fleetgauge.operators import sketches, summaries
 from fleetgauge.operators.readings import latest
 from fleetgauge.sources.loads import even_cuts
@@ -24,8 +25,7 @@ def daily_summary_merge(spark: SparkSession, data_dir: str, store: str | None =
     """A stored summary of each series per day, merged load by load with late readings included."""
     readings = read_table(spark, data_dir, "readings")
     job = SeriesSummary(spark, store or new_folder(spark, "series-summary"))
-    for through in even_cuts(readings):
-        job.update(readings, through)
+    job.update(readings, *even_cuts(readings))
     return job.days.read()
 
 
@@ -60,6 +60,18 @@ def site_local_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.site_local_days(*read_tables(spark, data_dir, "readings", "devices", "sites"))
 
 
+def site_report_revisions(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """A log of daily figures per site, corrected whenever late readings or changes alter them."""
+    tables = read_tables(spark, data_dir, "readings", "devices", "device_changes")
+    readings, _, changes = tables
+    cuts = even_cuts(readings.select("received_at").union(changes.select("received_at")))
+    job = SiteReports(spark, store or new_folder(spark, "site-reports"))
+    job.update(*tables, *(cut.date() for cut in cuts))
+    return job.log.read()
+
+
 def site_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hour of greatest combined power per day, which its supply must be sized for."""
     return summaries.site_peak_demand(*read_tables(spark, data_dir, "readings", "devices"))
@@ -71,8 +83,7 @@ def approx_active_devices(
     """The estimated devices per metric, by day and trailing week, from stored sketches."""
     readings = read_table(spark, data_dir, "readings")
     job = ActiveDevices(spark, store or new_folder(spark, "active-devices"))
-    for through in even_cuts(readings, n_loads=1):
-        job.update(readings, through)
+    job.update(readings, *even_cuts(readings, n_loads=1))
     return sketches.daily_and_weekly_devices(job.sketches.read())
 
 

@@ -139,6 +139,7 @@ def make_tables(seed: int, flood_size: int = 40) -> dict[str, list[tuple]]:
         (reading_id, ts, dice.choice([device_id, None]), dice.choice([metric, None]), value, props)
         for reading_id, device_id, metric, ts, value, props, _ in some_readings
     ]
+    tables["readings"] += _motor_readings(dice)
     for rows in tables.values():
         dice.shuffle(rows)
     return tables
@@ -201,6 +202,16 @@ def _readings(dice: random.Random, flood_size: int) -> list[tuple]:
     return _with_copies(dice, rows) + [flood] * flood_size
 
 
+def _motor_readings(dice: random.Random) -> list[tuple]:
+    values = {"running": [0.0, -0.0, 1.0, 1.0, 0.5, None], "vibration": [0.0, 3.5, 80.0, 81.0, NAN]}
+    rows = []
+    for reading_id in range(30_000, 30_300):
+        device_id, metric = dice.choice([1, 1, 2]), dice.choice(list(values))
+        ts = START + 30 * MINUTE * dice.randrange(40)
+        rows.append((reading_id, device_id, metric, ts, dice.choice(values[metric]), None, ts))
+    return _with_copies(dice, rows)
+
+
 def _uplinks(dice: random.Random) -> list[tuple]:
     rows = []
     for _ in range(150):

@@ -6,7 +6,11 @@ import random
 from itertools import pairwise
 
 from fleetgauge.operators.topology import mesh_islands, mesh_routes
+from fleetgauge.plans import graphs
 from fleetgauge.plans.hierarchy import subtree_totals
+from fleetgauge.queries.fleet import mesh_weak_points
+from tests.comparison import assert_matches_sql
+from tests.odd_fleet import write_tables
 from tests.rows import at, device, table, tuples
 
 
@@ -37,6 +41,20 @@ def test_a_long_cheap_route_replaces_a_short_costly_one(spark):
     ]
 
 
+def test_a_hop_joins_only_the_edges_of_the_frontier(spark, monkeypatch):
+    def counting(steps, frontier, n_nodes):
+        offered = offers(steps, frontier, n_nodes)
+        sizes.append((n_nodes, offered.count()))
+        return offered
+
+    offers, sizes = graphs._offers, []
+    monkeypatch.setattr(graphs, "_offers", counting)
+    edges = [(0, 1, 1), (1, 2, 1)] + [(a, b, 1) for a, b in pairwise(range(3, 500))]
+    devices = table(spark, "devices", [device(n, is_gateway=n == 0) for n in range(500)])
+    mesh_routes(devices, links(spark, edges))
+    assert sizes == [(1, 1), (1, 2), (1, 1)]
+
+
 def test_equal_costs_go_to_fewer_hops_then_to_the_least_gateway_and_next_hop(spark):
     edges = [(2, 3, 5), (1, 4, 5), (1, 5, 5), (3, 6, 5), (5, 6, 5), (4, 6, 5)]
     edges += [(4, 7, 5), (2, 7, 10)]
@@ -45,6 +63,18 @@ def test_equal_costs_go_to_fewer_hops_then_to_the_least_gateway_and_next_hop(spa
     assert tuples(routes) == [(6, 10, 2, 1, 4), (7, 10, 1, 2, 2)]
 
 
+def test_weak_points_equal_removing_each_device_in_turn(spark, tmp_path):
+    dice = random.Random(3)
+    edges = [(n, dice.randrange(max(0, n - 25), n)) for n in range(1, 150)]
+    edges += [(n, n - dice.randint(1, 20)) for n in dice.sample(range(20, 150), 14)]
+    tables = {
+        "devices": [device(n, is_gateway=n in (0, 1, 40)) for n in range(152)],
+        "radio_links": [(a, b, at(), 1) for a, b in edges],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    assert_matches_sql(mesh_weak_points(spark, data_dir), "mesh_weak_points", data_dir)
+
+
 def test_subtree_totals_equal_a_walk_up_from_every_node(spark):
     dice = random.Random(2)
     parents = {0: None} | {node: node - 1 for node in range(1, 70)}

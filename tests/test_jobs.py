@@ -7,8 +7,10 @@ import math
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from fleetgauge.jobs import csv_export
 from fleetgauge.jobs.csv_export import CsvExport
 from fleetgauge.jobs.curation import Curation
 from fleetgauge.jobs.registry import Registry
@@ -20,7 +22,8 @@ from fleetgauge.queries.catalog import all_queries
 from fleetgauge.sources.loads import even_cuts
 from fleetgauge.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import at, column, device, reading, table, tuples
+from tests.odd_fleet import write_tables
+from tests.rows import at, column, device, reading, rows_on_disk, table, tuples
 from tests.stops import stopped_at_commit
 
 QUERIES = all_queries()
@@ -29,13 +32,17 @@ QUERIES = all_queries()
 @pytest.mark.parametrize(
     "name, commit",
     [
-        ("curate_readings", 4),
-        ("validate_readings", 2),
-        ("ingest_uplinks", 2),
-        ("daily_summary_merge", 2),
-        ("registry_merge", 3),
-        ("retention_downsample", 2),
-        ("retention_downsample", 3),
+        ("curate_readings", 6),
+        ("validate_readings", 3),
+        ("validate_readings", 5),
+        ("ingest_uplinks", 3),
+        ("daily_summary_merge", 3),
+        ("daily_summary_merge", 4),
+        ("registry_merge", 5),
+        ("retention_downsample", 4),
+        ("retention_downsample", 5),
+        ("site_report_revisions", 10),
+        ("erase_deleted_devices", 9),
     ],
 )
 def test_a_stopped_job_resumes_and_then_has_nothing_to_do(spark, odd_dir, tmp_path, name, commit):
@@ -47,6 +54,31 @@ def test_a_stopped_job_resumes_and_then_has_nothing_to_do(spark, odd_dir, tmp_pa
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_row_that_lands_late_but_ties_with_the_last_cut_is_taken_once(spark, tmp_path):
+    job, tied = SeriesSummary(spark, str(tmp_path)), at(hours=1)
+    rows = [reading(1, at()), reading(2, tied), reading(3, tied), reading(4, tied)]
+    rows.append(reading(5, at(hours=2)))
+    for n_landed, cut in [(2, tied), (3, tied), (3, tied), (5, at(hours=2)), (5, at(hours=3))]:
+        job.update(table(spark, "readings", rows[:n_landed] * 2), cut)
+        assert column(job.days.read(), "n_readings") == [n_landed]
+
+
+@pytest.mark.parametrize("job_type", [Curation, Validation])
+def test_all_loads_and_tables_of_a_job_share_one_scan(spark, tmp_path, job_type):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_read = spark.sparkContext.accumulator(0)
+    rows = table(spark, "readings", [reading(day, at(days=day)) for day in range(6)])
+    fixed = [table(spark, "devices", [device(1)]), table(spark, "metric_specs", [])]
+    fixed = fixed if job_type is Validation else fixed[:1]
+    cuts = [at(days=day) for day in (1, 3, 5)]
+    job_type(spark, str(tmp_path)).update(rows.mapInArrow(counted, rows.schema), *fixed, *cuts)
+    assert n_read.value == 6
+
+
 def test_a_load_reads_only_its_own_folders_of_a_source_kept_by_date(spark, tmp_path):
     rows = table(spark, "readings", [reading(day, at(days=day, hours=1)) for day in range(4)])
     source = tmp_path / "readings.parquet"
@@ -101,6 +133,7 @@ def test_bad_messages_and_samples_are_quarantined_with_payload_and_reason(spark,
         '{"ts":"1","samples":[]}',
         '{"ts":1,"samples":{}}',
         '{"ts":1,"samples":[{"value":1},{"metric":"t","value":212,"unit":"F"},{"metric":"t"}]}',
+        '{"ts":1,"samples":[]}',
     ]
     uplinks = [(n, 1, 9, at(), n, -70, payload) for n, payload in enumerate(payloads)]
     job = UplinkIngest(spark, str(tmp_path))
@@ -139,13 +172,37 @@ def test_an_older_change_that_arrives_late_does_not_revive_a_device(spark, tmp_p
 
 def test_retention_keeps_up_with_loads_and_counts_once_while_stopped(spark, odd_dir, tmp_path):
     readings = read_table(spark, odd_dir, "readings")
-    with stopped_at_commit(3):
+    with stopped_at_commit(5):
         Retention(spark, str(tmp_path)).update(readings, at(days=8, hours=12))
     job = Retention(spark, str(tmp_path))
     assert sum(column(job.read(), "n_readings")) == job.raw.read().count()
     job.update(readings, even_cuts(readings)[-1])
     assert_matches_sql(job.read(), "retention_downsample", odd_dir)
     assert min(job.raw.partitions()) > max(job.hourly.partitions())
+    assert rows_on_disk(tmp_path / "raw") == job.raw.read().count()
+    assert rows_on_disk(tmp_path / "loads") < 10
+
+
+def test_no_file_holds_an_erased_device(spark, tmp_path):
+    tables = {
+        "readings": [reading(n, at(), device_id=n) for n in (1, 2)],
+        "uplinks": [(1, 2, 1, at(), 0, -70, None), (2, 1, 2, at(), 0, -70, None)],
+        "radio_links": [(2, 1, at(), 5), (2, 3, at(), 5)],
+        "device_changes": [(1, 1, at(), True, None, None, None, at())],
+    }
+    store = tmp_path / "store"
+    audit = QUERIES["erase_deleted_devices"](spark, write_tables(tmp_path, tables), str(store))
+    assert tuples(audit) == [
+        ("radio_links", 2, 2, 1, 0),
+        ("readings", 1, 1, 0, 0),
+        ("readings", 2, 1, 1, 0),
+        ("uplinks", 1, 1, 0, 0),
+        ("uplinks", 2, 1, 1, 1),
+    ]
+    files = set(store.rglob("*.parquet")) - set(store.glob("audit/**/*.parquet"))
+    rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    ids = {row.get(name) for row in rows for name in ("device_id", "neighbor_id", "gateway_id")}
+    assert ids == {2, 3, None}
 
 
 def test_csv_keeps_every_odd_text_number_and_time(spark, tmp_path):
@@ -162,12 +219,17 @@ def test_csv_keeps_every_odd_text_number_and_time(spark, tmp_path):
     assert [*map(repr, tuples(export.read().drop("export_date")))] == [*map(repr, rows)]
 
 
-def test_a_second_export_replaces_the_first_and_is_standard_csv(spark, tmp_path):
+@pytest.mark.parametrize("is_same_run", [True, False])
+def test_a_second_export_replaces_the_first_and_is_standard_csv(spark, tmp_path, is_same_run):
     CsvExport(spark, str(tmp_path)).write(table(spark, "readings", [reading(1, at())]))
+    if not is_same_run:
+        csv_export._written.clear()
     second = [reading(2, at(days=1), props='{"a": "b,\nc"}')]
     (folder,) = CsvExport(spark, str(tmp_path)).write(table(spark, "readings", second))
     assert column(CsvExport(spark, str(tmp_path)).read(), "reading_id") == [2]
     assert folder.endswith("export_date=2024-03-25")
-    (file,) = Path(folder).glob("*.csv")
+    (file,) = tmp_path.glob("csv/*/*.csv")
+    assert file.parent == Path(folder)
+    assert len(list(tmp_path.rglob("*.csv"))) == (1 if is_same_run else 2)
     with file.open(newline="", encoding="utf-8") as lines:
         assert [row["props"] for row in csv.DictReader(lines)] == ['{"a": "b,\nc"}']

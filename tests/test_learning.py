@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.learning import failures
 from fleetgauge.learning.forecast import forecast_power
 from fleetgauge.learning.load_profiles import SEARCH_REACH, LoadShapes, daily_profiles
+from fleetgauge.learning.virtual_sensors import virtual_thermometers
 from fleetgauge.plans.neighbors import nearest_neighbors
 from fleetgauge.queries import learning
 from fleetgauge.sources.tables import read_table
@@ -207,3 +208,27 @@ def test_the_day_before_a_failure_tends_to_be_unusual(spark, sample_dir):
     eves = {(r["device_id"], r["opened_at"].date() - timedelta(days=1)) for r in failed.to_pylist()}
     days = learning.score_unusual_days(spark, sample_dir).collect()
     assert area_under_roc([day.score for day in days], [day[:2] in eves for day in days]) >= 0.7
+
+
+def test_peers_estimate_a_thermometer_twice_as_well_as_its_own_mean(spark, large_sample_dir):
+    hours = learning.virtual_thermometers(spark, large_sample_dir).toPandas()
+    assert hours.estimate.between(-40, 125).all()
+    assert hours.filled.equals(hours.actual.fillna(hours.estimate))
+    known = hours.dropna()
+    of_device = known.groupby("device_id").actual.transform
+    of_date = known.groupby(["device_id", known.hour_start.dt.date]).actual.transform
+    own_mean = (of_device("sum") - of_date("sum")) / (of_device("count") - of_date("count"))
+    assert (known.estimate - known.actual).abs().mean() <= (own_mean - known.actual).abs().mean() / 2
+
+
+def test_an_estimate_ignores_the_devices_own_readings_of_its_date(spark):
+    def estimates(on_second_day):
+        own = [(1, hour, 25.0 + hour % 24 / 2) for hour in (0, 6, 48, 54, 72)] + on_second_day
+        points = own + [(2, hour, 20.0 + hour % 24 / 2) for hour in range(0, 72, 6)]
+        rows = [reading(n, at(hours=h), x, d, "temperature") for n, (d, h, x) in enumerate(points)]
+        devices = table(spark, "devices", [device(1), device(2)])
+        hours = virtual_thermometers(table(spark, "readings", rows), devices)
+        return tuples(hours.where("device_id = 1"), "hour_start", "estimate")[4:8]
+
+    expected = [(at(hours=24 + hour), pytest.approx(25 + hour / 2)) for hour in range(0, 24, 6)]
+    assert estimates([(1, 30, 99.9), (1, 31, -3.0)]) == estimates([]) == expected

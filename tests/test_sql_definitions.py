@@ -43,6 +43,10 @@ WITH_PLANS_FOR_SCALE = [
     "mesh_routes",
     "site_tree_rollup",
     "stream_threshold_alerts",
+    "stream_failure_context",
+    "motor_runs",
+    "alert_rule_backtest",
+    "distribution_drift",
 ]
 
 
