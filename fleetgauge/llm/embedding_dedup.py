@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.nn_descent import Descent, count_crowd_links, count_links_exactly, refine
+from fleetgauge.llm.examples import hash_sample
+from fleetgauge.llm.link_counts import count_crowd_links, count_links_exactly
+from fleetgauge.llm.nn_descent import Descent, refine
 from fleetgauge.plans.graphs import connected_components
 from fleetgauge.plans.joins import lookup
 from fleetgauge.sources.scratch import materialize, release
@@ -59,7 +61,7 @@ def embedding_duplicates(
     Other columns are ignored, and no rows give no rows.
     """
     membership, nodes = _distinct_nodes(embeddings)
-    probes = nodes.orderBy(F.xxhash64("node")).limit(audit.n_probes).toArrow()
+    probes = hash_sample(nodes, "node", audit.n_probes).toArrow()
     truth = materialize(count_links_exactly(nodes, probes, descent.threshold), "truth")
 
     graph, is_link = None, F.col("cosine") >= descent.threshold

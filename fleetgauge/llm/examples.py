@@ -1,4 +1,4 @@
-"""The bounded sample of labeled documents that a classifier is fitted on."""
+"""Bounded samples, such as the labeled documents that a classifier is fitted on."""
 
 from __future__ import annotations
 
@@ -14,6 +14,16 @@ def is_in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose unique ``key`` has the lowest hash, with that hash as ``draw``.
+
+    Most rows are ruled out by their hash alone, so only a few times ``size`` are ever ranked.
+    """
+    share = min(1.0, (2 * size + 100) / max(1, rows.count()))
+    drawn = rows.withColumn("draw", F.xxhash64(key))
+    return drawn.where(F.col("draw") <= (share - 0.5) * 2.0**64).orderBy("draw").limit(size)
+
+
 def labeled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """At most ``max_examples`` rows ``(draw, label, text)``, written to the shared folder.
 
@@ -22,21 +32,18 @@ def labeled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     and orders it. Texts that share their min-hash count once, so that a much copied document
     can't outvote the others.
     """
-    chosen = (
+    labeled = (
         labels.select("doc_id", F.col("label").cast("int"))
         .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_examples)
     )
     triples = F.transform(
         "words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
     )
     examples = (
         docs.select("doc_id", text_or_empty().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(hash_sample(labeled, "doc_id", max_examples)), "doc_id")
         .withColumn("words", F.split("text", " "))
         .groupBy("label", F.array_min(triples).alias("min_hash"))
         .agg(F.min(F.struct("draw", "text")).alias("first"))

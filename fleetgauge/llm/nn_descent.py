@@ -6,7 +6,7 @@ random projections start the lists, and bring fresh candidates in every pass.
 
 A neighbor at or above the threshold is a *link*. A list that fills up with links is *saturated*
 and is doubled, so that no link is pushed out. A node that saturates even the longest list is
-*crowded*; its list is then a sample, and :func:`count_crowd_links` gives the exact number.
+*crowded*; its list is then a sample, and :mod:`fleetgauge.llm.link_counts` counts exactly.
 
 ``nodes`` have a unique ``node``, a ``vector``, a ``weight`` (the copies that the node stands for)
 and a ``space``; only nodes of one space are compared.
@@ -20,16 +20,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import run_bounds, unit_rows
-from fleetgauge.plans.joins import lookup
 
 _OFFERS = "node bigint, neighbor bigint, cosine double"
 _SEED_BLOCK_ROWS = 512
 _CODE_BITS = 48
-_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -79,76 +77,6 @@ def refine(nodes: DataFrame, graph: DataFrame | None, descent: Descent, step: in
     )
 
 
-def count_crowd_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Each ``node`` with the weight ``n_links`` of its links that have a crowded end.
-
-    ``members`` are nodes with ``component`` and ``is_crowded``. A component's crowded nodes are
-    compared with all its nodes, in tiles of bounded size. Only counts leave a tile, never pairs.
-    """
-    sizes = members.groupBy("component").agg(
-        F.ceil(F.count_if("is_crowded") / _ROWS_AT_ONCE).alias("n_rows"),
-        F.ceil(F.count("*") / _ROWS_AT_ONCE).alias("n_columns"),
-    )
-    sized = lookup(members, sizes.where("n_rows > 0"), "component", how="inner")
-
-    def tiles(own: str, other: str) -> Column:
-        """The tiles of a node's block on the ``own`` side, one for each block on the ``other``."""
-        block = F.pmod(F.xxhash64("node"), F.col(f"n_{own}s"))
-
-        def tile(opposite: Column) -> Column:
-            row, column = (block, opposite) if own == "row" else (opposite, block)
-            is_row = F.lit(own == "row").alias("is_row")
-            return F.struct(row.alias("row"), column.alias("column"), is_row)
-
-        return F.transform(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1), tile)
-
-    def count(tile: pa.Table) -> pa.Table:
-        node, weight, is_row, is_crowded = (
-            tile[name].to_numpy() for name in ("node", "weight", "is_row", "is_crowded")
-        )
-        vectors = unit_vectors(tile["vector"].combine_chunks())
-        is_linked = vectors[is_row] @ vectors[~is_row].T >= threshold
-        is_linked &= node[is_row, None] != node[~is_row]
-        n_links = np.zeros(len(node), np.int64)
-        n_links[is_row] = is_linked @ weight[~is_row]
-        n_links[~is_row] = weight[is_row] @ is_linked * ~is_crowded[~is_row]
-        return pa.table({"node": node, "n_links": n_links})
-
-    as_column = tiles("column", "row")
-    both = F.when(F.col("is_crowded"), F.concat(tiles("row", "column"), as_column))
-    return (
-        sized.select("*", F.inline(F.coalesce(both, as_column)))
-        .groupBy("component", "row", "column")
-        .applyInArrow(count, "node bigint, n_links bigint")
-    )
-
-
-def count_links_exactly(nodes: DataFrame, probes: pa.Table, threshold: float) -> DataFrame:
-    """By brute force against all nodes, the weight ``n_true`` of each probe's links, if any."""
-    probes = probes.sort_by("space").combine_chunks()
-    spaces, ids = probes["space"].to_numpy(), probes["node"].to_numpy()
-    vectors = probes["vector"].combine_chunks()
-    by_space = nodes.sparkSession.sparkContext.broadcast(
-        {
-            spaces[start]: (ids[start:stop], unit_vectors(vectors[start:stop]))
-            for start, stop in pairwise(run_bounds(spaces))
-        }
-    )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in _blocks(batch.sort_by("space"), ["space"], _ROWS_AT_ONCE):
-                if own := by_space.value.get(block["space"][0].as_py()):
-                    probe_ids, probe_vectors = own
-                    is_linked = probe_vectors @ unit_vectors(block["vector"]).T >= threshold
-                    is_linked &= probe_ids[:, None] != block["node"].to_numpy()
-                    n_true = is_linked @ block["weight"].to_numpy()
-                    yield pa.record_batch({"node": probe_ids, "n_true": n_true}).filter(n_true > 0)
-
-    counts = nodes.mapInArrow(count, "node bigint, n_true bigint")
-    return counts.groupBy("node").agg(F.sum("n_true").alias("n_true"))
-
-
 def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one size as the rows of a matrix of doubles, scaled to length 1."""
     return unit_rows(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))
@@ -173,7 +101,7 @@ def _seed_offers(nodes: DataFrame, descent: Descent, step: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch, ["space", "table"], _SEED_BLOCK_ROWS):
+            for block in even_blocks(batch, ["space", "table"], _SEED_BLOCK_ROWS):
                 vectors = unit_vectors(block["vector"])
                 yield _best(block["node"].to_numpy()[None], (vectors @ vectors.T)[None], descent)
 
@@ -242,7 +170,7 @@ def _best(ids: np.ndarray, cosines: np.ndarray, descent: Descent) -> pa.RecordBa
     return pa.record_batch(offers).filter(found > -np.inf)
 
 
-def _blocks(batch: pa.RecordBatch, keys: list[str], max_rows: int) -> Iterator[pa.RecordBatch]:
+def even_blocks(batch: pa.RecordBatch, keys: list[str], max_rows: int) -> Iterator[pa.RecordBatch]:
     """Even stretches of at most ``max_rows`` rows, within each of which ``keys`` are the same."""
     for start, stop in pairwise(run_bounds(*(batch[key].to_numpy() for key in keys))):
         cuts = np.linspace(start, stop, 1 - (start - stop) // max_rows, dtype=np.int64)

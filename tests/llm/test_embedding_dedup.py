@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from fleetgauge.llm import nn_descent
+from fleetgauge.llm import link_counts, nn_descent
 from fleetgauge.llm.embedding_dedup import Audit, embedding_duplicates
 from fleetgauge.llm.nn_descent import Descent, refine
 from fleetgauge.sources.scratch import materialize
@@ -33,11 +33,12 @@ def plain_classes(rows):
 
 
 def test_classes_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(nn_descent, "_ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(link_counts, "_ROWS_AT_ONCE", 100)
     dice = np.random.default_rng(1)
     vectors = list(dice.normal(size=(500, 16)))
-    # Pairs, groups that outgrow the first lists, and a crowd whose cosines straddle the threshold.
-    for size, noise in [(2, 0.1)] * 30 + [(20, 0.05), (45, 0.05), (330, 0.13), (400, 0)]:
+    # Pairs, groups that outgrow the first lists, and crowds from loose to identical.
+    crowds = [(330, 0.13), (150, 0.08), (200, 0.001), (400, 0)]
+    for size, noise in [(2, 0.1)] * 30 + [(20, 0.05), (45, 0.05)] + crowds:
         vectors += list(dice.normal(size=16) + dice.normal(0, noise, (size, 16)))
     vectors += [np.r_[np.cos(turn), np.sin(turn), [0] * 14] for turn in np.arange(12) * 0.15]
     ids = dice.permutation(len(vectors)).tolist()
