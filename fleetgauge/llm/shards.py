@@ -123,10 +123,10 @@ def write_shards(
 ) -> Shards:
     """Write the tokens of ``docs`` to a new ``folder``, in the order that ``key`` chooses.
 
-    In order of ``sequence_id``, the sequences spell all documents in order of ``doc_id``; only the
-    last sequence of each run of about ``docs_per_run`` documents is padded. The same documents and
-    arguments give the same bytes. Shards are written in ``n_waves``, so that only a part of the
-    tokens is in a shuffle at any time.
+    In order of ``sequence_id``, the sequences spell all documents in order of ``doc_id``. One is
+    padded at the end of each run of about ``docs_per_run`` documents, and one in some thousands
+    within a long run. The same documents and arguments give the same bytes. Shards are written in
+    ``n_waves``, so that only a part of the tokens is in a shuffle at any time.
 
     A null or empty text is just the end id, and a long one spans many sequences. Repeated rows are
     each written, rows without id come first, and other columns are ignored. No rows give a

@@ -10,7 +10,7 @@ import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby
 from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -72,22 +72,25 @@ def map_runs(
     """Tokenize ``docs``, and call ``work`` with each run's number and its documents in order.
 
     The texts are read once and only their tokens are shuffled. A null text is empty, so it has just
-    the end id. Rows without id come first, and rows with the same id in order of their tokens.
+    the end id. Rows without id come first, and rows with one id in an order that their texts fix.
     """
     context, end_id, id_type = docs.sparkSession.sparkContext, vocabulary.end_id, vocabulary.id_type
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("place")
+    draw = F.xxhash64("text").alias("draw")
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text", place, draw)
     definition = context.broadcast(vocabulary.definition)
     run_starts = context.broadcast(_run_starts(docs, docs_per_run))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(definition.value, end_id, id_type))
         for batch in batches:
-            doc_ids = batch["doc_id"]
+            places, sides = batch["place"].to_numpy(), ("left", "right")
+            first, last = (np.searchsorted(run_starts.value, places, side) for side in sides)
+            runs, doc_ids = first + batch["draw"].to_numpy() % (last - first + 1), batch["doc_id"]
             for texts in text_chunks([batch["text"]]):
-                own, doc_ids = doc_ids[: len(texts)], doc_ids[len(texts) :]
-                places = own.fill_null(np.iinfo(np.int64).min).to_numpy()
-                runs = np.searchsorted(run_starts.value, places)
-                yield pa.record_batch([runs, own, *encoder.encode(texts)], list(Document._fields))
+                own = [runs[: len(texts)], doc_ids[: len(texts)], *encoder.encode(texts)]
+                runs, doc_ids = runs[len(texts) :], doc_ids[len(texts) :]
+                yield pa.record_batch(own, list(Document._fields))
 
     def work_on_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (
@@ -127,9 +130,11 @@ def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _run_starts(docs: DataFrame, docs_per_run: int) -> np.ndarray:
+    """The ascending ids at which runs start. An id that many rows share starts several."""
     spacing = max(1, max(docs_per_run, docs.count() // _MAX_RUNS) // _SAMPLED_IDS_PER_RUN)
-    sampled = docs.select("doc_id").dropna().where(F.pmod(F.xxhash64("doc_id"), spacing) == 0)
-    ids = np.sort(sampled.distinct().toArrow()["doc_id"].to_numpy())
+    times = F.expr(f"(count + pmod(xxhash64(place), {spacing})) DIV {spacing}").alias("times")
+    sampled = docs.groupBy("place").count().select("place", times).where("times > 0").toArrow()
+    ids = np.sort(np.repeat(sampled["place"].to_numpy(), sampled["times"].to_numpy()))
     return ids[_SAMPLED_IDS_PER_RUN::_SAMPLED_IDS_PER_RUN]
 
 
@@ -150,7 +155,8 @@ class Encoder:
         self._as_model_spells = {ord(letter): self._prepared(letter) for letter in _LETTERS}
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([_PROBE, _LETTERS, *(f"{token} x{token}x." for token in added)])
-        self._is_wordwise = np.array_equal(self._word_by_word(probe)[0], self._text_by_text(probe)[0])
+        both_ways = (encode(probe)[0] for encode in (self._word_by_word, self._text_by_text))
+        self._is_wordwise = np.array_equal(*both_ways)
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Each text's ids with the end id, and its sentence ends as 32-bit counts of ids."""
@@ -208,7 +214,8 @@ class Encoder:
     def _prepared(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         letter = normalizer.normalize_str(letter) if normalizer else letter
-        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+        parts = splitter.pre_tokenize_str(letter) if splitter else [(letter, None)]
+        return "".join(part for part, _ in parts)
 
 
 def _plain_parts(words: pa.Array) -> pa.Array:

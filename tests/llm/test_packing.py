@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
@@ -110,13 +111,20 @@ def test_a_document_is_cut_at_a_sentence_only_if_that_is_worth_its_penalty(spark
 
     def sequences(costs):
         joined = padded_sequences(pack(docs, vocabulary, 10, costs), 10, pad_id=7)
-        return [(row.offsets, unpacked(row.ids)[row.n_tokens :]) for row in sorted(joined.collect())]
+        rows = sorted(joined.collect())
+        return [(row.offsets, unpacked(row.ids)[row.n_tokens :]) for row in rows]
 
     assert sequences(Costs(between_sentences=9)) == [([0, 6], []), ([0, 4], [])]
     # The second document has eight ids, a power of two, and so needs no padding.
     assert sequences(Costs(between_sentences=11)) == [([0], [7] * 4), ([0], []), ([0], [7] * 4)]
 
 
+def test_rows_that_share_an_id_are_spread_over_runs(spark, vocabulary):
+    rows = [([None, 5, n][n % 3], f"text {n}") for n in range(900)]
+    pieces = pack(frame(spark, rows), vocabulary, docs_per_run=32).collect()
+    assert len(pieces) == 900 and max(Counter(row.sequence_id for row in pieces).values()) < 100
+
+
 def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, small_sample_dir, ids_of):
     docs = queries.read_corpus_table(spark, small_sample_dir, "documents").collect()
     ids = {doc.doc_id: np.array(ids_of(doc.text), "<u4") for doc in docs}
