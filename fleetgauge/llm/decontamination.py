@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import as_lists, scramble
+from fleetgauge.llm.arrays import as_lists, ranges, scramble
 from fleetgauge.llm.documents import ROW_KEY, row_key, text_or_empty, without_rows
 from fleetgauge.llm.tiling import greedy_tiles
 from fleetgauge.llm.words import Words, text_chunks
@@ -26,6 +26,7 @@ from fleetgauge.sources.scratch import materialize
 
 _EXCERPTS = "tokens array<bigint>, seeds array<bigint>"
 _GAP = 0
+_ITEMS_PER_LOT = 1024
 # The filter has at most this many 64-bit cells, 32 MiB. A fuller one only lets more through.
 _MAX_CELLS = 1 << 22
 # A seed's low bits choose a cell, and the six bits from each of these places a bit of that cell.
@@ -87,27 +88,62 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     excerpts = materialize(_excerpts(docs, _bloom_filter(seeds), tiling.min_match), "excerpts")
     telling = materialize(_telling_seeds(items, seeds, tiling), "telling", replacing=[seeds])
 
-    @F.arrow_udf("array<bigint>")
-    def tile_lengths(item_tokens: pa.Array, text_tokens: pa.Array) -> pa.Array:
-        pairs = zip(*(side.to_numpy(zero_copy_only=False) for side in (item_tokens, text_tokens)))
-        found = (greedy_tiles(item, text, tiling.min_match) for item, text in pairs)
-        return pa.array([[tile.length for tile in tiles] for tiles in found], pa.list_(pa.int64()))
-
     shared = excerpts.select(*ROW_KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
     pairs = lookup(shared, telling, "seed", how="inner").drop("seed").distinct()
     pairs = materialize(pairs, "pairs", replacing=[telling])
-    item_tokens = items.select("item", "item_id", F.col("tokens").alias("item_tokens"))
+    leaks = _tile(pairs, items, excerpts, tiling.min_match)
+    leaks = leaks.where(F.col("coverage") >= tiling.min_coverage)
+    return materialize(leaks, "leaks", replacing=[items, excerpts, pairs])
+
+
+def _tile(pairs: DataFrame, items: DataFrame, excerpts: DataFrame, min_match: int) -> DataFrame:
+    """A document meets its items in lots, so even a dump of the whole benchmark is spread out."""
+
+    @F.arrow_udf("array<array<bigint>>")
+    def tile_lengths(lots: pa.Array, texts: pa.Array) -> pa.Array:
+        found = [
+            list(_tile_lot(lot.values.to_numpy(zero_copy_only=False), text, min_match))
+            for lot, text in zip(lots, texts.to_numpy(zero_copy_only=False))
+        ]
+        return pa.array(found, pa.list_(pa.list_(pa.int64())))
+
+    n_lots = pairs.groupBy(*ROW_KEY).agg(F.ceil(F.count("*") / _ITEMS_PER_LOT).alias("n_lots"))
+    pairs = lookup(lookup(pairs, n_lots, *ROW_KEY), items.drop("seeds"), "item", sample_from=pairs)
+    lots = pairs.groupBy(*ROW_KEY, F.pmod("item", "n_lots").alias("lot")).agg(
+        F.collect_list(F.struct("item_id", "tokens")).alias("items")
+    )
+    every_lot = F.explode(F.sequence(F.lit(0), F.col("n_lots") - 1))
+    texts = excerpts.drop("seeds").join(n_lots, list(ROW_KEY)).withColumn("lot", every_lot)
     covered = F.aggregate("tiles", F.lit(0).cast("bigint"), lambda total, length: total + length)
-    tiled = (
-        lookup(pairs, item_tokens, "item", how="inner")
-        .join(excerpts.drop("seeds"), list(ROW_KEY))
-        # The mark keeps the optimizer from tiling a second time for the filter.
-        .withColumn("tiles", tile_lengths.asNondeterministic()("item_tokens", "tokens"))
-        .withColumn("coverage", covered / F.size("item_tokens"))
-        .where(F.col("coverage") >= tiling.min_coverage)
-        .select(*ROW_KEY, "doc_id", "item_id", "coverage", F.size("tiles").alias("n_tiles"))
+    return (
+        lots.join(texts, [*ROW_KEY, "lot"])
+        .hint("rebalance")
+        # The mark keeps the optimizer from tiling a second time for a filter.
+        .withColumn("tiles", tile_lengths.asNondeterministic()("items.tokens", "tokens"))
+        .select(*ROW_KEY, "doc_id", F.inline(F.arrays_zip("items", "tiles")))
+        .withColumns({"coverage": covered / F.size("items.tokens"), "n_tiles": F.size("tiles")})
+        .select(*ROW_KEY, "doc_id", "items.item_id", "coverage", "n_tiles")
     )
-    return materialize(tiled, "leaks", replacing=[items, excerpts, pairs])
+
+
+def _tile_lot(items: np.ndarray, text: np.ndarray, min_match: int) -> Iterator[list[int]]:
+    """Each item's tile lengths. It is tiled with just those words of the text in its seeds."""
+    seeds = _seeds(text, min_match)
+    by_seed = np.argsort(seeds)
+    for item in items:
+        own, sides = np.unique(_seeds(item, min_match)), ("left", "right")
+        first, last = (np.searchsorted(seeds, own, side, by_seed) for side in sides)
+        places = np.unique(by_seed[ranges(first, last - first), None] + np.arange(min_match))
+        shared = np.insert(text[places], np.flatnonzero(np.diff(places) > 1) + 1, _GAP)
+        yield [tile.length for tile in greedy_tiles(item, shared, min_match)]
+
+
+def _seeds(tokens: np.ndarray, min_match: int) -> np.ndarray:
+    seeds = np.zeros(max(0, len(tokens) - min_match + 1), np.uint64)
+    for skip in range(min_match):
+        seeds *= np.uint64(0x9E3779B97F4A7C15)
+        seeds += tokens[skip : skip + len(seeds)].view(np.uint64)
+    return scramble(seeds)
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
@@ -141,15 +177,10 @@ def _excerpts(docs: DataFrame, cells: np.ndarray, min_match: int) -> DataFrame:
 
 
 def _excerpt(texts: pa.Array, min_match: int, cells: np.ndarray | None) -> pa.StructArray:
-    """Each text's seeds that pass the filter, and the words in them, with a gap where others were."""
+    """Each text's seeds that pass the filter, and their words, with a gap where others were."""
     words = Words.of(texts).refined(_letters_and_digits)
     tokens = words.hashes()[words.codes]
-    seeds = np.zeros(max(0, len(tokens) - min_match + 1), np.uint64)
-    for skip in range(min_match):
-        seeds *= np.uint64(0x9E3779B97F4A7C15)
-        seeds += tokens[skip : skip + len(seeds)]
-    seeds = scramble(seeds)
-
+    seeds = _seeds(tokens, min_match)
     starts = np.arange(len(seeds)) if cells is None else _passing(seeds, cells)
     starts = starts[words.text_at(starts) == words.text_at(starts + min_match - 1)]
     is_covered = np.zeros(len(tokens), bool)

@@ -113,6 +113,14 @@ def test_a_stock_phrase_pairs_no_item_with_a_document(spark, monkeypatch):
     assert (sizes["excerpts"], sizes["leaks"]) == (100, 0) and sizes["pairs"] < 10
 
 
+def test_a_dump_of_the_whole_benchmark_leaks_every_item(spark):
+    dice = random.Random(3)
+    items = [(number, prose(dice, 3)) for number in range(3000)]
+    dump = frame(spark, [(1, "\n".join(text for _, text in items[::-1]))])
+    leaks = benchmark_leaks(dump, frame(spark, items, BENCHMARK))
+    assert sorted(leaks.collect()) == [(1, number, 1.0, 1) for number in range(3000)]
+
+
 def test_empty_tables_leak_nothing(spark, docs):
     assert unordered(drop_contaminated(docs, frame(spark, [], BENCHMARK))) == unordered(docs)
     assert flag_contaminated(frame(spark, []), frame(spark, [(1, "a b c d")], BENCHMARK)).isEmpty()
