@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetgauge.llm.documents import text_or_empty
 from fleetgauge.llm.template_compiler import compile_template
 from fleetgauge.plans.ordered import ordered
-from fleetgauge.plans.scans import Count, Span
+from fleetgauge.plans.scans import Count, Span, Sum
 
 # The ChatML layout, with the loss on the assistant's own words. A role always takes one line.
 CHAT_ML = r"""
@@ -39,6 +39,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 _CHAT_ML_TURN = re.compile(
     rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL
 )
+# What a turn counts towards the size of a part besides its own characters.
+_TURN_SIZE = 64
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _RENDERED = pa.schema({"text": pa.string(), "loss_spans": pa.list_(_SPAN)})
 _DIGESTS = pa.schema(
@@ -98,13 +100,14 @@ def chat_ml(add_generation_prompt: bool = False) -> ChatFormat:
 
 
 def format_conversations(
-    turns: DataFrame, chat_format: ChatFormat, turns_per_part: int = 1024
+    turns: DataFrame, chat_format: ChatFormat, part_size: int = 1 << 22
 ) -> DataFrame:
     """Render ``turns`` ``(conv_id, turn, role, text)`` as ``text`` and its ``loss_spans``.
 
-    A result row also has ``conv_id``, ``part`` and ``n_parts``. A conversation is one part, unless
-    it has more than ``turns_per_part`` turns; then its parts are rendered in parallel, and their
-    texts add up to the whole. Spans count the code points of their part, and ends are exclusive.
+    A result row also has ``conv_id``, ``part`` and ``is_whole``. A conversation is one row, unless
+    it has more than about ``part_size`` characters. Then it is cut between turns and rendered in
+    parallel; ``part`` counts the turns before each row, and the rows' texts add up to the whole.
+    Spans count the code points of their row, and ends are exclusive.
 
     Turns are ordered by ``turn`` with nulls first, then by role and text. A null role or text is
     empty, a repeated row is a repeated turn, and rows without ``conv_id`` are one conversation.
@@ -125,12 +128,16 @@ def format_conversations(
     filled = (text_or_empty(name).alias(name) for name in ("role", "text"))
     return (
         ordered(turns.select("conv_id", "turn", *filled), ["conv_id"], ["turn", "role", "text"])
-        .scan(place=Count(span=Span.BEFORE), n_turns=Count(span=Span.WHOLE))
-        .rows.groupBy("conv_id", "n_turns", F.expr(f"place DIV {turns_per_part}").alias("part"))
+        .scan(
+            place=Count(span=Span.BEFORE),
+            n_turns=Count(span=Span.WHOLE),
+            size_before=Sum(_TURN_SIZE + F.length("role") + F.length("text"), Span.BEFORE),
+        )
+        .rows.groupBy("conv_id", "n_turns", F.floor(F.zeroifnull("size_before") / part_size))
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
         .withColumn("rendered", render("turns", "n_turns"))
-        .withColumn("n_parts", F.ceil(F.col("n_turns") / turns_per_part))
-        .select("conv_id", "part", "n_parts", "rendered.*")
+        .withColumn("is_whole", F.size("turns") == F.col("n_turns"))
+        .selectExpr("conv_id", "turns[0].place AS part", "is_whole", "rendered.*")
     )
 
 
@@ -152,8 +159,8 @@ def audit_chat_ml(formatted: DataFrame) -> DataFrame:
 
     parts = formatted.withColumn("conv_id", F.col("conv_id").cast("bigint"))
     # A hash can only be taken in order, so a long conversation's parts stream through one task.
-    in_order = parts.where("n_parts > 1").repartition("conv_id")
-    in_order = parts.where("n_parts = 1").union(in_order.sortWithinPartitions("conv_id", "part"))
+    in_order = parts.where("NOT is_whole").repartition("conv_id")
+    in_order = parts.where("is_whole").union(in_order.sortWithinPartitions("conv_id", "part"))
     return in_order.mapInArrow(digest, from_arrow_schema(_DIGESTS))
 
 

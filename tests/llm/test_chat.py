@@ -128,7 +128,7 @@ def test_odd_and_very_long_conversations_read_back_exactly(spark):
         for _ in range(600)
     ]
     rows += [rows[0], (50, 0, "assistant", "long " * 200_000)]
-    formatted = format_conversations(frame(spark, rows, TURNS), chat_ml(), turns_per_part=16)
+    formatted = format_conversations(frame(spark, rows, TURNS), chat_ml(), part_size=1500)
     audited = audit_chat_ml(formatted).drop("formatted_chars")
     assert unordered(audited) == unordered(list(source_digests(rows)))
 
