@@ -38,7 +38,7 @@ def main_blocks(
     and stays even then if the page consists mostly of such paragraphs, as a copy does. Adverts and
     comments differ from page to page, so what the markup names as clutter is deleted as well.
     """
-    needed = set(_ancestry(_marked_headline(tree)))
+    needed = set(_ancestry(_marked_headline(tree) or _page_wrapper(tree)))
     clutter = _with_descendants(tree, set(filter(_is_clutter, tree.elements)) - needed)
     article = _marked_article(tree, clutter, needed)
     needed.update(_ancestry(article))
@@ -77,6 +77,14 @@ def _marked_headline(tree: Tree) -> Element | None:
     return next(headlines, next((element for element in marked if element.tag == "main"), None))
 
 
+def _page_wrapper(tree: Tree) -> Element | None:
+    """The smallest element with the headline and most of the text, whatever it is called."""
+    sizes = _text_sizes(tree, set())
+    headline = next((element for element in tree.elements if element.tag == "h1"), None)
+    around = _ancestry(headline and headline.parent)
+    return next((outer for outer in around if 2 * sizes[outer] > sizes[tree.elements[0]]), None)
+
+
 def _marked_article(tree: Tree, clutter: set[Element], needed: set[Element]) -> Element | None:
     """The ``article`` or ``main`` nearest around the headline, or else the one with most text."""
     marked = [

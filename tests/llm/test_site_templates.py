@@ -37,12 +37,14 @@ def unmarked_page(paragraphs, current=0):
         ("<title>x</title><script>s='</p><p>x'</script><style>x</style><!-- <p>x -->a", ["a"]),
         ('<P title="a>b">1 < 2 <3</P><ul><li>x<li>y</ul><td>v<td>w', ["1 < 2 <3", *"xyvw"]),
         ("<nav>x</nav><header>x</header>a<aside>x</aside><form>x</form><footer>x", ["a"]),
-        ('<p class="top-ad">x<p hidden>x<p class="load" title="a hidden ad">a<p id=comments>x', ["a"]),
+        ('<p class="top-ad">x<p hidden>x<p class="load" title="a hidden ad">a', ["a"]),
+        ("<p>a<div id=comments><article>a much longer one</article></div>", ["a"]),
         ("x<article><h1>a</h1><div class='share'>x</div><p>b</article><p>x", ["a", "b"]),
         ('<form class="has-sidebar"><article><header><h1>a</h1></header>b</article>', ["a", "b"]),
         ("<article>short</article><article>the longer</article>", ["the longer"]),
         ("<div><a>x</a> <a>xxxx</a></div><p>See <a>this</a> page", ["See this page"]),
         ("<div><h1>a</h1><p>the text</div><div><p>a reader's</div>", ["a", "the text"]),
+        ('<form class="has-sidebar"><h1>a</h1><p>b<aside>x</aside></form>', ["a", "b"]),
         ("a<script>never closed", ["a"]),
     ],
 )
