@@ -59,7 +59,7 @@ class Element:
 
 @dataclass
 class Tree:
-    """Elements with parents before children, and runs ``(block number, element, text)`` in order."""
+    """Elements with parents first, and runs ``(block number, element, text)`` in page order."""
 
     elements: list[Element]
     runs: list[tuple[int, Element, str]]

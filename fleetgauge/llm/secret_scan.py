@@ -156,7 +156,7 @@ def _redacted(text: Column, spans: Column, marker: str) -> Column:
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running results over non-negative numbers, by doubling strides: ``n log n`` steps for ``n``."""
+    """Running results over non-negative numbers, in ``n log n`` steps by doubling strides."""
 
     def widen(results: Column, stride: Column) -> Column:
         def reach_back(own: Column, place: Column) -> Column:

@@ -23,6 +23,7 @@ from fleetgauge.sources.scratch import materialize
 
 # Every page is given this digest too, so its count is the number of pages.
 _ANY_PAGE = -1
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class Frequency:
 
     def is_reached(self) -> Column:
         """Whether a row's ``count`` is this frequent among its ``n_pages``."""
-        return F.col("count") >= F.greatest(F.lit(self.min_pages), self.min_share * F.col("n_pages"))
+        count = F.col("count")
+        return (count >= self.min_pages) & (count >= self.min_share * F.col("n_pages"))
 
 
 def site_templates(
@@ -108,8 +110,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def _host() -> Column:
-    name = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1)
-    return F.nullif(name, F.lit("")).alias("host")
+    return F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
 
 
 def _outline(markup: str) -> tuple[int, list[int]]:

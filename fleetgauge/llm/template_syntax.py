@@ -6,8 +6,8 @@
     {% generation %} what the model is trained to write {% endgeneration %}
 
 Expressions have literals, lists, names, fields (``a.b`` or ``a['b']``), filters (``a | trim``),
-``% + - ~``, comparisons, ``in``, ``not``, ``and``, ``or`` and ``a if b else c``. A ``-`` just inside a
-tag's braces strips the white space beside the tag. There are no calls, imports or macros.
+``% + - ~``, comparisons, ``in``, ``not``, ``and``, ``or`` and ``a if b else c``. A ``-`` just
+inside a tag's braces strips the white space beside the tag. There are no calls, imports or macros.
 """
 
 from __future__ import annotations
@@ -129,8 +129,8 @@ class _Tokens:
         if token.isdecimal():
             return Node("constant", int(self._left.popleft()))
         if len(token) > 1 and token[0] in "'\"":
-            text = self._left.popleft()[1:-1]
-            return Node("constant", re.sub(r"\\(.)", lambda hit: _ESCAPES.get(hit[1], hit[1]), text))
+            text = re.sub(r"\\(.)", lambda hit: _ESCAPES.get(hit[1], hit[1]), self._left.popleft())
+            return Node("constant", text[1:-1])
         name = self.name()
         is_literal = name.lower() in _LITERALS
         return Node("constant", _LITERALS[name.lower()]) if is_literal else Node("name", name)

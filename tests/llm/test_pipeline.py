@@ -44,7 +44,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, ids_of, monk
         (35, "Set password = 'hunter22' first."),
         (5, clean[5]),
     ]
-    folder = write_tables(spark, tmp_path, [*clean.items(), *planted], [(1, f"{question} {answer}")])
+    items = [(1, f"{question} {answer}")]
+    folder = write_tables(spark, tmp_path, [*clean.items(), *planted], items)
 
     spelled = defaultdict(list)
     for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():

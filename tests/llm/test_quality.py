@@ -66,7 +66,8 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
     labels = [(n, n % 2) for n in range(80)] + [(None, 1), (80, None), (1, 1), (200, 0), (999, 1)]
     odd = [(200, None), (201, ""), (None, rows[1][1]), rows[1], (203, prose(dice, 20_000))]
     docs = frame(spark, rows + odd)
-    scored = docs.select("doc_id", fit_quality(docs, frame(spark, labels, LABELS)).score()).collect()
+    model = fit_quality(docs, frame(spark, labels, LABELS))
+    scored = docs.select("doc_id", model.score()).collect()
     score_of = dict(scored)
     assert len(scored) == len(rows + odd) and all(0 <= score <= 1 for _, score in scored)
     assert [score_of[n] > 0.5 for n in range(80, 120)] == [False, True] * 20

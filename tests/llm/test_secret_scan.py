@@ -77,7 +77,8 @@ def test_a_stored_index_names_just_the_texts_that_satisfy_a_query(spark):
     docs = frame(spark, list(texts.items()))
     index = build_index(docs)
     asked = {pattern: trigram_query(pattern) for pattern in ("abcd", "ab[de]")}
-    assert dict(search_index(index, asked).collect()) == {-65: ["abcd"], -1: ["abcd"], 63: ["ab[de]"]}
+    names_of = dict(search_index(index, asked).collect())
+    assert names_of == {-65: ["abcd"], -1: ["abcd"], 63: ["ab[de]"]}
     # Only candidates are verified, so a text that the index leaves out isn't scanned.
     found = find_secrets(docs, [Rule("abc", "abc")], index.where("block = 0"))
     assert [row.doc_id for row in found.collect() if row.spans] == [0]

@@ -65,7 +65,8 @@ def test_lookalike_signs_cost_no_edit():
 
 
 def test_the_window_around_a_mention_ends_with_its_text():
-    texts = ['He said "', "idiot", '" you', "a 'real idiot', she", 'You "fool", idiot "x"', "'idiot"]
+    texts = ['He said "', "idiot", '" you', "a 'real idiot', she"]
+    texts += ['You "fool", idiot "x"', "'idiot"]
     found = find_mentions(words_and_quotes(pa.array(texts)), Lexicon(["idiot"]))
     assert list(zip(found.text, found.abuse, found.is_addressed)) == [
         (1, 1.0, False),
@@ -85,7 +86,8 @@ def test_abuse_is_caught_however_spelled_and_quotation_is_not(spark, untrained):
 def test_clean_rows_stay_with_all_their_columns(spark, untrained):
     rows = [(1, "fine"), (1, "fine"), (2, "you moron"), (None, "you moron"), (None, None)]
     docs = frame(spark, rows)
-    assert unordered(drop_toxic(docs, untrained)) == unordered(docs.where("NOT text <=> 'you moron'"))
+    clean = docs.where("NOT text <=> 'you moron'")
+    assert unordered(drop_toxic(docs, untrained)) == unordered(clean)
 
 
 def test_labels_teach_new_terms_but_copies_teach_no_bystanders(spark):
