@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Null and empty texts are a group."""
+    """Keep the first of each group of near duplicates. Null and empty texts are one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply :data:`STAGES` to the table ``documents`` in ``sf_dir``, and return the packed pieces."""
+    """Apply :data:`STAGES` to the table ``documents`` in ``sf_dir``; return the packed pieces."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name, replacing=[docs])
