@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import hour_start, utc_date
@@ -13,67 +13,87 @@ from fleetgauge.plans.joins import lookup
 from fleetgauge.sources.scratch import materialize
 
 _METRIC = "temperature"
+# A peer's departure counts up to this many times its median one, which tames spikes and jumps.
+_MAX_DEPARTURE = 3
+# Sensors drift, so a line is fitted to the nearest measured dates on each side, with these weights.
+_DATE_WEIGHTS = (1.0, 0.5, 0.25)
 # A slope of 1 is assumed with the weight of this many squared degrees.
 _SLOPE_PRIOR = 10.0
+# An hour without peers tells only the usual level, and counts only if there is nothing else.
+_LONE_WEIGHT = 1e-6
+_SUMS, _SIDES = ("n", "x", "y", "xx", "xy"), ("before", "after")
 
 
 def virtual_thermometers(readings: DataFrame, devices: DataFrame, min_dates: int = 3) -> DataFrame:
     """For each thermometer and each hour in which a peer measured: ``actual`` and ``estimate``.
 
-    The peers' *signal* is how far they are, on average, from their own usual levels. A device's
-    level is regressed on that signal over all its other dates, so its readings of a date have no
-    part in that date's estimates. Devices meet only their site's hourly sums, never each other.
+    The peers' *signal* is how far they depart, on average, from their own usual levels. A device's
+    level is regressed on that signal over neighboring dates, so its readings of a date have no part
+    in that date's estimates. Devices meet only their site's hourly sums, never each other.
     """
-    level, date = F.col("actual"), utc_date(F.col("hour_start")).alias("date")
-    usual = F.avg(level).over(Window.partitionBy("device_id"))
-    levels = (
-        deduplicate_by_device(plausible(readings, _METRIC).where(has_plausible_clock()))
-        .groupBy("device_id", hour_start(F.col("ts")).alias("hour_start"))
-        .agg(F.avg("value").alias("actual"))
-        # In decimals, taking a device's own part out of its site's sum leaves no trace of it.
-        .select("*", date, (level - usual).cast("decimal(16,9)").alias("own"))
-    )
-    levels = materialize(at_sites(levels, devices), "levels")
-    site_hours = levels.groupBy("site_id", "date", "hour_start").agg(
-        F.count("*").alias("n_all"), F.sum("own").alias("all")
+    levels = materialize(at_sites(_levels(readings), devices), "levels")
+    site_hours = levels.groupBy("site_id", "day", "hour_start").agg(
+        F.count("*").alias("n_all"), F.sum("departure").alias("all")
     )
     site_hours = materialize(site_hours, "site-hours")
-    served = levels.groupBy("device_id", "site_id").agg(F.count_distinct("date").alias("n_dates"))
+    n_peers = F.col("n_all") - F.col("actual").isNotNull().cast("int")
+    signal = F.try_divide((F.col("all") - F.zeroifnull("departure")).cast("double"), n_peers)
 
-    n_peers = F.col("n_all") - level.isNotNull().cast("int")
-    hours = (
+    observed = lookup(levels, site_hours.drop("day"), "site_id", "hour_start")
+    served = levels.groupBy("device_id", "site_id").agg(F.count_distinct("day").alias("n_dates"))
+    return (
         lookup(served.where(F.col("n_dates") >= min_dates), site_hours, "site_id", how="inner")
-        .join(levels.drop("site_id", "date"), ["device_id", "hour_start"], "left")
+        .join(levels.drop("site_id", "day"), ["device_id", "hour_start"], "left")
         .where(n_peers > 0)
-        .withColumn("signal", (F.col("all") - F.zeroifnull("own")).cast("double") / n_peers)
+        .unionByName(_nearby_sums(observed, signal), allowMissingColumns=True)
+        .select("device_id", "hour_start", "site_id", "actual", _line(signal).alias("estimate"))
+        .dropna(subset="hour_start")
+        .withColumn("filled", F.coalesce("actual", "estimate"))
     )
-    low, high = (F.lit(float(limit)) for limit in PLAUSIBLE_VALUES[_METRIC])
-    fallback = levels.groupBy("device_id", "date").agg(F.avg(level).alias("day_mean"))
+
+
+def _levels(readings: DataFrame) -> DataFrame:
+    of_device, departure = Window.partitionBy("device_id"), F.col("departure")
+    limit = _MAX_DEPARTURE * F.median(F.abs(departure)).over(of_device)
     return (
-        hours.unionByName(fallback, allowMissingColumns=True)
-        .withColumn("estimate", F.greatest(low, F.least(high, _estimate(F.col("signal"), level))))
-        .dropna(subset="hour_start")
-        .select("device_id", "hour_start", "site_id", "actual", "estimate")
-        .withColumn("filled", F.coalesce(level, "estimate"))
+        deduplicate_by_device(plausible(readings, _METRIC).where(has_plausible_clock()))
+        .groupBy("device_id", hour_start(F.col("ts")).alias("hour_start"))
+        .agg(F.avg("value").alias("actual"))
+        .withColumn("day", F.unix_date(utc_date(F.col("hour_start"))))
+        .withColumn("departure", F.col("actual") - F.median("actual").over(of_device))
+        .withColumn("departure", F.signum(departure) * F.least(F.abs(departure), limit))
+        # In decimals, taking a device's own part out of its site's sum leaves no trace of it.
+        .withColumn("departure", departure.cast("decimal(16,9)"))
+    )
+
+
+def _from(side: str) -> WindowSpec:
+    return Window.partitionBy("device_id").orderBy((F.asc if side == "before" else F.desc)("day"))
+
+
+def _nearby_sums(observed: DataFrame, signal: Column) -> DataFrame:
+    """For each device and measured date, the weighted sums up to that date from either side."""
+    x, y = F.zeroifnull(signal), F.col("actual")
+    weight = F.when(signal.isNull(), _LONE_WEIGHT).otherwise(1.0)
+    terms = zip(_SUMS, (1, x, y, x * x, x * y))
+    days = observed.groupBy("device_id", "day").agg(
+        *(F.sum(weight * term).alias(name) for name, term in terms)
     )
 
+    def nearby(name: str, side: str) -> Column:
+        steps = enumerate(_DATE_WEIGHTS)
+        return sum(share * F.lag(name, back, 0.0).over(_from(side)) for back, share in steps)
+
+    sides = {side: F.array(*(nearby(name, side) for name in _SUMS)) for side in _SIDES}
+    return days.withColumns(sides).drop(*_SUMS)
 
-def _estimate(signal: Column, level: Column) -> Column:
-    """The regression line at ``signal``. Without any shared hour, the usual level plus the signal."""
-    paired = F.when(level.isNotNull(), signal)
-    n = _on_other_dates(paired.isNotNull().cast("int"))
-    mean_x, mean_y = (F.try_divide(_on_other_dates(side), n) for side in (paired, level))
-    covariation = _on_other_dates(paired * level) - n * mean_x * mean_y
-    variation = _on_other_dates(paired * paired) - n * mean_x * mean_x
-    line = mean_y + (signal - mean_x) * (covariation + _SLOPE_PRIOR) / (variation + _SLOPE_PRIOR)
-    day_mean = F.col("day_mean")
-    n_days = _on_other_dates(day_mean.isNotNull().cast("int"))
-    return F.coalesce(line, F.try_divide(_on_other_dates(day_mean), n_days) + signal)
-
-
-def _on_other_dates(value: Column) -> Column:
-    """The device's sum over the earlier and the later dates; both frames grow, which is linear."""
-    day = F.unix_date("date")
-    by_date = (Window.partitionBy("device_id").orderBy(order) for order in (day.asc(), day.desc()))
-    before, after = (side.rangeBetween(Window.unboundedPreceding, -1) for side in by_date)
-    return F.zeroifnull(F.sum(value).over(before)) + F.zeroifnull(F.sum(value).over(after))
+
+def _line(signal: Column) -> Column:
+    before, after = (
+        F.last(side, True).over(_from(side).rangeBetween(Window.unboundedPreceding, -1))
+        for side in _SIDES
+    )
+    n, x, y, xx, xy = (F.zeroifnull(before[at]) + F.zeroifnull(after[at]) for at in range(5))
+    slope = (xy - x * y / n + _SLOPE_PRIOR) / (xx - x * x / n + _SLOPE_PRIOR)
+    low, high = (F.lit(float(limit)) for limit in PLAUSIBLE_VALUES[_METRIC])
+    return F.greatest(low, F.least(high, y / n + (signal - x / n) * slope))

@@ -210,15 +210,17 @@ def test_the_day_before_a_failure_tends_to_be_unusual(spark, sample_dir):
     assert area_under_roc([day.score for day in days], [day[:2] in eves for day in days]) >= 0.7
 
 
-def test_peers_estimate_a_thermometer_twice_as_well_as_its_own_mean(spark, large_sample_dir):
-    hours = learning.virtual_thermometers(spark, large_sample_dir).toPandas()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_peers_estimate_a_thermometer_twice_as_well_as_its_own_mean(spark, samples, size):
+    hours = learning.virtual_thermometers(spark, f"{samples}/{size}").toPandas()
     assert hours.estimate.between(-40, 125).all()
     assert hours.filled.equals(hours.actual.fillna(hours.estimate))
     known = hours.dropna()
     of_device = known.groupby("device_id").actual.transform
     of_date = known.groupby(["device_id", known.hour_start.dt.date]).actual.transform
     own_mean = (of_device("sum") - of_date("sum")) / (of_device("count") - of_date("count"))
-    assert (known.estimate - known.actual).abs().mean() <= (own_mean - known.actual).abs().mean() / 2
+    error, own_error = ((guess - known.actual).abs().mean() for guess in (known.estimate, own_mean))
+    assert error <= own_error / 2
 
 
 def test_an_estimate_ignores_the_devices_own_readings_of_its_date(spark):
