@@ -26,7 +26,7 @@ def main(
     run.add_argument("data_dir", help="folder with one <table>.parquet per input table")
     run.add_argument("--out", help="write the result to this new folder instead of showing it")
     run.add_argument("--store", help="folder in which the job keeps its tables or its model")
-    run.add_argument("--inbox", help="for a stream, a folder with new files in one folder per table")
+    run.add_argument("--inbox", help="for a stream, where new files land in a folder per table")
     options = parser.parse_args(arguments)
 
     if options.command == "list":

@@ -68,7 +68,8 @@ def _moments(left: np.ndarray, right: np.ndarray, min_span: float) -> tuple[np.n
         lows[:, i, j] = values.min(axis=2, where=is_shared, initial=np.inf)
         highs[:, i, j] = values.max(axis=2, where=is_shared, initial=-np.inf)
         apart = np.where(is_shared, values - means[:, i, j, None], 0)
-        squares[:, i, j], products[i, j] = (apart * apart).sum(axis=2), apart.prod(axis=0).sum(axis=1)
+        squares[:, i, j] = (apart * apart).sum(axis=2)
+        products[i, j] = apart.prod(axis=0).sum(axis=1)
     return n, products, means, squares, lows, highs
 
 

@@ -17,14 +17,18 @@ from fleetgauge.sources.tables import SCHEMAS
 
 ERASED_TABLES = ("readings", "uplinks", "calibrations", "work_orders", "radio_links")
 _COUNTS = ("n_before", "n_after", "n_masked")
-AUDIT_SCHEMA = "table_name string, device_id bigint, n_before bigint, n_after bigint, n_masked bigint"
+AUDIT_SCHEMA = (
+    "table_name string, device_id bigint, n_before bigint, n_after bigint, n_masked bigint"
+)
 
 
 class Erasure:
     """Keeps ``copies`` of :data:`ERASED_TABLES`, and the ``audit`` of their rows, in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.copies = {name: StoredTable(spark, f"{path}/{name}", SCHEMAS[name]) for name in ERASED_TABLES}
+        self.copies = {
+            name: StoredTable(spark, f"{path}/{name}", SCHEMAS[name]) for name in ERASED_TABLES
+        }
         self.audit = StoredTable(spark, f"{path}/audit", AUDIT_SCHEMA)
 
     def start_from(self, tables: Mapping[str, DataFrame]) -> None:
@@ -33,7 +37,8 @@ class Erasure:
             if not copy.version:
                 copy.replace(tables[name])
         if not self.audit.version:
-            self.audit.replace(_add_up(self._stored_rows().withColumn("n_before", F.col("n_after"))))
+            untouched = self._stored_rows().withColumn("n_before", F.col("n_after"))
+            self.audit.replace(_add_up(untouched))
 
     def erase(self, changes: DataFrame) -> None:
         """Erase the rows of, and links to, devices whose last change is a deletion.
@@ -71,7 +76,8 @@ def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
             rows = lookup(rows, gone.toDF(name), name, how="left_anti")
     if "gateway_id" not in rows.columns:
         return rows
-    marked = lookup(rows, gone.selectExpr("device_id AS gateway_id", "true AS is_gone"), "gateway_id")
+    gone_gateways = gone.selectExpr("device_id AS gateway_id", "true AS is_gone")
+    marked = lookup(rows, gone_gateways, "gateway_id")
     return marked.withColumn("gateway_id", F.when(F.isnull("is_gone"), F.col("gateway_id")))
 
 

@@ -68,16 +68,17 @@ class SiteReports:
         ).first()
         if changed_from:
             # Dates sort as text, except that years beyond 9999 are written with a plus sign.
-            dates += [day for day in self._readings.partitions() if day >= changed_from or day[0] == "+"]
+            stored = self._readings.partitions()
+            dates += [day for day in stored if day >= changed_from or day[0] == "+"]
 
         if load.is_new_to(self.log):
             placed = placed_readings(self._readings.read(dates), devices, self._changes.read())
-            in_order = Window.partitionBy(*FIGURE).orderBy("edition_date")
+            place = F.row_number().over(Window.partitionBy(*FIGURE).orderBy("edition_date"))
             revisions = (
                 figure_editions(placed)
                 .where(F.col("edition_date") >= min(editions))
                 .join(self.current.read(dates).select(*FIGURE, "revision_no"), list(FIGURE), "left")
-                .withColumn("revision_no", F.zeroifnull("revision_no") + F.row_number().over(in_order))
+                .withColumn("revision_no", F.zeroifnull("revision_no") + place)
             )
             self.log.append(revisions, load.number)
         if load.is_new_to(self.current):

@@ -44,13 +44,16 @@ class UplinkIngest:
         its key, which is looked up only in the dates that the load touches.
         """
         is_good = F.col("reason").isNull()
+        kept = {
+            "payload": F.when(~is_good, F.col("payload")),
+            "reading_date": utc_date(F.col("ts")),
+        }
         date_or_none = F.coalesce(F.col("reading_date").cast("string"), F.lit("none"))
         for load in self._loads.take(uplinks, cuts):
-            decoded = decode(distinct_messages(load.rows))
-            decoded = decoded.withColumn("payload", F.when(~is_good, F.col("payload")))
-            decoded = materialize(decoded.withColumn("reading_date", utc_date(F.col("ts"))), "decoded")
+            decoded = materialize(decode(distinct_messages(load.rows)).withColumns(kept), "decoded")
+            good = decoded.where(is_good)
             bad = decoded.where(~is_good).withColumn("reading_date", date_or_none)
-            for table, rows in ((self.quarantine, bad), (self.measurements, decoded.where(is_good))):
+            for table, rows in ((self.quarantine, bad), (self.measurements, good)):
                 if load.is_new_to(table):
                     table.append_unseen(rows, ["message_key"], load.number)
             release(decoded)

@@ -106,7 +106,8 @@ class FailureModel:
         if examples.select("label").distinct().count() < 2:
             # Until both outcomes have been seen, a featureless case of each keeps the fit defined.
             outcomes = labeled.sparkSession.range(0, 2, numPartitions=1).toDF("label")
-            examples = examples.unionByName(outcomes.withColumns(dict.fromkeys(FEATURES, F.lit(0.0))))
+            featureless = outcomes.withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
+            examples = examples.unionByName(featureless)
         stages = [
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(regParam=0.02, tol=1e-5),

@@ -42,7 +42,7 @@ def correlated_sensors(
     and only qualifying pairs become rows.
     """
     hour = F.unix_date(utc_date(F.col("ts"))) * 24 + F.hour("ts")
-    point = F.struct(F.pmod("hour", F.lit(period_hours)).alias("hours"), F.col("mean").alias("means"))
+    point = F.struct(F.pmod("hour", F.lit(period_hours)).alias("hour"), "mean")
     curves = (
         deduplicate_by_device(plausible(readings, metric))
         .groupBy("device_id", hour.alias("hour"))
@@ -65,7 +65,7 @@ def correlated_sensors(
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("low_block", F.least("block", "other_block"))
         .withColumn("high_block", F.greatest("block", "other_block"))
-        .select(*_TILE, "period", "block", "device_id", "curve.hours", "curve.means")
+        .select(*_TILE, "period", "block", "device_id", "curve.hour", "curve.mean")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "period")
         .mapInArrow(correlate, _PAIR)
@@ -86,7 +86,7 @@ def _pairs_of_tile(
         for block, device_id in zip(blocks, device_ids):
             row_of[block].setdefault(device_id, len(row_of[block]))
         columns = np.unique(np.concatenate(hours))
-        sides = {block: np.full((len(rows), len(columns)), np.nan) for block, rows in row_of.items()}
+        sides = {block: np.full((len(row_of[block]), len(columns)), np.nan) for block in row_of}
         for block, device_id, own_hours, own_means in zip(blocks, device_ids, hours, means):
             sides[block][row_of[block][device_id], np.searchsorted(columns, own_hours)] = own_means
         moments.add(sides[low_block], sides[high_block])

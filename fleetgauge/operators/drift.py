@@ -25,15 +25,15 @@ def distribution_drift(
     Equal values are counted first. Each count then serves its own day and the baselines of the
     following ones, and running sums in order of value give both distribution functions.
     """
-    group, date, days_later = ["metric", "model", "received_date"], F.col("received_date"), F.col("later")
-    values = readings.where(is_finite(F.col("value"))).select(
-        "reading_id", "device_id", "metric", "value", utc_date(F.col("received_at")).alias(group[-1])
-    )
+    group, days_later = ["metric", "model", "received_date"], F.col("later")
+    date = utc_date(F.col("received_at")).alias("received_date")
+    values = readings.select("reading_id", "device_id", "metric", "value", date)
+    values = values.where(is_finite(F.col("value")))
     models = devices.select("device_id", "model")
     counts = lookup(deduplicate(values), models, "device_id", sample_from=readings)
     counts = materialize(counts.groupBy(*group, "value").count(), "value-counts")
     served = counts.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
-    served = served.withColumn("received_date", F.date_add(date, days_later))
+    served = served.withColumn("received_date", F.date_add("received_date", days_later))
     steps = served.groupBy(*group, "value").agg(
         F.sum(F.when(days_later == 0, F.col("count")).otherwise(0)).alias("day"),
         F.sum(F.when(days_later > 0, F.col("count")).otherwise(0)).alias("baseline"),

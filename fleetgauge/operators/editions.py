@@ -28,7 +28,8 @@ def placed_readings(readings: DataFrame, devices: DataFrame, changes: DataFrame)
         *CHANGE_ORDER,
         F.when(~F.col("is_delete"), F.col("site_id")).alias("site_id"),
     )
-    described = lookup(lookup(readings, devices.select("device_id", "site_id"), "device_id"), news, "device_id")
+    registered = lookup(readings, devices.select("device_id", "site_id"), "device_id")
+    described = lookup(registered, news, "device_id", sample_from=readings)
     movable = (
         described.dropna(subset="news")
         .withColumn("edition_date", F.explode(F.array_union(F.array(edition), known_from)))

@@ -58,7 +58,8 @@ def _device_days(readings: DataFrame, limit: float) -> DataFrame:
     value = F.col("value")
     timed_value = F.when(F.col("ts").isNotNull(), value)
     is_alert = crosses_above(timed_value, F.col("previous_value"), limit)
-    cleaned = readings.select(*MEASUREMENT, "received_at").withColumn("value", finite_or_null(value))
+    cleaned = readings.select(*MEASUREMENT, "received_at")
+    cleaned = cleaned.withColumn("value", finite_or_null(value))
     return (
         ordered(cleaned, SERIES, SERIES_ORDER, distinct=True)
         .scan(previous_value=Nearest(timed_value, Span.BEFORE))

@@ -44,7 +44,8 @@ def motor_runs(readings: DataFrame) -> DataFrame:
     )
     was_on = F.coalesce("was_on", F.lit(False))
     is_start = F.col("is_on") & ~was_on
-    covered = F.when(is_start & (F.col("last.ts") == ts), F.col("last")).otherwise(F.col("measured"))
+    covered = F.coalesce(F.when(is_start & (F.col("last.ts") == ts), F.col("last")), "measured")
+    mean_square = F.try_divide(F.sum("covered.squares"), F.sum("covered.n"))
     stopped_at = F.max(F.when(~F.col("is_on"), ts))
     return (
         ordered(moments, ["device_id"], ["ts", "switch_id"], sample_from=kept)
@@ -58,7 +59,7 @@ def motor_runs(readings: DataFrame) -> DataFrame:
             stopped_at.alias("stopped_at"),
             seconds_between(F.min(ts), stopped_at).alias("run_seconds"),
             F.zeroifnull(F.sum("covered.n")).alias("n_vibration"),
-            F.sqrt(F.try_divide(F.sum("covered.squares"), F.sum("covered.n"))).alias("rms_vibration"),
+            F.sqrt(mean_square).alias("rms_vibration"),
             F.max("covered.peak").alias("max_temperature"),
         )
     )

@@ -129,7 +129,8 @@ def align(
     both = (
         usable(readings)
         .where(F.col("metric").isin(metric, partner))
-        .select("device_id", *SERIES_ORDER, "value", (F.col("metric") == partner).alias("is_partner"))
+        .withColumn("is_partner", F.col("metric") == partner)
+        .select("device_id", *SERIES_ORDER, "value", "is_partner")
     )
     candidate = F.when(is_partner, F.struct(*SERIES_ORDER, "value"))
     # The complement reverses the order of ids, so the maximum has the last time and its least id.

@@ -36,7 +36,8 @@ def nearest_cut_nodes(edges: DataFrame, targets: DataFrame) -> DataFrame:
         if climbs[-1].isEmpty():
             break
         climbing = _one_step_up(climbs[-1]).where("NOT above_a <=> above_b")
-        pairs = climbing.selectExpr("least(up_a, up_b) AS a", "greatest(up_a, up_b) AS b").distinct()
+        pairs = climbing.selectExpr("least(up_a, up_b) AS a", "greatest(up_a, up_b) AS b")
+        pairs = pairs.distinct()
 
     on_one_cycle = _one_step_up(reduce(DataFrame.unionByName, climbs)).selectExpr(
         "stack(3, a, b, a, up_a, b, up_b) AS (a, b)"

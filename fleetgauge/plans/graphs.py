@@ -83,9 +83,8 @@ def shortest_paths(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """
     steps = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)", "cost AS step_cost")
     steps, outdated = materialize(steps, "steps"), []
-    paths = targets.selectExpr(
-        "node", "0L AS cost", "0 AS hops", "node AS target", "bigint(NULL) AS next_node", "true is_new"
-    )
+    paths = targets.selectExpr("node", "0L", "0", "node", "bigint(NULL)", "true")
+    paths = paths.toDF("node", *_PATH)
     while True:
         counted = Observation()
         paths = paths.observe(counted, F.count_if("is_new").alias("n_new"))

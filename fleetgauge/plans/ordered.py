@@ -130,15 +130,15 @@ def _scan_across_slices(
         .agg(*summaries)
         .select(F.struct(*keys).alias("_keys"), F.struct(*carries).alias("_carried"))
     )
-    carry = F.col("_carried")
-    results = {
-        name: F.when(carry.isNull(), F.col(name)).otherwise(scan.with_carry(F.col(name), carry[name]))
-        for name, scan in scans.items()
-    }
+
+    def result(name: str) -> Column:
+        own, carry = F.col(name), F.col("_carried")
+        return F.when(carry.isNull(), own).otherwise(scans[name].with_carry(own, carry[name]))
+
     return (
         _scan(rows, keys, order, scans)
         .join(F.broadcast(carried), F.struct(*keys) == F.col("_keys"), "left")
-        .withColumns(results)
+        .withColumns({name: result(name) for name in scans})
         .drop("_keys", "_carried")
     )
 

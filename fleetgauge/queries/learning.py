@@ -52,4 +52,5 @@ def score_unusual_days(spark: SparkSession, data_dir: str, store: str | None = N
 
 def virtual_thermometers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thermometer's hourly level as its site's others suggest it, to fill any silence."""
-    return virtual_sensors.virtual_thermometers(*read_tables(spark, data_dir, "readings", "devices"))
+    tables = read_tables(spark, data_dir, "readings", "devices")
+    return virtual_sensors.virtual_thermometers(*tables)

@@ -1,6 +1,7 @@
 WITH watched AS (
     SELECT rule_id, device_id, received_at,
-        NOT isnan(raise_level) AND if(is_upper, value > raise_level, value < raise_level) AS is_breach
+        NOT isnan(raise_level) AND if(is_upper, value > raise_level, value < raise_level)
+            AS is_breach
     FROM readings
     LEFT JOIN devices d USING (device_id)
     JOIN alert_rules r USING (metric)

@@ -3,7 +3,8 @@ WITH gone AS (
     GROUP BY device_id
     HAVING last(is_delete ORDER BY changed_at, change_id)
 ), all_rows AS (
-    SELECT 'readings' AS table_name, device_id, NULL AS neighbor_id, NULL AS gateway_id FROM readings
+    SELECT 'readings' AS table_name, device_id, NULL AS neighbor_id, NULL AS gateway_id
+    FROM readings
     UNION ALL SELECT 'uplinks', device_id, NULL, gateway_id FROM uplinks
     UNION ALL SELECT 'calibrations', device_id, NULL, NULL FROM calibrations
     UNION ALL SELECT 'work_orders', device_id, NULL, NULL FROM work_orders

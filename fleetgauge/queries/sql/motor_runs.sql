@@ -19,5 +19,6 @@ SELECT start_id, r.device_id, started_at, stopped_at,
         AS rms_vibration,
     max(value) FILTER (metric = 'temperature' AND value BETWEEN -40 AND 125) AS max_temperature
 FROM runs r
-LEFT JOIN kept k ON k.device_id = r.device_id AND ts BETWEEN started_at AND coalesce(stopped_at, 'infinity')
+LEFT JOIN kept k ON k.device_id = r.device_id
+    AND ts BETWEEN started_at AND coalesce(stopped_at, 'infinity')
 GROUP BY ALL

@@ -68,5 +68,6 @@ def read_stream(
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")

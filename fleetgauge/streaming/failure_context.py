@@ -100,8 +100,9 @@ def _pairs(readings: DataFrame, failures: DataFrame) -> DataFrame:
     """A failure is joined with the two spans of time that its readings can lie in."""
     opened_at, received_at = F.col("opened_at"), F.col("received_at")
     spans = failures.withColumn("span", F.explode(F.array(_span(opened_at) - 1, _span(opened_at))))
+    readings = readings.withColumn("span", _span(received_at))
     return (
-        lookup(readings.withColumn("span", _span(received_at)), spans, "device_id", "span", how="inner")
+        lookup(readings, spans, "device_id", "span", how="inner")
         .where(received_at.between(opened_at - LOOKBACK, opened_at))
         .select("work_order_id", "opened_at", *MEASUREMENT)
     )

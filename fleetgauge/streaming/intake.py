@@ -103,4 +103,5 @@ class Intake:
 
     def _set_aside(self, late: Load) -> None:
         if late.is_new_to(table := self.overdue()):
-            table.append(table.read([]).unionByName(late.rows, allowMissingColumns=True), late.number)
+            widened = table.read([]).unionByName(late.rows, allowMissingColumns=True)
+            table.append(widened, late.number)

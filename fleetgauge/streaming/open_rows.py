@@ -53,7 +53,8 @@ def revise(
     if OPEN in table.partitions():
         before = materialize(net_changes(log), "open-rows")
     status = F.when(F.col("is_final"), FINAL).otherwise(OPEN)
-    after = change(before.drop("weight", "status")).withColumns({"weight": F.lit(1), "status": status})
-    both = after.select(*before.columns).union(before.withColumn("weight", -F.col("weight")))
+    after = change(before.drop("weight", "status"))
+    after = after.withColumns({"weight": F.lit(1), "status": status}).select(*before.columns)
+    both = after.union(before.withColumn("weight", -F.col("weight")))
     table.append(net_changes(both), number)
     release(before)

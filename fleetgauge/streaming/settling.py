@@ -117,8 +117,8 @@ class OfflineNotices(ReadingsJob):
     def _merge(self, table: StoredTable, batch: Batch) -> None:
         clock, deadline = time_literal(batch.clock), F.col("offline_at")
         # No silence fits inside a period of its own length, so only a period's ends matter.
-        periods = batch.rows.groupBy("device_id", F.window("received_at", interval_text(MAX_SILENCE)))
-        heard = periods.agg(
+        period = F.window("received_at", interval_text(MAX_SILENCE))
+        heard = batch.rows.groupBy("device_id", period).agg(
             F.min("received_at").alias("since"), F.max("received_at").alias("last_heard_at")
         )
 
@@ -135,4 +135,5 @@ class OfflineNotices(ReadingsJob):
             )
 
         is_due = ~F.col("is_notice") & (clock > deadline)
-        revise(table, affected_rows(table, batch, ["device_id"], is_due), find_silences, batch.number)
+        affected = affected_rows(table, batch, ["device_id"], is_due)
+        revise(table, affected, find_silences, batch.number)

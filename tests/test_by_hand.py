@@ -66,8 +66,8 @@ def test_clock_offsets_name_wrong_clocks_but_not_buffers_or_backlogs(result_of):
     rows, ids = [], count()
     for device_id, ahead in seconds_ahead.items():
         for hour in range(10):
-            times = (at(hours=hour, seconds=seconds) for seconds in ahead(hour))
-            rows += [reading(next(ids), ts, 1.0, device_id, received_at=at(hours=hour)) for ts in times]
+            for ts in (at(hours=hour, seconds=seconds) for seconds in ahead(hour)):
+                rows.append(reading(next(ids), ts, 1.0, device_id, received_at=at(hours=hour)))
     assert result_of("clock_offsets", readings=rows) == [(1, 10, 300), (2, 10, -120)]
 
 
@@ -128,7 +128,7 @@ def test_only_readings_with_the_same_id_are_copies(result_of):
 def test_the_key_profile_lists_top_level_keys_by_type(result_of):
     # Deliberately odd JSON, made up for the test.
     sent = [(1, '{"a":1,"b":{"c":2}}'), (2, '{ "a": 1.5 }'), (2, '{"a":"1"}'), (3, '{"a":1')]
-    rows = [reading(n, at(hours=n), 1.0, sender, props=text) for n, (sender, text) in enumerate(sent)]
+    rows = [reading(n, at(hours=n), 1.0, who, props=text) for n, (who, text) in enumerate(sent)]
     assert result_of("props_key_profile", readings=rows * 2) == [
         ("a", "number", 2, 2, at(), at(hours=1)),
         ("a", "string", 1, 1, at(hours=2), at(hours=2)),
@@ -169,7 +169,8 @@ def test_history_skips_overruled_and_idle_changes_and_ends_at_a_deletion(result_
 
 def test_firmware_impact_takes_half_open_days_around_an_upgrade(result_of, series):
     rows = series(1, "m", (-49, None), (-48, 1.0), (-1, None), (0, math.nan), (48, 1.0))
-    changes = [change(1, 0, "2.0"), change(2, 200, None), change(3, 201, "3.0"), change(4, 300, "4")]
+    changes = [change(1, 0, "2.0"), change(2, 200, None)]
+    changes += [change(3, 201, "3.0"), change(4, 300, "4")]
     assert result_of(
         "firmware_impact", readings=rows, devices=[device(1)], device_changes=changes
     ) == [("1.0", "2.0", 1, 2, 1, 0.5, 1), ("3.0", "4", 1, 0, 0, None, None)]
@@ -219,7 +220,8 @@ def test_maintenance_covers_from_its_opening_until_before_its_closing(result_of,
 
 def test_an_incident_needs_two_devices_within_half_an_hour(result_of, series):
     rows = series(2, "a", (0, 201.0)) + series(1, "a", (0.5, 201.0)) + series(1, "b", (1, 201.0))
-    rows += series(1, "c", (1.51, 201.0)) + series(1, "d", (1.6, 201.0)) + series(2, "b", (1.6, 200.0))
+    rows += series(1, "c", (1.51, 201.0)) + series(1, "d", (1.6, 201.0))
+    rows += series(2, "b", (1.6, 200.0))
     assert result_of("site_incidents", readings=rows, devices=[device(1), device(2)]) == [
         (1, at(), at(hours=1), 3, 2, 2)
     ]
@@ -335,7 +337,8 @@ def test_the_latest_state_ignores_late_and_future_readings(result_of):
 
 def test_a_rule_is_breached_strictly_and_only_by_its_model(result_of, series):
     rules = [(1, "m", "a1", True, 10.0, None, None), (2, "m", None, False, 10.0, None, "info")]
-    rows = series(1, "m", (0, 11.0), (1, 10.0), (2, math.inf)) + series(404, "m", (3, 9.0), (4, 11.0))
+    rows = series(1, "m", (0, 11.0), (1, 10.0), (2, math.inf))
+    rows += series(404, "m", (3, 9.0), (4, 11.0))
     assert result_of(
         "stream_rule_breaches", readings=rows, devices=[device(1)], alert_rules=rules
     ) == [(1, 1, 1, "m", at(), 11, None, 1), (4, 2, 404, "m", at(hours=3), 9, "info", None)]
@@ -355,7 +358,8 @@ def test_a_breach_foretells_failures_strictly_later_and_within_two_days(result_o
     rules = [(1, "m", None, True, 10.0, None, None), (2, "other", None, True, 10.0, None, None)]
     rows = series(1, "m", (0, 11.0), (2, 11.0), (30, 11.0), (100, 11.0)) + series(2, "m", (0, 10.0))
     orders = [order(1, 1, 50), order(2, 1, 50), order(3, 1, 100), order(4, 2, 9), order(5, 3, 9)]
-    assert result_of("alert_rule_backtest", readings=rows, alert_rules=rules, work_orders=orders) == [
+    tested = result_of("alert_rule_backtest", readings=rows, alert_rules=rules, work_orders=orders)
+    assert tested == [
         (1, 3, 2, 3, 1, 0.666667, 0.333333, 48),
         (2, 0, 0, 0, 0, None, None, None),
     ]
@@ -373,7 +377,8 @@ def test_a_ring_has_no_weak_point_but_its_only_way_out_is_one(result_of):
     ends = [(1, 3), (2, 3), (3, 4), (4, 5), (5, 6), (6, 3), (5, 7), (8, 9)]
     devices = [device(n, is_gateway=n < 3) for n in range(1, 9)]
     links = [(a, b, at(), 1) for a, b in ends]
-    assert [row[1:] for row in result_of("mesh_weak_points", devices=devices, radio_links=links)] == [
+    points = result_of("mesh_weak_points", devices=devices, radio_links=links)
+    assert [row[1:] for row in points] == [
         *[(True, 0, 0, None)] * 2,
         (True, 4, 0, None),
         (True, 0, 1, 3),
@@ -387,7 +392,7 @@ def test_a_ring_has_no_weak_point_but_its_only_way_out_is_one(result_of):
 def test_a_late_move_corrects_the_figures_of_both_sites(result_of, series):
     rows = series(1, "m", (1, 1e300), (5, 4.0)) + series(2, "m", (1, 2.0))
     moves = [change(1, 0, "1.0", site_id=2, arrival=30), change(2, 0, None, 2, arrival=80)]
-    moves += [change(3, 5, "1.0", site_id=1, arrival=31), change(4, 9, "1.0", site_id=3, arrival=50)]
+    moves += [change(3, 5, "1.0", arrival=31), change(4, 9, "1.0", site_id=3, arrival=50)]
     revisions = result_of(
         "site_report_revisions", readings=rows, devices=[device(1), device(2)], device_changes=moves
     )

@@ -69,7 +69,8 @@ def test_copies_are_removed_by_hashing_and_not_by_sorting(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_summary", "threshold_alerts", "device_sessions", "resample_series", "level_shifts"]
+    "name",
+    ["daily_summary", "threshold_alerts", "device_sessions", "resample_series", "level_shifts"],
 )
 def test_hot_keys_cost_one_sample_and_no_further_scan(spark, small_sample_dir, capsys, name):
     with (
