@@ -38,10 +38,12 @@ INNOCENT_WORDS = (
 # The share of the texts with a truly abusive term that are labeled toxic.
 _TERM_PRECISION = 0.95
 # Before any labels, the log-odds that a given term, or a misspelling of a term, is abusive.
-_GIVEN_LOG_ODDS, _MISSPELLING_LOG_ODDS = 5.0, 1.5
-_MIN_TRUST = 0.2
-# For the constant, the log of a text's length, and its abuse, addressed abuse and quotations.
-_DEFAULT_WEIGHTS = np.array([-3.5, 0.0, 5.0, 2.0, 0.0])
+_GIVEN_LOG_ODDS, _MISSPELLING_LOG_ODDS = 40.0, 1.5
+# A word is a term from the first log-odds on, and has half of the full trust at the second.
+_MIN_LOG_ODDS, _HALF_TRUST_LOG_ODDS = -1.5, 5.0
+# For the constant and a text's abuse, addressed abuse and quotations. Its length plays no part, so
+# no amount of harmless text hides an abusive passage.
+_DEFAULT_WEIGHTS = np.array([-3.5, 5.5, 2.0, 0.0])
 _TALLY = ("form", "abuse", "addressed", "quoted")
 
 
@@ -124,19 +126,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 class _Tallies:
     """The result of :func:`_tally` as parallel arrays, with an entry per text and form."""
 
-    def __init__(self, tallied: pa.StructArray) -> None:
-        self.n_words, forms = tallied.field("n_words").to_numpy(), tallied.field("forms")
-        self.text = pc.list_parent_indices(forms).to_numpy()
+    def __init__(self, forms: pa.ListArray) -> None:
+        self._n_texts, self.text = len(forms), pc.list_parent_indices(forms).to_numpy()
         self.form, *self._amounts = (field.to_numpy() for field in forms.flatten().flatten())
 
     def features(self, trust: np.ndarray) -> np.ndarray:
         """A row per text for :data:`_DEFAULT_WEIGHTS`, given the trust in each entry."""
-        n_texts = len(self.n_words)
-        totals = (np.bincount(self.text, trust * amount, n_texts) for amount in self._amounts)
-        return np.column_stack([np.ones(n_texts), *map(np.log1p, (self.n_words, *totals))])
+        totals = (np.bincount(self.text, trust * amount, self._n_texts) for amount in self._amounts)
+        return np.column_stack([np.ones(self._n_texts), *map(np.log1p, totals)])
 
 
-def _tally(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
+def _tally(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
     """Add up each text's mentions by *form*: twice the term's number, plus 1 if misspelled."""
     words = words_and_quotes(texts)
     found, n_forms = find_mentions(words, lexicon), 2 * len(lexicon.terms) + 1
@@ -145,17 +145,14 @@ def _tally(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
     text, form = np.divmod(keys, n_forms)
     amounts = (found.abuse, found.abuse * found.is_addressed, 1 - found.abuse)
     totals = (np.bincount(entry, amount).astype(np.float64) for amount in amounts)
-    forms = as_lists(
+    return as_lists(
         pa.StructArray.from_arrays([form, *totals], _TALLY),
         np.searchsorted(text, np.arange(len(words) + 1)),
     )
-    return pa.StructArray.from_arrays([np.diff(words.bounds), forms], ["n_words", "forms"])
 
 
 def _tally_examples(examples: DataFrame, lexicon: Lexicon) -> tuple[_Tallies, np.ndarray]:
-    entry = "struct<form: bigint, abuse: double, addressed: double, quoted: double>"
-
-    @F.arrow_udf(f"n_words bigint, forms array<{entry}>")
+    @F.arrow_udf("array<struct<form: bigint, abuse: double, addressed: double, quoted: double>>")
     def tally(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_tally(texts, lexicon) for texts in text_chunks(batches))
 
@@ -186,16 +183,19 @@ def _suspect_words(examples: DataFrame, votes: np.ndarray, prior: float, limit:
         .where(F.length("word").between(2, MAX_TERM_LENGTH))
         .groupBy("word")
         .agg((against * n_clean + in_favor * F.sum("n_toxic")).alias("votes"))
-        .where(F.col("votes") >= float(np.log(_MIN_TRUST / (1 - _MIN_TRUST)) - prior))
+        .where(F.col("votes") >= float(_MIN_LOG_ODDS - prior))
         .orderBy(F.desc("votes"), "word")
     )
     return [row.word for row in ranked.take(limit)]
 
 
 def _trust(term_log_odds: np.ndarray, misspelling_log_odds: np.ndarray | float) -> np.ndarray:
-    """How likely each term is abusive, and its misspellings are; both 0 for a doubtful term."""
-    spelled = sigmoid(term_log_odds)
-    spelled = np.where(spelled >= _MIN_TRUST, spelled, 0)
+    """The weight from 0 to 1 of each term as spelled, and as misspelled.
+
+    It rises more slowly than the odds, since a few related examples can make any word look sure.
+    """
+    evidence = np.where(term_log_odds >= _MIN_LOG_ODDS, np.logaddexp(0, term_log_odds), 0)
+    spelled = evidence / (evidence + _HALF_TRUST_LOG_ODDS)
     return np.column_stack([spelled, spelled * sigmoid(misspelling_log_odds)])
 
 

@@ -100,6 +100,7 @@ def test_labels_teach_new_terms_but_copies_teach_no_bystanders(spark):
     endings = ["zorblax zorblax", "zorbalx zorblaxx", "idiot moron", "bystander bystander", ""]
     scores = scores_of(spark, model, [f"{prose(dice, 5)} {ending}" for ending in endings])
     assert [score >= 0.3 for score in scores] == [True, True, True, False, False]
+    assert scores_of(spark, model, ["harmless " * 100_000 + endings[0]]) == scores[:1]
 
 
 def test_held_out_documents_are_judged_right(spark, large_sample_dir):
