@@ -19,6 +19,7 @@ from fleetgauge.llm.trigram_query import ALWAYS, shortest_match, trigram_query,
 from fleetgauge.plans.joins import lookup
 from fleetgauge.sources.scratch import materialize
 
+MARKER = "[REDACTED]"
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
@@ -88,7 +89,7 @@ def redact_secrets(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,
     index: DataFrame | None = None,
-    marker: str = "[REDACTED]",
+    marker: str = MARKER,
 ) -> DataFrame:
     """All rows and columns of ``docs``, with ``marker`` for each span of :func:`find_secrets`.
 

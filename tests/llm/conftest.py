@@ -1,4 +1,4 @@
-"""The tokenizers that the tests share."""
+"""The tokenizers and settings that the tests share."""
 
 from __future__ import annotations
 
@@ -20,3 +20,10 @@ def ids_of(vocabulary):
     """Tokenizes a whole text in the plain way, and adds the end id."""
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_plan(request):
+    """Runs a test as it is, and again with hot keys split and nothing broadcast."""
+    if request.param == "shuffled":
+        request.getfixturevalue("at_scale")

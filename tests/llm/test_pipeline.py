@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import frame, prose
@@ -21,6 +22,7 @@ def write_tables(spark, folder, texts, items):
     return str(folder)
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, ids_of, monkeypatch):
     def recording(stage):
         def run(spark, docs, folder):

@@ -65,6 +65,7 @@ def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(block and block == " ".join(block.split()) for block in blocks_of("".join(pieces)))
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_each_host_loses_its_own_template_and_keeps_its_articles(spark):
     dice, rows, expected = random.Random(1), [], []
 
