@@ -36,12 +36,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     redacted = secret_scan.redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+    is_changed = F.col("text").contains(secret_scan.MARKER)
+    return redacted.withColumn("n_chars", F.when(is_changed, recounted).otherwise(F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces of 2048-token sequences. A null text is just the end id."""
-    return packing.pack(docs, queries.default_vocabulary())
+    return packing.pack(docs, queries.default_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
