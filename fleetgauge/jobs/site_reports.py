@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import utc_date
+from fleetgauge.functions.clock import time_literal, utc_date
 from fleetgauge.operators.editions import FIGURE, figure_editions, placed_readings
 from fleetgauge.operators.readings import MEASUREMENT, usable
 from fleetgauge.sources.loads import Load, Loads
@@ -39,11 +39,11 @@ class SiteReports:
         self.current = StoredTable(spark, f"{path}/current", REVISION_SCHEMA, "reading_date")
 
     def update(
-        self, readings: DataFrame, devices: DataFrame, changes: DataFrame, *last_dates: date
+        self, readings: DataFrame, devices: DataFrame, changes: DataFrame, *cuts: datetime
     ) -> None:
-        """Publish the editions up to each of ``last_dates``, in one load each.
+        """Publish the editions up to the last cut; earlier cuts move to the end of their date.
 
-        An edition is never altered, so publish a date only when all its rows have landed.
+        An edition is never altered, so what arrives later on its date goes into the next one.
         """
         sent = usable(readings).selectExpr(
             "struct(false AS is_change, reading_id AS id) AS row_id", *MEASUREMENT, "received_at"
@@ -52,8 +52,12 @@ class SiteReports:
             "struct(true AS is_change, change_id AS id) AS row_id", "*"
         )
         both = sent.unionByName(changed, allowMissingColumns=True)
-        both = both.withColumn("edition_date", utc_date(F.col("received_at")))
-        for load in self._loads.take(both, (datetime.combine(day, time.max) for day in last_dates)):
+        published, arrival_date = self._loads.through, utc_date(F.col("received_at"))
+        next_date = F.date_add(utc_date(time_literal(published)), 1)
+        both = both.withColumn("edition_date", F.greatest(arrival_date, next_date))
+        dates = {cut.date() for cut in cuts if not published or cut.date() > published.date()}
+        ends = (min(datetime.combine(date, time.max), max(cuts)) for date in dates)
+        for load in self._loads.take(both, ends):
             self._publish(load, devices)
 
     def _publish(self, load: Load, devices: DataFrame) -> None:

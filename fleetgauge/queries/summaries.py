@@ -68,7 +68,7 @@ def site_report_revisions(
     readings, _, changes = tables
     cuts = even_cuts(readings.select("received_at").union(changes.select("received_at")))
     job = SiteReports(spark, store or new_folder(spark, "site-reports"))
-    job.update(*tables, *(cut.date() for cut in cuts))
+    job.update(*tables, *cuts)
     return job.log.read()
 
 

@@ -16,6 +16,7 @@ from fleetgauge.jobs.curation import Curation
 from fleetgauge.jobs.registry import Registry
 from fleetgauge.jobs.retention import Retention
 from fleetgauge.jobs.series_summary import SeriesSummary
+from fleetgauge.jobs.site_reports import SiteReports
 from fleetgauge.jobs.uplink_ingest import UplinkIngest
 from fleetgauge.jobs.validation import Validation
 from fleetgauge.queries.catalog import all_queries
@@ -183,6 +184,16 @@ def test_retention_keeps_up_with_loads_and_counts_once_while_stopped(spark, odd_
     assert rows_on_disk(tmp_path / "loads") < 10
 
 
+def test_a_reading_that_misses_its_edition_goes_into_the_next(spark, tmp_path):
+    job, rows = SiteReports(spark, str(tmp_path)), [reading(n, at(hours=n)) for n in (1, 2)]
+    fixed = table(spark, "devices", [device(1)]), table(spark, "device_changes", [])
+    for hours in (1, 2, 30):
+        job.update(table(spark, "readings", rows), *fixed, at(hours=hours))
+    revisions = tuples(job.log.read(), "edition_date", "revision_no", "n_readings")
+    assert revisions == [(at().date(), 1, 1), (at(days=1).date(), 2, 2)]
+    assert tuples(job.current.read()) == tuples(job.log.read())[1:]
+
+
 def test_no_file_holds_an_erased_device(spark, tmp_path):
     tables = {
         "readings": [reading(n, at(), device_id=n) for n in (1, 2)],
