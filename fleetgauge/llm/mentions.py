@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,9 @@ _ADDRESSING = ("u", "ur", "you", "your", "yours", "yourself", "yourselves")
 _QUOTE_WINDOW, _CUE_WINDOW = 24, 4
 # How much of a mention counts as abuse if it is in quotation marks, or follows a reporting word.
 _QUOTED_SHARE, _REPORTED_SHARE = 0.2, 0.5
+# Two disguises that take a word beyond any few edits: a letter drawn out, and letters set apart.
+_DRAWN_OUT = "|".join(f"{letter}{{3,}}" for letter in string.ascii_lowercase)
+_SET_APART = r"\b[a-z0-9](?:[-._*][a-z0-9]){3,}\b"
 
 
 class Mentions(NamedTuple):
@@ -70,7 +75,7 @@ def find_mentions(words: Words, lexicon: Lexicon) -> Mentions:
 
 
 def _split(spelled: pa.Array) -> pa.ListArray:
-    words = pc.utf8_rtrim(pc.utf8_lower(spelled), ".,;:!?")
+    words = _undisguised(pc.utf8_rtrim(pc.utf8_lower(spelled), ".,;:!?"))
     is_mixed = pc.invert(pc.utf8_is_alnum(words))
     mixed = words.filter(is_mixed)
     for pattern, replacement in (
@@ -84,3 +89,15 @@ def _split(spelled: pa.Array) -> pa.ListArray:
     ):
         mixed = pc.replace_substring_regex(mixed, pattern, replacement)
     return pc.ascii_split_whitespace(pc.replace_with_mask(words, is_mixed, mixed))
+
+
+def _undisguised(words: pa.Array) -> pa.Array:
+    """Both ``looooser`` and ``l.o.s.e.r`` become ``loser``."""
+
+    def plain(word: str) -> str:
+        word = re.sub(_SET_APART, lambda found: found[0][::2], word)
+        return re.sub(_DRAWN_OUT, lambda found: found[0][0], word)
+
+    is_disguised = pc.match_substring_regex(words, f"{_DRAWN_OUT}|{_SET_APART}")
+    restored = [plain(word) for word in words.filter(is_disguised).to_pylist()]
+    return pc.replace_with_mask(words, is_disguised, pa.array(restored, words.type))

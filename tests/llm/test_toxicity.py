@@ -64,6 +64,23 @@ def test_lookalike_signs_cost_no_edit():
     assert (list(terms), list(edits)) == ([0, 1, 0, NO_TERM], [0, 0, 1, 0])
 
 
+@pytest.mark.parametrize(
+    "text, n_mentions",
+    [
+        ("IIIDIOOOOOT!!!", 1),
+        ("scuuuuum", 1),
+        ("an i.d.i.o.t. and (s-c-u-m)", 2),
+        ("1_d_1_0_t", 1),
+        ("idi" + "o" * 100_000 + "t", 1),
+        ("soooo good, www.example.org, a.s.a.p. 10.0.0.1 i.d.", 0),
+    ],
+    ids=lambda value: str(value)[:20],
+)
+def test_letters_drawn_out_or_set_apart_hide_no_term(text, n_mentions):
+    found = find_mentions(words_and_quotes(pa.array([text])), Lexicon(["idiot", "scum"]))
+    assert len(found.term) == n_mentions
+
+
 def test_the_window_around_a_mention_ends_with_its_text():
     texts = ['He said "', "idiot", '" you', "a 'real idiot', she"]
     texts += ['You "fool", idiot "x"', "'idiot"]
