@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetgauge.llm.documents import text_or_empty
 from fleetgauge.llm.template_compiler import compile_template
+from fleetgauge.llm.template_sandbox import Escaping
 from fleetgauge.plans.ordered import ordered
 from fleetgauge.plans.scans import Count, Span, Sum
 
@@ -60,6 +61,8 @@ class ChatFormat:
 
     Inside a role or text, a control string gets a backslash after its first character. So does one
     that has backslashes there already, which makes the change reversible. Other text is untouched.
+    This happens after the template's filters, so ``lower`` or ``replace`` can't forge one. A
+    template may still build one on purpose, by writing a part of it next to a role.
     """
 
     def __init__(
@@ -68,7 +71,6 @@ class ChatFormat:
         control_strings: Sequence[str],
         constants: Mapping[str, Any] | None = None,
     ) -> None:
-        self.template = compile_template(template, constants)
         reserved = {"\\", *(control[:1] for control in control_strings)}
         for control in control_strings:
             if len(control) < 2 or control[0] == "\\" or reserved.intersection(control[1:]):
@@ -82,6 +84,7 @@ class ChatFormat:
             return re.compile("|".join(options) or "(?!)")
 
         self._unescaped, self._escaped = pattern(""), pattern(r"\\")
+        self.template = compile_template(template, constants, Escaping(self.escape, self.unescape))
 
     def escape(self, text: str) -> str:
         """``text`` without any control string."""
@@ -116,12 +119,10 @@ def format_conversations(
 
     @F.arrow_udf(from_arrow_schema(_RENDERED))
     def render(parts: pa.Array, sizes: pa.Array) -> pa.Array:
-        rendered, escape = [], chat_format.escape
+        rendered = []
         for part, n_turns in zip(parts, sizes.to_pylist()):
             places, roles, texts = (column.to_pylist() for column in part.values.flatten())
-            messages = [
-                {"role": escape(role), "content": escape(text)} for role, text in zip(roles, texts)
-            ]
+            messages = [{"role": role, "content": text} for role, text in zip(roles, texts)]
             rendered.append(chat_format.template.render(messages, places[0], n_turns))
         return pa.array(rendered, pa.struct(_RENDERED))
 

@@ -4,21 +4,22 @@ Constants are folded first, so settings and dead branches cost nothing per turn.
 the sandbox: they reach only plain values and the functions listed here, never an attribute of a
 Python object, and nothing is passed to ``eval``. The only loop runs once over ``messages``, and a
 turn leaves no state to the next, so any stretch of a conversation can be rendered by itself.
+:mod:`fleetgauge.llm.template_sandbox` bounds the size of values and places the escaping.
 """
 
 from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+from fleetgauge.llm.template_sandbox import Escaping, binds, check_size, confine
 from fleetgauge.llm.template_syntax import Node, TemplateError, parse_template
 
 _MESSAGE_FIELDS = ("role", "content")
 _LOOP_FIELDS = ("index0", "index", "first", "last", "length")
-_MAX_CONSTANT_LENGTH = 1 << 20
 
 
 def _as_text(value: Any) -> str:
@@ -91,13 +92,22 @@ class CompiledTemplate:
         return "".join(out.parts), out.spans
 
 
-def compile_template(source: str, constants: Mapping[str, Any] | None = None) -> CompiledTemplate:
+def compile_template(
+    source: str, constants: Mapping[str, Any] | None = None, escaping: Escaping = Escaping()
+) -> CompiledTemplate:
     """Compile a template that has one loop over ``messages``, outside any other statement.
 
     ``constants`` are plain values that it may name, such as ``bos_token``. Unknown names, fields
-    and filters raise :class:`TemplateError` here, before any job starts.
+    and filters, and values that could grow without bounds, raise :class:`TemplateError` here,
+    before any job starts. What it writes of a turn goes through ``escaping``.
     """
-    statements = fold(parse_template(source), constants or {}).children
+    try:
+        return _compile(confine(fold(parse_template(source), constants or {}), escaping).children)
+    except RecursionError as error:
+        raise TemplateError("the template is nested too deeply") from error
+
+
+def _compile(statements: tuple[Node, ...]) -> CompiledTemplate:
     loops = [place for place, statement in enumerate(statements) if statement.kind == "for"]
     if len(loops) != 1:
         raise TemplateError("a template needs one loop over messages at its top level")
@@ -118,10 +128,12 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
         return Node("constant", constants[value])
     if kind == "if" and (condition := fold(children[0], constants)).kind == "constant":
         return fold(children[1 if condition.value else 2], constants)
+    if kind == "if":
+        return Node("if", children=(condition, *(fold(child, constants) for child in children[1:])))
+    if kind == "block":
+        return Node("block", children=_joined(_fold_in_turn(children, constants)))
 
     children = tuple(fold(child, constants) for child in children)
-    if kind == "block":
-        return Node("block", children=_joined(children))
     if kind == "apply" and all(child.kind == "constant" for child in children):
         return Node("constant", _evaluate(value, [child.value for child in children]))
     if kind == "apply" and value in ("and", "or") and children[0].kind == "constant":
@@ -129,18 +141,26 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
     return Node(kind, value, children)
 
 
+def _fold_in_turn(statements: Sequence[Node], constants: Mapping[str, Any]) -> Iterator[Node]:
+    """A name that is set to a constant for the last time is a constant in the rest of its block."""
+    for place, statement in enumerate(statements, start=1):
+        kind, name, values = folded = fold(statement, constants)
+        is_fixed = kind == "set" and values[0].kind == "constant"
+        if is_fixed and not any(binds(later, name) for later in statements[place:]):
+            constants = {**constants, name: values[0].value}
+        yield folded
+
+
 def _evaluate(name: str, arguments: list[Any]) -> Any:
     function = _function(name)
+    check_size(name, arguments)
     try:
-        result = function(*arguments)
+        return function(*arguments)
     except (TypeError, ArithmeticError) as error:
         raise TemplateError(f"{name!r} can't be applied to {arguments!r}") from error
-    if isinstance(result, (str, tuple)) and len(result) > _MAX_CONSTANT_LENGTH:
-        raise TemplateError("a constant is too long")
-    return result
 
 
-def _joined(statements: Sequence[Node]) -> tuple[Node, ...]:
+def _joined(statements: Iterable[Node]) -> tuple[Node, ...]:
     def fixed_text(statement: Node) -> str | None:
         is_fixed = statement.kind == "output" and statement.children[0].kind == "constant"
         return _as_text(statement.children[0].value) if is_fixed else None
@@ -150,7 +170,8 @@ def _joined(statements: Sequence[Node]) -> tuple[Node, ...]:
         for statement in outer.children if outer.kind == "block" else [outer]:
             text = fixed_text(statement)
             if text and joined and (before := fixed_text(joined[-1])):
-                joined[-1] = Node("output", children=(Node("constant", before + text),))
+                both = Node("constant", _evaluate("~", [before, text]))
+                joined[-1] = Node("output", children=(both,))
             elif text != "":
                 joined.append(statement)
     return tuple(joined)
@@ -186,6 +207,8 @@ def _generate(node: Node, known: dict[str, tuple[str, ...]]) -> Closure:
         case "apply", _:
             function = _function(value)
             return lambda names, out: function(*[argument(names, out) for argument in closures])
+        case "call", [argument]:
+            return lambda names, out: (text := argument(names, out)) and value(str(text))
         case "if", [condition, chosen, otherwise]:
             return lambda names, out: (chosen if condition(names, out) else otherwise)(names, out)
         case "set", [expression]:
