@@ -22,7 +22,8 @@ _CLUTTER_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe widget".split()
 )
 _PROSE_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre td th tr ul".split())
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_TITLE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 th thead".split())
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""^(?:"[^"]*"|[^"])*?\shidden(?![\w-])|display\s*:\s*none""")
 _MAX_LINK_SHARE = 0.8
 _MIN_CONTENT_SHARE = 0.25
@@ -39,7 +40,10 @@ def main_blocks(
     comments differ from page to page, so what the markup names as clutter is deleted as well.
     """
     needed = set(_ancestry(_marked_headline(tree) or _page_wrapper(tree)))
-    clutter = _with_descendants(tree, set(filter(_is_clutter, tree.elements)) - needed)
+    listings = {element for element in tree.elements if element.tag in ("code", "pre")}
+    code = _with_descendants(tree, listings)
+    marked = {element for element in tree.elements if _is_clutter(element, element in code)}
+    clutter = _with_descendants(tree, marked - needed)
     article = _marked_article(tree, clutter, needed)
     needed.update(_ancestry(article))
 
@@ -59,14 +63,23 @@ def main_blocks(
     return blocks, sum(element.parent not in template for element in template)
 
 
-def _is_clutter(element: Element) -> bool:
+def _is_clutter(element: Element, is_code: bool) -> bool:
     if element.tag in _CLUTTER_TAGS:
         return True
     if not element.attributes or element.tag in ("html", "body", "main"):
         return False
-    attributes = element.attributes.lower()
-    words = re.findall("[a-z0-9]+", " ".join(_NAMES.findall(attributes)))
-    return not _CLUTTER_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
+    if _HIDDEN.search(element.attributes.lower()):
+        return True
+    # In highlighted code, a class such as "comment" names a part of the code.
+    return not is_code and not _CLUTTER_WORDS.isdisjoint(_name_words(element))
+
+
+def _name_words(element: Element) -> set[str]:
+    """What its markup calls it. A title is rightly a "header", and its id only repeats its text."""
+    is_title = element.tag in _TITLE_TAGS or element.parent.tag in _TITLE_TAGS
+    names = _NAMES.findall(element.attributes.lower())
+    telling = " ".join(name for kind, name in names if kind != "id" or not is_title)
+    return set(re.findall("[a-z0-9]+", telling)) - ({"header"} if is_title else set())
 
 
 def _marked_headline(tree: Tree) -> Element | None:

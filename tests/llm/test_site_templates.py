@@ -52,6 +52,21 @@ def test_markup_is_read_as_a_browser_would(markup, expected):
     assert blocks_of(markup) == expected
 
 
+@pytest.mark.parametrize(
+    "markup, expected",
+    [
+        ('<h2 id="related-work">Related work</h2><p id="related">x', ["Related work"]),
+        ('<h2><span id="Social_life">Social life</span><a class="share">x</a>', ["Social life"]),
+        ('<h2 class="section-header">a</h2><h3 class="comments-title">x</h3>', ["a"]),
+        ('<table><thead><tr class="header"><th>Year</thead><tr><td id="sidebar">x', ["Year"]),
+        ('<pre>a <span class="token comment"># why</span><button>x</button></pre>', ["a # why"]),
+        ('<p>a<div class="comment"><pre>x</pre></div><pre hidden>x</pre>', ["a"]),
+    ],
+)
+def test_titles_and_code_are_not_taken_for_clutter_by_their_names(markup, expected):
+    assert blocks_of(f"<article>{markup}</article>") == expected
+
+
 @pytest.mark.parametrize(
     "piece", ["<div>", "<b>", "<", '<a x="', "<!--", "</p>", "<li><p>", "<script ", "&#1", "1"]
 )
