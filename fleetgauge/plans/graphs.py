@@ -7,6 +7,8 @@ and joins leave them spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from fleetgauge.sources.scratch import materialize, release
 
 _PATH = ("cost", "hops", "target", "next_node", "is_new")
 _BYTES_PER_PATH = 64
+# Fewer settled nodes than this cost less to carry along than to set aside.
+_MIN_SETTLED = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -80,22 +84,38 @@ def shortest_paths(edges: DataFrame, targets: DataFrame) -> DataFrame:
     ``(cost, hops, target, next_node)``. The *frontier*, the nodes whose path has just improved,
     offers it to their neighbors until none improves, however many hops that takes. A frontier that
     is counted as small is broadcast, so the edges stay where they are.
+
+    A path that costs no more than any in the frontier is *settled*. Once most are, they are set
+    aside with their edges, so a few long chains don't drag the whole graph through every hop.
     """
     steps = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)", "cost AS step_cost")
-    steps, outdated = materialize(steps, "steps"), []
+    steps, outdated, set_aside, least_cost = materialize(steps, "steps"), [], [], 0
     paths = targets.selectExpr("node", "0L", "0", "node", "bigint(NULL)", "true")
     paths = paths.toDF("node", *_PATH)
     while True:
-        counted = Observation()
-        paths = paths.observe(counted, F.count_if("is_new").alias("n_new"))
+        counted, is_settled = Observation(), ~F.col("is_new") & (F.col("cost") <= least_cost)
+        paths = paths.observe(
+            counted,
+            F.count("*").alias("n_paths"),
+            F.count_if("is_new").alias("n_new"),
+            F.count_if(is_settled).alias("n_settled"),
+            F.min(F.when(F.col("is_new"), F.col("cost"))).alias("least_cost"),
+        )
         paths = materialize(paths, "paths", replacing=outdated)
-        if not counted.get["n_new"]:
+        counts, outdated = counted.get, [paths]
+        if not counts["n_new"]:
             release(steps)
-            return paths.drop("is_new")
-        offers = _offers(steps, paths.where("is_new"), counted.get["n_new"])
+            return reduce(DataFrame.union, set_aside, paths).drop("is_new")
+        if counts["n_settled"] >= max(_MIN_SETTLED, counts["n_paths"] / 2):
+            set_aside.append(materialize(paths.where(is_settled), "settled"))
+            reached = set_aside[-1].selectExpr("node AS neighbor")
+            steps = materialize(lookup(steps, reached, "neighbor", how="anti"), "steps", [steps])
+            paths = paths.where(~is_settled)
+        least_cost = counts["least_cost"]
+        offers = _offers(steps, paths.where("is_new"), counts["n_new"])
         # Of two equal paths the one already held is less, as it isn't new.
         best = F.min(F.struct(*_PATH)).alias("path")
-        both, outdated = paths.withColumn("is_new", F.lit(False)).union(offers), [paths]
+        both = paths.withColumn("is_new", F.lit(False)).union(offers)
         paths = both.groupBy("node").agg(best).select("node", "path.*")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import random
 from itertools import pairwise
 
@@ -55,6 +56,31 @@ def test_a_hop_joins_only_the_edges_of_the_frontier(spark, monkeypatch):
     assert sizes == [(1, 1), (1, 2), (1, 1)]
 
 
+def test_settled_nodes_leave_the_search_without_changing_a_route(spark, monkeypatch):
+    def counting(steps, frontier, n_nodes):
+        n_steps.append(steps.count())
+        return offers(steps, frontier, n_nodes)
+
+    dice, offers, n_steps = random.Random(4), graphs._offers, []
+    monkeypatch.setattr(graphs, "_offers", counting)
+    monkeypatch.setattr(graphs, "_MIN_SETTLED", 20)
+    edges = [(*dice.sample(range(200), 2), dice.randint(1, 4)) for _ in range(900)]
+    edges += [(a, b, 3) for a, b in pairwise([0, *range(200, 210)])]
+    steps = edges + [(b, a, cost) for a, b, cost in edges]
+
+    best, waiting = {}, [(0, 0, target, None, target) for target in range(8)]
+    while waiting:
+        cost, hops, target, _, node = path = heapq.heappop(waiting)
+        if best.setdefault(node, path) is path:
+            for _, neighbor, step in (step for step in steps if step[0] == node):
+                heapq.heappush(waiting, (cost + step, hops + 1, target, node, neighbor))
+
+    graph = spark.createDataFrame(edges, "a bigint, b bigint, cost int")
+    found = graphs.shortest_paths(graph, spark.range(8).toDF("node"))
+    assert tuples(found) == [(node, *best[node][:4]) for node in sorted(best)]
+    assert n_steps[0] == len(steps) and n_steps[-1] < len(steps) / 10
+
+
 def test_equal_costs_go_to_fewer_hops_then_to_the_least_gateway_and_next_hop(spark):
     edges = [(2, 3, 5), (1, 4, 5), (1, 5, 5), (3, 6, 5), (5, 6, 5), (4, 6, 5)]
     edges += [(4, 7, 5), (2, 7, 10)]
