@@ -7,16 +7,17 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterable
-from contextlib import suppress
+from contextlib import AbstractContextManager, suppress
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.session import is_single_machine
+from fleetgauge.session import is_single_machine, overridden
 from fleetgauge.sources.folders import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _folder_of_result: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _unreleased: set[OwnFolder] = set()
@@ -58,6 +59,14 @@ def release(*results: DataFrame) -> None:
             folder.remove()
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops a query's shuffle files as soon as it ends.
+
+    Otherwise they pile up until a garbage collection. Use it where every step is materialized.
+    """
+    return overridden(spark, _FREE_SHUFFLES)
+
+
 @atexit.register
 def _release_all() -> None:
     # The JVM may have gone first.
