@@ -29,17 +29,14 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.arrays import bounds_of
 from fleetgauge.llm.feistel import FeistelPermutation
 from fleetgauge.llm.tokens import Document, Vocabulary, as_binaries, map_runs, stretches
-from fleetgauge.session import overridden
 from fleetgauge.sources.folders import Folder
-from fleetgauge.sources.scratch import materialize, release
+from fleetgauge.sources.scratch import freeing_shuffles, materialize, release
 from fleetgauge.sources.tables import no_rows
 
 _MANIFEST = "manifest.json"
 _SEQUENCES = "run bigint, number bigint, first_doc_id bigint, n_tokens bigint, ids binary"
 _INDEX = "slot bigint, sequence_id bigint, first_doc_id bigint, n_tokens bigint"
 _SEQUENCES_AT_ONCE = 1024
-# Every step's result is on shared storage, so its shuffle files can go as soon as it ends.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -135,7 +132,7 @@ def write_shards(
     spark = docs.sparkSession
     if Folder(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
-    with overridden(spark, _FREE_SHUFFLES):
+    with freeing_shuffles(spark):
         cut = _sequences(docs, vocabulary, sequence_length, pad_id, docs_per_run)
         sequences = materialize(cut, "sequences")
         first_of_run = _first_sequence_of_runs(sequences)
