@@ -21,6 +21,7 @@ from fleetgauge.llm.arrays import as_lists, ranges, scramble
 from fleetgauge.llm.documents import ROW_KEY, row_key, text_or_empty, without_rows
 from fleetgauge.llm.tiling import greedy_tiles
 from fleetgauge.llm.words import Words, text_chunks
+from fleetgauge.llm.workers import returning_memory
 from fleetgauge.plans.joins import lookup
 from fleetgauge.sources.scratch import materialize
 
@@ -165,6 +166,7 @@ def _excerpts(docs: DataFrame, cells: np.ndarray, min_match: int) -> DataFrame:
     shared_cells = docs.sparkSession.sparkContext.broadcast(cells)
 
     @F.arrow_udf(_EXCERPTS)
+    @returning_memory
     def excerpt(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_excerpt(texts, min_match, shared_cells.value) for texts in text_chunks(batches))
 

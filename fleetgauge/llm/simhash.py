@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.documents import ROW_KEY, one_row_each, row_key, without_rows
 from fleetgauge.llm.words import text_chunks
+from fleetgauge.llm.workers import returning_memory
 from fleetgauge.plans.graphs import connected_components
 from fleetgauge.plans.joins import lookup
 from fleetgauge.sources.scratch import materialize, release
@@ -132,6 +133,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
     """Each row's id, key and fingerprint, and the ``first`` row of its component."""
 
     @F.arrow_udf("bigint")
+    @returning_memory
     def fingerprint_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in text_chunks(batches):
             texts = chunk.cast(pa.binary()).to_pylist()

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetgauge.llm.arrays import bounds_of
+from fleetgauge.llm.arrays import as_lists, bounds_of
 from fleetgauge.llm.words import Words, text_chunks
+from fleetgauge.llm.workers import returning_memory
 
 # Runs grow longer instead of more numerous, which bounds the ids that are sampled and broadcast.
 _MAX_RUNS = 1 << 18
@@ -81,6 +82,7 @@ def map_runs(
     definition = context.broadcast(vocabulary.definition)
     run_starts = context.broadcast(_run_starts(docs, docs_per_run))
 
+    @returning_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(definition.value, end_id, id_type))
         for batch in batches:
@@ -92,6 +94,7 @@ def map_runs(
                 runs, doc_ids = runs[len(texts) :], doc_ids[len(texts) :]
                 yield pa.record_batch(own, list(Document._fields))
 
+    @returning_memory
     def work_on_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (
             Document(run, doc_id, np.frombuffer(ids, id_type), np.frombuffer(ends, "<u4"))
@@ -151,7 +154,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._id_type = vocabulary.end_id, np.dtype(vocabulary.id_type)
-        self._ids_of_part: dict[str, bytes] = {}
+        self._forget()
         self._as_model_spells = {ord(letter): self._prepared(letter) for letter in _LETTERS}
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([_PROBE, _LETTERS, *(f"{token} x{token}x." for token in added)])
@@ -175,30 +178,42 @@ class Encoder:
         words = Words.of(texts)
         parts = Words.of(_plain_parts(words.vocabulary))
         encoded = self._look_up(parts.vocabulary)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self._id_type.itemsize
-        values = np.frombuffer(b"".join(encoded), self._id_type.char).astype(self._id_type)
-        values, part_bounds = parts.expand(values, bounds_of(sizes))
+        values = encoded.flatten().to_numpy().astype(self._id_type)
+        values, part_bounds = parts.expand(values, bounds_of(encoded.value_lengths().to_numpy()))
         ids, word_bounds = words.expand(values, part_bounds[parts.bounds])
         ends = word_bounds[1:][_ends_sentence(words.vocabulary)[words.codes]]
         return ids, word_bounds[words.bounds], ends
 
-    def _look_up(self, parts: pa.Array) -> list[bytes]:
-        if len(self._ids_of_part) > _MAX_REMEMBERED_WORDS:
-            self._ids_of_part.clear()
-        spelled = parts.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._ids_of_part.get, spelled))
-        new = np.array([place for place, ids in enumerate(found) if ids is None], np.int64)
-        is_plain = pc.match_substring_regex(parts.take(new), _ONLY_LETTERS)
-        model, type_code = self._tokenizer.model, self._id_type.char
-        for place, plain in zip(new.tolist(), is_plain.to_numpy(zero_copy_only=False).tolist()):
-            part = spelled[place]
+    def _forget(self) -> None:
+        # As arrays, the known parts take a fraction of the memory of a dictionary.
+        self._known = pa.array([], pa.string())
+        self._ids_of_known = pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
+
+    def _look_up(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of distinct ``parts``; only those that aren't known yet are tokenized."""
+        if len(self._known) > _MAX_REMEMBERED_WORDS:
+            self._forget()
+        parts = parts.cast(pa.string())
+        among_parts, places = pc.index_in(self._known, parts), np.full(len(parts), -1)
+        places[among_parts.drop_null().to_numpy()] = np.flatnonzero(among_parts.is_valid())
+        new = parts.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids_of_known = pa.concat_arrays([self._ids_of_known, self._tokenize(new)])
+        return self._ids_of_known.take(places)
+
+    def _tokenize(self, parts: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(parts, _ONLY_LETTERS).to_numpy(zero_copy_only=False)
+        model, ids, bounds = self._tokenizer.model, array(self._id_type.char), array("i", [0])
+        for part, plain in zip(parts.to_numpy(zero_copy_only=False), is_plain.tolist()):
             if plain:
                 # Normalizing and splitting take most of the time, and letters alone need neither.
-                ids = [token.id for token in model.tokenize(part.translate(self._as_model_spells))]
+                tokens = model.tokenize(part.translate(self._as_model_spells))
+                ids.fromlist([token.id for token in tokens])
             else:
-                ids = self._tokenizer.encode(part, add_special_tokens=False).ids
-            found[place] = self._ids_of_part[part] = array(type_code, ids).tobytes()
-        return found
+                ids.fromlist(self._tokenizer.encode(part, add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return as_lists(np.asarray(ids), np.asarray(bounds))
 
     def _text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, is_end = [], []

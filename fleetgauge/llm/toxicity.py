@@ -22,6 +22,7 @@ from fleetgauge.llm.examples import labeled_examples
 from fleetgauge.llm.lexicon import MAX_TERM_LENGTH, Lexicon
 from fleetgauge.llm.mentions import find_mentions, words_and_quotes
 from fleetgauge.llm.words import text_chunks
+from fleetgauge.llm.workers import returning_memory
 from fleetgauge.sources.scratch import release
 
 # Common English insults, to start from.
@@ -63,6 +64,7 @@ class ToxicityModel:
         """
 
         @F.arrow_udf("double")
+        @returning_memory
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in text_chunks(batches):
                 tallies = _Tallies(_tally(texts, self.lexicon))
@@ -153,6 +155,7 @@ def _tally(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
 
 def _tally_examples(examples: DataFrame, lexicon: Lexicon) -> tuple[_Tallies, np.ndarray]:
     @F.arrow_udf("array<struct<form: bigint, abuse: double, addressed: double, quoted: double>>")
+    @returning_memory
     def tally(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_tally(texts, lexicon) for texts in text_chunks(batches))
 
@@ -164,6 +167,7 @@ def _tally_examples(examples: DataFrame, lexicon: Lexicon) -> tuple[_Tallies, np
 def _suspect_words(examples: DataFrame, votes: np.ndarray, prior: float, limit: int) -> list[str]:
     """The words that would be trusted as terms, if need be with one clean example less."""
 
+    @returning_memory
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (0, 1):

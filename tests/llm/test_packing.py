@@ -60,6 +60,15 @@ def test_word_by_word_encoding_is_exact_for_any_text(encoder, ids_of, text):
     assert encoder._is_wordwise and unpacked(octets.as_py(), "<u2") == ids_of(text)
 
 
+def test_ids_stay_right_when_the_encoder_forgets_its_words(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr("fleetgauge.llm.tokens._MAX_REMEMBERED_WORDS", 60)
+    dice = random.Random(5)
+    sentences = ["", " ", *(prose(dice, 2) for _ in range(12))]
+    for texts in (dice.choices(sentences, k=2) for _ in range(40)):
+        encoded = encoder.encode(pa.array(texts))[0].to_pylist()
+        assert [unpacked(ids, "<u2") for ids in encoded] == list(map(ids_of, texts))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=40))
 def test_the_monotone_queue_finds_what_trying_every_last_cut_finds(steps):
