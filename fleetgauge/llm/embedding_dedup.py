@@ -18,7 +18,7 @@ from fleetgauge.llm.link_counts import count_crowd_links, count_links_exactly
 from fleetgauge.llm.nn_descent import Descent, refine
 from fleetgauge.plans.graphs import connected_components
 from fleetgauge.plans.joins import lookup
-from fleetgauge.sources.scratch import materialize, release
+from fleetgauge.sources.scratch import freeing_shuffles, materialize, release
 
 _DIGEST = ("digest_a", "digest_b")
 
@@ -60,6 +60,11 @@ def embedding_duplicates(
     Rows with the same id are one vector; should they differ, a hash picks the one that counts.
     Other columns are ignored, and no rows give no rows.
     """
+    with freeing_shuffles(embeddings.sparkSession):
+        return _search(embeddings, descent, audit)
+
+
+def _search(embeddings: DataFrame, descent: Descent, audit: Audit) -> EmbeddingDuplicates:
     membership, nodes = _distinct_nodes(embeddings)
     probes = hash_sample(nodes, "node", audit.n_probes).toArrow()
     truth = materialize(count_links_exactly(nodes, probes, descent.threshold), "truth")
@@ -138,7 +143,7 @@ def _classes(nodes: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     edges = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "is_crowded")
     components = connected_components(edges.select("a", "b").distinct())
     crowded = links.where("is_crowded").select("node", "is_crowded").distinct()
-    members = nodes.join(components, "node").join(crowded, "node", "left")
+    members = lookup(nodes, components, "node", how="inner").join(crowded, "node", "left")
     members = materialize(members.fillna(False, "is_crowded"), "members", replacing=[components])
 
     listed = members.where("NOT is_crowded")
