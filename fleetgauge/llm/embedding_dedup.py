@@ -2,7 +2,8 @@
 
 Identical vectors become one weighted node. NN-descent (:mod:`fleetgauge.llm.nn_descent`) then looks
 for the links between nodes, and goes on until an audit against brute force is satisfied. Every link
-is verified in double precision, so the only possible error is a missed one.
+is verified in double precision, so the only possible error is a missed one. Nodes with more links
+than a list holds are compared exactly (:mod:`fleetgauge.llm.link_counts`), and miss none.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.examples import hash_sample
-from fleetgauge.llm.link_counts import count_crowd_links, count_links_exactly
+from fleetgauge.llm.link_counts import count_crowd_links, count_links_exactly, crowd_bridges
 from fleetgauge.llm.nn_descent import Descent, refine
 from fleetgauge.plans.graphs import connected_components
 from fleetgauge.plans.joins import lookup
@@ -76,11 +77,11 @@ def _search(embeddings: DataFrame, descent: Descent, audit: Audit) -> EmbeddingD
         is_last = step + 1 == audit.max_passes
         if not is_last and not (step and _has_settled(graph.where(is_link), audit)):
             continue
-        classes = _classes(nodes, graph.where(is_link), descent.threshold)
+        classes, bridges = _classes(nodes, graph.where(is_link), descent.threshold)
         recall = _recall(classes, truth)
         if is_last or recall >= audit.min_recall:
             break
-        release(classes)
+        release(classes, bridges)
     if recall < audit.min_recall:
         warnings.warn(f"only {recall:.1%} of the audited links were found", stacklevel=2)
     release(nodes, truth)
@@ -98,7 +99,7 @@ def _search(embeddings: DataFrame, descent: Descent, audit: Audit) -> EmbeddingD
         "coalesce(component_id, vec_id) AS component_id",
         "coalesce(component_id = vec_id, true) AS kept",
     )
-    links = graph.where(is_link).select("node", "neighbor", "cosine")
+    links = graph.where(is_link).select("node", "neighbor", "cosine").union(bridges)
     return EmbeddingDuplicates(rows, links, recall)
 
 
@@ -137,14 +138,26 @@ def _has_settled(links: DataFrame, audit: Audit) -> bool:
     return (new_share or 0) <= 1 - audit.min_recall
 
 
-def _classes(nodes: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """Each linked ``node`` with its ``component_id`` and the weight ``n_links`` of its links."""
+def _classes(nodes: DataFrame, links: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Each linked ``node`` with its ``component_id`` and the weight ``n_links`` of its links.
+
+    The second result is the links out of crowds that ``links`` lack and the components need.
+    """
     ends = ("node", "neighbor")
     edges = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "is_crowded")
     components = connected_components(edges.select("a", "b").distinct())
     crowded = links.where("is_crowded").select("node", "is_crowded").distinct()
-    members = lookup(nodes, components, "node", how="inner").join(crowded, "node", "left")
-    members = materialize(members.fillna(False, "is_crowded"), "members", replacing=[components])
+    crowded = materialize(crowded, "crowded")
+    nodes = lookup(nodes, crowded, "node").fillna(False, "is_crowded")
+    placed = lookup(nodes, components, "node")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    bridges = crowd_bridges(placed, threshold)
+    if not bridges.isEmpty():
+        bridged = components.select("node", "component").union(bridges.select("node", "neighbor"))
+        outdated, components = components, connected_components(bridged.toDF("a", "b"))
+        release(outdated)
+    members = lookup(nodes, components, "node", how="inner")
+    members = materialize(members, "members", replacing=[components, crowded])
 
     listed = members.where("NOT is_crowded")
     pairs = edges.where("NOT is_crowded").selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
@@ -158,7 +171,7 @@ def _classes(nodes: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     totals = counted.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     names = members.groupBy("component").agg(F.min("node").alias("component_id"))
     named = lookup(members.select("node", "component"), names, "component").drop("component")
-    return materialize(named.join(totals, "node"), "classes", replacing=[members])
+    return materialize(named.join(totals, "node"), "classes", replacing=[members]), bridges
 
 
 def _recall(classes: DataFrame, truth: DataFrame) -> float:

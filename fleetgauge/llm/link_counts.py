@@ -1,4 +1,4 @@
-"""Exact numbers of links for the nodes of :mod:`fleetgauge.llm.nn_descent`, without their pairs."""
+"""Exact link counts for the nodes of :mod:`fleetgauge.llm.nn_descent`, and links out of crowds."""
 
 from __future__ import annotations
 
@@ -8,16 +8,49 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import run_bounds
 from fleetgauge.llm.nn_descent import even_blocks, unit_vectors
 from fleetgauge.plans.joins import lookup
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.scratch import materialize, release
 
 _ROWS_AT_ONCE = 1024
 _ROUNDING = 1e-9
+_LINKS = "node bigint, neighbor bigint, cosine double"
+
+
+def crowd_bridges(nodes: DataFrame, threshold: float) -> DataFrame:
+    """One link ``(node, neighbor, cosine)`` for each crowd and other component that are linked.
+
+    ``nodes`` are all nodes, with ``is_crowded`` and ``component``; one without links is its own
+    component. A *crowd* is the crowded nodes of a component. It is compared, in tiles of bounded
+    size, with every outsider within its reach, so no link with a crowded end is overlooked.
+    """
+    crowded = nodes.where("is_crowded")
+    if crowded.isEmpty():
+        return nodes.selectExpr("node", "node AS neighbor", "double(1) AS cosine").limit(0)
+    crowded = materialize(crowded, "crowded")
+    nearby = _outsiders_in_reach(nodes, crowded, threshold)
+    outsiders = nearby.join(nodes.selectExpr("node", "vector", "component AS home"), "node")
+    members = crowded.selectExpr("node", "component", "vector", "component AS home")
+
+    def strongest(tile: pa.Table) -> pa.Table:
+        rows, columns, cosines = _compare(tile)
+        found = rows.select(["component", "home", "node"])
+        found = found.append_column("neighbor", columns["node"].take(cosines.argmax(axis=1)))
+        best = cosines.max(axis=1)
+        return found.append_column("cosine", pa.array(best)).filter(best >= threshold)
+
+    bridges = (
+        _tiled(outsiders, members, "component")
+        .applyInArrow(strongest, f"component bigint, home bigint, {_LINKS}")
+        .groupBy("component", "home")
+        .agg(F.max(F.struct("cosine", "node", "neighbor")).alias("link"))
+        .select("link.node", "link.neighbor", "link.cosine")
+    )
+    return materialize(bridges, "bridges", replacing=[crowded, nearby])
 
 
 def count_crowd_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -90,6 +123,62 @@ def count_links_exactly(nodes: DataFrame, probes: pa.Table, threshold: float) ->
     return counts.groupBy("node").agg(F.sum("n_true").alias("n_true"))
 
 
+def _outsiders_in_reach(nodes: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Each crowd's ``component`` with every ``node`` of another one that may be linked with it.
+
+    By the triangle inequality, such a node's angle to the center is at most the crowd's radius plus
+    the threshold's angle. A crowd without a center reaches its whole space.
+    """
+    centers = materialize(_centers(crowded), "centers")
+    to_center = F.coalesce(_dot(_unit(F.col("vector")), F.col("center")), F.lit(-1.0))
+    radius = F.acos(F.greatest(F.min(to_center) - _ROUNDING, F.lit(-1.0)))
+    reach = F.least(radius + math.acos(threshold), F.lit(math.pi))
+    extents = (
+        lookup(crowded, centers, "component")
+        .groupBy("space", "component")
+        .agg((F.cos(reach) - _ROUNDING).alias("min_cosine"))
+    )
+    center = F.transform("center", lambda x: F.coalesce(x, F.lit(1.0))).alias("vector")
+    crowds = extents.join(centers.select("component", center), "component")
+    crowds = materialize(crowds, "reaches", replacing=[centers])
+
+    def in_reach(tile: pa.Table) -> pa.Table:
+        rows, columns, cosines = _compare(tile)
+        home, crowd = rows["component"].to_numpy()[:, None], columns["component"].to_numpy()
+        # Two crowds need to be compared from one side only.
+        is_outsider = np.where(rows["is_crowded"].to_numpy()[:, None], home < crowd, home != crowd)
+        row, column = np.nonzero(is_outsider & (cosines >= columns["min_cosine"].to_numpy()))
+        return pa.table({"node": rows["node"].take(row), "component": crowd[column]})
+
+    tiles = _tiled(nodes.drop("weight"), crowds, "space")
+    nearby = tiles.applyInArrow(in_reach, "node bigint, component bigint")
+    return materialize(nearby, "nearby", replacing=[crowds])
+
+
+def _tiled(rows: DataFrame, columns: DataFrame, key: str) -> GroupedData:
+    """Tiles of bounded size, in which each row meets each column with the same ``key`` once."""
+    is_row = F.col("is_row")
+    both = rows.withColumn("is_row", F.lit(True)).unionByName(
+        columns.withColumn("is_row", F.lit(False)), allowMissingColumns=True
+    )
+    sizes = both.groupBy(key).agg(
+        F.ceil(F.count_if(is_row) / _ROWS_AT_ONCE).alias("n_rows"),
+        F.ceil(F.count_if(~is_row) / _ROWS_AT_ONCE).alias("n_columns"),
+    )
+    tiles = F.concat(_tiles(is_row, is_row=True), _tiles(~is_row, is_row=False))
+    return (
+        lookup(both, materialize(sizes, "tiles"), key)
+        .select(*both.drop("is_row").columns, F.inline(tiles))
+        .groupBy(key, "row", "column")
+    )
+
+
+def _compare(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A tile's rows, its columns, and the cosines between them."""
+    is_row, vectors = tile["is_row"].to_numpy(), unit_vectors(tile["vector"].combine_chunks())
+    return tile.filter(is_row), tile.filter(~is_row), vectors[is_row] @ vectors[~is_row].T
+
+
 def _centers(crowded: DataFrame) -> DataFrame:
     """Each component's mean direction; its coordinates are null if the directions cancel."""
     return (

@@ -6,7 +6,8 @@ random projections start the lists, and bring fresh candidates in every pass.
 
 A neighbor at or above the threshold is a *link*. A list that fills up with links is *saturated*
 and is doubled, so that no link is pushed out. A node that saturates even the longest list is
-*crowded*; its list is then a sample, and :mod:`fleetgauge.llm.link_counts` counts exactly.
+*crowded*; its list is then a sample, and :mod:`fleetgauge.llm.link_counts` compares it exactly with
+every node that could be linked with it.
 
 ``nodes`` have a unique ``node``, a ``vector``, a ``weight`` (the copies that the node stands for)
 and a ``space``; only nodes of one space are compared.

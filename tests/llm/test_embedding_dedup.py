@@ -59,6 +59,29 @@ def test_classes_equal_brute_force(spark, monkeypatch):
     assert (found.recall, longest_list) == (1, 64)
 
 
+def test_single_links_out_of_crowds_are_found(spark, monkeypatch):
+    monkeypatch.setattr(link_counts, "_ROWS_AT_ONCE", 300)
+    monkeypatch.setattr(nn_descent, "_SEED_BLOCK_ROWS", 40)
+    dice, radius, gap, vectors = np.random.default_rng(4), 0.02, math.acos(0.98) - 1e-4, []
+    # Crowds in a row. One link joins each to the next, and one to each of ten outsiders.
+    for turn in np.arange(4) * (2 * radius + gap):
+        center = np.r_[np.cos(turn), np.sin(turn), [0] * 46]
+        onward = np.r_[-np.sin(turn), np.cos(turn), [0] * 46]
+        ways = np.c_[np.zeros((400, 2)), dice.normal(size=(400, 46))]
+        ways = np.r_[ways / np.linalg.norm(ways, axis=1, keepdims=True), [onward, -onward]]
+        vectors += list(np.cos(radius) * center + np.sin(radius) * ways)
+        vectors += list(np.cos(radius + gap) * center + np.sin(radius + gap) * ways[:10])
+    rows = [(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(vectors)]
+    rows.append((len(rows), rows[-1][1], 1))
+    expected = plain_classes(rows)
+    assert {row[2] for row in expected} == {0, len(vectors)}
+
+    found = embedding_duplicates(frame(spark, rows, EMBEDDINGS))
+    assert found.classes.where("kept").count() == 2
+    assert unordered(found.classes) == unordered(expected)
+    assert {end for link in found.links.collect() for end in link[:2]} == set(range(len(vectors)))
+
+
 def test_neighbors_of_neighbors_improve_poor_seeds(spark, monkeypatch):
     seed_offers = nn_descent._seed_offers
     monkeypatch.setattr(nn_descent, "_SEED_BLOCK_ROWS", 10)
