@@ -2,8 +2,8 @@
 
 Menus, footers and notices are the same on many pages of a host, whatever their markup is called.
 A first pass hashes every page's subtrees, Spark counts the hashes per host, and a second pass
-deletes the subtrees that recur. Counts are combined before their shuffle, and a host's template has
-a bounded size, so a host with most of the pages is no different from any other.
+deletes the subtrees that recur. Counts are combined before their shuffle, and a page is handed only
+its own part of the template, so a host with most of the pages is no different from any other.
 """
 
 from __future__ import annotations
@@ -19,65 +19,47 @@ from fleetgauge.llm.html_tree import digest_of, parse
 from fleetgauge.llm.main_text import main_blocks
 from fleetgauge.llm.words import text_chunks
 from fleetgauge.plans.joins import lookup
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.scratch import materialize, release
 
 # Every page is given this digest too, so its count is the number of pages.
 _ANY_PAGE = -1
+# Pages of one host with the same markup share these two hashes; ids may be null or repeated.
+_PAGE_KEY = ("page_a", "page_b")
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 
 
 @dataclass(frozen=True)
 class Frequency:
-    """On at least ``min_pages`` of a host's distinct pages, and on ``min_share`` of them."""
+    """On at least ``min_pages`` of a host's distinct pages, and on ``min_share`` of them.
+
+    From ``enough_pages`` on, if that is given, the share plays no part.
+    """
 
     min_pages: int
     min_share: float
+    enough_pages: int | None = None
 
     def is_reached(self) -> Column:
         """Whether a row's ``count`` is this frequent among its ``n_pages``."""
-        count = F.col("count")
-        return (count >= self.min_pages) & (count >= self.min_share * F.col("n_pages"))
+        needed = F.least(self.min_share * F.col("n_pages"), F.lit(self.enough_pages))
+        return F.col("count") >= F.greatest(needed, F.lit(self.min_pages))
+
+
+_RECURRING, _SITE_WIDE = Frequency(3, 0.05, enough_pages=50), Frequency(5, 0.6)
 
 
 def site_templates(
-    pages: DataFrame,
-    recurring: Frequency = Frequency(3, 0.05),
-    site_wide: Frequency = Frequency(5, 0.6),
+    pages: DataFrame, recurring: Frequency = _RECURRING, site_wide: Frequency = _SITE_WIDE
 ) -> DataFrame:
-    """Each ``host`` with the digests of its ``recurring`` and its ``site_wide`` subtrees.
+    """A row ``(host, digest, is_site_wide)`` for each ``recurring`` subtree of each host.
 
     Pages with the same longest block are copies and count once, so an article that has many
-    addresses doesn't become template. A host has at most ``1 / recurring.min_share`` times as many
-    digests as its average page.
+    addresses doesn't become template.
     """
-
-    @F.arrow_udf("signature bigint, digests array<bigint>")
-    def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in text_chunks(batches):
-            signatures, digests = zip(*map(_outline, chunk.to_pylist()))
-            yield pa.StructArray.from_arrays([signatures, digests], ["signature", "digests"])
-
-    counts = (
-        pages.select(_host(), outline("html").alias("page"))
-        .groupBy("host", "page.signature")
-        .agg(F.min("page.digests").alias("digests"))
-        .select("host", F.explode("digests").alias("digest"))
-        .groupBy("host", "digest")
-        .count()
-    )
-    counts = materialize(counts.where(F.col("count") >= recurring.min_pages), "subtrees")
-    is_total = F.col("digest") == _ANY_PAGE
-    totals = counts.where(is_total).select("host", F.col("count").alias("n_pages"))
-    templates = (
-        lookup(counts.where(~is_total), totals, "host", how="inner")
-        .where(recurring.is_reached())
-        .groupBy("host")
-        .agg(
-            F.collect_list("digest").alias("recurring"),
-            F.collect_list(F.when(site_wide.is_reached(), F.col("digest"))).alias("site_wide"),
-        )
-    )
-    return materialize(templates, "templates", replacing=[counts])
+    outlines = _outlines(pages)
+    templates = _templates(outlines, recurring, site_wide)
+    release(outlines)
+    return templates
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -101,14 +83,70 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
             n_parts.append(n_deleted)
         return pa.StructArray.from_arrays([texts, n_parts], ["text", "n_template_parts"])
 
-    templates = site_templates(pages) if templates is None else templates
+    outlines = _outlines(pages)
+    used_up = [outlines]
+    if templates is None:
+        templates = _templates(outlines, _RECURRING, _SITE_WIDE)
+        used_up.append(templates)
+    parts = materialize(_template_parts(outlines, templates), "parts", replacing=used_up)
     return (
-        lookup(pages.select("page_id", "url", "html", _host()), templates, "host")
+        lookup(_keyed(pages.select("page_id", "url", "html")), parts, *_PAGE_KEY)
         .select("page_id", "url", extract("html", "recurring", "site_wide").alias("main"))
         .select("page_id", "url", "main.*")
     )
 
 
+def _outlines(pages: DataFrame) -> DataFrame:
+    """Each page's key and ``host``, its ``signature`` and the ``digests`` of its subtrees."""
+
+    @F.arrow_udf("signature bigint, digests array<bigint>")
+    def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in text_chunks(batches):
+            signatures, digests = zip(*map(_outline, chunk.to_pylist()))
+            yield pa.StructArray.from_arrays([signatures, digests], ["signature", "digests"])
+
+    hosted = _keyed(pages.select("url", "html")).where("host IS NOT NULL")
+    outlines = hosted.withColumn("page", outline("html")).select(*_PAGE_KEY, "host", "page.*")
+    return materialize(outlines, "outlines")
+
+
+def _templates(outlines: DataFrame, recurring: Frequency, site_wide: Frequency) -> DataFrame:
+    counts = (
+        outlines.groupBy("host", "signature")
+        .agg(F.min("digests").alias("digests"))
+        .select("host", F.explode("digests").alias("digest"))
+        .groupBy("host", "digest")
+        .count()
+    )
+    counts = materialize(counts.where(F.col("count") >= recurring.min_pages), "subtrees")
+    is_total = F.col("digest") == _ANY_PAGE
+    totals = counts.where(is_total).select("host", F.col("count").alias("n_pages"))
+    templates = (
+        lookup(counts.where(~is_total), totals, "host", how="inner")
+        .where(recurring.is_reached())
+        .select("host", "digest", site_wide.is_reached().alias("is_site_wide"))
+    )
+    return materialize(templates, "templates", replacing=[counts])
+
+
+def _template_parts(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each page's key with the digests of its ``recurring`` and its ``site_wide`` subtrees."""
+    subtrees = outlines.select(*_PAGE_KEY, "host", F.explode("digests").alias("digest"))
+    return (
+        lookup(subtrees, templates, "host", "digest", how="inner")
+        .groupBy(*_PAGE_KEY)
+        .agg(
+            F.collect_set("digest").alias("recurring"),
+            F.collect_set(F.when(F.col("is_site_wide"), F.col("digest"))).alias("site_wide"),
+        )
+    )
+
+
+def _keyed(pages: DataFrame) -> DataFrame:
+    key = {name: F.xxhash64(F.lit(name), "host", "html") for name in _PAGE_KEY}
+    return pages.select("*", _host()).withColumns(key)
+
+
 def _host() -> Column:
     return F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from fleetgauge.llm.html_tree import parse
 from fleetgauge.llm.main_text import main_blocks
-from fleetgauge.llm.site_templates import extract_main_text
+from fleetgauge.llm.site_templates import extract_main_text, site_templates
 from tests.llm.corpus import frame, prose, unordered
 
 PAGES = "page_id bigint, url string, html string"
@@ -110,5 +110,20 @@ def test_each_host_loses_its_own_template_and_keeps_its_articles(spark):
     assert {row.n_template_parts for row in texts if "Big" in (row.url or "")} == {4}
 
 
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_small_section_of_a_large_host_loses_its_notice(spark, is_stored):
+    rows, expected = [], []
+    for number in range(2000):
+        notice = "<div>More from the garden section</div>" * (number < 80)
+        own = [f"The text of article {number}, which no other page has.", f"Part {number}"]
+        own += ["A stock phrase."] * (number % 25 == 0)
+        markup = f"<article><p>{'<p>'.join(own)}{notice}</article>"
+        rows.append((number, f"http://big.example/{number}", markup))
+        expected.append((number, "\n".join(own), int(number < 80)))
+    pages = frame(spark, rows, PAGES)
+    texts = extract_main_text(pages, site_templates(pages) if is_stored else None)
+    assert unordered(texts.select("page_id", "text", "n_template_parts")) == unordered(expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(frame(spark, [], PAGES)).collect() == []
