@@ -21,6 +21,7 @@ NO_TERM = -1
 # Signs that are written for letters, and the letters that each stands for at no cost.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 _MASKS_AT_ONCE = 1 << 18
+_ROOT = 0
 
 
 def allowed_edits(term: str) -> int:
@@ -35,20 +36,20 @@ class Lexicon:
         if not all(0 < len(term) <= MAX_TERM_LENGTH for term in terms):
             raise ValueError(f"terms must have 1 to {MAX_TERM_LENGTH} characters")
         self.terms = list(terms)
-        reach = {}
+        reach = {"": 0}
         for term in terms:
-            for prefix in (term[:end] for end in range(1, len(term) + 1)):
+            for prefix in (term[:end] for end in range(len(term) + 1)):
                 reach[prefix] = max(reach.get(prefix, 0), allowed_edits(term))
         prefixes = sorted(reach, key=lambda prefix: (len(prefix), prefix))
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
-        parents = np.array([node_of.get(prefix[:-1], -1) for prefix in prefixes], np.int64)
-        letters = sorted({prefix[-1] for prefix in prefixes})
+        parents = np.array([-1, *(node_of[prefix[:-1]] for prefix in prefixes[1:])], np.int64)
+        letters = sorted({prefix[-1] for prefix in prefixes[1:]})
         symbol_of = {letter: symbol for symbol, letter in enumerate(letters)}
 
         self._n_symbols = len(letters)
-        self._n_initials = int(np.sum(parents < 0))
+        self._widest_level = int(np.bincount([len(prefix) for prefix in prefixes]).max())
         self._children = np.searchsorted(parents, np.arange(len(prefixes) + 1))
-        self._symbol = np.array([symbol_of[prefix[-1]] for prefix in prefixes], np.int64)
+        self._symbol = np.array([symbol_of.get(prefix[-1:], len(letters)) for prefix in prefixes])
         self._reach = np.array([reach[prefix] for prefix in prefixes], np.int64)
         self._term = np.full(len(prefixes), NO_TERM)
         self._term[[node_of[term] for term in terms]] = np.arange(len(terms))
@@ -64,13 +65,13 @@ class Lexicon:
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of its nearest term or :data:`NO_TERM`, and the edits to it.
 
-        A misspelling keeps the term's first letter, as a reader needs it too. Of equally near
-        terms, the first in the lexicon is taken.
+        An edit counts the same wherever it is in the word. Of equally near terms, the first in the
+        lexicon is taken.
         """
         terms, edits = np.full(len(words), NO_TERM), np.zeros(len(words), np.int64)
         lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
         candidates = np.flatnonzero((lengths > 0) & (lengths <= self._longest))
-        at_once = max(1, _MASKS_AT_ONCE // (self._n_symbols + 1))
+        at_once = max(1, _MASKS_AT_ONCE // max(self._n_symbols + 1, self._widest_level))
         for start in range(0, len(candidates), at_once):
             chosen = candidates[start : start + at_once]
             masks = self._masks(words.take(chosen), lengths[chosen])
@@ -100,9 +101,9 @@ class Lexicon:
         """
         one = np.uint64(1)
         nearest = np.full(len(masks), (MAX_EDITS + 1) * len(self.terms))
-        word, node = np.nonzero(masks[:, self._symbol[: self._n_initials]] & np.uint64(2))
-        after_initial = np.array([(4 << edits) - 2 for edits in range(MAX_EDITS + 1)], np.uint64)
-        states = np.repeat(after_initial[:, None], len(word), axis=1)
+        word, node = np.arange(len(masks)), np.full(len(masks), _ROOT)
+        at_root = np.array([(2 << edits) - 1 for edits in range(MAX_EDITS + 1)], np.uint64)
+        states = np.repeat(at_root[:, None], len(word), axis=1)
         swaps = np.zeros_like(states[1:])
         while len(word):
             ends = np.flatnonzero(self._term[node] != NO_TERM)

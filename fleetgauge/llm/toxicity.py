@@ -32,8 +32,9 @@ INSULTS = (
 )
 # Everyday words that lie within an edit of one of those insults.
 INNOCENT_WORDS = (
-    "batch", "birch", "botch", "bustard", "butch", "idiom", "laser", "loner", "looser", "lose",
-    "loses", "lover", "lower", "mormon", "morn", "morton",
+    "aitch", "batch", "birch", "boron", "botch", "bustard", "butch", "closer", "ditch", "fitch",
+    "hitch", "idiom", "itch", "laser", "loner", "looser", "lose", "loses", "lover", "lower",
+    "mitch", "mormon", "morn", "morton", "pitch", "poser", "titch", "witch",
 )
 
 # The share of the texts with a truly abusive term that are labeled toxic.

@@ -54,7 +54,7 @@ def test_the_automata_find_what_comparing_with_every_term_finds(terms, dice):
         near = [
             (edits, number)
             for number, term in enumerate(terms)
-            if word[:1] == term[0] and (edits := edit_distance(word, term)) <= allowed_edits(term)
+            if (edits := edit_distance(word, term)) <= allowed_edits(term)
         ]
         assert tuple(found[::-1]) == min(near, default=(0, NO_TERM))
 
@@ -100,6 +100,13 @@ def test_abuse_is_caught_however_spelled_and_quotation_is_not(spark, untrained):
     assert verdicts == [True] * len(abusive) + [False] * len(harmless)
 
 
+def test_an_edit_of_the_first_letter_hides_no_term(spark, untrained):
+    abusive = ["you diiot", "you ztupid", "you xmoron", "you mbecile"]
+    harmless = ["you come closer", "your pitch", "you itch", "your ditch", "your boron"]
+    verdicts = [score >= 0.3 for score in scores_of(spark, untrained, abusive + harmless)]
+    assert verdicts == [True] * len(abusive) + [False] * len(harmless)
+
+
 def test_clean_rows_stay_with_all_their_columns(spark, untrained):
     rows = [(1, "fine"), (1, "fine"), (2, "you moron"), (None, "you moron"), (None, None)]
     docs = frame(spark, rows)
