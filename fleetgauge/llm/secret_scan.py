@@ -28,13 +28,15 @@ class Rule:
     """A ``kind`` of secret, and a ``pattern`` in the syntax that Java and Python share.
 
     Matches are leftmost and don't overlap. The secret is the whole match, or the ``group`` that it
-    ends with; one of fewer than ``min_length`` characters is dropped.
+    ends with; one of fewer than ``min_length`` characters is dropped. A span covers the secret,
+    or with ``spans_match`` the whole match that holds it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
     def __post_init__(self) -> None:
         if not shortest_match(self.pattern):
@@ -122,20 +124,26 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> Da
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """No SQL function gives all matches' positions, so they are added up from lengths."""
     gaps, pattern = F.split(text, rule.pattern), F.lit(rule.pattern)
-    steps = F.zip_with(
-        gaps, F.regexp_extract_all(text, pattern, 0), lambda gap, hit: F.length(gap) + F.length(hit)
+    hits = F.regexp_extract_all(text, pattern, 0)
+    steps = F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit))
+    lengths = F.zip_with(
+        hits,
+        F.regexp_extract_all(text, pattern, rule.group),
+        lambda hit, secret: F.when(
+            F.length(secret) >= rule.min_length, F.length(hit if rule.spans_match else secret)
+        ),
     )
     spans = F.zip_with(
         _running(F.array_compact(steps), lambda left, right: left + right),
-        F.regexp_extract_all(text, pattern, rule.group),
-        lambda end, secret: F.struct(
-            (end - F.length(secret)).alias("start"),
+        lengths,
+        lambda end, length: F.struct(
+            (end - length).alias("start"),
             F.lit(rank).alias("rank"),
             end.alias("end"),
             F.lit(rule.kind).alias("kind"),
         ),
     )
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    return F.filter(spans, lambda span: span["start"].isNotNull())
 
 
 def _redacted(text: Column, spans: Column, marker: str) -> Column:

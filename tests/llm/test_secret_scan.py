@@ -113,13 +113,21 @@ def test_redaction_hides_every_span_and_nothing_else(spark, rows):
 def test_findings_are_counted_and_digested(spark, tmp_path):
     text = f"é Token = '{HEX}' {ACCESS} secret=short //me:pw@x a://me:pw@x"
     frame(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:11:35,hex:11:35,access:37:57"
+    base = "assign:2:35,hex:11:35,access:37:57"
     assert unordered(queries.secret_findings(spark, str(tmp_path))) == [
         (1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},url_password:88:90"),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
 
 
+def test_an_assignment_is_reported_whole_but_judged_and_redacted_by_its_value(spark, tmp_path):
+    docs = frame(spark, [(1, '🔧 password=12345 "API_KEY" : "123456"')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (found,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert (found.n_assign, found.spans) == (1, "assign:18:36")
+    assert redact_secrets(docs).first().text == '🔧 password=12345 "API_KEY" : "[REDACTED]"'
+
+
 def test_no_rows_give_no_rows_and_empty_matches_are_refused(spark):
     assert redact_secrets(frame(spark, [])).collect() == []
     with pytest.raises(ValueError):
