@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import (
@@ -39,20 +39,32 @@ def as_spans(readings: DataFrame) -> DataFrame:
     )
 
 
+def condensed_spans(readings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Distinct readings as one span per device and period of ``gap``, for :func:`merge_spans`.
+
+    No longer pause fits inside such a period, so it shrinks to one row before the shuffle, however
+    much its device sends.
+    """
+    period = F.window("first_ts", interval_text(gap))
+    return _joined(as_spans(readings).groupBy("device_id", period)).drop("window")
+
+
 def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Merge a device's spans that overlap or lie at most ``gap`` apart; copies count once."""
-    return (
+    numbered = (
         ordered(spans, ["device_id"], ["first_ts", "span_id"], distinct=True)
         .scan(active_until=Max("last_ts", Span.BEFORE))
         .scan(session_no=Count(F.col("first_ts") - F.col("active_until") > gap))
-        .rows.groupBy("device_id", "session_no")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("n_readings").alias("n_readings"),
-            F.min("span_id").alias("span_id"),
-        )
-        .drop("session_no")
+    )
+    return _joined(numbered.rows.groupBy("device_id", "session_no")).drop("session_no")
+
+
+def _joined(spans: GroupedData) -> DataFrame:
+    return spans.agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n_readings").alias("n_readings"),
+        F.min("span_id").alias("span_id"),
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import EPOCH, MICROSECOND, time_literal
-from fleetgauge.plans.copies import without_copies
+from fleetgauge.plans.copies import distinct_rows, without_copies
+from fleetgauge.plans.joins import lookup
 from fleetgauge.sources.loads import Load
 from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.sources.tables import SCHEMAS
@@ -19,7 +20,7 @@ from fleetgauge.sources.tables import SCHEMAS
 
 @dataclass(frozen=True)
 class Batch(Load):
-    """The new rows of a batch, once each and cached.
+    """The new rows of a batch, once each and read from a cache.
 
     ``earliest`` is their first arrival, ``None`` if there are none. ``clock`` is the stream's last
     arrival so far, and no later batch will have a row that arrived before ``cutoff``.
@@ -76,30 +77,31 @@ class Intake:
             yield Batch(number, arrived.limit(0), None, clock, cutoff)
             return
 
-        distinct = without_copies(arrived)
+        unseen = arrived
         if ids.partitions():
-            distinct = distinct.join(ids.read(), self._id, "left_anti")
+            unseen = lookup(arrived, ids.read().select(self._id), self._id, how="left_anti")
         is_due = arrival >= time_literal(cutoff) if cutoff else F.lit(True)
         due_at = F.when(is_due, arrival)
-        distinct.persist()
+        unseen.persist()
         try:
-            summary = distinct.agg(F.min(due_at), F.max(due_at), F.count_if(~is_due))
+            summary = unseen.agg(F.min(due_at), F.max(due_at), F.count_if(~is_due))
             earliest, latest, n_overdue = summary.first()
             if n_overdue:
-                self._set_aside(Load(number, distinct.where(~is_due)))
+                self._set_aside(Load(number, without_copies(unseen.where(~is_due))))
             if latest:
                 clock = max(latest, clock or latest)
                 cutoff = max(clock - self._slack, cutoff or datetime.min)
-            yield Batch(number, distinct.where(is_due), earliest, clock, cutoff)
+            with distinct_rows(unseen.where(is_due), self._id) as distinct:
+                yield Batch(number, distinct, earliest, clock, cutoff)
             if latest:
-                recent = distinct.where(arrival >= time_literal(cutoff))
+                recent = unseen.where(arrival >= time_literal(cutoff)).select(self._id).distinct()
                 ids.replace(
                     recent.withColumn("period", F.lit(period_name(latest))),
                     [number, clock.isoformat(), cutoff.isoformat()],
                     periods_before(ids, cutoff),
                 )
         finally:
-            distinct.unpersist()
+            unseen.unpersist()
 
     def _set_aside(self, late: Load) -> None:
         if late.is_new_to(table := self.overdue()):

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import interval_text, time_literal
-from fleetgauge.operators.activity import MAX_SILENCE, SESSION_GAP, as_spans, merge_spans
+from fleetgauge.operators.activity import MAX_SILENCE, SESSION_GAP, condensed_spans, merge_spans
 from fleetgauge.operators.alerts import ALERT_LIMIT, crosses_above
 from fleetgauge.operators.readings import MEASUREMENT, SERIES, SERIES_ORDER, usable
 from fleetgauge.plans.ordered import ordered
 from fleetgauge.plans.scans import Next, Previous
+from fleetgauge.plans.sizing import cached
+from fleetgauge.sources.loads import Load
 from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.streaming.intake import Batch
 from fleetgauge.streaming.job import MAX_LATENESS, ReadingsJob, TimelyJob
@@ -49,10 +51,11 @@ class Sessions(TimelyJob):
         is_over = F.col("last_ts") + SESSION_GAP < _horizon(batch)
 
         def extend(sessions: DataFrame) -> DataFrame:
-            merged = merge_spans(sessions.unionByName(as_spans(batch.rows)))
-            return merged.withColumn("is_final", is_over)
+            return merge_spans(sessions.unionByName(spans)).withColumn("is_final", is_over)
 
-        revise(table, affected_rows(table, batch, ["device_id"], is_over), extend, batch.number)
+        with cached(condensed_spans(batch.rows)) as spans:
+            affected = affected_rows(table, Load(batch.number, spans), ["device_id"], is_over)
+            revise(table, affected, extend, batch.number)
 
 
 class ThresholdAlerts(TimelyJob):

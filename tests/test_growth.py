@@ -56,3 +56,10 @@ def test_an_export_shuffles_only_the_readings_that_may_repeat(spark, tmp_path):
     write_readings(spark, tmp_path, N_WIDE, n_digests=8)
     result, shuffled = run_and_weigh(spark, "export_readings_csv", tmp_path)
     assert result.count() == N_WIDE and shuffled < TEXT_BYTES / 10
+
+
+def test_a_busy_devices_readings_shrink_to_spans_before_the_shuffle(spark, tmp_path):
+    write_readings(spark, tmp_path, N_NARROW)
+    result, shuffled = run_and_weigh(spark, "stream_sessions", tmp_path)
+    assert tuples(result) == [(1, at(), at(seconds=5 * (N_NARROW - 1)), N_NARROW)]
+    assert shuffled < 12 * N_NARROW
