@@ -46,7 +46,8 @@ class Retention:
         # Dates sort as text, except that years beyond 9999 are written with a plus sign.
         if expired := [day for day in self.raw.partitions() if day < cutoff and day[0] != "+"]:
             progress = {"raw_version": self.raw.version, "dates": expired}
-            self.hourly.merge(_combine(_as_summaries(self.raw.read(expired))), _combine, progress)
+            parts = self.hourly.read(expired).unionByName(_as_summaries(self.raw.read(expired)))
+            self.hourly.replace(_combine(parts), progress, expired)
             self._drop_summarized()
 
     def read(self) -> DataFrame:

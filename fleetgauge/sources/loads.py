@@ -1,8 +1,8 @@
 """Taking in a growing table load by load, in order of arrival.
 
 A load is everything that arrived after the last load and up to a cut. One pass over the source
-removes copies and stages all new loads in the job's folder; the job's tables are then fed from
-there. So repeating a load, moving the cuts or resuming after a stop never takes a row twice, and
+stages all new loads in the job's folder; the job's tables are then fed from there, without the
+copies. So repeating a load, moving the cuts or resuming after a stop never takes a row twice, and
 all tables of a job see the very same rows.
 
 More rows may still land that arrived in the same instant as the last cut. The ids of that instant
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import time_literal
-from fleetgauge.plans.copies import without_copies
+from fleetgauge.plans.copies import distinct_rows
 from fleetgauge.sources.stored_table import StoredTable
 
 ARRIVAL = "received_at"
@@ -82,18 +82,19 @@ class Loads:
     ) -> Iterator[Load]:
         """Yield the loads that a stop left unfinished, and then one for each new cut.
 
-        ``prepare`` adds columns to the distinct rows before they are staged. A load is finished,
-        and its files are freed, when the next one is asked for.
+        ``prepare`` adds columns, row by row, before the rows are staged. A load holds each row
+        once. It is finished, and its files are freed, when the next one is asked for.
         """
         after = self.through
         if cuts := sorted({cut for cut in cuts if not after or cut >= after}):
-            rows = without_copies(arrived_between(source, after, cuts[-1]))
+            rows = arrived_between(source, after, cuts[-1])
             if after:
                 rows = rows.join(self.staged.read([_AT_CUT]), self._id, "left_anti")
             if cuts != [after] or not rows.isEmpty():
                 self._stage(prepare(rows), cuts)
         for name in sorted(set(self.staged.partitions()) - {_AT_CUT}, key=int):
-            yield Load(int(name), self.staged.read([name]).drop("load"))
+            with distinct_rows(self.staged.read([name]).drop("load"), self._id) as distinct:
+                yield Load(int(name), distinct)
             self.staged.drop([name])
 
     def _stage(self, rows: DataFrame, cuts: list[datetime]) -> None:

@@ -24,6 +24,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetgauge.plans.sizing import bounded_tasks
 from fleetgauge.sources.folders import Folder, OwnFolder
 from fleetgauge.sources.scratch import materialize, release
 from fleetgauge.sources.tables import no_rows
@@ -201,7 +202,8 @@ class StoredTable:
         rows = rows.select(*self._columns)
         if self._partition_by and self._rebalance:
             rows = rows.hint("rebalance", self._partition_by)
-        rows.write.parquet(write.path, partitionBy=self._partition_by)
+        with bounded_tasks(rows):
+            rows.write.parquet(write.path, partitionBy=self._partition_by, compression="zstd")
         folders = self._folders_of(write.name)
         del own[write.name]
         # A write without rows has no partitions, and is then unused as a whole.

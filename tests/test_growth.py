@@ -63,3 +63,10 @@ def test_a_busy_devices_readings_shrink_to_spans_before_the_shuffle(spark, tmp_p
     result, shuffled = run_and_weigh(spark, "stream_sessions", tmp_path)
     assert tuples(result) == [(1, at(), at(seconds=5 * (N_NARROW - 1)), N_NARROW)]
     assert shuffled < 12 * N_NARROW
+
+
+def test_retention_shuffles_whole_readings_only_once(spark, tmp_path):
+    write_readings(spark, tmp_path, N_WIDE, n_digests=8, seconds_apart=300)
+    result, shuffled = run_and_weigh(spark, "retention_downsample", tmp_path)
+    assert tuples(result.groupBy("tier").sum("n_readings")) == [("hourly", 864), ("raw", 2136)]
+    assert shuffled < 1.5 * TEXT_BYTES
