@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import time_literal, utc_date
-from fleetgauge.operators.editions import FIGURE, figure_editions, placed_readings
+from fleetgauge.operators.editions import FIGURE, bundled_readings, figure_editions, placed_readings
 from fleetgauge.operators.readings import MEASUREMENT, usable
+from fleetgauge.plans.sizing import bounded_tasks
 from fleetgauge.sources.loads import Load, Loads
+from fleetgauge.sources.scratch import materialize, release
 from fleetgauge.sources.stored_table import StoredTable
 
 _READING = "reading_id bigint, metric string, ts timestamp_ntz, value double"
@@ -76,7 +78,10 @@ class SiteReports:
             dates += [day for day in stored if day >= changed_from or day[0] == "+"]
 
         if load.is_new_to(self.log):
-            placed = placed_readings(self._readings.read(dates), devices, self._changes.read())
+            readings, changes = self._readings.read(dates), self._changes.read()
+            with bounded_tasks(readings):
+                bundles = materialize(bundled_readings(readings, changes), "bundles")
+            placed = placed_readings(bundles, devices, changes)
             place = F.row_number().over(Window.partitionBy(*FIGURE).orderBy("edition_date"))
             revisions = (
                 figure_editions(placed)
@@ -85,6 +90,7 @@ class SiteReports:
                 .withColumn("revision_no", F.zeroifnull("revision_no") + place)
             )
             self.log.append(revisions, load.number)
+            release(bundles)
         if load.is_new_to(self.current):
             self.current.merge(self.log.read(editions), _newest, load.number)
 

@@ -6,13 +6,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_date
-from fleetgauge.operators.readings import SERIES_ORDER
+from fleetgauge.operators.readings import SERIES, SERIES_ORDER
 from fleetgauge.operators.registry import CHANGE_ORDER
 from fleetgauge.plans.joins import as_of_join, lookup
 
 FIGURE = ("site_id", "metric", "reading_date")
 
 
+def bundled_readings(readings: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row, with their number ``n`` and their ``total``, for readings that always move together.
+
+    They share their series, date and ``edition_date``, and no change falls between them. So their
+    least ``reading_id`` and ``ts`` stand for them all in :func:`placed_readings`.
+    """
+    change_dates = changes.select("device_id", utc_date(F.col("changed_at")).alias("date"))
+    change_dates = change_dates.distinct().withColumn("has_change", F.lit(True))
+    dated = readings.withColumn("date", utc_date(F.col("ts")))
+    return (
+        lookup(dated, change_dates, "device_id", "date")
+        .withColumn("instant", F.when(F.col("has_change"), F.col("ts")))
+        .groupBy(*SERIES, "date", "edition_date", "instant")
+        .agg(
+            *(F.min(name).alias(name) for name in SERIES_ORDER),
+            F.count("*").alias("n"),
+            F.sum("value").alias("total"),
+        )
+        .drop("date", "instant")
+    )
+
+
 def placed_readings(readings: DataFrame, devices: DataFrame, changes: DataFrame) -> DataFrame:
     """Each reading with its ``site_id`` in the editions from ``edition_date`` to before ``until``.
 
@@ -52,13 +74,14 @@ def placed_readings(readings: DataFrame, devices: DataFrame, changes: DataFrame)
 def figure_editions(placed: DataFrame) -> DataFrame:
     """Each figure's size and mean in every edition in which a reading joined or left it.
 
-    Readings that stay for the same editions are summed first. A figure is the sum of the groups
-    that it has then, and nothing is subtracted, so a huge value that has left leaves no error.
+    ``placed`` holds rows of :func:`bundled_readings`. Those that stay for the same editions are
+    summed first. A figure is the sum of the groups that it has then, and nothing is subtracted, so
+    a huge value that has left leaves no error.
     """
     stays = (
         placed.withColumn("reading_date", utc_date(F.col("ts")))
         .groupBy(*FIGURE, F.col("edition_date").alias("since"), "until")
-        .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
     edition, of_figure = F.col("edition_date"), Window.partitionBy(*FIGURE)
     events = F.array_union(*(F.collect_set(end).over(of_figure) for end in ("since", "until")))

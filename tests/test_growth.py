@@ -70,3 +70,13 @@ def test_retention_shuffles_whole_readings_only_once(spark, tmp_path):
     result, shuffled = run_and_weigh(spark, "retention_downsample", tmp_path)
     assert tuples(result.groupBy("tier").sum("n_readings")) == [("hourly", 864), ("raw", 2136)]
     assert shuffled < 1.5 * TEXT_BYTES
+
+
+def test_late_changes_move_readings_in_bundles(spark, tmp_path):
+    write_readings(spark, tmp_path, N_NARROW)
+    changes = [(n, 1, at(days=-1), False, n, "a1", "1.0", at(days=n)) for n in (5, 6, 7)]
+    table(spark, "device_changes", changes).write.parquet(f"{tmp_path}/device_changes.parquet")
+    result, shuffled = run_and_weigh(spark, "site_report_revisions", tmp_path)
+    per_site = tuples(result.groupBy("site_id").sum("n_readings"))
+    assert per_site == [(site_id, N_NARROW) for site_id in (1, 5, 6, 7)]
+    assert shuffled < 40 * N_NARROW
