@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.joins import lookup
+from fleetgauge.plans.sizing import cached
 from fleetgauge.sources.loads import Load
 from fleetgauge.sources.scratch import materialize, release
 from fleetgauge.sources.stored_table import StoredTable
@@ -55,6 +56,9 @@ def revise(
     status = F.when(F.col("is_final"), FINAL).otherwise(OPEN)
     after = change(before.drop("weight", "status"))
     after = after.withColumns({"weight": F.lit(1), "status": status}).select(*before.columns)
-    both = after.union(before.withColumn("weight", -F.col("weight")))
-    table.append(net_changes(both), number)
+    taken_back, is_open = before.withColumn("weight", -F.col("weight")), F.col("status") == OPEN
+    # Nothing cancels a final row, and in a large batch most rows are final: they skip the shuffle.
+    with cached(after):
+        changed = net_changes(after.where(is_open).union(taken_back))
+        table.append(after.where(~is_open).unionByName(changed), number)
     release(before)

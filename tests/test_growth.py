@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from fleetgauge.plans.copies import distinct_rows
 from fleetgauge.queries.catalog import all_queries
 from fleetgauge.session import BROADCAST_MAX_BYTES, overridden
+from fleetgauge.streaming import open_rows
 from tests.rows import at, device, table, tuples
 
 QUERIES = all_queries()
@@ -80,3 +82,15 @@ def test_late_changes_move_readings_in_bundles(spark, tmp_path):
     per_site = tuples(result.groupBy("site_id").sum("n_readings"))
     assert per_site == [(site_id, N_NARROW) for site_id in (1, 5, 6, 7)]
     assert shuffled < 40 * N_NARROW
+
+
+def test_settled_alerts_are_not_shuffled_with_the_open_rows(spark, tmp_path):
+    def counted(log):
+        n_final.append(log.where(log.status == open_rows.FINAL).count())
+        return net_changes(log)
+
+    n_final, net_changes = [], open_rows.net_changes
+    write_readings(spark, tmp_path, 200, seconds_apart=7200)
+    with patch.object(open_rows, "net_changes", counted):
+        assert QUERIES["stream_threshold_alerts"](spark, str(tmp_path)).count() == 100
+    assert set(n_final) == {0}
