@@ -94,3 +94,9 @@ def test_settled_alerts_are_not_shuffled_with_the_open_rows(spark, tmp_path):
     with patch.object(open_rows, "net_changes", counted):
         assert QUERIES["stream_threshold_alerts"](spark, str(tmp_path)).count() == 100
     assert set(n_final) == {0}
+
+
+def test_a_stream_shuffles_only_the_readings_that_may_repeat(spark, tmp_path):
+    write_readings(spark, tmp_path, N_WIDE, n_digests=8)
+    result, shuffled = run_and_weigh(spark, "stream_deduplicate", tmp_path)
+    assert result.count() == N_WIDE and shuffled < TEXT_BYTES / 10
