@@ -100,3 +100,9 @@ def test_a_stream_shuffles_only_the_readings_that_may_repeat(spark, tmp_path):
     write_readings(spark, tmp_path, N_WIDE, n_digests=8)
     result, shuffled = run_and_weigh(spark, "stream_deduplicate", tmp_path)
     assert result.count() == N_WIDE and shuffled < TEXT_BYTES / 10
+
+
+def test_curation_does_not_shuffle_unparsed_properties(spark, tmp_path):
+    write_readings(spark, tmp_path, N_WIDE, n_digests=8)
+    result, shuffled = run_and_weigh(spark, "curate_readings", tmp_path)
+    assert result.count() == N_WIDE and shuffled < TEXT_BYTES / 10
