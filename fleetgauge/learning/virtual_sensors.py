@@ -10,6 +10,7 @@ from fleetgauge.functions.quality import has_plausible_clock
 from fleetgauge.operators.readings import PLAUSIBLE_VALUES, deduplicate_by_device, plausible
 from fleetgauge.operators.registry import at_sites
 from fleetgauge.plans.joins import lookup
+from fleetgauge.plans.sizing import bounded_tasks
 from fleetgauge.sources.scratch import materialize
 
 _METRIC = "temperature"
@@ -22,6 +23,7 @@ _SLOPE_PRIOR = 10.0
 # An hour without peers tells only the usual level, and counts only if there is nothing else.
 _LONE_WEIGHT = 1e-6
 _SUMS, _SIDES = ("n", "x", "y", "xx", "xy"), ("before", "after")
+_DEVICE_DAY = ("device_id", "site_id", "day")
 
 
 def virtual_thermometers(readings: DataFrame, devices: DataFrame, min_dates: int = 3) -> DataFrame:
@@ -31,23 +33,25 @@ def virtual_thermometers(readings: DataFrame, devices: DataFrame, min_dates: int
     level is regressed on that signal over neighboring dates, so its readings of a date have no part
     in that date's estimates. Devices meet only their site's hourly sums, never each other.
     """
-    levels = materialize(at_sites(_levels(readings), devices), "levels")
-    site_hours = levels.groupBy("site_id", "day", "hour_start").agg(
-        F.count("*").alias("n_all"), F.sum("departure").alias("all")
-    )
-    site_hours = materialize(site_hours, "site-hours")
     n_peers = F.col("n_all") - F.col("actual").isNotNull().cast("int")
     signal = F.try_divide((F.col("all") - F.zeroifnull("departure")).cast("double"), n_peers)
-
-    observed = lookup(levels, site_hours.drop("day"), "site_id", "hour_start")
-    served = levels.groupBy("device_id", "site_id").agg(F.count_distinct("day").alias("n_dates"))
+    with bounded_tasks(readings):
+        levels = materialize(at_sites(_levels(readings), devices), "levels")
+        site_hours = levels.groupBy("site_id", "day", "hour_start").agg(
+            F.count("*").alias("n_all"), F.sum("departure").alias("all")
+        )
+        site_hours = materialize(site_hours, "site-hours")
+        observed = lookup(levels, site_hours.drop("day"), "site_id", "hour_start")
+        days = materialize(_measured_days(observed, signal), "days", replacing=[levels])
+        lines = materialize(_daily_lines(days, site_hours, min_dates), "lines", replacing=[days])
+
+    # Days turn into hours only here, so the many hourly rows are neither shuffled nor sorted.
+    own = F.try_element_at("levels", F.hour("hour_start"))
     return (
-        lookup(served.where(F.col("n_dates") >= min_dates), site_hours, "site_id", how="inner")
-        .join(levels.drop("site_id", "day"), ["device_id", "hour_start"], "left")
+        lookup(lines, site_hours, "site_id", "day", how="inner")
+        .withColumns({name: own[name] for name in ("actual", "departure")})
         .where(n_peers > 0)
-        .unionByName(_nearby_sums(observed, signal), allowMissingColumns=True)
         .select("device_id", "hour_start", "site_id", "actual", _line(signal).alias("estimate"))
-        .dropna(subset="hour_start")
         .withColumn("filled", F.coalesce("actual", "estimate"))
     )
 
@@ -71,15 +75,40 @@ def _from(side: str) -> WindowSpec:
     return Window.partitionBy("device_id").orderBy((F.asc if side == "before" else F.desc)("day"))
 
 
-def _nearby_sums(observed: DataFrame, signal: Column) -> DataFrame:
-    """For each device and measured date, the weighted sums up to that date from either side."""
+def _measured_days(observed: DataFrame, signal: Column) -> DataFrame:
+    """For each device and measured date, the sums to fit a line to, and its ``levels`` by hour."""
     x, y = F.zeroifnull(signal), F.col("actual")
     weight = F.when(signal.isNull(), _LONE_WEIGHT).otherwise(1.0)
     terms = zip(_SUMS, (1, x, y, x * x, x * y))
-    days = observed.groupBy("device_id", "day").agg(
-        *(F.sum(weight * term).alias(name) for name, term in terms)
+    level = F.struct(F.hour("hour_start"), F.struct("actual", "departure"))
+    return observed.groupBy(*_DEVICE_DAY).agg(
+        *(F.sum(weight * term).alias(name) for name, term in terms),
+        F.map_from_entries(F.array_distinct(F.collect_list(level))).alias("levels"),
     )
 
+
+def _daily_lines(days: DataFrame, site_hours: DataFrame, min_dates: int) -> DataFrame:
+    """For each device and each date of its site, the sums of the dates around, and ``levels``."""
+    served = days.groupBy("device_id", "site_id").count().where(F.col("count") >= min_dates)
+    before, after = (
+        F.last(side, True).over(_from(side).rangeBetween(Window.unboundedPreceding, -1))
+        for side in _SIDES
+    )
+    sums = (
+        (F.zeroifnull(before[at]) + F.zeroifnull(after[at])).alias(name)
+        for at, name in enumerate(_SUMS)
+    )
+    return (
+        lookup(served, site_hours.select("site_id", "day").distinct(), "site_id", how="inner")
+        .join(_nearby_sums(days.drop("levels")), list(_DEVICE_DAY), "left")
+        .select(*_DEVICE_DAY, *sums)
+        .join(days.drop(*_SUMS), list(_DEVICE_DAY), "left")
+    )
+
+
+def _nearby_sums(days: DataFrame) -> DataFrame:
+    """For each device and measured date, the weighted sums up to that date from either side."""
+
     def nearby(name: str, side: str) -> Column:
         steps = enumerate(_DATE_WEIGHTS)
         return sum(share * F.lag(name, back, 0.0).over(_from(side)) for back, share in steps)
@@ -89,11 +118,7 @@ def _nearby_sums(observed: DataFrame, signal: Column) -> DataFrame:
 
 
 def _line(signal: Column) -> Column:
-    before, after = (
-        F.last(side, True).over(_from(side).rangeBetween(Window.unboundedPreceding, -1))
-        for side in _SIDES
-    )
-    n, x, y, xx, xy = (F.zeroifnull(before[at]) + F.zeroifnull(after[at]) for at in range(5))
+    n, x, y, xx, xy = map(F.col, _SUMS)
     slope = (xy - x * y / n + _SLOPE_PRIOR) / (xx - x * x / n + _SLOPE_PRIOR)
     low, high = (F.lit(float(limit)) for limit in PLAUSIBLE_VALUES[_METRIC])
     return F.greatest(low, F.least(high, y / n + (signal - x / n) * slope))

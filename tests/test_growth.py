@@ -106,3 +106,9 @@ def test_curation_does_not_shuffle_unparsed_properties(spark, tmp_path):
     write_readings(spark, tmp_path, N_WIDE, n_digests=8)
     result, shuffled = run_and_weigh(spark, "curate_readings", tmp_path)
     assert result.count() == N_WIDE and shuffled < TEXT_BYTES / 10
+
+
+def test_hourly_estimates_are_neither_shuffled_nor_sorted(spark, sample_dir, capsys):
+    QUERIES["virtual_thermometers"](spark, sample_dir).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "hashpartitioning" not in plan and "Sort" not in plan
