@@ -41,10 +41,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return hot_keys_in(key_sample(rows, keys), keys)
 
 
-def hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Like :func:`find_hot_keys`, for a :func:`key_sample` that has further uses."""
+def hot_keys_in(sample: DataFrame, keys: Sequence[str], n_tasks: int = 0) -> HotKeys | None:
+    """Like :func:`find_hot_keys`, for a :func:`key_sample` that has further uses.
+
+    Give ``n_tasks`` if the shuffle may have more partitions than the session's.
+    """
     spark = sample.sparkSession
-    min_rows, max_hot_keys = hot_key_min_rows(spark), 2 * shuffle_partitions(spark)
+    min_rows, max_hot_keys = hot_key_min_rows(spark), 2 * max(n_tasks, shuffle_partitions(spark))
     fraction = sample_fraction(spark)
     # Hashes differ between types, and the condition may be put to another table's columns.
     key_hash = F.xxhash64(*(F.col(key).try_cast(sample.schema[key].dataType) for key in keys))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.plans.hot_keys import HotKeys, hot_keys_in, key_sample, sample_fraction
 from fleetgauge.plans.scans import Scan
+from fleetgauge.plans.sizing import tasks_for
 
 _SLICE = "_slice"
 _SAMPLED_ROWS_PER_SLICE = 20
@@ -74,9 +75,10 @@ def ordered(
     This samples ``rows`` at once. If they are costly to compute, materialize them first, or name a
     cheaper source of about the same keys and positions as ``sample_from``.
     """
+    n_tasks = tasks_for(rows)
     sample = key_sample(sample_from or rows, [*by, *order]).persist()
     try:
-        hot = hot_keys_in(sample, by)
+        hot = hot_keys_in(sample, by, n_tasks or 0)
         cuts = hot and _Cuts(sample, by, order, hot)
     finally:
         sample.unpersist()
@@ -86,11 +88,13 @@ def ordered(
         if distinct and cuts.coincide:
             # The copies of one row fill a whole slice, so they must shrink before the shuffle.
             rows = rows.dropDuplicates([*by, *order])
-        rows = _shuffled_once(cuts.number_slices(rows), keys)
+        rows = _shuffled_once(cuts.number_slices(rows), keys, n_tasks)
+    elif n_tasks and keys:
+        rows = rows.repartition(n_tasks, *keys)
     return OrderedRows(by, order, _first_copies(rows, keys, order) if distinct else rows, hot)
 
 
-def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _shuffled_once(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
     """Shuffle ``rows`` so that every later use of them reads that same shuffle.
 
     Spark reuses a shuffle only if all its uses have the same filters and columns. No filter is
@@ -98,7 +102,8 @@ def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     half always holds, so the hash is never computed.
     """
     always = (F.spark_partition_id() >= 0) | (F.xxhash64(*rows.columns) == 0)
-    return rows.repartition(*keys).where(always)
+    shuffled = rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+    return shuffled.where(always)
 
 
 def _first_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -7,10 +7,12 @@ from unittest.mock import patch
 
 import pytest
 
+from fleetgauge.plans import sizing
 from fleetgauge.plans.copies import distinct_rows
 from fleetgauge.queries.catalog import all_queries
 from fleetgauge.session import BROADCAST_MAX_BYTES, overridden
 from fleetgauge.streaming import open_rows
+from tests.comparison import assert_matches_sql
 from tests.rows import at, device, table, tuples
 
 QUERIES = all_queries()
@@ -112,3 +114,12 @@ def test_hourly_estimates_are_neither_shuffled_nor_sorted(spark, sample_dir, cap
     QUERIES["virtual_thermometers"](spark, sample_dir).explain()
     plan = capsys.readouterr().out
     assert "FileScan" in plan and "hashpartitioning" not in plan and "Sort" not in plan
+
+
+def test_a_larger_input_is_aligned_by_more_tasks(spark, sample_dir):
+    size = Path(sample_dir, "readings.parquet").stat().st_size
+    for n_tasks in (waves * spark.sparkContext.defaultParallelism for waves in (2, 4)):
+        with patch.object(sizing, "_INPUT_BYTES_PER_TASK", size // n_tasks + 1):
+            aligned = QUERIES["align_metrics"](spark, sample_dir)
+        assert aligned.rdd.getNumPartitions() == n_tasks
+    assert_matches_sql(aligned, "align_metrics", sample_dir)
