@@ -35,13 +35,13 @@ class Curation:
 
         def curate(rows: DataFrame) -> DataFrame:
             ts, registry = F.col("ts"), devices.select("device_id", "site_id", "model")
-            enriched = lookup(parse_props(rows), registry, "device_id", sample_from=readings)
-            return enriched.withColumns(
-                {"reading_date": utc_date(ts), "props": F.when(ts.isNull(), F.col("props"))}
-            )
+            # Only the quarantine needs the raw text, and a large registry is joined by shuffle.
+            parsed = parse_props(rows).withColumn("props", F.when(ts.isNull(), F.col("props")))
+            enriched = lookup(parsed, registry, "device_id", sample_from=readings)
+            return enriched.withColumn("reading_date", utc_date(ts))
 
         for load in self._loads.take(readings, cuts, curate):
             if load.is_new_to(self.quarantine):
                 self.quarantine.append(load.rows.where(F.col("ts").isNull()), load.number)
             if load.is_new_to(self.curated):
-                self.curated.append(timed(load.rows), load.number)
+                self.curated.append(timed(load.rows), load.number, staged=True)

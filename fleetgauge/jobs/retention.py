@@ -39,7 +39,7 @@ class Retention:
         for load in self._loads.take(usable(readings), cuts):
             if load.is_new_to(self.raw):
                 dated = load.rows.withColumn("reading_date", utc_date(F.col("ts")))
-                self.raw.append(dated, load.number)
+                self.raw.append(dated, load.number, staged=True)
         if not self._loads.through:
             return
         cutoff = (self._loads.through.date() - self._kept_raw).isoformat()

@@ -66,7 +66,7 @@ class SiteReports:
         rows = load.rows.withColumn("reading_date", utc_date(F.col("ts")))
         for table, own_id in ((self._readings, "reading_id"), (self._changes, "change_id")):
             if load.is_new_to(table):
-                table.append(rows.dropna(subset=own_id), load.number)
+                table.append(rows.dropna(subset=own_id), load.number, staged=True)
         editions, dates, changed_from = rows.selectExpr(
             "collect_set(string(edition_date))",
             "collect_set(string(reading_date))",

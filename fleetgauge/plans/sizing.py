@@ -10,9 +10,10 @@ import math
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from fleetgauge.session import overridden, shuffle_partitions
+from fleetgauge.session import hot_key_min_rows, overridden, shuffle_partitions
 
 _INPUT_BYTES_PER_TASK = 16 * 1024 * 1024
 # A task that writes to more folders than this sorts its remaining rows first.
@@ -47,6 +48,30 @@ def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     return overridden(spark, {name: str(value) for name, value in settings.items()})
 
 
+def rebalance_scattered(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` for a write to a folder per value of ``column``; only scattered values are shuffled.
+
+    A frequent value stays where it is if it fills a good share of the tasks that hold it, so that
+    these write few files on average. The choice only steers how work is divided, never what comes
+    out. ``rows`` are read several times, so they should be stored or cached.
+    """
+    key, n_rows = F.xxhash64(column), F.col("count")
+    is_frequent = F.sum(n_rows) > hot_key_min_rows(rows.sparkSession)
+    dense = (
+        rows.groupBy(F.spark_partition_id().alias("task"), key.alias("key"))
+        .count()
+        .withColumn("share", n_rows / F.sum(n_rows).over(Window.partitionBy("task")))
+        .groupBy("key")
+        .agg((is_frequent & (F.avg("share") * _MAX_OPEN_FILES >= 1)).alias("is_dense"))
+        .where("is_dense")
+        .collect()
+    )
+    if not dense:
+        return rows.hint("rebalance", column)
+    stays = key.isin([value.key for value in dense])
+    return rows.where(stays).union(rows.where(~stays).hint("rebalance", column))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows``, computed once for the length of the block, in as many partitions as they need."""

@@ -24,7 +24,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetgauge.plans.sizing import bounded_tasks
+from fleetgauge.plans.sizing import bounded_tasks, rebalance_scattered
 from fleetgauge.sources.folders import Folder, OwnFolder
 from fleetgauge.sources.scratch import materialize, release
 from fleetgauge.sources.tables import no_rows
@@ -115,9 +115,13 @@ class StoredTable:
         """The current rows, of all partitions or of those given."""
         return self._read(self._folders_in(partitions))
 
-    def append(self, rows: DataFrame, progress: Any) -> None:
-        """Add ``rows``."""
-        added = self._write(rows)
+    def append(self, rows: DataFrame, progress: Any, staged: bool = False) -> None:
+        """Add ``rows``.
+
+        Rows that are ``staged`` are cheap to read again. They are counted first, and the large
+        partitions whose rows already lie together are written without a shuffle.
+        """
+        added = self._write(rows, staged)
         self._commit(added, (), progress)
         n_folders = Counter(self._current.partition_of_folder.values())
         crowded = (name for name in set(added.values()) if n_folders[name] > _MAX_SMALL_FOLDERS)
@@ -196,13 +200,13 @@ class StoredTable:
         yield rows, {name for (name,) in names.collect()}
         release(rows)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, staged: bool = False) -> dict[str, str]:
         write, own = OwnFolder(self._spark, self._data, "write="), _written[self._data]
         own[write.name] = write
         rows = rows.select(*self._columns)
-        if self._partition_by and self._rebalance:
-            rows = rows.hint("rebalance", self._partition_by)
         with bounded_tasks(rows):
+            if (key := self._partition_by) and self._rebalance:
+                rows = rebalance_scattered(rows, key) if staged else rows.hint("rebalance", key)
             rows.write.parquet(write.path, partitionBy=self._partition_by, compression="zstd")
         folders = self._folders_of(write.name)
         del own[write.name]

@@ -7,10 +7,12 @@ from unittest.mock import patch
 
 import pytest
 
+from fleetgauge.jobs import curation
 from fleetgauge.plans import sizing
 from fleetgauge.plans.copies import distinct_rows
 from fleetgauge.queries.catalog import all_queries
-from fleetgauge.session import BROADCAST_MAX_BYTES, overridden
+from fleetgauge.session import BROADCAST_MAX_BYTES, HOT_KEY_MIN_ROWS, overridden
+from fleetgauge.sources.tables import read_tables
 from fleetgauge.streaming import open_rows
 from tests.comparison import assert_matches_sql
 from tests.rows import at, device, table, tuples
@@ -110,6 +112,29 @@ def test_curation_does_not_shuffle_unparsed_properties(spark, tmp_path):
     assert result.count() == N_WIDE and shuffled < TEXT_BYTES / 10
 
 
+def test_unparsed_properties_stay_out_of_the_join_with_the_registry(spark, tmp_path):
+    write_readings(spark, tmp_path, 200, n_digests=1)
+    with patch.object(curation, "lookup", wraps=curation.lookup) as lookup:
+        assert QUERIES["curate_readings"](spark, str(tmp_path)).count() == 200
+    assert lookup.call_args.args[0].where("props IS NOT NULL").count() == 0
+
+
+def test_curation_shuffles_only_the_readings_of_quiet_dates(spark, tmp_path):
+    def counted(rows, name, *columns):
+        n_shuffled.append(rows.count() if name == "rebalance" else 0)
+        return hint(rows, name, *columns)
+
+    frame = type(spark.range(0))
+    n_shuffled, hint = [], frame.hint
+    # Three dates of 144 readings, and 3 readings on a fourth.
+    write_readings(spark, tmp_path, 435, seconds_apart=600)
+    readings, devices = read_tables(spark, str(tmp_path), "readings", "devices")
+    job = curation.Curation(spark, str(tmp_path / "store"))
+    with overridden(spark, {HOT_KEY_MIN_ROWS: "50"}), patch.object(frame, "hint", counted):
+        job.update(readings, devices, at(days=4))
+    assert (job.curated.read().count(), sum(n_shuffled)) == (435, 3)
+
+
 def test_hourly_estimates_are_neither_shuffled_nor_sorted(spark, sample_dir, capsys):
     QUERIES["virtual_thermometers"](spark, sample_dir).explain()
     plan = capsys.readouterr().out

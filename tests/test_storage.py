@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from fleetgauge.session import HOT_KEY_MIN_ROWS, overridden
 from fleetgauge.sources import stored_table
 from fleetgauge.sources.folders import OwnFolder
 from fleetgauge.sources.scratch import (
@@ -78,6 +79,16 @@ def test_many_appends_leave_few_folders(spark, tmp_path):
     assert len(list((tmp_path / "data").iterdir())) == len(table.folders()) == 4
 
 
+def test_a_staged_append_gathers_only_scattered_partitions(spark, tmp_path):
+    day = "CASE id % 50 WHEN 0 THEN 'sun' WHEN 1 THEN NULL ELSE if(id < 500, 'mon', 'tue') END"
+    staged = spark.range(0, 1000, 1, 4).selectExpr(f"{day} AS day", "id DIV 4 AS amount")
+    table = open_table(spark, tmp_path)
+    with overridden(spark, {HOT_KEY_MIN_ROWS: "10"}):
+        table.append(staged, 1, staged=True)
+    assert tuples(table.read()) == tuples(staged)
+    assert [len(table.read([name]).inputFiles()) for name in ("sun", "mon", "tue")] == [1, 2, 2]
+
+
 def test_compaction_keeps_rows_and_progress(spark, tmp_path):
     table = open_table(spark, tmp_path)
     for load in (1, 2):
