stream_threshold_alerts: let a large batch replace the open rows

Symptom: Every batch read the open rows four times and scanned itself twice for its keys, and the log of open rows grew from 0.45 to 2.18 million entries in three batches.
Evidence: On 9.1 million readings the job read 34,466,384 rows in 36 file scans, 53 cache scans and 99 stages, shuffled 441 MB and took 1,243 CPU s per GB; its largest task held 86 MB.
Fix: A batch at least as large as the log revises all keyed open rows and writes a new log in one pass, while smaller batches still append differences; sessions and offline notices share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2810 -> 2114 s, shuffle 7.35 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 31.54 -> 25.28 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14330 -> 10853 s, shuffle 47.74 -> 32.73 GB, spill 11.57 -> 11.42 GB, read 215.05 -> 152.43 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2792 -> 2292 s, shuffle 7.10 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 31.42 -> 25.17 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -21,15 +21,20 @@ _MAX_OPEN_FILES = 12
 _COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
-def tasks_for(rows: DataFrame) -> int | None:
-    """How many tasks the sources of ``rows`` should be spread over; ``None`` if one per core does.
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files and caches that ``rows`` are read from.
 
     This runs no job, and sources of unknown size don't count.
     """
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = (int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
     # The optimizer gives what it can't measure a size near the greatest long.
-    n_tasks = math.ceil(sum(size for size in sizes if size < 2**50) / _INPUT_BYTES_PER_TASK)
+    return sum(size for size in sizes if size < 2**50)
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks to spread the sources of ``rows`` over; ``None`` if one per core does."""
+    n_tasks = math.ceil(source_bytes(rows) / _INPUT_BYTES_PER_TASK)
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     return math.ceil(n_tasks / n_cores) * n_cores if n_tasks > n_cores else None
 

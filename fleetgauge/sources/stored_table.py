@@ -115,14 +115,16 @@ class StoredTable:
         """The current rows, of all partitions or of those given."""
         return self._read(self._folders_in(partitions))
 
-    def append(self, rows: DataFrame, progress: Any, staged: bool = False) -> None:
-        """Add ``rows``.
+    def append(
+        self, rows: DataFrame, progress: Any, staged: bool = False, replacing: Collection[str] = ()
+    ) -> None:
+        """Add ``rows``, and drop the earlier rows of the partitions that they are ``replacing``.
 
         Rows that are ``staged`` are cheap to read again. They are counted first, and the large
         partitions whose rows already lie together are written without a shuffle.
         """
         added = self._write(rows, staged)
-        self._commit(added, (), progress)
+        self._commit(added, self._folders_in(replacing), progress)
         n_folders = Counter(self._current.partition_of_folder.values())
         crowded = (name for name in set(added.values()) if n_folders[name] > _MAX_SMALL_FOLDERS)
         self._rewrite([folder for name in crowded for folder in self._worth_merging(name)])

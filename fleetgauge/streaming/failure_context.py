@@ -16,7 +16,14 @@ from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.sources.tables import DELIVERY_SCHEMA
 from fleetgauge.streaming.intake import Batch, period_name, periods_before
 from fleetgauge.streaming.job import TableJob
-from fleetgauge.streaming.open_rows import LOG_COLUMNS, OPEN, current_rows, net_changes, revise
+from fleetgauge.streaming.open_rows import (
+    LOG_COLUMNS,
+    OPEN,
+    Affected,
+    current_rows,
+    net_changes,
+    revise,
+)
 
 LOOKBACK = timedelta(hours=6)
 
@@ -83,7 +90,7 @@ class FailureContext(TableJob):
                 .unionByName(pairs.withColumns({"is_shown": F.lit(True), "is_final": F.lit(True)}))
             )
 
-        revise(table, table.read([OPEN]), settle, readings.number)
+        revise(table, Affected(table.read([OPEN])), settle, readings.number)
         release(pairs)
 
     def _hold(self, readings: Batch, orders: Batch) -> None:

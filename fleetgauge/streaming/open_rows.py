@@ -1,20 +1,25 @@
-"""Stream state of which a batch writes only what it changes.
+"""Stream state of which a small batch writes only what it changes.
 
 Spark's keyed state would hand all of a device's rows to one task, and shows nothing until the
 watermark has passed. Here the state is the ``open`` partition of the job's table: a log in which a
 row is added with weight 1 and taken back with weight -1. Such pairs cancel when the table merges
 its small folders. What can no longer change goes to the ``final`` partition in the same commit.
+
+A batch as large as the log would take most of it back, so it starts a new log instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.joins import lookup
-from fleetgauge.plans.sizing import cached
+from fleetgauge.plans.sizing import cached, source_bytes
 from fleetgauge.sources.loads import Load
 from fleetgauge.sources.scratch import materialize, release
 from fleetgauge.sources.stored_table import StoredTable
@@ -22,6 +27,19 @@ from fleetgauge.sources.stored_table import StoredTable
 OPEN, FINAL = "open", "final"
 LOG_COLUMNS = "weight bigint, status string"
 
+Change = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Affected:
+    """The ``log`` of the open rows that a batch revises.
+
+    Given the ``rest`` of the log, the batch starts a new one. Otherwise it appends its differences.
+    """
+
+    log: DataFrame
+    rest: DataFrame | None = None
+
 
 def net_changes(log: DataFrame) -> DataFrame:
     """The entries of a stretch of the log that no other entry of it takes back."""
@@ -34,31 +52,57 @@ def current_rows(table: StoredTable) -> DataFrame:
     return table.read([FINAL]).unionByName(net_changes(table.read([OPEN]))).drop("weight")
 
 
-def affected_rows(table: StoredTable, batch: Load, by: Sequence[str], is_due: Column) -> DataFrame:
-    """The log of the open rows that are due, or that share their key ``by`` with the batch."""
+def affected_rows(table: StoredTable, batch: Load, by: Sequence[str], is_due: Column) -> Affected:
+    """The open rows that are due, or that may share their key ``by`` with the batch.
+
+    A batch as large as the log isn't searched for its keys: revising the rows of all keys costs
+    about as much as the batch itself at most. A null key is shared with no batch.
+    """
     log = table.read([OPEN])
-    if OPEN not in table.partitions():
-        return log
+    if OPEN not in table.partitions() or source_bytes(log) <= source_bytes(batch.rows):
+        has_key = reduce(and_, map(F.isnotnull, by))
+        is_affected = has_key | F.coalesce(is_due, F.lit(False))
+        return Affected(log.where(is_affected), rest=log.where(~is_affected))
     touched = batch.rows.select(*by, F.lit(True).alias("is_touched")).distinct()
-    return lookup(log, touched, *by).where(F.col("is_touched") | is_due).drop("is_touched")
+    marked = lookup(log, touched, *by)
+    return Affected(marked.where(F.col("is_touched") | is_due).drop("is_touched"))
 
 
-def revise(
-    table: StoredTable, log: DataFrame, change: Callable[[DataFrame], DataFrame], number: int
-) -> None:
-    """Replace the open rows of ``log`` by those that ``change`` makes of them.
+def revise(table: StoredTable, affected: Affected, change: Change, number: int) -> None:
+    """Replace the ``affected`` open rows by those that ``change`` makes of them.
 
-    Its rows say whether they are final in the column ``is_final``. Only differences are written.
+    Its rows say whether they are final in the column ``is_final``. It must leave those rows as they
+    are that aren't due and whose key the batch lacks.
     """
+    write = _append_differences if affected.rest is None else _start_new_log
+    write(table, affected, change, number)
+
+
+def _append_differences(
+    table: StoredTable, affected: Affected, change: Change, number: int
+) -> None:
     before = table.read([])
     if OPEN in table.partitions():
-        before = materialize(net_changes(log), "open-rows")
-    status = F.when(F.col("is_final"), FINAL).otherwise(OPEN)
-    after = change(before.drop("weight", "status"))
-    after = after.withColumns({"weight": F.lit(1), "status": status}).select(*before.columns)
+        before = materialize(net_changes(affected.log), "open-rows")
+    after = _changed(before, change)
     taken_back, is_open = before.withColumn("weight", -F.col("weight")), F.col("status") == OPEN
-    # Nothing cancels a final row, and in a large batch most rows are final: they skip the shuffle.
+    # Nothing cancels a final row, so these skip the shuffle.
     with cached(after):
         changed = net_changes(after.where(is_open).union(taken_back))
         table.append(after.where(~is_open).unionByName(changed), number)
     release(before)
+
+
+def _start_new_log(table: StoredTable, affected: Affected, change: Change, number: int) -> None:
+    before, rest = affected.log, affected.rest
+    # No entry takes back another one of its own folder.
+    if len(table.folders([OPEN])) > 1:
+        before, rest = materialize(net_changes(before), "open-rows"), net_changes(rest)
+    table.append(_changed(before, change).unionByName(rest), number, replacing=[OPEN])
+    release(before)
+
+
+def _changed(before: DataFrame, change: Change) -> DataFrame:
+    status = F.when(F.col("is_final"), FINAL).otherwise(OPEN)
+    after = change(before.drop("weight", "status"))
+    return after.withColumns({"weight": F.lit(1), "status": status}).select(*before.columns)

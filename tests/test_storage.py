@@ -79,6 +79,15 @@ def test_many_appends_leave_few_folders(spark, tmp_path):
     assert len(list((tmp_path / "data").iterdir())) == len(table.folders()) == 4
 
 
+def test_appends_that_replace_one_partition_still_merge_the_others(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    for load in range(9):
+        both = spark.sql(f"SELECT explode(array('mon', 'tue')) AS day, {load}L AS amount")
+        table.append(both, load, replacing=["tue"])
+    assert tuples(table.read()) == [*(("mon", load) for load in range(9)), ("tue", 8)]
+    assert len(table.folders()) == 2
+
+
 def test_a_staged_append_gathers_only_scattered_partitions(spark, tmp_path):
     day = "CASE id % 50 WHEN 0 THEN 'sun' WHEN 1 THEN NULL ELSE if(id < 500, 'mon', 'tue') END"
     staged = spark.range(0, 1000, 1, 4).selectExpr(f"{day} AS day", "id DIV 4 AS amount")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from datetime import datetime, timedelta
@@ -119,6 +120,36 @@ def test_a_small_batch_writes_a_small_part_of_a_large_state(spark, inbox, store,
     assert 1 <= sum(map(rows_on_disk, set(job.table().folders()) - before)) <= 3
 
 
+@pytest.mark.parametrize("job_type", [Sessions, ThresholdAlerts, OfflineNotices])
+def test_a_large_batch_leaves_a_log_of_only_the_open_rows(spark, inbox, store, job_type):
+    for day in (0, 3):
+        inbox.deliver(*(reading(1000 * day + n, at(days=day), device_id=n) for n in range(500)))
+    job = job_type(spark, store)
+    job.run(inbox.stream)
+    n_open = column(current_rows(job.table()), "status").count(OPEN)
+    assert sum(map(rows_on_disk, job.table().folders([OPEN]))) == n_open >= 500
+
+
+@pytest.mark.parametrize("n_others", [0, 1000])
+def test_odd_readings_raise_the_same_alerts_in_a_batch_of_any_size(spark, inbox, store, n_others):
+    def high(number, hour, **key):
+        return reading(number, at(hours=hour), 300.0, **key)
+
+    inbox.deliver(high(1, 2), high(2, 2, metric=None), high(3, 2, device_id=None))
+    late = reading(4, at(hours=1), 250.0, received_at=at(hours=3))
+    inbox.deliver(late, late, high(5, 3, metric=""))
+    inbox.deliver()
+    odd = [late, reading(6, at(hours=4), math.nan), reading(7, None, received_at=at(hours=4))]
+    odd += [high(8, 5), high(9, 5, metric=None), high(10, 5, device_id=None)]
+    others = [reading(100 + n, at(hours=5), device_id=100 + n) for n in range(n_others)]
+    job = ThresholdAlerts(spark, store)
+    job.run(inbox.deliver(*odd, *odd, *others))
+    # A null key continues no series of an earlier batch.
+    alerts = [(number, None) for number in (2, 3, 4, 5, 9, 10)]
+    assert tuples(job.read(), "reading_id", "previous_value") == alerts
+    assert column(job.set_aside().read(), "reading_id") == [7]
+
+
 def test_disk_use_stays_bounded_over_many_batches(spark, inbox, store):
     for hour in range(20):
         inbox.deliver(*(reading(100 * hour + n, at(hours=hour), device_id=n) for n in range(50)))
