stream_sessions: merge a batch's spans in one pass

Symptom: Every batch cached its spans, counted them, sampled them and the open sessions for hot devices, and then read both again to merge them.
Evidence: On 9.1 million readings, at the previous commit, the job read 31,236,258 rows in 25 file scans, 39 cache scans and 79 stages and took 998 CPU s per GB; its largest task held 71 MB.
Fix: A device has at most one span per half hour, so the cache and the sample are kept only for a batch that covers enough time to make a device hot.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1841 -> 1712 s, shuffle 2.73 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 27.27 -> 19.65 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9869 -> 7990 s, shuffle 19.08 -> 15.43 GB, spill 1.70 -> 1.70 GB, read 164.40 -> 118.26 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 2012 -> 1623 s, shuffle 2.65 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 26.95 -> 19.56 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -49,10 +49,16 @@ def condensed_spans(readings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     return _joined(as_spans(readings).groupBy("device_id", period)).drop("window")
 
 
-def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Merge a device's spans that overlap or lie at most ``gap`` apart; copies count once."""
+def merge_spans(
+    spans: DataFrame, gap: timedelta = SESSION_GAP, may_be_hot: bool = True
+) -> DataFrame:
+    """Merge a device's spans that overlap or lie at most ``gap`` apart; copies count once.
+
+    If no device ``may_be_hot``, the spans aren't sampled for such devices, and are read only once.
+    """
+    sampled = spans if may_be_hot else spans.limit(0)
     numbered = (
-        ordered(spans, ["device_id"], ["first_ts", "span_id"], distinct=True)
+        ordered(spans, ["device_id"], ["first_ts", "span_id"], distinct=True, sample_from=sampled)
         .scan(active_until=Max("last_ts", Span.BEFORE))
         .scan(session_no=Count(F.col("first_ts") - F.col("active_until") > gap))
     )

@@ -6,6 +6,8 @@ Each batch is merged with the open rows that it affects, by operators that split
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from fleetgauge.operators.readings import MEASUREMENT, SERIES, SERIES_ORDER, usa
 from fleetgauge.plans.ordered import ordered
 from fleetgauge.plans.scans import Next, Previous
 from fleetgauge.plans.sizing import cached
-from fleetgauge.sources.loads import Load
+from fleetgauge.session import hot_key_min_rows
 from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.streaming.intake import Batch
 from fleetgauge.streaming.job import MAX_LATENESS, ReadingsJob, TimelyJob
@@ -49,13 +51,17 @@ class Sessions(TimelyJob):
 
     def _merge(self, table: StoredTable, batch: Batch) -> None:
         is_over = F.col("last_ts") + SESSION_GAP < _horizon(batch)
+        spans = condensed_spans(batch.rows)
+        # However much a device sends, it has at most a span and an open session per gap's length.
+        covered = batch.clock - min(batch.earliest, batch.cutoff) + MAX_LATENESS
+        may_be_hot = 2 * covered / SESSION_GAP > hot_key_min_rows(self.spark)
 
         def extend(sessions: DataFrame) -> DataFrame:
-            return merge_spans(sessions.unionByName(spans)).withColumn("is_final", is_over)
+            merged = merge_spans(sessions.unionByName(spans), may_be_hot=may_be_hot)
+            return merged.withColumn("is_final", is_over)
 
-        with cached(condensed_spans(batch.rows)) as spans:
-            affected = affected_rows(table, Load(batch.number, spans), ["device_id"], is_over)
-            revise(table, affected, extend, batch.number)
+        with cached(spans) if may_be_hot else nullcontext():
+            revise(table, affected_rows(table, batch, ["device_id"], is_over), extend, batch.number)
 
 
 class ThresholdAlerts(TimelyJob):

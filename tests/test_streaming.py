@@ -8,11 +8,14 @@ import re
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from fleetgauge.plans import ordered
 from fleetgauge.queries import streams
+from fleetgauge.session import HOT_KEY_MIN_ROWS, overridden
 from fleetgauge.sources.tables import read_stream, read_tables
 from fleetgauge.streaming.breaches import RuleBreaches
 from fleetgauge.streaming.failure_context import FailureContext
@@ -227,6 +230,32 @@ def test_a_late_reading_joins_two_sessions(spark, inbox, store):
     ]
 
 
+@pytest.mark.parametrize("hot_from, n_sampled", [("100000", [0, 0]), ("4", [7, 8])])
+def test_spans_are_sampled_only_if_a_device_can_be_hot(spark, inbox, store, hot_from, n_sampled):
+    def counted(rows, columns):
+        sizes.append(rows.count())
+        return key_sample(rows, columns)
+
+    sizes, key_sample = [], ordered.key_sample
+    hourly = [reading(hour, at(hours=hour), None, metric=None) for hour in range(6)]
+    odd = [reading(6, at(), device_id=None), reading(7, None, received_at=at())]
+    inbox.deliver(*hourly, *hourly, *odd, *odd)
+    inbox.deliver()
+    late = reading(8, at(minutes=30), received_at=at(hours=5))
+    inbox.deliver(hourly[-1], late, reading(9, at(), device_id=None, received_at=at(hours=5)))
+    job = Sessions(spark, store)
+    with overridden(spark, {HOT_KEY_MIN_ROWS: hot_from}):
+        with patch.object(ordered, "key_sample", counted):
+            job.run(inbox.stream)
+    assert tuples(job.read(), "device_id", "first_ts", "n_readings") == [
+        *[(None, at(), 1)] * 2,
+        (1, at(), 3),
+        *((1, at(hours=hour), 1) for hour in range(2, 6)),
+    ]
+    assert column(job.set_aside().read(), "reading_id") == [7]
+    assert sizes == n_sampled
+
+
 def test_a_late_reading_takes_the_place_of_an_alert(spark, inbox, store):
     job = ThresholdAlerts(spark, store)
     long_ago = [reading(n, at(days=n), 10.0 - n) for n in range(-9, -4)]
