@@ -7,7 +7,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import time_literal, utc_date
+from fleetgauge.functions.clock import DAY, time_literal, utc_date
 from fleetgauge.operators.editions import FIGURE, bundled_readings, figure_editions, placed_readings
 from fleetgauge.operators.readings import MEASUREMENT, usable
 from fleetgauge.plans.sizing import bounded_tasks
@@ -59,39 +59,57 @@ class SiteReports:
         both = both.withColumn("edition_date", F.greatest(arrival_date, next_date))
         dates = {cut.date() for cut in cuts if not published or cut.date() > published.date()}
         ends = (min(datetime.combine(date, time.max), max(cuts)) for date in dates)
+        self._take_in(both, devices, sorted(ends))
+
+    def _take_in(self, both: DataFrame, devices: DataFrame, ends: list[datetime]) -> None:
+        # No edition spans two loads, so a load's editions start on the day after the cut before it.
+        starts = [cut + DAY if cut else datetime.min for cut in [self._loads.through, *ends][:-1]]
+        first_editions = {
+            number: start.date().isoformat()
+            for number, start in enumerate(starts, self._loads.n_loads + 1)
+        }
         for load in self._loads.take(both, ends):
-            self._publish(load, devices)
+            self._publish(load, devices, first_editions.get(load.number))
 
-    def _publish(self, load: Load, devices: DataFrame) -> None:
+    def _publish(self, load: Load, devices: DataFrame, first_edition: str | None) -> None:
+        """``first_edition`` is unknown for a load that a stop left unfinished."""
         rows = load.rows.withColumn("reading_date", utc_date(F.col("ts")))
+        earlier_folders = set(self._readings.folders())
         for table, own_id in ((self._readings, "reading_id"), (self._changes, "change_id")):
             if load.is_new_to(table):
-                table.append(rows.dropna(subset=own_id), load.number, staged=True)
-        editions, dates, changed_from = rows.selectExpr(
-            "collect_set(string(edition_date))",
-            "collect_set(string(reading_date))",
-            "string(date(min(changed_at)))",
-        ).first()
+                # Unlike dropna, this filter reaches Parquet, which skips the other feed's files.
+                table.append(rows.where(F.isnotnull(own_id)), load.number, staged=True)
+        if first_edition:
+            written = set(self._readings.folders()) - earlier_folders
+            dates = [folder.rpartition("=")[2] for folder in written]
+        else:
+            first_edition, dates = rows.selectExpr(
+                "string(min(edition_date))", "collect_set(string(reading_date))"
+            ).first()
+        is_new = F.col("edition_date") >= first_edition
+        changes = self._changes.read()
+        changed_from = changes.where(is_new).selectExpr("string(date(min(changed_at)))").first()[0]
         if changed_from:
             # Dates sort as text, except that years beyond 9999 are written with a plus sign.
             stored = self._readings.partitions()
             dates += [day for day in stored if day >= changed_from or day[0] == "+"]
 
         if load.is_new_to(self.log):
-            readings, changes = self._readings.read(dates), self._changes.read()
+            readings = self._readings.read(dates)
             with bounded_tasks(readings):
                 bundles = materialize(bundled_readings(readings, changes), "bundles")
             placed = placed_readings(bundles, devices, changes)
             place = F.row_number().over(Window.partitionBy(*FIGURE).orderBy("edition_date"))
             revisions = (
                 figure_editions(placed)
-                .where(F.col("edition_date") >= min(editions))
+                .where(is_new)
                 .join(self.current.read(dates).select(*FIGURE, "revision_no"), list(FIGURE), "left")
                 .withColumn("revision_no", F.zeroifnull("revision_no") + place)
             )
             self.log.append(revisions, load.number)
             release(bundles)
         if load.is_new_to(self.current):
+            editions = [day for day in self.log.partitions() if day >= first_edition]
             self.current.merge(self.log.read(editions), _newest, load.number)
 
 

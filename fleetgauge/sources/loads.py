@@ -74,6 +74,11 @@ class Loads:
         """The last cut so far."""
         return self.staged.progress and datetime.fromisoformat(self.staged.progress["through"])
 
+    @property
+    def n_loads(self) -> int:
+        """The number of loads so far, empty ones included."""
+        return self.staged.progress["n_loads"] if self.staged.progress else 0
+
     def take(
         self,
         source: DataFrame,

@@ -6,6 +6,7 @@ import csv
 import math
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +22,7 @@ from fleetgauge.jobs.uplink_ingest import UplinkIngest
 from fleetgauge.jobs.validation import Validation
 from fleetgauge.queries.catalog import all_queries
 from fleetgauge.sources.loads import even_cuts
+from fleetgauge.sources.stored_table import StoredTable
 from fleetgauge.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_fleet import write_tables
@@ -194,6 +196,43 @@ def test_a_reading_that_misses_its_edition_goes_into_the_next(spark, tmp_path):
     assert tuples(job.current.read()) == tuples(job.log.read())[1:]
 
 
+def test_site_reports_scan_a_loads_readings_only_to_store_them(spark, tmp_path, capsys):
+    rows = table(spark, "readings", [reading(1, at(hours=1))])
+    moves = table(spark, "device_changes", [(1, 1, at(), False, 2, "a1", "1.0", at())])
+    job, frame = SiteReports(spark, str(tmp_path)), type(rows)
+    with (
+        patch.object(frame, "first", autospec=True, side_effect=frame.first) as first,
+        patch.object(StoredTable, "append", autospec=True, side_effect=StoredTable.append) as add,
+    ):
+        job.update(rows, table(spark, "devices", [device(1)]), moves, at(days=1))
+    assert tuples(job.log.read(), "site_id", "n_readings") == [(2, 1)]
+    summarized = [file for call in first.call_args_list for file in call.args[0].inputFiles()]
+    assert not [file for file in summarized if "/loads/" in file]
+    add.call_args_list[1].args[1].explain("formatted")
+    assert "PushedFilters: [IsNotNull(change_id)]" in capsys.readouterr().out
+
+
+def test_site_reports_take_loads_with_odd_rows_one_feed_or_nothing(spark, tmp_path):
+    rows = [reading(1, at(), 2.0), reading(2, at(), None), reading(3, None, received_at=at())]
+    rows += [reading(4, at(), device_id=None), reading(5, at(), 4.0, device_id=2, metric=None)]
+    moves = [(1, 1, at(), False, 2, None, None, at(days=2))]
+    job = SiteReports(spark, str(tmp_path))
+    job.update(
+        table(spark, "readings", rows * 2),
+        table(spark, "devices", [device(1), device(2)]),
+        table(spark, "device_changes", moves * 2),
+        *(at(days=day) for day in (2, 0, 1)),
+    )
+    columns = ("site_id", "metric", "edition_date", "revision_no", "n_readings", "mean_value")
+    assert tuples(job.log.read(), *columns) == [
+        (1, None, at().date(), 1, 1, 4.0),
+        (1, "power", at().date(), 1, 1, 2.0),
+        (1, "power", at(days=2).date(), 2, 0, None),
+        (2, "power", at(days=2).date(), 1, 1, 2.0),
+    ]
+    assert tuples(job.current.read(), "site_id", "n_readings") == [(1, 0), (1, 1), (2, 1)]
+
+
 def test_no_file_holds_an_erased_device(spark, tmp_path):
     tables = {
         "readings": [reading(n, at(), device_id=n) for n in (1, 2)],
